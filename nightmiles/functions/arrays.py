@@ -17,6 +17,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once however often ``body`` mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def first_match(items: Column | str, condition: Callable[[Column], Column]) -> Column:
     """The first element of an array that meets ``condition``, or null."""
     return F.get(F.filter(items, condition), 0)
@@ -38,7 +43,7 @@ def collect_slots(slot: Column, value: Column, size: int) -> Column:
     filled = F.map_from_entries(F.collect_list(entry))
     slots = F.sequence(F.lit(0), F.lit(size - 1))
 
-    def spread(values: Column) -> Column:
+    def lay_out(values: Column) -> Column:
         return F.transform(slots, lambda at: F.coalesce(F.try_element_at(values, at), F.lit(0)))
 
-    return F.transform(F.array(filled), spread)[0]
+    return let(filled, lay_out)

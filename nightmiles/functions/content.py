@@ -46,3 +46,9 @@ def unquote(field: Column) -> Column:
     """A CSV field without the one pair of double quotes that may surround it."""
     is_quoted = field.startswith('"') & field.endswith('"')
     return F.when(is_quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
+
+
+def split_fields(line: Column) -> tuple[Column, Column]:
+    """The unquoted stamp and count of a line. The stamp is null unless there is just one comma."""
+    stamp, count = (unquote(F.substring_index(line, ",", side)) for side in (1, -1))
+    return F.when(line.rlike(r"\A[^,]*+,[^,]*+\z"), stamp), count

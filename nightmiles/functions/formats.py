@@ -41,7 +41,7 @@ def stamp_parser_sql(text: str) -> str:
         CASE
           WHEN octet_length({text}) = 20 AND {text} >= '0001' AND {marks}
                AND substr({raw}, 19, 1) BETWEEN binary('0') AND binary('9')
-            THEN timestamp_seconds(bigint({wall_clock} - TIMESTAMP_NTZ '1970-01-01 00:00:00'))
+            THEN timestamp_seconds(unix_timestamp({wall_clock}))
           WHEN {text} RLIKE r'\A{STAMP_PATTERN}\z'
             THEN try_cast({text} AS TIMESTAMP)
         END"""
@@ -103,11 +103,6 @@ def format_report_time(ts: Column | str) -> Column:
     return F.concat(_date_and_time(ts, "T"), F.lit("."), millis, F.lit("Z"))
 
 
-def format_line(ts: Column | str, rotations: Column) -> Column:
-    """One ``stamp,count`` line of an hour file, with its line feed."""
-    return F.concat(format_stamp(ts), F.lit(","), rotations.cast("string"), F.lit("\n"))
-
-
 def hour_label(ts: Column | str) -> Column:
     """An instant's UTC hour as ``YYYY-MM-DD-HH``."""
     return F.substring_index(_date_and_time(ts, "-"), ":", 1)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nightmiles.functions.arrays import let
+
 
 def parse_object(body: Column) -> Column:
     """A body that is exactly one complete JSON object, as a variant. Null otherwise.
@@ -15,8 +17,12 @@ def parse_object(body: Column) -> Column:
     """
     seal = F.sha2(body, 256)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
-    is_alone = F.try_variant_get(sealed, "$[1]", "string") == seal
-    return F.when(body.rlike(r"\A\s*\{") & is_alone, F.try_variant_get(sealed, "$[0]", "variant"))
+
+    def unseal(pair: Column) -> Column:
+        is_alone = F.try_variant_get(pair, "$[1]", "string") == seal
+        return F.when(is_alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return F.when(body.rlike(r"\A\s*\{"), let(sealed, unseal))
 
 
 def _typed_field(parent: Column, name: str, json_types: str, spark_type: str) -> Column:

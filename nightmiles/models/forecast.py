@@ -56,6 +56,7 @@ def _weeks(nights: DataFrame, learn_until: date) -> DataFrame:
     recent = F.flatten(F.collect_list("active").over(in_order.rangeBetween(1 - LEVEL_WEEKS, 0)))
     has_next = F.lead("week").over(in_order) == F.col("week") + 1
     idle_week = F.array_repeat(F.lit(0).cast("bigint"), 7)
+    following = F.when(has_next, F.lead("sums").over(in_order)).otherwise(idle_week)
     return (
         nights.withColumn("week", F.floor(position / 7))
         .where("week <= 1")
@@ -64,7 +65,7 @@ def _weeks(nights: DataFrame, learn_until: date) -> DataFrame:
         .agg(collect_slots(F.pmod(position, F.lit(7)), F.col("rotations"), 7).alias("sums"))
         .withColumn("active", F.array_remove("sums", 0))
         .withColumn("recent", F.sort_array(recent))
-        .withColumn("following", F.when(has_next, F.lead("sums").over(in_order)).otherwise(idle_week))
+        .withColumn("following", following)
         .where((F.col("week") <= 0) & (F.size("active") >= MIN_ACTIVE_NIGHTS))
         .select(
             "device_id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nightmiles.functions.arrays import collect_slots
 from nightmiles.functions.clock import hour_of_day
-from nightmiles.operators.local_time import with_local_time
+from nightmiles.operators.local_time import local_sums
 from nightmiles.operators.readings import sum_by
 from nightmiles.session import materialize
 
@@ -30,13 +30,13 @@ def daily_routines(readings: DataFrame, devices: DataFrame, n_routines: int = 4)
         "device_id",
         F.expr("int(array_position(shares, array_max(shares)) - 1) AS peak_hour"),
         "routine",
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, each: total + each)).alias("distance"),
+        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("distance"),
     )
 
 
 def _profiles(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Each device's 24 ``shares`` of its rotations by local hour."""
-    local = with_local_time(readings, devices)
+    local = local_sums(readings, devices)
     return (
         sum_by(local, "device_id", hour_of_day("local_ts").alias("hour"))
         .groupBy("device_id")
@@ -50,7 +50,8 @@ def _profiles(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
 def _assign_routines(profiles: DataFrame, n_routines: int) -> DataFrame:
     """Add ``routine``, numbered by the busiest hour of the group so that numbers stay stable."""
-    n_profiles, n_distinct = profiles.agg(F.count("*"), F.count_distinct(F.xxhash64("shares"))).first()
+    counts = profiles.agg(F.count("*"), F.count_distinct(F.xxhash64("shares")))
+    n_profiles, n_distinct = counts.first()
     wanted = min(n_routines, n_distinct)
     if wanted < 2:
         return profiles.withColumn("routine", F.lit(0))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmiles.functions.clock import hour_of_day, hour_start
-from nightmiles.operators.local_time import with_local_time
+from nightmiles.operators.local_time import local_sums
 from nightmiles.session import materialize
 
 # The model knows this many of the commonest labels, which bounds what every task is sent.
@@ -32,10 +32,11 @@ def habits(readings: DataFrame, devices: DataFrame) -> DataFrame:
     The times are the first two harmonics of its day, which tell one peak from two.
     """
     pace = F.log("rotations")
+    sums = {"n": F.count("*"), "paces": F.sum(pace), "squares": F.sum(pace * pace)}
     hours = (
-        with_local_time(readings, devices)
+        local_sums(readings, devices, *(total.alias(name) for name, total in sums.items()))
         .groupBy("device_id", hour_start("local_ts").alias("hour"))
-        .agg(F.count("*").alias("n"), F.sum(pace).alias("paces"), F.sum(pace**2).alias("squares"))
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
     n_readings = F.sum("n")
     mean_pace = F.sum("paces") / n_readings
@@ -90,10 +91,11 @@ def classify(readings: DataFrame, devices: DataFrame) -> DataFrame:
 def _log_probability_sql(own: str) -> str:
     """SQL for the log-probability of a row under ``kind``, less the row itself if ``own`` is 1."""
     n = f"(kind.n - {own})"
+    prior_scatter = _PRIOR_DEVICES * _TYPICAL_VARIANCE
     terms = [f"ln({n})"]
     for habit in _HABITS:
         mean = f"((kind.{habit}.total - {own} * {habit}) / {n})"
         scatter = f"kind.{habit}.squares - {own} * pow({habit}, 2) - {n} * pow({mean}, 2)"
-        variance = f"(({scatter} + {_PRIOR_DEVICES * _TYPICAL_VARIANCE}) / ({n} + {_PRIOR_DEVICES}))"
+        variance = f"(({scatter} + {prior_scatter}) / ({n} + {_PRIOR_DEVICES}))"
         terms.append(f"(pow({habit} - {mean}, 2) / {variance} + ln({variance})) / 2")
     return " - ".join(terms)

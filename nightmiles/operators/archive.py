@@ -11,6 +11,7 @@ from nightmiles.functions.arrays import evaluated_once
 from nightmiles.functions.clock import hour_of_day, utc_date
 from nightmiles.functions.content import byte_count, lines_of, nul_count, strip_nul
 from nightmiles.functions.formats import DAY_FOLDER_FORMAT, STORE_PREFIX, parse_hour_key
+from nightmiles.operators.lines import is_good, judge_lines
 
 
 def archived_hours(objects: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def repairs(objects: DataFrame) -> DataFrame:
 
 
 def daily_balance(files: DataFrame, readings: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Per device and date, the files with their lines, beside the readings and rejects made of them."""
+    """Per device and date: the files and their lines, and the readings and rejects they gave."""
     day = ["device_id", utc_date("source_hour").alias("file_date")]
     sizes = byte_count("content").alias("bytes"), F.size(lines_of("content")).alias("lines")
     return (
@@ -74,3 +75,37 @@ def daily_balance(files: DataFrame, readings: DataFrame, rejected: DataFrame) ->
             F.zeroifnull(F.sum("rotations")).alias("rotations"),
         )
     )
+
+
+def reconcile(objects: DataFrame, readings: DataFrame) -> DataFrame:
+    """Compare each archived hour's good lines with the readings filed under the same hour.
+
+    Readings pair up by instant and count, each copy once. ``state`` is ``in_step``, ``not_loaded``
+    if the table has nothing for the hour, ``archive_empty`` if the file has no good line while
+    the table has rows, or else ``differs``.
+    """
+    hour = ["device_id", "source_hour"]
+    files = archived_hours(objects).select(*hour, "content")
+    archived = judge_lines(files).where(is_good()).withColumn("is_archived", F.lit(True))
+    loaded = readings.withColumn("is_archived", F.lit(False))
+    reading = [*hour, "ts", "rotations"]
+    counts = (
+        archived.select(*reading, "is_archived")
+        .union(loaded.select(*reading, "is_archived"))
+        .groupBy(*reading)
+        .agg(F.count_if("is_archived").alias("a"), F.expr("count_if(NOT is_archived) AS b"))
+        .groupBy(*hour)
+        .agg(
+            F.expr("sum(least(a, b)) AS n_matched"),
+            F.expr("sum(greatest(a - b, 0)) AS n_only_archived"),
+            F.expr("sum(greatest(b - a, 0)) AS n_only_loaded"),
+            F.expr("sum(greatest(a - b, 0) * rotations) AS unloaded_rotations"),
+        )
+    )
+    state = F.expr(
+        """CASE WHEN n_only_archived + n_only_loaded = 0 THEN 'in_step'
+                WHEN n_matched + n_only_loaded = 0 THEN 'not_loaded'
+                WHEN n_matched + n_only_archived = 0 THEN 'archive_empty'
+                ELSE 'differs' END"""
+    )
+    return files.select(*hour).join(counts, hour, "left").fillna(0).withColumn("state", state)

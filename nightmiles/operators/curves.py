@@ -68,7 +68,8 @@ def fill_idle_hours(curve: DataFrame, keys: Sequence[str] = PER_DEVICE) -> DataF
     first = period_number("hour_utc", HOUR)
     following = F.lead(first).over(Window.partitionBy(*keys).orderBy("hour_utc"))
     gaps = curve.withColumns({"first": first, "last": F.coalesce(following - 1, first)})
-    chunks = gaps.withColumn("chunk", F.explode(F.sequence("first", "last", F.lit(_HOURS_PER_CHUNK))))
+    chunk_starts = F.sequence("first", "last", F.lit(_HOURS_PER_CHUNK))
+    chunks = gaps.withColumn("chunk", F.explode(chunk_starts))
     chunk_end = F.least("last", F.col("chunk") + _HOURS_PER_CHUNK - 1)
     return chunks.withColumn("hour", F.explode(F.sequence("chunk", chunk_end))).select(
         *keys,
@@ -133,11 +134,21 @@ def simplified_curve(readings: DataFrame, n_bands: int = 100) -> DataFrame:
 
 
 def last_night_distance(
-    readings: DataFrame, as_of: date, keys: Sequence[str] = PER_DEVICE, zone: str = HOME_ZONE
+    readings: DataFrame,
+    as_of: date,
+    keys: Sequence[str] = PER_DEVICE,
+    zone: str = HOME_ZONE,
+    inclusive_end: bool = True,
 ) -> DataFrame:
-    """The distance in the 25 hours that start from local noon yesterday through noon today."""
+    """The distance in the 25 hours that start from local noon yesterday through noon today.
+
+    Without ``inclusive_end``, the hour after noon today is left to the next night.
+    """
+    start, end = noon_to_noon(as_of)
+    if not inclusive_end:
+        end -= F.expr("INTERVAL 1 SECOND")
     hours = hourly_sums(readings.where(is_in_window(as_of)), keys)
-    return distance_between(hours, *noon_to_noon(as_of), keys, zone)
+    return distance_between(hours, start, end, keys, zone)
 
 
 def distance_between(
@@ -156,7 +167,9 @@ def distance_between(
     )
 
 
-def requested_distances(readings: DataFrame, requests: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
+def requested_distances(
+    readings: DataFrame, requests: DataFrame, zone: str = HOME_ZONE
+) -> DataFrame:
     """`distance_between` for a whole table of requests. A null bound is an open end.
 
     An answer is the difference of the device's running totals at the two bounds, so a request

@@ -46,14 +46,14 @@ def debounced_minutes(feed: DataFrame, dead_time_millis: int = DEAD_TIME_MILLIS)
         .select(*identity, outcomes.alias("outcomes"))
         .repartition("device_id")
         .sortWithinPartitions("device_id", "minute")
-        .mapInArrow(_pick_outcomes, "device_id LONG, minute LONG, raw_pulses LONG, kept_pulses LONG")
+        .mapInArrow(_pick_outcomes, alone.schema.toNullable())
     )
     start = F.timestamp_seconds(F.col("minute") * MINUTE).alias("minute_start")
     return alone.unionByName(chained).select("device_id", start, "raw_pulses", "kept_pulses")
 
 
 def _outcomes(offsets: Column, dead_time: int) -> Column:
-    """For each pulse that could be a minute's first kept one: the number kept, and the next wait."""
+    """For each pulse that could be the first kept: how many are, and when the dead time ends."""
 
     def outcome(opening: Column, kept: Column, ready_at: Column) -> Column:
         return F.struct(opening.alias("opening"), kept.alias("kept"), ready_at.alias("ready_at"))
@@ -80,4 +80,5 @@ def _pick_outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             kept.append(outcome["kept"] if outcome else 0)
             carried_wait = outcome["ready_at"] - _MINUTE_MICROS if outcome else 0
             next_minute = (row["device_id"], row["minute"] + 1)
-        yield batch.drop_columns("outcomes").append_column("kept_pulses", pa.array(kept, pa.int64()))
+        kept_pulses = pa.array(kept, pa.int64())
+        yield batch.drop_columns("outcomes").append_column("kept_pulses", kept_pulses)

@@ -102,11 +102,8 @@ def fastest_stretch(readings: DataFrame, goal: int = ROTATIONS_PER_MILE) -> Data
         .withColumn("elapsed_seconds", seconds_between("start_ts", "end_ts") + MINUTE)
     )
     best = F.min(F.struct("elapsed_seconds", "start_ts", "end_ts", "rotations")).alias("best")
-    return (
-        stretches.groupBy("device_id")
-        .agg(best)
-        .select("device_id", "best.start_ts", "best.end_ts", "best.rotations", "best.elapsed_seconds")
-    )
+    winners = stretches.groupBy("device_id").agg(best).select("device_id", "best.*")
+    return winners.select(*stretches.columns)
 
 
 def calibrated_nights(readings: DataFrame, measurements: DataFrame) -> DataFrame:

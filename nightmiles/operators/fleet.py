@@ -96,9 +96,9 @@ def species_totals(readings: DataFrame, devices: DataFrame) -> DataFrame:
         device_periods.join(devices.select("device_id", "species"), "device_id", "left")
         .fillna(UNKNOWN_SPECIES, "species")
         .groupingSets([("species", "period"), ("period",)], "species", "period")
-        .agg((F.grouping("species") == 1).alias("all_species"), F.count("*").alias("n_devices"), *sums)
+        .agg(F.count("*").alias("n_devices"), *sums)
         .select(
-            "all_species",
+            F.col("species").isNull().alias("all_species"),
             F.coalesce("species", F.lit("all")).alias("species"),
             "period",
             "n_devices",
@@ -114,7 +114,8 @@ def pace_percentiles(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
     A count has 16 bits, so a group's histogram is as small as a sketch would be, and exact.
     """
-    paces = readings.select("device_id", F.trunc(utc_date("ts"), "month").alias("month"), "rotations")
+    month = F.trunc(utc_date("ts"), "month").alias("month")
+    paces = readings.select("device_id", month, "rotations")
     histogram = (
         _with_species(paces, devices)
         .groupBy("species", "month", "rotations")

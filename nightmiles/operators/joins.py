@@ -61,6 +61,7 @@ def _salted_join(
 
     n_salts = F.coalesce("n_salts", F.lit(1))
     split = with_salt_count(rows).withColumn("salt", F.spark_partition_id() % n_salts)
-    copied = with_salt_count(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    copied = with_salt_count(lookup).withColumn("salt", every_salt)
     helpers = ("hot_key", "n_salts")
     return split.drop(*helpers).join(copied.drop(*helpers), [*keys, "salt"], how).drop("salt")

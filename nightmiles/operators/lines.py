@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightmiles.functions.arrays import evaluated_once
-from nightmiles.functions.clock import hour_start, period_start
-from nightmiles.functions.content import lines_of, original_bytes, unquote
+from nightmiles.functions.clock import HOUR, hour_start
+from nightmiles.functions.content import lines_of, original_bytes, split_fields
 from nightmiles.functions.formats import (
     DATE_PATTERN,
     TIME_PATTERN,
-    format_line,
+    format_stamp,
     parse_count,
     parse_stamp,
 )
@@ -31,15 +31,14 @@ def judge_lines(files: DataFrame) -> DataFrame:
     """Every line with a ``verdict``, and its ``ts`` and ``rotations`` if both can be read.
 
     The verdict is the first of ``bad_fields``, ``bad_stamp``, ``bad_count`` and ``wrong_hour``
-    that applies, or else ``good``.
+    that applies, or else ``good``. ``line`` holds the bytes of the lines that are not good.
     """
     ts, rotations = F.col("ts"), F.col("rotations")
-    has_two_fields = F.col("line").rlike(r"\A[^,]*+,[^,]*+\z")
+    stamp, count = split_fields(F.col("line"))
     parsed = (
         split_lines(files)
-        .withColumn("stamp", F.when(has_two_fields, unquote(F.substring_index("line", ",", 1))))
+        .withColumns({"stamp": stamp, "rotations": parse_count(count)})
         .withColumn("ts", evaluated_once(parse_stamp("stamp")))
-        .withColumn("rotations", parse_count(unquote(F.substring_index("line", ",", -1))))
     )
     verdict = (
         F.when(F.col("stamp").isNull(), "bad_fields")
@@ -48,13 +47,12 @@ def judge_lines(files: DataFrame) -> DataFrame:
         .when(hour_start(ts) != F.col("source_hour"), "wrong_hour")
         .otherwise("good")
     )
-    return parsed.withColumns(
-        {
-            "verdict": verdict,
-            "ts": F.when(rotations.isNotNull(), ts),
-            "rotations": F.when(ts.isNotNull(), rotations),
-        }
-    ).drop("stamp")
+    kept = {
+        "ts": F.when(rotations.isNotNull(), ts),
+        "rotations": F.when(ts.isNotNull(), rotations),
+        "line": F.when(~is_good(), original_bytes("line")),
+    }
+    return parsed.withColumn("verdict", verdict).withColumns(kept).drop("stamp")
 
 
 def is_good() -> Column:
@@ -63,9 +61,8 @@ def is_good() -> Column:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The judged lines that are no readings, with their own bytes."""
-    rejected = lines.where(~is_good()).drop("ts", "rotations")
-    return rejected.withColumn("line", original_bytes("line"))
+    """The judged lines that are no readings."""
+    return lines.where(~is_good()).drop("ts", "rotations")
 
 
 def salvage_lines(files: DataFrame) -> DataFrame:
@@ -93,11 +90,25 @@ def render_files(readings: DataFrame) -> DataFrame:
 
     Equal lines are counted before the shuffle, so a file's task receives each distinct line once.
     """
-    distinct_lines = readings.groupBy(
-        "device_id", period_start("ts", 1).alias("ts"), "rotations"
-    ).agg(F.count("*").alias("n"))
-    text = F.repeat(format_line("ts", F.col("rotations")), F.col("n").cast("int")).alias("text")
-    in_order = F.sort_array(F.collect_list(F.struct("ts", "rotations", text)))
-    return distinct_lines.groupBy("device_id", hour_start("ts").alias("source_hour")).agg(
-        F.sum("n").alias("n_lines"), F.array_join(in_order.text, "").alias("content")
+    file = ["device_id", "source_hour"]
+    second = F.pmod(F.unix_seconds("ts"), F.lit(HOUR))
+    # An hour's stamps differ only in their minute and second, so the rest is formatted once.
+    text = """
+        concat(stem, lpad(line.second DIV 60, 2, '0'), ':', lpad(line.second % 60, 2, '0'),
+               'Z,', line.rotations, '\n')"""
+    return (
+        readings.withColumns({"source_hour": hour_start("ts"), "second": second})
+        .groupBy(*file, "second", "rotations")
+        .agg(F.count("*").alias("n"))
+        .groupBy(*file)
+        .agg(
+            F.sum("n").alias("n_lines"),
+            F.sort_array(F.collect_list(F.struct("second", "rotations", "n"))).alias("lines"),
+        )
+        .withColumn("stem", evaluated_once(F.replace(format_stamp("source_hour"), F.lit("00:00Z"))))
+        .selectExpr(
+            *file,
+            "n_lines",
+            f"array_join(transform(lines, line -> repeat({text}, int(line.n))), '') AS content",
+        )
     )

@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmiles.functions.arrays import collect_slots
-from nightmiles.functions.clock import HOME_ZONE, hour_of_day, hour_start, night_of
+from nightmiles.functions.clock import (
+    HOME_ZONE,
+    MINUTE,
+    hour_of_day,
+    hour_start,
+    midnight,
+    night_of,
+    period_start,
+)
 from nightmiles.functions.distance import miles
-from nightmiles.operators.joins import lookup_join
 from nightmiles.operators.readings import rotations_where, sum_by
 
 LOCAL_NIGHT_ENDS_AT_HOUR = 12
 
+# Since this date, every zone's offsets and clock changes have fallen on quarter hours.
+_QUARTER_HOURS_SINCE = date(2022, 10, 2)
+
 # IANA names that Spark resolves although the JVM leaves them out of its list of zones.
 _UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 
@@ -26,15 +37,21 @@ def _zone_names(spark: SparkSession) -> list[str]:
     return [*(name for name in names if not name.startswith("SystemV/")), *_UNLISTED_ZONES]
 
 
-def with_local_time(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add ``time_zone``, and ``local_ts``: the instant at which UTC shows the local clock time.
+def local_sums(readings: DataFrame, devices: DataFrame, *others: Column) -> DataFrame:
+    """Sums over spans so short that each lies within one hour of any wall clock.
 
-    Unregistered devices and those without a real zone name get the home zone.
+    Gives ``device_id, ts, rotations``, the ``others`` aggregates, ``time_zone``, and ``local_ts``:
+    the instant at which a UTC clock shows what the local clock shows at ``ts``. Unregistered
+    devices and those without a real zone name get the home zone.
     """
     names = ", ".join(f"'{name}'" for name in _zone_names(devices.sparkSession))
     zones = devices.where(f"time_zone IN ({names})").select("device_id", "time_zone")
+    ts = F.col("ts")
+    span = F.when(ts >= midnight(_QUARTER_HOURS_SINCE), period_start(ts, 15 * MINUTE)).otherwise(ts)
     return (
-        lookup_join(readings, zones, ["device_id"])
+        readings.groupBy("device_id", span.alias("ts"))
+        .agg(F.sum("rotations").alias("rotations"), *others)
+        .join(zones, "device_id", "left")
         .fillna(HOME_ZONE, "time_zone")
         .withColumn("local_ts", F.from_utc_timestamp("ts", F.col("time_zone")))
     )
@@ -43,7 +60,7 @@ def with_local_time(readings: DataFrame, devices: DataFrame) -> DataFrame:
 def local_nights(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Noon-to-noon sums in local time, with the rotations that the UTC night puts elsewhere."""
     return (
-        with_local_time(readings, devices)
+        local_sums(readings, devices)
         .withColumn("night", night_of("local_ts", LOCAL_NIGHT_ENDS_AT_HOUR))
         .groupBy("device_id", "night", "time_zone")
         .agg(
@@ -56,7 +73,7 @@ def local_nights(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
 def hour_of_day_profile(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """For each device and all 24 local hours: its rotations, active days and share of the total."""
-    local = with_local_time(readings, devices)
+    local = local_sums(readings, devices)
     hours = (
         sum_by(local, "device_id", hour_start("local_ts").alias("hour"))
         .repartition("device_id")

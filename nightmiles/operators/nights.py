@@ -63,7 +63,9 @@ def unusual(nights: DataFrame, until: date) -> DataFrame:
         nights.where(F.col("night") <= until)
         .withColumn("n_idle_after", n_idle_after)
         .withColumn("later", F.explode(F.sequence(F.lit(0), "n_idle_after")))
-        .selectExpr("device_id", "night + later AS night", "IF(later = 0, rotations, 0) AS rotations")
+        .withColumn("night", F.date_add("night", "later"))
+        .withColumn("rotations", F.expr("IF(later = 0, rotations, 0)"))
+        .drop("n_idle_after", "later")
     )
     recent = (
         Window.partitionBy("device_id").orderBy(F.unix_date("night")).rangeBetween(-NORM_NIGHTS, -1)
@@ -72,10 +74,12 @@ def unusual(nights: DataFrame, until: date) -> DataFrame:
     flag = F.when(rotations < baseline * LOW_FACTOR, "low").when(
         rotations > baseline * HIGH_FACTOR, "high"
     )
+    recent_sums = F.sort_array(F.collect_list(F.nullifzero(rotations)).over(recent))
     return (
-        with_idle.withColumn("sums", F.sort_array(F.collect_list(F.nullifzero(rotations)).over(recent)))
+        with_idle.withColumn("sums", recent_sums)
         .where(F.size("sums") >= NORM_MIN_ACTIVE_NIGHTS)
-        .select("device_id", "night", "rotations", median_of_sorted(F.col("sums")).alias("baseline"))
+        .withColumn("baseline", median_of_sorted(F.col("sums")))
+        .drop("sums")
         .withColumn("flag", flag)
         .dropna(subset="flag")
     )

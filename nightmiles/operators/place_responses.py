@@ -17,6 +17,7 @@ from nightmiles.functions.json_fields import (
     parse_object,
     text_field,
 )
+from nightmiles.session import materialize
 
 _PLACE_VALUES = ("name", "lat", "lon", "wiki_id")
 
@@ -45,17 +46,17 @@ def resolve_lookups(responses: DataFrame) -> DataFrame:
     """
     fetched = F.struct("fetched_at", "response_id")
     page = F.col("page")
-    last_link = first_match(list_field(page, "links"), lambda link: text_field(link, "rel") == "last")
+    last_link = first_match(list_field(page, "links"), lambda it: text_field(it, "rel") == "last")
+    last_entry = F.try_element_at(list_field(page, "data"), F.lit(-1))
+    place = F.struct(*_place_fields(F.col("last_entry")))
     summary = F.struct(
         text_field(F.col("last_link"), "href").alias("last_path"),
-        F.when(F.col("last_entry").isNotNull(), F.struct(*_place_fields(F.col("last_entry")))).alias(
-            "place"
-        ),
+        F.when(F.col("last_entry").isNotNull(), place).alias("place"),
     )
-    paths = (
+    paths = materialize(
         with_pages(responses)
-        .withColumn("last_link", last_link)
-        .withColumn("last_entry", F.try_element_at(list_field(page, "data"), F.lit(-1)))
+        .withColumn("last_link", evaluated_once(last_link))
+        .withColumn("last_entry", evaluated_once(last_entry))
         .groupBy("lookup_id", "request_path")
         .agg(
             F.min(F.struct(fetched, "device_id")).alias("first_fetch"),
@@ -129,4 +130,5 @@ def merge_sightings(places: DataFrame, seen: DataFrame) -> DataFrame:
         .when(F.struct(*merged) == F.col("known"), "unchanged")
         .otherwise("updated")
     )
-    return known.join(latest, "place_id", "full").select("place_id", *merged, action.alias("action"))
+    paired = known.join(latest, "place_id", "full")
+    return paired.select("place_id", *merged, action.alias("action"))

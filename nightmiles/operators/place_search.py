@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nightmiles.functions.arrays import evaluated_once
 from nightmiles.functions.distance import chord, haversine_miles, is_valid_position, unit_vector
 from nightmiles.operators.joins import lookup_join
-from nightmiles.session import materialize
+from nightmiles.session import materialize, spread
 
 # Cubes along each axis, from the eight octants down to cubes 31 miles wide. The sphere passes
 # through fewer than 340,000 of them in all, which bounds the index for any number of places.
@@ -41,29 +41,35 @@ def _with_point(rows: DataFrame) -> DataFrame:
 
 
 def located_places(places: DataFrame, per_spot: int | None = None) -> DataFrame:
-    """``(place_id, lat, lon)`` of the places with a valid position.
+    """The places with a valid position.
 
     The lower id wins ties in every ranking, so of the places on one spot only the lowest
     ``per_spot`` ids can enter a list of that length.
     """
     located = places.where(is_valid_position(F.col("lat"), F.col("lon")))
-    if per_spot is not None:
-        rank = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("place_id"))
-        located = located.withColumn("rank", rank).where(F.col("rank") <= per_spot)
-    return located.select("place_id", "lat", "lon")
+    if per_spot is None:
+        return located
+    rank = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("place_id"))
+    ranked = located.withColumn("rank", rank)
+    return materialize(ranked.where(F.col("rank") <= per_spot).drop("rank"))
 
 
 class PlaceIndex:
     """Searches among `located_places`.
 
-    Origins have ``lat`` and ``lon``, and ``keys`` tell them apart. Results repeat the origin's
-    columns and add ``place_id`` and ``distance_miles``. An origin with no answer has no row.
+    Origins have ``lat`` and ``lon``, and ``keys`` tell them apart. Results have the origin's
+    columns, the place's other than its position, and ``distance_miles``. An origin with no
+    answer has no row.
     """
 
     def __init__(self, places: DataFrame) -> None:
         points = _with_point(places)
+        self._place_columns = places.drop("lat", "lon").columns
         self._members = points.selectExpr(
-            f"{_cube_sql(_DIVISIONS[-1])} AS cube", "place_id", "lat AS place_lat", "lon AS place_lon"
+            f"{_cube_sql(_DIVISIONS[-1])} AS cube",
+            "lat AS place_lat",
+            "lon AS place_lon",
+            *self._place_columns,
         )
         lineage = ", ".join(
             f"struct({_cube_sql(outer)} AS cube, {_cube_sql(inner)} AS inner_cube)"
@@ -71,28 +77,31 @@ class PlaceIndex:
         )
         anchor = {axis: f"min_by({axis}, place_id)" for axis in "xyz"}
         reach = " + ".join(
-            f"pow(greatest(max({axis}) - {at}, {at} - min({axis})), 2)" for axis, at in anchor.items()
+            f"pow(greatest(max({axis}) - {at}, {at} - min({axis})), 2)"
+            for axis, at in anchor.items()
         )
         self._cubes = materialize(
             points.selectExpr("*", f"inline(array({lineage}))")
             .groupBy("cube", "inner_cube")
             .agg(
-                F.expr(f"sqrt({reach}) + {_SLACK} AS spread"),
+                F.expr(f"sqrt({reach}) + {_SLACK} AS extent"),
                 *(F.expr(f"{at} AS anchor_{axis}") for axis, at in anchor.items()),
             )
         )
 
-    def within(self, origins: DataFrame, radius: Column) -> DataFrame:
+    def within(self, origins: DataFrame, keys: Sequence[str], radius: Column) -> DataFrame:
         """All places at most ``radius`` miles from each origin."""
-        found = self._search(origins.withColumn("limit", chord(radius)), "gap - spread <= limit")
+        found = self._search(
+            spread(origins, *keys).withColumn("limit", chord(radius)), "gap - extent <= limit"
+        )
         return found.where(F.col("distance_miles") <= radius).drop("limit")
 
     def furthest_within(self, origins: DataFrame, keys: Sequence[str], radius: Column) -> DataFrame:
         """The furthest place at most ``radius`` miles away. Only the circle's rim is searched."""
         best_so_far = f"max(IF(gap + {_SLACK} <= limit, gap, 0)) OVER ({_per_origin(keys)})"
         found = self._search(
-            origins.withColumn("limit", chord(radius)).repartition(*keys),
-            f"gap - spread <= limit AND gap + spread >= {best_so_far}",
+            spread(origins, *keys).withColumn("limit", chord(radius)),
+            f"gap - extent <= limit AND gap + extent >= {best_so_far}",
         ).where(F.col("distance_miles") <= radius)
         return _best(found, keys, F.desc("distance_miles"), 1).drop("limit", "nearness")
 
@@ -100,8 +109,8 @@ class PlaceIndex:
         """The nearest place more than ``radius`` miles away, however far that is."""
         best_so_far = f"min(IF(gap - {_SLACK} > limit, gap, 2)) OVER ({_per_origin(keys)})"
         found = self._search(
-            origins.withColumn("limit", chord(radius)).repartition(*keys),
-            f"gap + spread >= limit AND gap - spread <= {best_so_far}",
+            spread(origins, *keys).withColumn("limit", chord(radius)),
+            f"gap + extent >= limit AND gap - extent <= {best_so_far}",
         ).where(F.col("distance_miles") > radius)
         return _best(found, keys, F.asc("distance_miles"), 1).drop("limit", "nearness")
 
@@ -112,14 +121,14 @@ class PlaceIndex:
             "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         )
         found = self._search(
-            origins.repartition(*keys), f"gap - spread <= coalesce({enough_anchors}, 2)"
+            spread(origins, *keys), f"gap - extent <= coalesce({enough_anchors}, 2)"
         )
         return _best(found, keys, F.asc("distance_miles"), count)
 
     def _search(self, origins: DataFrame, is_promising: str) -> DataFrame:
         """Pair origins with the places in the cubes that meet a SQL condition at every size.
 
-        The condition sees a cube's ``spread``, and the ``gap`` from the origin to its anchor.
+        The condition sees a cube's ``extent``, and the ``gap`` from the origin to its anchor.
         """
         corners = [f"({x}, {y}, {z})" for x in (-1, 1) for y in (-1, 1) for z in (-1, 1)]
         octants = origins.selectExpr("*", f"inline(array({', '.join(corners)})) AS (x, y, z)")
@@ -135,7 +144,7 @@ class PlaceIndex:
             )
         distance = haversine_miles(*map(F.col, ("lat", "lon", "place_lat", "place_lon")))
         return lookup_join(pairs, self._members, ["cube"], "inner").select(
-            *origins.columns, "place_id", evaluated_once(distance).alias("distance_miles")
+            *origins.columns, *self._place_columns, evaluated_once(distance).alias("distance_miles")
         )
 
 

@@ -9,8 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightmiles.functions.clock import HOUR, MINUTE, minute_start, plus_seconds, seconds_between
-from nightmiles.functions.formats import format_stamp, hour_name
+from nightmiles.functions.clock import (
+    HOUR,
+    MINUTE,
+    hour_start,
+    minute_start,
+    period_number,
+    plus_seconds,
+    seconds_between,
+    utc_date,
+)
+from nightmiles.functions.formats import format_stamp, hour_name, parse_marker
 from nightmiles.operators.runs import merge_runs
 
 TICK, PULSE = 0, 1
@@ -51,7 +60,7 @@ def minute_counts(feed: DataFrame) -> DataFrame:
 
 
 def tick_intervals(feed: DataFrame) -> DataFrame:
-    """Every tick with the one before it, the pulses strictly between them, and those on the tick."""
+    """Every tick with the one before, the pulses strictly between them, and those on the tick."""
     is_tick, n_pulses = F.min("weight") == TICK, F.sum("weight")
     instants = (
         pulses_and_ticks(feed)
@@ -106,3 +115,37 @@ def outages(feed: DataFrame, longer_than_seconds: int = OUTAGE_SECONDS) -> DataF
         )
         .where(F.col("gap_seconds") > longer_than_seconds)
     )
+
+
+def marker_lag(feed: DataFrame, markers: DataFrame) -> DataFrame:
+    """Per device in the feed: the hour it has reached, and how far its stored marker trails that.
+
+    A marker that trails holds back finished hours. One that leads releases a growing hour.
+    """
+    reached = pulses_and_ticks(feed).groupBy("device_id").agg(F.max("ts").alias("ts"))
+    stored = markers.select("device_id", parse_marker(F.col("content")).alias("marker_hour"))
+    return reached.join(stored, "device_id", "left").select(
+        "device_id",
+        hour_start("ts").alias("open_hour"),
+        "marker_hour",
+        (period_number("ts", HOUR) - period_number("marker_hour", HOUR)).alias("hours_behind"),
+    )
+
+
+def clock_health(feed: DataFrame) -> DataFrame:
+    """Per device and day of arrival: how far its clock runs ahead, and how late its rows come.
+
+    Nothing arrives before it happens, so the most negative delay is a lower bound on the lead.
+    A leading clock files pulses under the wrong minute; late pulses are missing from live counts.
+    """
+    delay = seconds_between("ts", "received_at")
+    return (
+        pulses_and_ticks(feed)
+        .groupBy("device_id", utc_date("received_at").alias("day"))
+        .agg(
+            F.sum("weight").alias("n_pulses"),
+            F.count_if(is_late() & (F.col("weight") == PULSE)).alias("n_late_pulses"),
+            F.greatest(0 - F.min(delay), F.lit(0.0)).alias("clock_lead_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )

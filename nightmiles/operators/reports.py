@@ -66,7 +66,9 @@ def total_rotations(readings: DataFrame, keys: Sequence[str] = PER_DEVICE) -> Da
     return readings.groupBy(*keys).agg(F.sum("rotations").alias("total"))
 
 
-def prior_rotations(readings: DataFrame, as_of: date, keys: Sequence[str] = PER_DEVICE) -> DataFrame:
+def prior_rotations(
+    readings: DataFrame, as_of: date, keys: Sequence[str] = PER_DEVICE
+) -> DataFrame:
     """``(keys, prior_rotations)``: the sum before the recent window, null if there is none."""
     prior = F.sum(F.when(is_before_window(as_of), F.col("rotations")))
     return readings.groupBy(*keys).agg(prior.alias("prior_rotations"))

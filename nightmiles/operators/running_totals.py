@@ -28,4 +28,5 @@ def with_running_totals(
     sums = blocked.groupBy(*block).agg(*(F.sum(column).alias(n) for n, column in totals.items()))
     earlier = sums.withColumns({n: F.sum(n).over(so_far(keys, "block")) - F.col(n) for n in totals})
     lifted = {n: F.col(n) + F.sum(column).over(so_far(block, time)) for n, column in totals.items()}
-    return blocked.join(earlier, block).withColumns(lifted).drop("block")
+    # An inner join would add a null filter to one side only, and ``rows`` would be computed twice.
+    return blocked.join(earlier, block, "left").withColumns(lifted).drop("block")

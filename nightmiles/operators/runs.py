@@ -46,7 +46,8 @@ def merge_runs(
     ]
 
     def merge_blocks(pieces: DataFrame) -> DataFrame:
-        numbered = pieces.withColumns(marks).withColumn("run", F.count_if("is_start").over(in_order))
+        run = F.count_if("is_start").over(in_order)
+        numbered = pieces.withColumns(marks).withColumn("run", run)
         return numbered.groupBy("device_id", "block", "run").agg(*figures)
 
     inside = merge_blocks(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightmiles.functions.arrays import first_match
@@ -37,20 +37,21 @@ def homes(devices: DataFrame) -> DataFrame:
     return parsed.where(is_valid_position(lat, lon))
 
 
-def runners(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """`homes` with ``total_miles``, the lifetime distance; 0 for a device that never ran."""
-    totals = readings.groupBy("device_id").agg(miles(F.sum("rotations")).alias("total_miles"))
-    return homes(devices).join(totals, "device_id", "left").fillna(0, "total_miles")
+def runners(readings: DataFrame, devices: DataFrame, *others: Column) -> DataFrame:
+    """`homes` with ``total_miles``, 0 for a device that never ran, and further aggregates."""
+    total = miles(F.sum("rotations")).alias("total_miles")
+    figures = readings.groupBy("device_id").agg(total, *others)
+    return homes(devices).join(figures, "device_id", "left").fillna(0, "total_miles")
 
 
 def _places_in_reach(origins: DataFrame, places: DataFrame) -> DataFrame:
-    found = PlaceIndex(located_places(places)).within(origins, F.col("total_miles"))
+    index = PlaceIndex(located_places(places.select("place_id", "lat", "lon")))
+    found = index.within(origins, PER_DEVICE, F.col("total_miles"))
     return found.select("device_id", "place_id", "distance_miles")
 
 
-def _with_names(found: DataFrame, places: DataFrame, *others: str) -> DataFrame:
-    names = places.select("place_id", F.col("name").alias("place_name"), *others)
-    return lookup_join(found, names, ["place_id"])
+def _index_with_names(places: DataFrame, per_spot: int) -> PlaceIndex:
+    return PlaceIndex(located_places(places.withColumnRenamed("name", "place_name"), per_spot))
 
 
 def places_within_reach(readings: DataFrame, devices: DataFrame, places: DataFrame) -> DataFrame:
@@ -63,25 +64,22 @@ def places_within_reach(readings: DataFrame, devices: DataFrame, places: DataFra
 def furthest_place(readings: DataFrame, devices: DataFrame, places: DataFrame) -> DataFrame:
     """The furthest place that each pet could have reached; null while none is in reach."""
     origins = materialize(runners(readings, devices))
-    index = PlaceIndex(located_places(places, per_spot=1))
+    index = _index_with_names(places, per_spot=1)
     found = index.furthest_within(origins, PER_DEVICE, F.col("total_miles"))
-    named = _with_names(found, places, "wiki_id").select(
-        "device_id", "place_id", "place_name", "wiki_id", "distance_miles"
-    )
+    named = found.select("device_id", "place_id", "place_name", "wiki_id", "distance_miles")
     return origins.select("device_id", "total_miles").join(named, "device_id", "left")
 
 
-def next_place(readings: DataFrame, devices: DataFrame, places: DataFrame, as_of: date) -> DataFrame:
+def next_place(
+    readings: DataFrame, devices: DataFrame, places: DataFrame, as_of: date
+) -> DataFrame:
     """The next place on each pet's way, and how long it takes at the pace of the last week."""
     in_last_week = ~is_before_window(as_of) & (F.col("ts") < midnight(as_of))
-    figures = readings.groupBy("device_id").agg(
-        miles(F.sum("rotations")).alias("total_miles"),
-        (miles(F.sum(F.when(in_last_week, F.col("rotations")))) / WINDOW_DAYS).alias("daily_miles"),
-    )
-    origins = materialize(homes(devices).join(figures, "device_id", "left").fillna(0, "total_miles"))
-    index = PlaceIndex(located_places(places, per_spot=1))
+    daily_miles = miles(F.sum(F.when(in_last_week, F.col("rotations")))) / WINDOW_DAYS
+    origins = materialize(runners(readings, devices, daily_miles.alias("daily_miles")))
+    index = _index_with_names(places, per_spot=1)
     found = index.nearest_beyond(origins, PER_DEVICE, F.col("total_miles"))
-    named = _with_names(found, places).selectExpr(
+    named = found.selectExpr(
         "device_id",
         "place_id",
         "place_name",
@@ -95,9 +93,9 @@ def nearest_places(devices: DataFrame, places: DataFrame, count: int = 5) -> Dat
     """The places nearest to each home. Homes on one spot share a single search."""
     spot = ["lat", "lon"]
     located = homes(devices)
-    index = PlaceIndex(located_places(places, per_spot=count))
+    index = _index_with_names(places, per_spot=count)
     pages = materialize(index.nearest(located.select(*spot).distinct(), spot, count))
-    return _with_names(lookup_join(located, pages, spot, "inner"), places).select(
+    return lookup_join(located, pages, spot, "inner").select(
         "device_id", "nearness", "place_id", "place_name", "distance_miles"
     )
 

@@ -27,12 +27,12 @@ MONTHLY_OVERVIEW = """
            to_iso8601(min(first_ts)) AS first_activity,
            to_iso8601(max(last_ts)) AS last_activity
     FROM (
-      SELECT year, month, count(*) AS n, sum(rotations) AS total,
+      SELECT year, month, count(ts) AS n, sum(rotations) FILTER (WHERE ts IS NOT NULL) AS total,
              min(ts) AS first_ts, max(ts) AS last_ts
       FROM (SELECT *, from_iso8601_timestamp(datetime) AS ts FROM readings WHERE rotations >= 1)
-      WHERE ts IS NOT NULL
       GROUP BY year, month, device_id
     )
+    WHERE n > 0
     GROUP BY year, month
     ORDER BY year, month
 """

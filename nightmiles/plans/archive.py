@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 from datetime import date
-from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +19,13 @@ from nightmiles.operators.lines import (
     salvage_lines,
     split_lines,
 )
-from nightmiles.session import materialize, run_together, work_folder
+from nightmiles.plans.inputs import read_readings
+from nightmiles.session import materialize, work_folder
 from nightmiles.sources.catalog import ExternalTable, lay_out_lines
 from nightmiles.sources.keyed_table import KeyedTable
 from nightmiles.sources.publishing import Publisher
 from nightmiles.sources.tables import SCHEMAS, read_table
-from nightmiles.sources.writers import DATE_COLUMNS, write_by_date
+from nightmiles.sources.writers import DATE_COLUMNS, write_tables
 
 
 def _read_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,12 @@ def salvage_torn_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which archived hours the fact table lacks or holds differently, and by how much."""
+    objects = read_table(spark, data_dir, "stored_files")
+    return archive.reconcile(objects, read_readings(spark, data_dir))
+
+
 def register_stored_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -121,11 +127,7 @@ def compact_stored_files(
     publisher = Publisher.inside(spark, output_dir or work_folder(spark, "compact"))
     with publisher.run() as run_dir:
         readings_dir, rejected_dir = join(run_dir, "archive"), join(run_dir, "archive_quarantine")
-        writes = [
-            partial(write_by_date, readings, readings_dir, ("device_id", "ts")),
-            partial(rejected.hint("rebalance").write.parquet, rejected_dir),
-        ]
-        run_together(spark, writes)
+        write_tables({readings_dir: readings, rejected_dir: rejected})
         balance = materialize(
             archive.daily_balance(
                 files,

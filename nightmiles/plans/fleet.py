@@ -29,7 +29,7 @@ def nightly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def species_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices, nights and rotations by species for each month, year and all time, with subtotals."""
+    """Devices, nights and rotations by species and by month, year and all time."""
     return fleet.species_totals(*_readings_and_devices(spark, data_dir))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +13,12 @@ from nightmiles.operators.hour_files import DEVICE_HOUR
 from nightmiles.operators.lines import judge_lines, render_files
 from nightmiles.operators.readings import judge_readings, repeated_instants
 from nightmiles.plans.inputs import read_closed_files, read_readings
-from nightmiles.session import run_together, work_folder
+from nightmiles.session import work_folder
 from nightmiles.sources.fact_table import FactTable
 from nightmiles.sources.nightly_totals import NightlyTotals
 from nightmiles.sources.publishing import Publisher
 from nightmiles.sources.tables import read_table
-from nightmiles.sources.writers import DATE_COLUMNS, write_by_date
+from nightmiles.sources.writers import DATE_COLUMNS, write_tables
 from nightmiles.streaming.uploader import Uploader
 
 
@@ -54,12 +53,13 @@ def late_hour_backfill(
         .when(F.col("replaced_rows"), "replaced")
         .otherwise("added")
     )
-    stored = (
+    return (
         table.readings()
         .groupBy(*DEVICE_HOUR)
         .agg(F.count("*").alias("n_rows"), F.sum("rotations").alias("rotations"))
+        .join(table.files().drop("n_rows"), DEVICE_HOUR, "left")
+        .select(*DEVICE_HOUR, origin.alias("origin"), "n_rows", "rotations")
     )
-    return table.hours().select(*DEVICE_HOUR, origin.alias("origin")).join(stored, DEVICE_HOUR)
 
 
 def incremental_nightly_update(
@@ -74,7 +74,7 @@ def incremental_nightly_update(
 def load_typed_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the raw table into typed readings and a quarantine, and account for every day's rows."""
+    """Split the raw table into typed readings and a quarantine, and count both per day."""
     judged = judge_readings(read_table(spark, data_dir, "readings"))
     typed = judged.where("verdict = 'loaded'").selectExpr(
         "device_id", "ts", "bigint(rotations) AS rotations", "source_hour", *DATE_COLUMNS
@@ -82,11 +82,7 @@ def load_typed_readings(
     rejected = judged.where("verdict <> 'loaded'").drop("ts")
     publisher = Publisher.inside(spark, output_dir or work_folder(spark, "typed"))
     with publisher.run() as run_dir:
-        writes = [
-            partial(write_by_date, typed, join(run_dir, "readings"), ("device_id", "ts")),
-            partial(rejected.hint("rebalance").write.parquet, join(run_dir, "quarantine")),
-        ]
-        run_together(spark, writes)
+        write_tables({join(run_dir, "readings"): typed, join(run_dir, "quarantine"): rejected})
 
     loaded = spark.read.schema(typed.schema).parquet(publisher.path("readings"))
     set_aside = spark.read.schema(rejected.schema).parquet(publisher.path("quarantine"))
@@ -107,7 +103,8 @@ def load_typed_readings(
 def export_hour_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings as clean hour files under their store keys, to hand over or restore from."""
     files = render_files(read_readings(spark, data_dir))
-    return files.select("device_id", hour_key("source_hour").alias("object_key"), "n_lines", "content")
+    key = hour_key("source_hour").alias("object_key")
+    return files.select("device_id", key, "n_lines", "content")
 
 
 def repeated_readings_audit(spark: SparkSession, data_dir: str) -> DataFrame:

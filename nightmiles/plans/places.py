@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from nightmiles.operators import place_responses, routes, travel
 from nightmiles.plans import DEFAULT_AS_OF
 from nightmiles.plans.inputs import read_readings
-from nightmiles.session import materialize, run_together, work_folder
+from nightmiles.session import materialize, work_folder
 from nightmiles.sources.publishing import Publisher
 from nightmiles.sources.tables import read_table
+from nightmiles.sources.writers import write_tables
 
 
 def _travel_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -70,12 +70,8 @@ def merge_place_responses(
     """Publish the gazetteer with the new, renamed and moved towns found in saved web responses."""
     seen = materialize(place_responses.sightings(read_table(spark, data_dir, "place_responses")))
     merged = place_responses.merge_sightings(read_table(spark, data_dir, "places"), seen)
-    set_aside = seen.where("problem IS NOT NULL")
+    unusable = seen.where("problem IS NOT NULL")
     publisher = Publisher.inside(spark, output_dir or work_folder(spark, "gazetteer"))
     with publisher.run() as run_dir:
-        writes = [
-            partial(merged.write.parquet, join(run_dir, "places.parquet")),
-            partial(set_aside.write.parquet, join(run_dir, "unusable_sightings")),
-        ]
-        run_together(spark, writes)
+        write_tables({join(run_dir, "places.parquet"): merged, join(run_dir, "unusable"): unusable})
     return spark.read.schema(merged.schema).parquet(publisher.path("places.parquet"))

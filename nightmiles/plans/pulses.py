@@ -31,6 +31,17 @@ def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pulses.outages(read_table(spark, data_dir, "pulses"))
 
 
+def hour_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open hour that each device's feed shows, beside the one its stored marker claims."""
+    markers = read_table(spark, data_dir, "markers")
+    return pulses.marker_lag(read_table(spark, data_dir, "pulses"), markers)
+
+
+def device_clock_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's clock error and delays per day, which bound how far live counts are right."""
+    return pulses.clock_health(read_table(spark, data_dir, "pulses"))
+
+
 def estimate_lost_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pet probably ran during power cuts, and its lifetime miles with that added."""
     feed = read_table(spark, data_dir, "pulses")

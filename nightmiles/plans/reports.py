@@ -29,7 +29,10 @@ SNAPSHOT_NAME = "site-snapshot.json"
 
 
 def _publish(
-    readings: DataFrame, chosen: Sequence[Report], output_dir: str | None, as_of: date = DEFAULT_AS_OF
+    readings: DataFrame,
+    chosen: Sequence[Report],
+    output_dir: str | None,
+    as_of: date = DEFAULT_AS_OF,
 ) -> ReportSet:
     spark = readings.sparkSession
     published = ReportSet(Publisher.inside(spark, output_dir or work_folder(spark, "reports")))
@@ -79,7 +82,9 @@ def nightly_rotations_lifetime(
     return _publish(read_readings(spark, data_dir), [LIFETIME], output_dir).read(LIFETIME)
 
 
-def most_recent_activity(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def most_recent_activity(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """When each device last ran, looking only at the folders of this month and the last."""
     return reports.most_recent_activity(read_readings(spark, data_dir), as_of)
 
@@ -133,7 +138,9 @@ def simplified_lifetime_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.simplified_curve(read_readings(spark, data_dir))
 
 
-def last_night_distance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def last_night_distance(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """How far each pet that ran this week got between the last two local noons."""
     recent = read_readings(spark, data_dir, since=reports.window_start(as_of))
     return curves.last_night_distance(recent, as_of)

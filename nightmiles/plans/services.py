@@ -20,7 +20,7 @@ from nightmiles.plans import DEFAULT_AS_OF
 from nightmiles.plans.inputs import read_readings
 from nightmiles.plans.standing_reports import PRIOR, WEEKLY, ReportSet
 from nightmiles.session import work_folder
-from nightmiles.sources.device_folders import read_markers, read_waiting_files
+from nightmiles.sources.device_folders import read_waiting
 from nightmiles.sources.fact_table import FactTable
 from nightmiles.sources.publishing import Publisher
 from nightmiles.sources.tables import read_table, stream_table
@@ -32,7 +32,8 @@ from nightmiles.streaming.uploader import Uploader
 
 def _collect(spark: SparkSession, data_dir: str, folder: str, interval: str | None = None) -> str:
     devices_dir = join(folder, "devices")
-    collect(stream_table(spark, data_dir, "pulses"), devices_dir, join(folder, "collector"), interval)
+    feed = stream_table(spark, data_dir, "pulses")
+    collect(feed, devices_dir, join(folder, "collector"), interval)
     return devices_dir
 
 
@@ -50,10 +51,10 @@ def _ended_feed(spark: SparkSession, data_dir: str, output_dir: str | None) -> P
 def monitor_service(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Run the collector, and list the lines of the hour files it wrote with each device's marker."""
+    """Run the collector, and list the lines it wrote together with each device's marker."""
     devices_dir = _collect(spark, data_dir, output_dir or work_folder(spark, "collector"), interval)
-    markers = read_markers(spark, devices_dir).withColumnRenamed("content", "marker")
-    files = read_waiting_files(spark, devices_dir).join(markers, "device_id")
+    files, markers = read_waiting(spark, devices_dir)
+    files = files.join(markers.withColumnRenamed("content", "marker"), "device_id")
     label = F.substring_index("file_name", ".", 1).alias("hour_label")
     return split_lines(files).select("device_id", "line", label, "marker")
 
@@ -74,7 +75,7 @@ def serve_uploads(
     uploader.serve(
         stream_table(spark, data_dir, "hour_files"),
         partial(read_table, spark, data_dir, "markers"),
-        refresh=lambda: published.refresh(table.readings(), as_of or today()),
+        refresh=lambda: published.refresh(table.hourly_sums(), as_of or today()),
         interval=interval,
     )
 
@@ -96,14 +97,11 @@ def pulses_to_reports(
     folder = output_dir or work_folder(spark, "end_to_end")
     devices_dir = _collect(spark, data_dir, folder)
     uploader = _uploader(spark, folder)
-    uploader.run_pass(read_waiting_files(spark, devices_dir), read_markers(spark, devices_dir))
+    uploader.run_pass(*read_waiting(spark, devices_dir))
     published = ReportSet(Publisher.inside(spark, folder))
-    published.refresh(uploader.table.readings(), as_of)
-    return (
-        published.read(WEEKLY)
-        .join(published.read(PRIOR), "device_id")
-        .select("device_id", "datetime_hour", "sum_rotations", "cumsum_rotations", "prior_rotations")
-    )
+    published.refresh(uploader.table.hourly_sums(), as_of)
+    columns = ("device_id", "datetime_hour", "sum_rotations", "cumsum_rotations")
+    return published.read(WEEKLY).select(*columns).join(published.read(PRIOR), "device_id")
 
 
 def stream_ingest(

@@ -6,7 +6,9 @@ WITH latest AS (
   QUALIFY row_number() OVER (
     PARTITION BY lookup_id, request_path ORDER BY fetched_at DESC, response_id DESC) = 1
 ), pages AS (
-  SELECT *, CASE WHEN json_type(last_link, '$.href') = 'VARCHAR' THEN last_link ->> '$.href' END AS last_path
+  SELECT *,
+         CASE WHEN json_type(last_link, '$.href') = 'VARCHAR'
+              THEN last_link ->> '$.href' END AS last_path
   FROM latest
 ), starts AS (
   SELECT * FROM place_responses

@@ -1,5 +1,6 @@
 SELECT device_id, source_hour,
-       CASE WHEN file_id IS NULL THEN 'kept' WHEN had_rows THEN 'replaced' ELSE 'added' END AS origin,
+       CASE WHEN file_id IS NULL THEN 'kept' WHEN had_rows THEN 'replaced' ELSE 'added' END
+         AS origin,
        count(*) AS n_rows, sum(rotations)::BIGINT AS rotations
 FROM merged_readings
 LEFT JOIN winning_files USING (device_id, source_hour)

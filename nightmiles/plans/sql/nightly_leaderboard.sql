@@ -1,5 +1,7 @@
 WITH ranked AS (
-  SELECT *, (row_number() OVER (PARTITION BY night ORDER BY rotations DESC, device_id))::INTEGER AS standing
+  SELECT *,
+         (row_number() OVER (PARTITION BY night ORDER BY rotations DESC, device_id))::INTEGER
+           AS standing
   FROM night_sums
 )
 SELECT r.night, r.standing, r.device_id, d.name, r.rotations, eve.standing AS previous_standing

@@ -11,7 +11,8 @@ WITH ingested AS (
 )
 SELECT device_id, strftime(hour_utc, '%Y-%m-%dT%H:%M:%S.%gZ') AS datetime_hour,
        sum(rotations)::BIGINT AS sum_rotations,
-       (sum(sum(rotations)) OVER (PARTITION BY device_id ORDER BY hour_utc))::BIGINT AS cumsum_rotations,
+       (sum(sum(rotations)) OVER (PARTITION BY device_id ORDER BY hour_utc))::BIGINT
+         AS cumsum_rotations,
        prior_rotations
 FROM ingested LEFT JOIN earlier USING (device_id)
 WHERE hour_utc >= '2024-10-29'

@@ -1,7 +1,8 @@
 WITH weeks AS (
   SELECT d.device_id, list(coalesce(h.rotations, 0) ORDER BY slot) AS week_rotations
   FROM devices d
-  CROSS JOIN range(TIMESTAMPTZ '2024-10-29', TIMESTAMPTZ '2024-11-06', INTERVAL 1 HOUR) AS slots(slot)
+  CROSS JOIN range(TIMESTAMPTZ '2024-10-29', TIMESTAMPTZ '2024-11-06', INTERVAL 1 HOUR)
+    AS slots(slot)
   LEFT JOIN hour_sums h ON h.device_id = d.device_id AND h.hour_utc = slot
   GROUP BY d.device_id
 ), figures AS (

@@ -5,7 +5,8 @@ WITH marked AS (
   WHERE weight = 1 AND is_on_time
   GROUP BY device_id, ts
 ), numbered AS (
-  SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY device_id ORDER BY ts) AS spell FROM marked
+  SELECT *,
+         count(*) FILTER (is_start) OVER (PARTITION BY device_id ORDER BY ts) AS spell FROM marked
 )
 SELECT device_id, min(ts) AS spell_start, max(ts) AS spell_end, sum(n)::BIGINT AS rotations,
        (rotations - 1) * pi() * 8.5 / 63360

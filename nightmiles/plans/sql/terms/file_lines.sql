@@ -5,7 +5,8 @@ SELECT is_archived, id, device_id, source_hour,
 FROM (
   SELECT *,
          replace(replace(content::VARCHAR, '\x00', ''), '\x22', '"') AS escaped,
-         regexp_replace(regexp_replace(escaped, '\\x0[AD]', chr(10), 'g'), '\\x..', '?', 'g') AS plain,
+         regexp_replace(regexp_replace(escaped, '\\x0[AD]', chr(10), 'g'), '\\x..', '?', 'g')
+           AS plain,
          regexp_extract_all(plain, '[^\n]+') AS pieces
   FROM (
     SELECT false AS is_archived, file_id AS id, device_id, source_hour, content

@@ -9,9 +9,11 @@ FROM (
          CASE WHEN fields[1] >= '0001' AND regexp_full_match(fields[1],
   '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{3})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))')
               THEN TRY_CAST(fields[1] AS TIMESTAMPTZ) END AS ts,
-         CASE WHEN regexp_full_match(fields[2], '\d+') THEN TRY_CAST(fields[2] AS BIGINT) END AS rotations
+         CASE WHEN regexp_full_match(fields[2], '\d+') THEN TRY_CAST(fields[2] AS BIGINT) END
+           AS rotations
   FROM (
-    SELECT *, [regexp_replace(field, '^"(.*)"$', '\1') FOR field IN string_split(line, ',')] AS fields
+    SELECT *,
+           [regexp_replace(field, '^"(.*)"$', '\1') FOR field IN string_split(line, ',')] AS fields
     FROM file_lines
   )
 )

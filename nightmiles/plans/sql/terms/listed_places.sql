@@ -6,7 +6,8 @@ SELECT response_id, fetched_at, position,
             THEN TRY_CAST(entry ->> '$.latitude' AS DOUBLE) END AS lat,
        CASE WHEN json_type(entry, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN TRY_CAST(entry ->> '$.longitude' AS DOUBLE) END AS lon,
-       CASE WHEN json_type(entry, '$.wikiDataId') = 'VARCHAR' THEN entry ->> '$.wikiDataId' END AS wiki_id
+       CASE WHEN json_type(entry, '$.wikiDataId') = 'VARCHAR' THEN entry ->> '$.wikiDataId' END
+         AS wiki_id
 FROM (
   SELECT response_id, fetched_at,
          unnest(json_extract(page, '$.data[*]')) AS entry,

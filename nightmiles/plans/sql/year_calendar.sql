@@ -1,6 +1,7 @@
 WITH dates AS (
   SELECT device_id, best, DATE '2024-01-01' + later::INTEGER AS night
-  FROM (SELECT device_id, max(rotations) AS best FROM night_sums WHERE year(night) = 2024 GROUP BY ALL),
+  FROM (SELECT device_id, max(rotations) AS best
+        FROM night_sums WHERE year(night) = 2024 GROUP BY ALL),
        range(366) AS days(later)
 )
 SELECT device_id, night, coalesce(n.rotations, 0) AS rotations,

@@ -62,13 +62,15 @@ class ReportSet:
     publisher: Publisher
     keys: Sequence[str] = PER_DEVICE
 
-    def refresh(self, readings: DataFrame, as_of: date, chosen: Sequence[Report] = STANDING) -> None:
+    def refresh(
+        self, readings: DataFrame, as_of: date, chosen: Sequence[Report] = STANDING
+    ) -> None:
         """Recompute reports from one scan, and replace the published ones only if all succeed."""
         if len(chosen) > 1:
             readings = materialize(reports.hourly_rollup(readings, self.keys))
         with self.publisher.run() as run_dir:
             writes = [partial(self._write, report, readings, as_of, run_dir) for report in chosen]
-            run_together(self.publisher.spark, writes)
+            run_together(self.publisher.spark, *writes)
 
     def read(self, report: Report) -> DataFrame:
         """A published report, with its schema."""

@@ -20,15 +20,21 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from nightmiles.functions.formats import MARKER_FILE_NAME
+from nightmiles.session import materialize, scoped_settings, spread
 from nightmiles.sources import paths
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-def _read_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """``(id, device_id, name, modified_at, content)``. The id changes when a file is rewritten."""
+
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(id, device_id, name, modified_at, content, base_name)`` of the files below ``root``.
+
+    A file gets a new id when it is rewritten. A filter on ``base_name`` skips files unopened.
+    """
     root = paths.qualified(spark, root)
-    listed = spark.read.load(
-        root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
-    )
+    # One listing task per core, where Spark would start one per device folder.
+    with scoped_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        listed = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
     device_and_name = F.split(F.substr("path", F.lit(len(root) + 2)), "/", 2)
     return listed.select(
         F.xxhash64("path", "modificationTime", "length").alias("id"),
@@ -36,26 +42,29 @@ def _read_files(spark: SparkSession, root: str, name_pattern: str = "*") -> Data
         F.get(device_and_name, 1).alias("name"),
         F.col("modificationTime").alias("modified_at"),
         "content",
+        F.col("_metadata.file_name").alias("base_name"),
     ).dropna(subset=["device_id", "name"])
 
 
-def read_waiting_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files directly inside each device's folder, shaped like the ``hour_files`` table."""
-    name = F.col("name")
-    files = _read_files(spark, root).where((name != MARKER_FILE_NAME) & ~name.contains("/"))
-    return files.toDF("file_id", "device_id", "file_name", "received_at", "content")
+def read_waiting(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The devices' waiting files and markers, shaped like ``hour_files`` and ``markers``.
 
-
-def read_markers(spark: SparkSession, root: str) -> DataFrame:
-    """Each device's marker file, shaped like the ``markers`` table."""
-    files = _read_files(spark, root, MARKER_FILE_NAME).where(F.col("name") == MARKER_FILE_NAME)
-    return files.select("device_id", F.col("content").cast("string"))
+    The markers are read at once and the files later. In the other order, a marker could close
+    an hour that had been read while it was still growing.
+    """
+    listed = _list_files(spark, root).where(~F.col("name").contains("/"))
+    is_marker = F.col("base_name") == MARKER_FILE_NAME
+    markers = listed.where(is_marker).select("device_id", F.col("content").cast("string"))
+    files = listed.where(~is_marker).selectExpr(
+        "id AS file_id", "device_id", "name AS file_name", "modified_at AS received_at", "content"
+    )
+    return files, materialize(markers)
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """All files below each device's folder, shaped like the ``stored_files`` table."""
-    return _read_files(spark, root).toDF(
-        "object_id", "device_id", "object_key", "stored_at", "content"
+    return _list_files(spark, root).selectExpr(
+        "id AS object_id", "device_id", "name AS object_key", "modified_at AS stored_at", "content"
     )
 
 
@@ -66,7 +75,8 @@ def write_files(files: DataFrame, root: str) -> None:
     appears whole or not at all, and a task that is run again writes the same bytes.
     """
     rows = files.select("device_id", "name", F.col("content").cast("binary"))
-    rows.foreachPartition(partial(_write_partition, paths.qualified(files.sparkSession, root)))
+    write = partial(_write_partition, paths.qualified(files.sparkSession, root))
+    spread(rows, "device_id", "name").foreachPartition(write)
 
 
 def _write_partition(root: str, rows: Iterable[Row]) -> None:

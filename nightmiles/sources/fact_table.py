@@ -1,70 +1,70 @@
 """The fact table: typed readings in date partitions, replaceable one device-hour at a time.
 
 Late files touch hundreds of days in one pass. Rewriting those days would copy most of the table,
-so a load only appends the new rows and notes which earlier hours they replace. Its cost follows
-the size of the files, not of the table. `FactTable.compact` folds the loads together.
+so a load only appends the new rows and notes which earlier hours they replace. What it writes
+follows the size of the files, not of the table. `FactTable.compact` folds the loads together.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmiles.functions.clock import folder_columns
+from nightmiles.functions.clock import folder_columns, hour_start
 from nightmiles.operators.hour_files import COPY, DEVICE_HOUR, newest_copies
 from nightmiles.operators.lines import is_good, judge_lines, rejected_lines
-from nightmiles.session import materialize, run_together
+from nightmiles.operators.readings import sum_by
+from nightmiles.session import materialize, spread
 from nightmiles.sources.journal import Entry, Journal
-from nightmiles.sources.writers import DATE_COLUMNS, write_by_date
+from nightmiles.sources.writers import DATE_COLUMNS, write_tables
 
 _HOUR = "device_id BIGINT, source_hour TIMESTAMP"
-_READINGS = (
-    f"{_HOUR}, line_no INT, file_id BIGINT, ts TIMESTAMP, rotations BIGINT, "
-    "year SMALLINT, month TINYINT, day TINYINT"
-)
-_HOURS = (
-    f"{_HOUR}, file_id BIGINT, received_at TIMESTAMP, n_rows BIGINT, n_rejected BIGINT, "
-    "replaced_rows BOOLEAN"
-)
-_REJECTED = f"{_HOUR}, file_id BIGINT, file_name STRING, line_no INT, verdict STRING, line BINARY"
+_SCHEMAS = {
+    "readings": (
+        f"{_HOUR}, line_no INT, file_id BIGINT, ts TIMESTAMP, rotations BIGINT, "
+        "year SMALLINT, month TINYINT, day TINYINT"
+    ),
+    "sums": f"{_HOUR}, year SMALLINT, ts TIMESTAMP, rotations BIGINT",
+    "files": (
+        f"{_HOUR}, file_id BIGINT, received_at TIMESTAMP, n_rows BIGINT, n_rejected BIGINT, "
+        "replaced_rows BOOLEAN"
+    ),
+    "rejected": (
+        f"{_HOUR}, file_id BIGINT, file_name STRING, line_no INT, verdict STRING, line BINARY"
+    ),
+    "replaced": _HOUR,
+}
 
 
 class FactTable:
-    """The readings, a ledger of the hours they fill, and the lines that were turned away."""
+    """The readings, their hourly sums, the files they came from and the lines turned away."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self._journal = Journal(spark, root)
+        self._journal = Journal(spark, root, _SCHEMAS)
 
     def readings(self) -> DataFrame:
         """The current readings. Filters on ``year``, ``month`` and ``day`` prune folders."""
-        rows = self._journal.read("readings", _READINGS).alias("row")
-        replaced = self._journal.read("replaced", _HOUR).alias("later")
-        is_outdated = F.expr(
-            "row.device_id = later.device_id AND row.source_hour = later.source_hour "
-            "AND row.entry < later.entry"
-        )
-        return rows.join(replaced, is_outdated, "left_anti").drop("entry")
+        return self._without_replaced_hours("readings")
 
-    def hours(self) -> DataFrame:
-        """One row per stored device-hour: the file it came from, if any, and its line counts."""
-        return self._journal.read_latest("hours", _HOURS, DEVICE_HOUR)
+    def hourly_sums(self) -> DataFrame:
+        """The current readings summed per hour. Reports need no more, and skip the big scan."""
+        return self._without_replaced_hours("sums")
+
+    def files(self) -> DataFrame:
+        """For each device-hour that was loaded from a file: that file and its line counts."""
+        return self._journal.read_latest("files", DEVICE_HOUR)
 
     def rejected(self) -> DataFrame:
         """The bad lines of every file ever loaded, with their file and verdict."""
-        return self._journal.read("rejected", _REJECTED).drop("entry")
+        return self._journal.read("rejected").drop("entry")
 
     def seed(self, readings: DataFrame) -> None:
         """Start a new table from typed readings. A table that has been started is left alone."""
-        if self._journal.entries():
-            return
-        rows = readings.select(*DEVICE_HOUR, "ts", "rotations", *DATE_COLUMNS)
-        hours = rows.groupBy(*DEVICE_HOUR).agg(F.count("*").alias("n_rows"))
-        with self._journal.append() as entry:
-            self._write(entry, rows, hours=hours)
+        if not self._journal.entries():
+            with self._journal.append() as entry:
+                self._write(entry, readings.select(*DEVICE_HOUR, "ts", "rotations", *DATE_COLUMNS))
 
     def load(self, files: DataFrame) -> int:
         """Let closed hour files replace their device-hours, and return how many did.
@@ -76,8 +76,8 @@ class FactTable:
         n_files, n_replacing = landing.agg(F.count("*"), F.count_if("replaced_rows")).first()
         if n_files == 0:
             return 0
-        winners = files.join(landing, COPY, "left_semi").select(*COPY, "file_name", "content")
-        lines = materialize(judge_lines(winners))
+        contents = spread(files.select(*COPY, "file_name", "content"), *COPY)
+        lines = materialize(judge_lines(contents.join(landing, COPY, "left_semi")))
         rows = lines.where(is_good()).select(
             *COPY, "line_no", "ts", "rotations", *folder_columns("source_hour")
         )
@@ -85,7 +85,7 @@ class FactTable:
             F.count_if(is_good()).alias("n_rows"), F.count_if(~is_good()).alias("n_rejected")
         )
         others = {
-            "hours": landing.join(counts, DEVICE_HOUR, "left").fillna(0, ["n_rows", "n_rejected"]),
+            "files": landing.join(counts, DEVICE_HOUR, "left").fillna(0, ["n_rows", "n_rejected"]),
             "rejected": rejected_lines(lines),
         }
         if n_replacing:
@@ -96,23 +96,33 @@ class FactTable:
 
     def compact(self) -> None:
         """Rewrite the current rows as one entry with few files per day and nothing to filter."""
-        rows, hours, rejected = self.readings(), self.hours(), self.rejected()
         with self._journal.append(is_snapshot=True) as entry:
-            self._write(entry, rows, hours=hours, rejected=rejected)
+            self._write(entry, self.readings(), files=self.files(), rejected=self.rejected())
 
-    def _newer_than_stored(self, copies: DataFrame) -> DataFrame:
-        stored = self.hours().select(
-            *DEVICE_HOUR, F.struct("received_at", "file_id").alias("stored"), "n_rows"
+    def _without_replaced_hours(self, dataset: str) -> DataFrame:
+        # One list of entries serves both reads, so a load that ends in between is not half seen.
+        entries = self._journal.entries()
+        rows = self._journal.read(dataset, entries).alias("row")
+        replaced = self._journal.read("replaced", entries).alias("later")
+        is_outdated = F.expr(
+            "row.device_id = later.device_id AND row.source_hour = later.source_hour "
+            "AND row.entry < later.entry"
         )
-        is_newer = F.struct("received_at", "file_id") > F.col("stored")
+        return rows.join(replaced, is_outdated, "left_anti").drop("entry")
+
+    def _newer_than_stored(self, copies: DataFrame) -> DataFrame:
+        version = F.struct("received_at", "file_id")
+        stored = self.files().select(*DEVICE_HOUR, version.alias("stored"))
+        filled = self.hourly_sums().groupBy(*DEVICE_HOUR).agg(F.lit(True).alias("replaced_rows"))
         return (
             copies.join(stored, DEVICE_HOUR, "left")
-            .where(F.col("stored.file_id").isNull() | is_newer)
-            .selectExpr(*COPY, "received_at", "coalesce(n_rows > 0, false) AS replaced_rows")
+            .where(F.col("stored").isNull() | (version > F.col("stored")))
+            .drop("stored")
+            .join(filled, DEVICE_HOUR, "left")
+            .fillna(False, "replaced_rows")
         )
 
     def _write(self, entry: Entry, readings: DataFrame, **others: DataFrame) -> None:
-        writes = [partial(write_by_date, readings, entry.path("readings"), ("device_id", "ts"))]
-        for dataset, rows in others.items():
-            writes.append(partial(rows.hint("rebalance").write.parquet, entry.path(dataset)))
-        run_together(self.spark, writes)
+        sums = sum_by(readings, *DEVICE_HOUR, "year", hour_start("ts").alias("ts"))
+        datasets = {"readings": readings, "sums": sums, **others}
+        write_tables({entry.path(name): rows for name, rows in datasets.items()})

@@ -14,7 +14,7 @@ One job writes to a journal at a time. Any number may read.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from posixpath import join
@@ -43,18 +43,19 @@ class Entry:
 
 
 class Journal:
-    """The datasets below one root folder."""
+    """The datasets below one root folder. ``schemas`` gives the columns of each as DDL."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]) -> None:
         self.spark = spark
         self.root = root
+        self._schemas = schemas
         self._log = join(root, "_log")
 
     def entries(self) -> list[Entry]:
         """The complete entries from the last snapshot on, oldest first."""
-        flags = filter(None, map(_COMPLETE_FLAG.fullmatch, paths.child_names(self.spark, self._log)))
+        flags = map(_COMPLETE_FLAG.fullmatch, paths.child_names(self.spark, self._log))
         current: list[Entry] = []
-        for flag in sorted(flags, key=lambda flag: int(flag[1])):
+        for flag in sorted(filter(None, flags), key=lambda flag: int(flag[1])):
             batch_id = None if flag[3] is None else int(flag[3])
             entry = Entry(self.root, int(flag[1]), flag[2] == "snapshot", batch_id)
             if entry.is_snapshot:
@@ -62,6 +63,11 @@ class Journal:
             current.append(entry)
         return current
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the stream batch with this number has been applied."""
+        applied = [entry.batch_id for entry in self.entries()]
+        return any(number is not None and number >= batch_id for number in applied)
+
     @contextmanager
     def append(self, is_snapshot: bool = False, batch_id: int | None = None) -> Iterator[Entry]:
         """Yield a new entry to write to. If the block raises, readers never see it."""
@@ -73,35 +79,36 @@ class Journal:
         batch = "" if batch_id is None else f".{batch_id}"
         paths.create_flag(self.spark, join(self._log, f"{entry.number}.{kind}{batch}"))
 
-    def entries_of(self, dataset: str) -> list[Entry]:
-        """The current entries that wrote to ``dataset``."""
-        folders = set(paths.child_names(self.spark, join(self.root, dataset)))
-        return [entry for entry in self.entries() if f"entry={entry.number}" in folders]
-
-    def read(self, dataset: str, schema: str, entries: Sequence[Entry] | None = None) -> DataFrame:
-        """The rows of a dataset, each with the number of its ``entry``."""
-        entries = self.entries_of(dataset) if entries is None else entries
-        fields = StructType.fromDDL(f"{schema}, entry INT")
-        if not entries:
+    def read(self, dataset: str, entries: Sequence[Entry] | None = None) -> DataFrame:
+        """A dataset's rows in some or all current entries, each with its ``entry`` number."""
+        folders = [entry.path(dataset) for entry in self._writers_of(dataset, entries)]
+        fields = StructType.fromDDL(f"{self._schemas[dataset]}, entry INT")
+        if not folders:
             blanks = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
             return self.spark.sql(f"SELECT {', '.join(blanks)} LIMIT 0")
         reader = self.spark.read.schema(fields).option("basePath", join(self.root, dataset))
-        return reader.parquet(*(entry.path(dataset) for entry in entries)).select(*fields.names)
+        return reader.parquet(*folders).select(*fields.names)
 
-    def read_latest(self, dataset: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    def read_latest(self, dataset: str, keys: Sequence[str]) -> DataFrame:
         """Each key's row from the latest entry that has one. An entry holds a key at most once.
 
         The oldest entry is usually by far the largest, so it is filtered but never ranked.
         """
-        entries = self.entries_of(dataset)
-        oldest = self.read(dataset, schema, entries[:1]).drop("entry")
+        entries = self._writers_of(dataset)
+        oldest = self.read(dataset, entries[:1]).drop("entry")
         if len(entries) <= 1:
             return oldest
         latest_first = Window.partitionBy(*keys).orderBy(F.desc("entry"))
-        changed = (
-            self.read(dataset, schema, entries[1:])
-            .withColumn("age", F.row_number().over(latest_first))
-            .where("age = 1")
-            .drop("age", "entry")
-        )
-        return changed.unionByName(oldest.join(changed, list(keys), "left_anti"))
+        changes = self.read(dataset, entries[1:])
+        changed = changes.withColumn("age", F.row_number().over(latest_first)).where("age = 1")
+        unchanged = oldest.join(changes, list(keys), "left_anti")
+        return changed.drop("age", "entry").unionByName(unchanged)
+
+    def read_last_entry(self, dataset: str) -> DataFrame:
+        """The rows that were last written to a dataset, for one that each entry restates."""
+        return self.read(dataset, self._writers_of(dataset)[-1:]).drop("entry")
+
+    def _writers_of(self, dataset: str, entries: Sequence[Entry] | None = None) -> list[Entry]:
+        entries = self.entries() if entries is None else entries
+        folders = set(paths.child_names(self.spark, join(self.root, dataset)))
+        return [entry for entry in entries if f"entry={entry.number}" in folders]

@@ -29,8 +29,7 @@ class KeyedTable:
         date_column: str | None = None,
         snapshot_every: int = 32,
     ) -> None:
-        self._journal = Journal(spark, root)
-        self._schema = schema
+        self._journal = Journal(spark, root, {"rows": schema})
         self._keys = list(keys)
         self._date_column = date_column
         self._snapshot_every = snapshot_every
@@ -39,17 +38,17 @@ class KeyedTable:
         """Whether nothing has been written yet."""
         return not self._journal.entries()
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the stream batch with this number has been applied."""
-        applied = [entry.batch_id for entry in self._journal.entries()]
-        return any(number is not None and number >= batch_id for number in applied)
-
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._journal.read_latest("rows", self._schema, self._keys)
+        return self._journal.read_latest("rows", self._keys)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert ``rows``, replacing stored rows with the same keys. Keys must not repeat."""
+        """Insert ``rows``, replacing stored rows with the same keys. Keys must not repeat.
+
+        A stream batch that has been applied before is skipped.
+        """
+        if batch_id is not None and self._journal.has_batch(batch_id):
+            return
         is_snapshot = len(self._journal.entries()) >= self._snapshot_every
         if is_snapshot:
             rows = materialize(rows)
@@ -66,8 +65,6 @@ class KeyedTable:
 
         ``merges`` gives, for each value column, the aggregate that combines old and new.
         """
-        if self.has_batch(batch_id):
-            return
         if not self.is_new():
             rows = materialize(rows)
             stored = self.read_on_dates_of(rows).join(rows, self._keys, "left_semi")

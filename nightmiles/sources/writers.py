@@ -2,22 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nightmiles.session import scoped_settings
+from nightmiles.session import run_together, scoped_settings
 
 DATE_COLUMNS = ("year", "month", "day")
 
+# By default CSV cuts times to milliseconds and shows them in the session's zone.
+_EXACT_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 # Opening a file costs more than filling a small one, so even little data is spread over all cores.
-_SPREAD_SMALL_DAYS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+_SPREAD_SMALL_DAYS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
+# On a local disk Hadoop would add a checksum file to every day's file. Other stores ignore this.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
 
+def write_tables(tables: Mapping[str, DataFrame]) -> None:
+    """Write several Parquet tables side by side, each to its new path.
+
+    A table of readings, which has ``ts`` and the date columns, is partitioned by date.
+    """
+
+    def write(path: str, rows: DataFrame) -> None:
+        if {"ts", *DATE_COLUMNS} <= set(rows.columns):
+            write_by_date(rows, path, order=("device_id", "ts"))
+        else:
+            rows.hint("rebalance").write.parquet(path)
+
+    spark = next(iter(tables.values())).sparkSession
+    run_together(spark, *(partial(write, path, rows) for path, rows in tables.items()))
+
+
 def write_by_date(
     rows: DataFrame, path: str, order: Sequence[str] = (), file_format: str = "parquet"
 ) -> None:
@@ -27,7 +54,7 @@ def write_by_date(
     """
     laid_out = rows.hint("rebalance", *DATE_COLUMNS).sortWithinPartitions(*DATE_COLUMNS, *order)
     with scoped_settings(rows.sparkSession, _SPREAD_SMALL_DAYS):
-        laid_out.write.partitionBy(*DATE_COLUMNS).format(file_format).save(path)
+        laid_out.write.save(path, file_format, partitionBy=DATE_COLUMNS, **_NO_CHECKSUM_FILES)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -35,7 +62,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
     Every field is quoted: unquoted, a row whose only value is null is a blank line and is lost.
     """
-    rows.write.csv(
+    rows.write.options(**_EXACT_TIMES).csv(
         path,
         header=True,
         quoteAll=True,

@@ -57,7 +57,10 @@ def _updated_hour_files(heard: DataFrame, state_dir: str, batch_id: int) -> Data
 
 def _updated_markers(heard: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
     clocks = KeyedTable(
-        heard.sparkSession, join(state_dir, "clocks"), "device_id BIGINT, ts TIMESTAMP", ["device_id"]
+        heard.sparkSession,
+        join(state_dir, "clocks"),
+        "device_id BIGINT, ts TIMESTAMP",
+        keys=["device_id"],
     )
     latest = heard.groupBy("device_id").agg(F.max("ts").alias("ts"))
     clocks.accumulate(latest, {"ts": F.max}, batch_id)

@@ -39,7 +39,8 @@ def keep_nightly_totals(readings: DataFrame, folder: str, interval: str | None =
             F.count("*").alias("n_readings"),
             F.max("ts").alias("last_ts"),
         )
-        table.accumulate(nights, {"rotations": F.sum, "n_readings": F.sum, "last_ts": F.max}, batch_id)
+        merges = {"rotations": F.sum, "n_readings": F.sum, "last_ts": F.max}
+        table.accumulate(nights, merges, batch_id)
 
     for_each_batch(readings.select("device_id", "ts", "rotations"), add, folder, interval)
     return table.read()
@@ -59,8 +60,7 @@ def keep_device_status(feed: DataFrame, folder: str, interval: str | None = None
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_batch(batch_id):
-            table.upsert(_status_changes(batch, table.read()), batch_id)
+        table.upsert(_status_changes(batch, table.read()), batch_id)
 
     for_each_batch(pulses_and_ticks(feed), update, folder, interval)
     return table.read().drop("last_arrival")
@@ -103,9 +103,9 @@ def keep_live_distance(
     reading are already in its total, and are not counted again.
     """
     spark = feed.sparkSession
-    stored = "device_id BIGINT, stored_rotations BIGINT"
-    totals = KeyedTable(spark, join(folder, "totals"), f"{stored}, until TIMESTAMP", ["device_id"])
-    table = KeyedTable(spark, join(folder, "live"), f"{stored}, live_rotations BIGINT", ["device_id"])
+    key, stored = ["device_id"], "device_id BIGINT, stored_rotations BIGINT"
+    totals = KeyedTable(spark, join(folder, "totals"), f"{stored}, until TIMESTAMP", key)
+    table = KeyedTable(spark, join(folder, "live"), f"{stored}, live_rotations BIGINT", key)
     if totals.is_new():
         figures = F.sum("rotations").alias("stored_rotations"), F.max("ts").alias("until")
         totals.upsert(readings.groupBy("device_id").agg(*figures))

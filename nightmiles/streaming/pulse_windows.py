@@ -6,16 +6,14 @@ window is final once arrivals are ten minutes past its end.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from posixpath import join
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from nightmiles.functions.clock import HOUR, MINUTE, period_number, seconds_between
+from nightmiles.functions.arrays import collect_slots
+from nightmiles.functions.clock import HOUR, MINUTE, hour_start, period_number, seconds_between
 from nightmiles.functions.distance import miles
 from nightmiles.operators.pulses import (
     MAX_DELAY_SECONDS,
@@ -24,20 +22,24 @@ from nightmiles.operators.pulses import (
     pulses_and_ticks,
     pulses_only,
 )
-from nightmiles.session import scoped_settings
+from nightmiles.session import materialize, scoped_settings
 from nightmiles.sources import paths
-from nightmiles.streaming.queries import append_to_table, wait_for
+from nightmiles.sources.journal import Journal
+from nightmiles.sources.keyed_table import KeyedTable
+from nightmiles.streaming.queries import append_to_table, start_batches, wait_for
 
 SPELL_GAP_SECONDS = 10
 
 # One second more than rows may be late, as a row exactly on the watermark must still count.
 _WATERMARK = f"{MAX_DELAY_SECONDS + 1} seconds"
 
-# Spells are shuffled by device alone. Merged before the shuffle, a hub's pulses never are.
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # Spells are shuffled by device alone. Merged before the shuffle, a hub's pulses never are.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_OPEN_HOUR = "device_id BIGINT, minutes ARRAY<STRUCT<minute_start: TIMESTAMP, rotations: BIGINT>>"
 _SCHEMAS = {
     "minutes": "device_id BIGINT, minute_start TIMESTAMP, rotations BIGINT",
     "late_pulses": "device_id BIGINT, ts TIMESTAMP, received_at TIMESTAMP",
@@ -62,7 +64,8 @@ class PulseWindows:
         self.feed = feed
         self.folder = folder
         self.interval = interval
-        self._end_of_feed = join(folder, "end_of_feed")
+        self._end_of_feed = self._path("end_of_feed")
+        self._released = Journal(self.spark, self._path("released"), _SCHEMAS)
 
     def end_feed(self) -> None:
         """Declare that the next batch holds the rest of the feed, so that it closes all windows."""
@@ -75,12 +78,31 @@ class PulseWindows:
         wait_for(self._append(self._minutes_heard(), "minutes"), self._append(late, "late_pulses"))
 
     def release_hours(self) -> None:
-        """Append each hour to `hours`, whole, once its own device is heard in a later hour."""
-        counting = self._append(self._minutes_heard(), "minutes")
-        if self.interval is None:
-            wait_for(counting)
-        closed = self.spark.readStream.schema(_SCHEMAS["minutes"]).parquet(self._path("minutes"))
-        wait_for(counting, self._append(_finished_hours(closed), "hours"))
+        """Append each hour to `hours`, whole, once its own device is heard in a later hour.
+
+        Minutes close in order of time, so all but a device's latest hour are complete. The
+        minutes of that open hour wait in a table with one row per device.
+        """
+        waiting = KeyedTable(self.spark, self._path("open_hours"), _OPEN_HOUR, ["device_id"])
+        hour = hour_start("minute_start")
+        is_open = hour == F.max(hour).over(Window.partitionBy("device_id"))
+        open_minutes = F.collect_list(F.struct("minute_start", "rotations")).alias("minutes")
+
+        def release(batch: DataFrame, batch_id: int) -> None:
+            closed = materialize(batch)
+            earlier = waiting.read().join(closed, "device_id", "left_semi")
+            minutes = closed.union(earlier.select("device_id", F.inline("minutes")))
+            minutes = minutes.withColumn("is_open", is_open)
+            if not self._released.has_batch(batch_id):
+                with self._released.append(batch_id=batch_id) as entry:
+                    _whole_hours(minutes.where("NOT is_open")).write.parquet(entry.path("hours"))
+            still_open = minutes.where("is_open").groupBy("device_id").agg(open_minutes)
+            waiting.upsert(still_open, batch_id)
+
+        closed_minutes = self._minutes_heard()
+        with scoped_settings(self.spark, _STREAM_SETTINGS):
+            query = start_batches(closed_minutes, release, self._released.root, self.interval)
+        wait_for(query)
 
     def detect_spells(self, gap_seconds: int = SPELL_GAP_SECONDS) -> None:
         """Append to `spells` each run of pulses that are at most ``gap_seconds`` apart."""
@@ -98,9 +120,7 @@ class PulseWindows:
             .withColumn("mph", F.try_divide(miles(F.col("rotations") - 1), duration))
             .drop("session_window")
         )
-        with scoped_settings(self.spark, _MERGE_BEFORE_SHUFFLE):
-            query = self._append(spells, "spells")
-        wait_for(query)
+        wait_for(self._append(spells, "spells"))
 
     def minutes(self) -> DataFrame:
         """The closed minutes that had a pulse."""
@@ -112,7 +132,7 @@ class PulseWindows:
 
     def hours(self) -> DataFrame:
         """The released hours, each with the counts of its 60 minutes."""
-        return self._read("hours")
+        return self._released.read("hours").drop("entry")
 
     def spells(self) -> DataFrame:
         """The spells that have ended."""
@@ -147,7 +167,8 @@ class PulseWindows:
         )
 
     def _append(self, stream: DataFrame, name: str) -> StreamingQuery:
-        return append_to_table(stream, self.folder, name, self.interval)
+        with scoped_settings(self.spark, _STREAM_SETTINGS):
+            return append_to_table(stream, self.folder, name, self.interval)
 
     def _path(self, name: str) -> str:
         return join(self.folder, name)
@@ -156,41 +177,15 @@ class PulseWindows:
         return self.spark.read.schema(_SCHEMAS[name]).parquet(self._path(name))
 
 
-def _finished_hours(closed_minutes: DataFrame) -> DataFrame:
-    """Gather closed minutes into hours. A device's state is its one open hour."""
-    hours = (
-        closed_minutes.select(
-            "device_id", period_number("minute_start", MINUTE).alias("minute"), "rotations"
+def _whole_hours(minutes: DataFrame) -> DataFrame:
+    """The hours in which some of these minutes had pulses, each with its 60 counts."""
+    slot = F.pmod(period_number("minute_start", MINUTE), F.lit(60))
+    return (
+        minutes.where("rotations > 0")
+        .groupBy("device_id", hour_start("minute_start").alias("hour_utc"))
+        .agg(
+            F.count("*").cast("int").alias("active_minutes"),
+            F.sum("rotations").alias("rotations"),
+            collect_slots(slot, F.col("rotations"), 60).alias("minute_rotations"),
         )
-        .groupBy("device_id")
-        .applyInPandasWithState(
-            _advance_open_hour,
-            "device_id BIGINT, hour BIGINT, minute_rotations ARRAY<BIGINT>",
-            "hour BIGINT, minute_rotations ARRAY<BIGINT>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    return hours.selectExpr(
-        "device_id",
-        f"timestamp_seconds(hour * {HOUR}) AS hour_utc",
-        "size(array_remove(minute_rotations, 0L)) AS active_minutes",
-        "aggregate(minute_rotations, 0L, (total, n) -> total + n) AS rotations",
-        "minute_rotations",
     )
-
-
-def _advance_open_hour(
-    key: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Minutes close in order of time, so the first one of a later hour finishes the open hour."""
-    hours = dict([state.get]) if state.exists else {}
-    for batch in batches:
-        for minute, rotations in zip(batch["minute"].tolist(), batch["rotations"].tolist()):
-            hour, slot = divmod(minute, 60)
-            hours.setdefault(hour, [0] * 60)[slot] += rotations
-    open_hour = max(hours)
-    state.update((open_hour, hours.pop(open_hour)))
-    finished = [(*key, hour, counts) for hour, counts in hours.items() if any(counts)]
-    if finished:
-        yield pd.DataFrame(finished, columns=["device_id", "hour", "minute_rotations"])

@@ -1,4 +1,8 @@
-"""Starting streaming queries and waiting for them."""
+"""Starting streaming queries and waiting for them.
+
+With an ``interval`` such as ``"10 minutes"`` a query polls until it is stopped. Without one it
+works off what has arrived and ends.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,8 @@ from posixpath import join
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 _POLL_SECONDS = 1
 
 
@@ -16,18 +22,23 @@ def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> S
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def start_batches(
+    stream: DataFrame, handle: BatchHandler, folder: str, interval: str | None
+) -> StreamingQuery:
+    """Start passing every batch to ``handle``, which must be safe to repeat for the last one."""
+    return _start(stream.writeStream.foreachBatch(handle), join(folder, "checkpoint"), interval)
+
+
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None
+    stream: DataFrame, handle: BatchHandler, folder: str, interval: str | None
 ) -> None:
-    """Pass every batch to ``handle``, which must be safe to repeat for the last batch.
-
-    With an ``interval`` such as ``"10 minutes"`` this polls until it is stopped. Without one it
-    works off what has arrived and returns.
-    """
-    wait_for(_start(stream.writeStream.foreachBatch(handle), join(folder, "checkpoint"), interval))
+    """`start_batches`, and wait for the end."""
+    wait_for(start_batches(stream, handle, folder, interval))
 
 
-def append_to_table(stream: DataFrame, folder: str, name: str, interval: str | None) -> StreamingQuery:
+def append_to_table(
+    stream: DataFrame, folder: str, name: str, interval: str | None
+) -> StreamingQuery:
     """Start appending a stream, exactly once, to the Parquet table ``folder/name``."""
     writer = stream.writeStream.format("parquet").option("path", join(folder, name))
     return _start(writer, join(folder, "checkpoints", name), interval)

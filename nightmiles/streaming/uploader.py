@@ -5,24 +5,27 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame
 
 from nightmiles.operators.hour_files import is_closed, is_held_back, receipts, triage
-from nightmiles.session import materialize, run_together
+from nightmiles.session import materialize
 from nightmiles.sources.fact_table import FactTable
 from nightmiles.sources.journal import Journal
 from nightmiles.sources.tables import SCHEMAS
+from nightmiles.sources.writers import write_tables
 from nightmiles.streaming.queries import for_each_batch
 
 logger = logging.getLogger(__name__)
 
-_RECEIPTS = (
-    "file_id BIGINT, device_id BIGINT, file_name STRING, file_hour TIMESTAMP, status STRING, "
-    "folder STRING, n_rows BIGINT, n_rejected BIGINT, released BOOLEAN"
-)
+_SCHEMAS = {
+    "receipts": (
+        "file_id BIGINT, device_id BIGINT, file_name STRING, file_hour TIMESTAMP, status STRING, "
+        "folder STRING, n_rows BIGINT, n_rejected BIGINT, released BOOLEAN"
+    ),
+    "held": SCHEMAS["hour_files"],
+}
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class Uploader:
     def __init__(self, table: FactTable, state_dir: str) -> None:
         self.table = table
         self.state_dir = state_dir
-        self._passes = Journal(table.spark, join(state_dir, "passes"))
+        self._passes = Journal(table.spark, join(state_dir, "passes"), _SCHEMAS)
 
     def run_pass(self, files: DataFrame, markers: DataFrame, hold_open: bool = False) -> UploadPass:
         """Store the closed hours among ``files``. Running it again changes nothing.
@@ -51,25 +54,24 @@ class Uploader:
         With ``hold_open``, files that are not closed yet are copied to `held_files`. That is for
         sources that show each file only once.
         """
+        # One copy of the files serves all steps, even if their source changes meanwhile.
         triaged = materialize(triage(files, markers))
         n_moved = self.table.load(triaged.where(is_closed()))
-        outputs = {"receipts": receipts(triaged, self.table.hours())}
+        outputs = {"receipts": receipts(triaged, self.table.files())}
         if hold_open:
             outputs["held"] = triaged.where(is_held_back()).select(*files.columns)
         with self._passes.append() as entry:
-            writes = [partial(rows.write.parquet, entry.path(name)) for name, rows in outputs.items()]
-            run_together(self.table.spark, writes)
+            write_tables({entry.path(name): rows for name, rows in outputs.items()})
         logger.info("Moved %d files into %s", n_moved, self.table.root)
-        return UploadPass(n_moved, self._passes.read("receipts", _RECEIPTS, [entry]).drop("entry"))
+        return UploadPass(n_moved, self._passes.read_last_entry("receipts"))
 
     def held_files(self) -> DataFrame:
         """The files that wait for their device's marker to move on."""
-        latest = self._passes.entries_of("held")[-1:]
-        return self._passes.read("held", SCHEMAS["hour_files"], latest).drop("entry")
+        return self._passes.read_last_entry("held")
 
     def released_files(self) -> DataFrame:
         """``(file_id, device_id, file_name)`` of the files that are stored or superseded."""
-        released = self._passes.read("receipts", _RECEIPTS).where("released")
+        released = self._passes.read("receipts").where("released")
         return released.select("file_id", "device_id", "file_name").distinct()
 
     def serve(
