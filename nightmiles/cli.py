@@ -44,13 +44,16 @@ _WINDOW_JOBS = {
 
 def collect(args: argparse.Namespace) -> None:
     """Count arriving pulses into hour files, and keep each device's marker current."""
-    feed = stream_table(build_session(), args.source, "pulses")
+    feed = stream_table(build_session(), args.source, "pulses", args.files_per_batch)
     collector.collect(feed, args.devices, args.state, args.every)
 
 
 def upload(args: argparse.Namespace) -> None:
     """Merge arriving hour files into the fact table, and republish the reports when any land."""
-    services.serve_uploads(_uploader(args), args.source, _report_set(args), args.as_of, args.every)
+    uploader, published = _uploader(args), _report_set(args)
+    services.serve_uploads(
+        uploader, args.source, published, args.as_of, args.every, args.files_per_batch
+    )
 
 
 def ingest(args: argparse.Namespace) -> None:
@@ -84,7 +87,7 @@ def repair(args: argparse.Namespace) -> None:
 
 def watch(args: argparse.Namespace) -> None:
     """Append the live feed's minutes, hours or spells to a table as they close."""
-    feed = stream_table(build_session(), args.source, "pulses")
+    feed = stream_table(build_session(), args.source, "pulses", args.files_per_batch)
     _WINDOW_JOBS[args.windows](PulseWindows(feed, args.state, args.every))
 
 
@@ -140,6 +143,7 @@ def _build_parser() -> argparse.ArgumentParser:
         own.add_argument(
             "--once", dest="every", action="store_const", const=None, help="catch up, then stop"
         )
+        own.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
         return own
 
     def dated(own: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from nightmiles.functions.clock import HOUR, period_number, seconds_between
 from nightmiles.functions.distance import miles
 from nightmiles.models.rhythm import average_day
+from nightmiles.operators.joins import lookup_join
 from nightmiles.operators.pulses import outages
-from nightmiles.operators.readings import instant_sums, sum_by
+from nightmiles.operators.readings import hourly_sums, sum_by
 from nightmiles.session import materialize
 
 # Devices send the live feed only some hours at a time. A longer silence means that the feed was
@@ -23,7 +24,7 @@ def estimate(feed: DataFrame, readings: DataFrame) -> DataFrame:
     A cut is expected to hold what the pet runs at those hours of its average day. Whatever was
     counted in spite of it, as live pulses or as stored readings, is not lost.
     """
-    instants = instant_sums(readings)
+    history = materialize(hourly_sums(readings))
     hours = F.sequence(period_number("last_tick", HOUR), period_number("next_tick", HOUR))
     cut_hours = materialize(
         outages(feed)
@@ -33,8 +34,8 @@ def estimate(feed: DataFrame, readings: DataFrame) -> DataFrame:
     cut = ["device_id", "last_tick"]
     counted = F.greatest("pulses_inside", "rotations")
     per_device = (
-        _expected_in_cuts(cut_hours, average_day(instants))
-        .join(_stored_in_cuts(cut_hours, instants), cut, "left")
+        _expected_in_cuts(cut_hours, average_day(history))
+        .join(_stored_in_cuts(cut_hours, readings), cut, "left")
         .groupBy("device_id")
         .agg(
             F.count("*").alias("n_power_cuts"),
@@ -46,7 +47,7 @@ def estimate(feed: DataFrame, readings: DataFrame) -> DataFrame:
     )
     total = F.zeroifnull("rotations")
     return (
-        per_device.join(sum_by(instants, "device_id"), "device_id", "left")
+        per_device.join(sum_by(history, "device_id"), "device_id", "left")
         .withColumn("total_miles", miles(total))
         .withColumn("corrected_miles", miles(total + F.col("lost_rotations")))
         .drop("rotations")
@@ -67,11 +68,8 @@ def _expected_in_cuts(cut_hours: DataFrame, usual: DataFrame) -> DataFrame:
     )
 
 
-def _stored_in_cuts(cut_hours: DataFrame, instants: DataFrame) -> DataFrame:
-    """Cuts do not overlap and last minutes, so an instant meets only a few in its hour."""
-    inside = (
-        instants.withColumn("hour", period_number("ts", HOUR))
-        .join(cut_hours, ["device_id", "hour"])
-        .where("ts > last_tick AND ts < next_tick")
-    )
-    return sum_by(inside, "device_id", "last_tick")
+def _stored_in_cuts(cut_hours: DataFrame, readings: DataFrame) -> DataFrame:
+    """Cuts do not overlap and last minutes, so a reading meets only a few in its hour."""
+    timed = readings.select("device_id", period_number("ts", HOUR).alias("hour"), "ts", "rotations")
+    nearby = lookup_join(timed, cut_hours, ["device_id", "hour"], "inner")
+    return sum_by(nearby.where("ts > last_tick AND ts < next_tick"), "device_id", "last_tick")

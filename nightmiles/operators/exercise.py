@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from nightmiles.functions.clock import DAY, MINUTE, night_of, period_number, seconds_between
 from nightmiles.functions.distance import ROTATIONS_PER_MILE, WHEEL_DIAMETER_INCHES, miles
-from nightmiles.operators.readings import instant_sums, odometer, rotations_where
+from nightmiles.operators.joins import lookup_join
+from nightmiles.operators.readings import instant_sums, odometer, rotations_where, sum_by
 from nightmiles.operators.running_totals import so_far
 from nightmiles.operators.runs import merge_runs
 
@@ -111,7 +112,7 @@ def calibrated_nights(readings: DataFrame, measurements: DataFrame) -> DataFrame
 
     This as-of join runs in two steps. Inside a night, readings pick up that night's
     measurements. Those before the first one are summed, and take the diameter that earlier nights
-    hand on.
+    hand on. Most nights have no measurement, and shrink to one row before they are shuffled.
     """
     night = ["device_id", "night"]
     sizes = (
@@ -119,14 +120,18 @@ def calibrated_nights(readings: DataFrame, measurements: DataFrame) -> DataFrame
         .where(F.col("diameter_inches").between(*PLAUSIBLE_DIAMETER_INCHES))
         .groupBy("device_id", F.col("measured_at").alias("ts"))
         .agg(F.max_by("diameter_inches", "measurement_id").alias("diameter"))
+        .withColumn("night", night_of("ts"))
     )
+    measured = sizes.groupBy(*night).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    dated = readings.select("device_id", night_of("ts").alias("night"), "ts", "rotations")
+    marked = lookup_join(dated, measured, night)
+    # A reading's own time matters only between its night's first and last measurement.
+    moments = sum_by(marked, *night, F.expr("IF(ts >= first, least(ts, last), NULL) AS ts"))
     # A range frame, so that a measurement also applies to the readings of its own instant.
-    until_now = Window.partitionBy(*night).orderBy("ts")
+    until_now = Window.partitionBy(*night).orderBy(F.asc_nulls_first("ts"))
     diameter = F.col("diameter")
     nights = (
-        instant_sums(readings)
-        .unionByName(sizes, allowMissingColumns=True)
-        .withColumn("night", night_of("ts"))
+        moments.unionByName(sizes, allowMissingColumns=True)
         .withColumn("diameter", F.last(diameter, ignorenulls=True).over(until_now))
         .groupBy(*night)
         .agg(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightmiles.functions.clock import DAY, month_label, utc_date
@@ -140,15 +141,21 @@ def night_sketches(readings: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_devices(is_included: Column) -> Column:
+    """Aggregate: about how many devices the included nights' sketches hold between them."""
+    merged = F.theta_union_agg(F.when(is_included, F.col("devices")), _SKETCH_LOG_SIZE)
+    return F.theta_sketch_estimate(merged)
+
+
+def devices_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
+    """One row with about how many ``devices`` ran in a range of nights, both ends included."""
+    return sketches.agg(_distinct_devices(F.col("night").between(first, last)).alias("devices"))
+
+
 def active_devices(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """For each sketched night, about how many devices ran in each span of nights up to it."""
     age = F.col("age")
-    estimates = [
-        F.theta_sketch_estimate(
-            F.theta_union_agg(F.when(age < span, F.col("devices")), _SKETCH_LOG_SIZE)
-        ).alias(f"devices_{span}")
-        for span in spans
-    ]
+    estimates = [_distinct_devices(age < span).alias(f"devices_{span}") for span in spans]
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .groupBy(F.date_add("night", age).alias("night"))

@@ -4,30 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 << 20
-ROWS_PER_TASK = 5_000_000
-MAX_HOT_KEYS = 100_000
+from nightmiles.session import broadcast_limit, materialize, shuffle_partitions
+
+# A hot key is split into parts this many times smaller than an average shuffle partition.
+_PARTS_PER_PARTITION = 4
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """A left or inner join that never sends all ``rows`` of one key to one task.
 
-    ``lookup`` is measured first, so it should be cheap to compute twice. If it is small it is
-    broadcast and ``rows`` stay where they are. Otherwise the common keys are salted.
+    ``lookup`` is measured first, so it should be cheap to compute twice. If it is within the
+    session's broadcast limit, ``rows`` stay where they are. Otherwise the hot keys are salted.
+    The keys must have the same types on both sides.
     """
-    if _size_in_bytes(lookup) <= max_broadcast_bytes:
+    if _size_in_bytes(lookup) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how, rows_per_task)
+    return _salted_join(rows, lookup, list(keys), how)
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -39,29 +36,31 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, rows_per_task: int
-) -> DataFrame:
-    """Split each common key into as many parts as it needs, and copy its lookup rows to each.
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``(hot_key, n_salts)`` for the keys that hold more than one part of all rows.
 
-    Keys beyond the ``MAX_HOT_KEYS`` commonest are rare by definition, and join unsplit. The salt
-    is the input partition, which also separates rows that are exact copies of each other.
+    There cannot be more of them than there are parts, so they are always safe to broadcast.
     """
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("n_salts"))
-        .where("n_salts > 1")
-        .orderBy(F.desc("n_salts"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(F.struct(*keys).alias("hot_key"), "n_salts")
-    )
-
-    def with_salt_count(table: DataFrame) -> DataFrame:
-        return table.withColumn("hot_key", F.struct(*keys)).join(hot_keys, "hot_key", "left")
+    n_parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(F.xxhash64(*keys).alias("hot_key")).agg(F.count("*").alias("n"))
+    counts = materialize(counts)
+    n_salts = F.ceil(F.col("n") / counts.agg(F.sum("n")).scalar() * n_parts)
+    return counts.select("hot_key", n_salts.alias("n_salts")).where("n_salts > 1")
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Deal each hot key's rows out to its salts, and copy its lookup rows to all of them.
+
+    A row's salt follows from its values and its input partition. So it is the same when a lost
+    task runs again, and even exact copies of one row are spread out.
+    """
+    hot_keys = F.broadcast(_hot_keys(rows, keys))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.withColumn("hot_key", F.xxhash64(*keys)).join(hot_keys, "hot_key", "left")
+        return marked.select(*table.columns, salt.alias("salt"))
 
     n_salts = F.coalesce("n_salts", F.lit(1))
-    split = with_salt_count(rows).withColumn("salt", F.spark_partition_id() % n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    copied = with_salt_count(lookup).withColumn("salt", every_salt)
-    helpers = ("hot_key", "n_salts")
-    return split.drop(*helpers).join(copied.drop(*helpers), [*keys, "salt"], how).drop("salt")
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")

@@ -23,7 +23,8 @@ from nightmiles.operators.readings import rotations_where, sum_by
 
 LOCAL_NIGHT_ENDS_AT_HOUR = 12
 
-# Since this date, every zone's offsets and clock changes have fallen on quarter hours.
+# Since these dates, all zones' offsets and clock changes fall on whole minutes and quarter hours.
+_WHOLE_MINUTES_SINCE = date(1972, 1, 8)
 _QUARTER_HOURS_SINCE = date(2022, 10, 2)
 
 # IANA names that Spark resolves although the JVM leaves them out of its list of zones.
@@ -47,7 +48,11 @@ def local_sums(readings: DataFrame, devices: DataFrame, *others: Column) -> Data
     names = ", ".join(f"'{name}'" for name in _zone_names(devices.sparkSession))
     zones = devices.where(f"time_zone IN ({names})").select("device_id", "time_zone")
     ts = F.col("ts")
-    span = F.when(ts >= midnight(_QUARTER_HOURS_SINCE), period_start(ts, 15 * MINUTE)).otherwise(ts)
+    span = (
+        F.when(ts >= midnight(_QUARTER_HOURS_SINCE), period_start(ts, 15 * MINUTE))
+        .when(ts >= midnight(_WHOLE_MINUTES_SINCE), period_start(ts, MINUTE))
+        .otherwise(period_start(ts, 1))
+    )
     return (
         readings.groupBy("device_id", span.alias("ts"))
         .agg(F.sum("rotations").alias("rotations"), *others)

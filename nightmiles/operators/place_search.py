@@ -91,67 +91,67 @@ class PlaceIndex:
 
     def within(self, origins: DataFrame, keys: Sequence[str], radius: Column) -> DataFrame:
         """All places at most ``radius`` miles from each origin."""
-        found = self._search(
-            spread(origins, *keys).withColumn("limit", chord(radius)), "gap - extent <= limit"
-        )
-        return found.where(F.col("distance_miles") <= radius).drop("limit")
+        found = self._search(origins, keys, {"high": chord(radius)}, tightened={})
+        return found.where(F.col("distance_miles") <= radius)
 
     def furthest_within(self, origins: DataFrame, keys: Sequence[str], radius: Column) -> DataFrame:
         """The furthest place at most ``radius`` miles away. Only the circle's rim is searched."""
-        best_so_far = f"max(IF(gap + {_SLACK} <= limit, gap, 0)) OVER ({_per_origin(keys)})"
-        found = self._search(
-            spread(origins, *keys).withColumn("limit", chord(radius)),
-            f"gap - extent <= limit AND gap + extent >= {best_so_far}",
-        ).where(F.col("distance_miles") <= radius)
-        return _best(found, keys, F.desc("distance_miles"), 1).drop("limit", "nearness")
+        anchor_inside = F.expr(f"IF(gap + {_SLACK} <= high, gap, 0)")
+        tightened = {"low": F.max(anchor_inside).over(Window.partitionBy(*keys))}
+        found = self._search(origins, keys, {"high": chord(radius)}, tightened)
+        inside = found.where(F.col("distance_miles") <= radius)
+        return _best(inside, keys, F.desc("distance_miles"), 1).drop("nearness")
 
     def nearest_beyond(self, origins: DataFrame, keys: Sequence[str], radius: Column) -> DataFrame:
         """The nearest place more than ``radius`` miles away, however far that is."""
-        best_so_far = f"min(IF(gap - {_SLACK} > limit, gap, 2)) OVER ({_per_origin(keys)})"
-        found = self._search(
-            spread(origins, *keys).withColumn("limit", chord(radius)),
-            f"gap + extent >= limit AND gap - extent <= {best_so_far}",
-        ).where(F.col("distance_miles") > radius)
-        return _best(found, keys, F.asc("distance_miles"), 1).drop("limit", "nearness")
+        anchor_outside = F.expr(f"IF(gap - {_SLACK} > low, gap, high)")
+        tightened = {"high": F.min(anchor_outside).over(Window.partitionBy(*keys))}
+        found = self._search(origins, keys, {"low": chord(radius)}, tightened)
+        outside = found.where(F.col("distance_miles") > radius)
+        return _best(outside, keys, F.asc("distance_miles"), 1).drop("nearness")
 
     def nearest(self, origins: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
         """The ``count`` nearest places, however far they are, numbered by ``nearness``."""
-        enough_anchors = (
-            f"nth_value(gap, {count}) OVER ({_per_origin(keys)} ORDER BY gap "
-            "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        )
-        found = self._search(
-            spread(origins, *keys), f"gap - extent <= coalesce({enough_anchors}, 2)"
-        )
+        anchors = Window.partitionBy(*keys).orderBy("gap")
+        every_anchor = anchors.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        tightened = {"high": F.least("high", F.nth_value("gap", count).over(every_anchor))}
+        found = self._search(origins, keys, {}, tightened)
         return _best(found, keys, F.asc("distance_miles"), count)
 
-    def _search(self, origins: DataFrame, is_promising: str) -> DataFrame:
-        """Pair origins with the places in the cubes that meet a SQL condition at every size.
-
-        The condition sees a cube's ``extent``, and the ``gap`` from the origin to its anchor.
+    def _search(
+        self,
+        origins: DataFrame,
+        keys: Sequence[str],
+        bounds: dict[str, Column],
+        tightened: dict[str, Column],
+    ) -> DataFrame:
+        """Pair origins with the places in all cubes that reach between ``low`` and ``high``.
+
+        The two ``bounds`` are straight lines through the unit sphere. At each cube size they can
+        be ``tightened``, using the ``gap`` from the origin to each remaining anchor.
         """
-        corners = [f"({x}, {y}, {z})" for x in (-1, 1) for y in (-1, 1) for z in (-1, 1)]
-        octants = origins.selectExpr("*", f"inline(array({', '.join(corners)})) AS (x, y, z)")
-        pairs = _with_point(octants.withColumn("cube", F.expr(_cube_sql(_DIVISIONS[0]))))
-        gap = F.expr("sqrt(pow(x - anchor_x, 2) + pow(y - anchor_y, 2) + pow(z - anchor_z, 2))")
+        corners = ", ".join(f"({x}, {y}, {z})" for x in (-1, 1) for y in (-1, 1) for z in (-1, 1))
+        octants = spread(origins, *keys).selectExpr("*", f"inline(array({corners})) AS (x, y, z)")
+        start = {"cube": F.expr(_cube_sql(_DIVISIONS[0])), "low": F.lit(0.0), "high": F.lit(2.0)}
+        pairs = _with_point(octants.withColumns({**start, **bounds}))
+        carried = [name for name in pairs.columns if name != "cube"]
+        gap = "sqrt(pow(x - anchor_x, 2) + pow(y - anchor_y, 2) + pow(z - anchor_z, 2)) AS gap"
+        is_in_bounds = "gap + extent >= low AND gap - extent <= high"
         for _ in _DIVISIONS[1:]:
             pairs = (
-                pairs.join(F.broadcast(self._cubes), "cube")
-                .withColumn("gap", gap)
-                .withColumn("is_promising", F.expr(is_promising))
-                .where("is_promising")
-                .selectExpr(*origins.columns, "x", "y", "z", "inner_cube AS cube")
+                pairs.drop("extent")
+                .join(F.broadcast(self._cubes), "cube")
+                .selectExpr(*carried, "inner_cube AS cube", "extent", gap)
+                .where(is_in_bounds)
             )
+            if tightened:
+                pairs = pairs.withColumns(tightened).where(is_in_bounds)
         distance = haversine_miles(*map(F.col, ("lat", "lon", "place_lat", "place_lon")))
         return lookup_join(pairs, self._members, ["cube"], "inner").select(
             *origins.columns, *self._place_columns, evaluated_once(distance).alias("distance_miles")
         )
 
 
-def _per_origin(keys: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)}"
-
-
 def _best(found: DataFrame, keys: Sequence[str], order: Column, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order, "place_id"))
     return found.withColumn("nearness", rank).where(F.col("nearness") <= count)

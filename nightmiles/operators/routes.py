@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from nightmiles.functions.distance import DISTANCE_DECIMALS
 from nightmiles.operators.joins import lookup_join
 from nightmiles.operators.place_search import PlaceIndex, located_places
-from nightmiles.session import materialize, spread
+from nightmiles.session import materialize
 
 MAX_LEG_MILES = 15.0
 # At 24 bytes each, this many legs take 72 MB in every Python worker.
@@ -51,7 +51,7 @@ def places_reached(
         .select("stop", F.col("place_id").alias("next_stop"), length.alias("leg"))
     )
     first_reach = F.least("total_miles", F.lit(max_leg_miles))
-    first_legs = index.within(runners, ["device_id"], first_reach).select(
+    first_legs = index.within(materialize(runners), ["device_id"], first_reach).select(
         "device_id",
         F.floor(F.col("total_miles") * _UNITS_PER_MILE).alias("budget"),
         F.col("place_id").alias("stop"),
@@ -92,8 +92,7 @@ def _search_each_home(first_legs: DataFrame, legs: DataFrame) -> DataFrame:
         [table[name].to_numpy() for name in ("stop", "next_stop", "leg")]
     )
     return (
-        spread(first_legs, "device_id")
-        .groupBy("device_id", "budget")
+        first_legs.groupBy("device_id", "budget")
         .agg(F.collect_list(F.array("route", "stop")).alias("first_legs"))
         .mapInPandas(partial(_search_batches, road_map), "device_id LONG, stop LONG, route LONG")
     )

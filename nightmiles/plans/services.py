@@ -20,10 +20,11 @@ from nightmiles.plans import DEFAULT_AS_OF
 from nightmiles.plans.inputs import read_readings
 from nightmiles.plans.standing_reports import PRIOR, WEEKLY, ReportSet
 from nightmiles.session import work_folder
+from nightmiles.sources import paths
 from nightmiles.sources.device_folders import read_waiting
 from nightmiles.sources.fact_table import FactTable
 from nightmiles.sources.publishing import Publisher
-from nightmiles.sources.tables import read_table, stream_table
+from nightmiles.sources.tables import read_table, stream_table, table_path
 from nightmiles.streaming import live_tables
 from nightmiles.streaming.collector import collect
 from nightmiles.streaming.pulse_windows import PulseWindows
@@ -65,15 +66,18 @@ def serve_uploads(
     published: ReportSet,
     as_of: date | None = None,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep a fact table and its reports current from the hour files arriving in a data folder.
 
-    A new table starts as the folder's readings. Without ``as_of``, each refresh is for its day.
+    A new table starts as the folder's readings, if it has any. Without ``as_of``, each refresh
+    reports on the day on which it runs.
     """
     table, spark = uploader.table, uploader.table.spark
-    table.seed(read_readings(spark, data_dir))
+    if paths.exists(spark, table_path(data_dir, "readings")):
+        table.seed(read_readings(spark, data_dir))
     uploader.serve(
-        stream_table(spark, data_dir, "hour_files"),
+        stream_table(spark, data_dir, "hour_files", files_per_batch),
         partial(read_table, spark, data_dir, "markers"),
         refresh=lambda: published.refresh(table.hourly_sums(), as_of or today()),
         interval=interval,

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from nightmiles.functions.clock import folder_columns, hour_start
 from nightmiles.operators.hour_files import COPY, DEVICE_HOUR, newest_copies
+from nightmiles.operators.joins import lookup_join
 from nightmiles.operators.lines import is_good, judge_lines, rejected_lines
 from nightmiles.operators.readings import sum_by
-from nightmiles.session import materialize, spread
+from nightmiles.session import materialize
 from nightmiles.sources.journal import Entry, Journal
 from nightmiles.sources.writers import DATE_COLUMNS, write_tables
 
@@ -76,8 +77,8 @@ class FactTable:
         n_files, n_replacing = landing.agg(F.count("*"), F.count_if("replaced_rows")).first()
         if n_files == 0:
             return 0
-        contents = spread(files.select(*COPY, "file_name", "content"), *COPY)
-        lines = materialize(judge_lines(contents.join(landing, COPY, "left_semi")))
+        winners = lookup_join(files, landing.select(*COPY), COPY, "inner")
+        lines = materialize(judge_lines(winners.select(*COPY, "file_name", "content")))
         rows = lines.where(is_good()).select(
             *COPY, "line_no", "ts", "rotations", *folder_columns("source_hour")
         )
@@ -111,14 +112,22 @@ class FactTable:
         return rows.join(replaced, is_outdated, "left_anti").drop("entry")
 
     def _newer_than_stored(self, copies: DataFrame) -> DataFrame:
+        """The copies that beat their hour's stored file, and whether that hour has rows now."""
+        if not self._journal.entries():
+            return copies.withColumn("replaced_rows", F.lit(False))
+        copies = materialize(copies)
         version = F.struct("received_at", "file_id")
-        stored = self.files().select(*DEVICE_HOUR, version.alias("stored"))
-        filled = self.hourly_sums().groupBy(*DEVICE_HOUR).agg(F.lit(True).alias("replaced_rows"))
+        loaded = self._journal.read("files").select(*DEVICE_HOUR, version.alias("stored"))
+        history = loaded.unionByName(self.hourly_sums(), allowMissingColumns=True)
+        known = (
+            lookup_join(history, copies.select(*DEVICE_HOUR), DEVICE_HOUR, "inner")
+            .groupBy(*DEVICE_HOUR)
+            .agg(F.max("stored").alias("stored"), F.expr("count(rotations) > 0 AS replaced_rows"))
+        )
         return (
-            copies.join(stored, DEVICE_HOUR, "left")
+            copies.join(known, DEVICE_HOUR, "left")
             .where(F.col("stored").isNull() | (version > F.col("stored")))
             .drop("stored")
-            .join(filled, DEVICE_HOUR, "left")
             .fillna(False, "replaced_rows")
         )
 

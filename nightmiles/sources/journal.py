@@ -5,18 +5,18 @@ change only adds files, and an empty flag file then makes them visible, which is
 stores too::
 
     <root>/<dataset>/entry=7/...    rows that entry 7 added
-    <root>/_log/7.begun             number 7 is taken
-    <root>/_log/7.change.12         entry 7 is complete, and came from stream batch 12
+    <root>/_log/0/7.begun           number 7 is taken
+    <root>/_log/0/7.change.12       entry 7 is complete, and came from stream batch 12
 
 One job writes to a journal at a time. Any number may read.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 
 from nightmiles.sources import paths
 
-_COMPLETE_FLAG = re.compile(r"(\d+)\.(change|snapshot)(?:\.(\d+))?")
+# Flags are filed in pages, so that finding the recent ones stays cheap after years of batches.
+_ENTRIES_PER_PAGE = 500
 
 
 @dataclass(frozen=True)
@@ -53,35 +54,33 @@ class Journal:
 
     def entries(self) -> list[Entry]:
         """The complete entries from the last snapshot on, oldest first."""
-        flags = map(_COMPLETE_FLAG.fullmatch, paths.child_names(self.spark, self._log))
-        current: list[Entry] = []
-        for flag in sorted(filter(None, flags), key=lambda flag: int(flag[1])):
-            batch_id = None if flag[3] is None else int(flag[3])
-            entry = Entry(self.root, int(flag[1]), flag[2] == "snapshot", batch_id)
-            if entry.is_snapshot:
-                current.clear()
+        current = []
+        for entry in self._newest_first():
             current.append(entry)
-        return current
+            if entry.is_snapshot:
+                break
+        return current[::-1]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the stream batch with this number has been applied."""
-        applied = [entry.batch_id for entry in self.entries()]
-        return any(number is not None and number >= batch_id for number in applied)
+        applied = (entry.batch_id for entry in self._newest_first() if entry.batch_id is not None)
+        return next(applied, -1) >= batch_id
 
     @contextmanager
     def append(self, is_snapshot: bool = False, batch_id: int | None = None) -> Iterator[Entry]:
         """Yield a new entry to write to. If the block raises, readers never see it."""
-        taken = [int(name.partition(".")[0]) for name in paths.child_names(self.spark, self._log)]
-        entry = Entry(self.root, max(taken, default=0) + 1, is_snapshot, batch_id)
-        paths.create_flag(self.spark, join(self._log, f"{entry.number}.begun"))
-        yield entry
+        number = next((int(flag[0]) for flag in self._flags()), 0) + 1
+        stem = join(self._log, str(number // _ENTRIES_PER_PAGE), str(number))
+        paths.create_flag(self.spark, f"{stem}.begun")
+        yield Entry(self.root, number, is_snapshot, batch_id)
         kind = "snapshot" if is_snapshot else "change"
         batch = "" if batch_id is None else f".{batch_id}"
-        paths.create_flag(self.spark, join(self._log, f"{entry.number}.{kind}{batch}"))
+        paths.create_flag(self.spark, f"{stem}.{kind}{batch}")
 
     def read(self, dataset: str, entries: Sequence[Entry] | None = None) -> DataFrame:
         """A dataset's rows in some or all current entries, each with its ``entry`` number."""
-        folders = [entry.path(dataset) for entry in self._writers_of(dataset, entries)]
+        entries = self.entries() if entries is None else entries
+        folders = [entry.path(dataset) for entry in entries if self._wrote(entry, dataset)]
         fields = StructType.fromDDL(f"{self._schemas[dataset]}, entry INT")
         if not folders:
             blanks = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
@@ -94,7 +93,7 @@ class Journal:
 
         The oldest entry is usually by far the largest, so it is filtered but never ranked.
         """
-        entries = self._writers_of(dataset)
+        entries = [entry for entry in self.entries() if self._wrote(entry, dataset)]
         oldest = self.read(dataset, entries[:1]).drop("entry")
         if len(entries) <= 1:
             return oldest
@@ -106,9 +105,20 @@ class Journal:
 
     def read_last_entry(self, dataset: str) -> DataFrame:
         """The rows that were last written to a dataset, for one that each entry restates."""
-        return self.read(dataset, self._writers_of(dataset)[-1:]).drop("entry")
-
-    def _writers_of(self, dataset: str, entries: Sequence[Entry] | None = None) -> list[Entry]:
-        entries = self.entries() if entries is None else entries
-        folders = set(paths.child_names(self.spark, join(self.root, dataset)))
-        return [entry for entry in entries if f"entry={entry.number}" in folders]
+        writers = (entry for entry in self._newest_first() if self._wrote(entry, dataset))
+        return self.read(dataset, list(islice(writers, 1))).drop("entry")
+
+    def _wrote(self, entry: Entry, dataset: str) -> bool:
+        return paths.exists(self.spark, entry.path(dataset))
+
+    def _newest_first(self) -> Iterator[Entry]:
+        for number, kind, *batch in self._flags():
+            if kind != "begun":
+                batch_id = int(batch[0]) if batch else None
+                yield Entry(self.root, int(number), kind == "snapshot", batch_id)
+
+    def _flags(self) -> Iterator[list[str]]:
+        """The dot-separated parts of each flag's name, newest first."""
+        for page in sorted(paths.child_names(self.spark, self._log), key=int, reverse=True):
+            names = paths.child_names(self.spark, join(self._log, page))
+            yield from sorted((name.split(".") for name in names), key=lambda flag: -int(flag[0]))

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -28,11 +28,12 @@ def on_same_file_system(spark: SparkSession, one: str, other: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
+    """The sorted names inside a folder, other than hidden ones; none if it does not exist."""
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(child.getPath().getName() for child in file_system.listStatus(located))
+    names = (child.getPath().getName() for child in file_system.listStatus(located))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -27,13 +27,14 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, how):
     rows = spark.range(0, 6000, numPartitions=16).selectExpr(key)
     lookup = spark.range(4000).selectExpr("id DIV 2 AS key", "id AS value")
     with scoped_settings(spark, PLAIN_SHUFFLES):
-        joined = lookup_join(rows, lookup, ["key"], how, max_broadcast_bytes=100, rows_per_task=100)
+        joined = lookup_join(rows, lookup, ["key"], how)
         assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
         tasks = joined.select("key", F.spark_partition_id().alias("task")).where("key = 1")
         assert max(rows_of(tasks.groupBy("task").count(), "count")) <= (4000 / 4,)
 
 
-def test_a_keyed_table_adds_each_batch_once_across_snapshots(spark, tmp_path):
+def test_a_keyed_table_adds_each_batch_once_across_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("nightmiles.sources.journal._ENTRIES_PER_PAGE", 2)
     schema = "night DATE, n BIGINT"
     table = KeyedTable(spark, str(tmp_path), schema, ["night"], "night", snapshot_every=2)
     for batch_id in (0, 1, 1, 2, 2, 3):

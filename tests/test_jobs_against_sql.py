@@ -4,6 +4,7 @@ import pytest
 
 from nightmiles.plans import cross_checks
 from nightmiles.plans.registry import all_jobs
+from nightmiles.session import scoped_settings
 from nightmiles.sources.tables import SCHEMAS
 from tests.support import add_rows, assert_matches_sql, data_folder
 
@@ -11,8 +12,9 @@ JOBS_WITHOUT_SQL = sorted(set(all_jobs()) - set(cross_checks.job_names()))
 
 
 @pytest.mark.parametrize("job", cross_checks.job_names())
-def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, job):
-    assert_matches_sql(all_jobs()[job](spark, awkward_dir), job, awkward_dir)
+def test_job_matches_its_sql_on_awkward_rows_without_broadcasts(spark, awkward_dir, job):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(all_jobs()[job](spark, awkward_dir), job, awkward_dir)
 
 
 @pytest.mark.parametrize("job", cross_checks.job_names())

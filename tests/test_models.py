@@ -114,6 +114,8 @@ def test_large_fleets_are_counted_within_five_percent_whatever_is_repeated(spark
     assert once == repeated
     truth = [[100_000, 100_000], [100_000, 200_000], [100_000, 300_000]]
     assert np.allclose([row[1:] for row in once], truth, rtol=0.05)
+    later = fleet.devices_between(fleet.night_sketches(readings), date(2024, 1, 2), date.max)
+    assert later.first().devices == pytest.approx(200_000, rel=0.05)
 
 
 def test_routines_are_settled_tight_and_repeatable(spark, data_dir):
