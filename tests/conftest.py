@@ -12,7 +12,11 @@ from tests import awkward_data
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session in a zone with a half-hour clock change, since no result may depend on the zone."""
-    session = local_session(4, {"spark.sql.session.timeZone": "Australia/Lord_Howe"})
+    settings = {
+        "spark.sql.session.timeZone": "Australia/Lord_Howe",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

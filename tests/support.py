@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,9 +47,10 @@ def add_rows(data_dir: Path, table: str, rows: list[tuple]) -> None:
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number:04d}.parquet"
-    pq.write_table(arrow_table(SCHEMAS[table], rows), path)
-    os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+    hidden = folder / f".{number}"
+    pq.write_table(arrow_table(SCHEMAS[table], rows), hidden)
+    os.utime(hidden, (1_700_000_000 + number, 1_700_000_000 + number))
+    hidden.rename(folder / f"part-{number:04d}.parquet")
 
 
 def _sort_key(row: tuple) -> list[str]:
@@ -112,3 +116,17 @@ def assert_matches_sql(result: DataFrame, job: str, data_dir: str | Path) -> Non
     got, wanted = ([(f.name, _type_name(f.type)) for f in t.schema] for t in (actual, expected))
     assert got == wanted, f"{got} != {wanted}"
     assert_same_rows(_tuples(actual), _tuples(expected))
+
+
+def check_side_by_side(
+    request: pytest.FixtureRequest, spark: SparkSession, check: Callable[[SparkSession, str], None]
+) -> dict[str, Future]:
+    """Run ``check`` for the ``job`` of every selected test that uses the calling fixture.
+
+    On small data Spark mostly plans and waits, so several jobs run at once, each in its own
+    session. A test gets its job's outcome, or its failure, from ``result()``.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    jobs = [test.callspec.params["job"] for test in tests]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {job: pool.submit(check, spark.newSession(), job) for job in jobs}

@@ -4,27 +4,51 @@ import pytest
 
 from nightmiles.plans import cross_checks
 from nightmiles.plans.registry import all_jobs
-from nightmiles.session import scoped_settings
 from nightmiles.sources.tables import SCHEMAS
-from tests.support import add_rows, assert_matches_sql, data_folder
+from tests.support import add_rows, assert_matches_sql, check_side_by_side, data_folder
 
 JOBS_WITHOUT_SQL = sorted(set(all_jobs()) - set(cross_checks.job_names()))
 
 
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    def check(session, job):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert_matches_sql(all_jobs()[job](session, awkward_dir), job, awkward_dir)
+
+    return check_side_by_side(request, spark, check)
+
+
 @pytest.mark.parametrize("job", cross_checks.job_names())
-def test_job_matches_its_sql_on_awkward_rows_without_broadcasts(spark, awkward_dir, job):
-    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(all_jobs()[job](spark, awkward_dir), job, awkward_dir)
+def test_job_matches_its_sql_on_awkward_rows_without_broadcasts(on_awkward_rows, job):
+    on_awkward_rows[job].result()
+
+
+@pytest.fixture(scope="module")
+def on_a_small_fleet(request, spark):
+    def check(session, job):
+        data_dir = data_folder("sf0.001")
+        assert_matches_sql(all_jobs()[job](session, data_dir), job, data_dir)
+
+    return check_side_by_side(request, spark, check)
 
 
 @pytest.mark.parametrize("job", cross_checks.job_names())
-def test_job_matches_its_sql_on_a_small_fleet(spark, job):
-    data_dir = data_folder("sf0.001")
-    assert_matches_sql(all_jobs()[job](spark, data_dir), job, data_dir)
+def test_job_matches_its_sql_on_a_small_fleet(on_a_small_fleet, job):
+    on_a_small_fleet[job].result()
 
 
-@pytest.mark.parametrize("job", [*JOBS_WITHOUT_SQL, "pulses_to_reports", "refresh_reports"])
-def test_job_gives_no_rows_for_empty_tables(spark, tmp_path, job):
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    def check(session, job):
+        assert all_jobs()[job](session, str(data_dir)).isEmpty()
+
+    data_dir = tmp_path_factory.mktemp("empty")
     for table in SCHEMAS:
-        add_rows(tmp_path, table, [])
-    assert all_jobs()[job](spark, str(tmp_path)).isEmpty()
+        add_rows(data_dir, table, [])
+    return check_side_by_side(request, spark, check)
+
+
+@pytest.mark.parametrize("job", [*JOBS_WITHOUT_SQL, "pulses_to_reports", "refresh_reports"])
+def test_job_gives_no_rows_for_empty_tables(on_empty_tables, job):
+    on_empty_tables[job].result()

@@ -1,6 +1,8 @@
 """Streams give the same result however their input is cut up, restarted and replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from nightmiles.streaming.collector import collect
 from nightmiles.streaming.pulse_windows import PulseWindows
 from nightmiles.streaming.uploader import Uploader
 from tests import awkward_data
-from tests.support import add_rows, assert_matches_sql, at, frame, rows_of
+from tests.support import add_rows, assert_matches_sql, at, check_side_by_side, frame, rows_of
 
 STREAMED_TABLE = {
     "monitor_service": "pulses",
@@ -39,42 +41,83 @@ def forget_last_commit(folder: Path) -> None:
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-def heard(device_id, time, weight=1, arrival=None):
-    return (device_id, at(f"2020-09-04 {time}"), weight, at(f"2020-09-04 {arrival or time}"))
+def heard(device_id, clock, weight=1, arrival=None):
+    return (device_id, at(f"2020-09-04 {clock}"), weight, at(f"2020-09-04 {arrival or clock}"))
+
+
+@pytest.fixture(scope="module")
+def in_any_order(request, spark, tmp_path_factory):
+    def check(session, job):
+        data_dir, output_dir = folder / job / "data", folder / job / "out"
+        tables = awkward_data.tables()
+        streamed = tables.pop(STREAMED_TABLE[job])
+        random.Random(0).shuffle(streamed)
+        for name, rows in tables.items():
+            add_rows(data_dir, name, rows)
+        for rows in (streamed[::2], streamed[1::2]):
+            forget_last_commit(output_dir)
+            add_rows(data_dir, STREAMED_TABLE[job], rows)
+            result = all_jobs()[job](session, str(data_dir), output_dir=str(output_dir))
+        assert_matches_sql(result, job, data_dir)
+
+    folder = tmp_path_factory.mktemp("any_order")
+    return check_side_by_side(request, spark, check)
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLE)
-def test_any_order_restart_and_replay_give_the_same_result(spark, tmp_path, job):
-    data_dir, output_dir = tmp_path / "data", tmp_path / "out"
-    tables = awkward_data.tables()
-    streamed = tables.pop(STREAMED_TABLE[job])
-    random.Random(0).shuffle(streamed)
-    for name, rows in tables.items():
-        add_rows(data_dir, name, rows)
-    for rows in (streamed[::2], streamed[1::2]):
+def test_any_order_restart_and_replay_give_the_same_result(in_any_order, job):
+    in_any_order[job].result()
+
+
+@pytest.fixture(scope="module")
+def in_order_of_arrival(request, spark, tmp_path_factory):
+    def check(session, job):
+        advance, result = WINDOW_JOBS[job]
+        data_dir, output_dir = folder / job / "data", folder / job / "out"
+        feed = awkward_data.tables()["pulses"]
+        for rows in (feed[:130], feed[130:700], feed[700:900]):
+            add_rows(data_dir, "pulses", rows)
+        stream = stream_table(session, str(data_dir), "pulses", files_per_batch=1)
+        windows = PulseWindows(stream, str(output_dir))
+        advance(windows)
+        assert not result(windows).isEmpty()
+
         forget_last_commit(output_dir)
-        add_rows(data_dir, STREAMED_TABLE[job], rows)
-        result = all_jobs()[job](spark, str(data_dir), output_dir=str(output_dir))
-    assert_matches_sql(result, job, data_dir)
+        add_rows(data_dir, "pulses", feed[900:])
+        windows.end_feed()
+        advance(windows)
+        assert_matches_sql(result(windows), job, data_dir)
+
+    folder = tmp_path_factory.mktemp("in_order")
+    return check_side_by_side(request, spark, check)
 
 
 @pytest.mark.parametrize("job", WINDOW_JOBS)
-def test_windows_do_not_depend_on_batches_restarts_or_replays(spark, tmp_path, job):
-    advance, result = WINDOW_JOBS[job]
-    data_dir, output_dir = tmp_path / "data", tmp_path / "out"
-    feed = awkward_data.tables()["pulses"]
-    for rows in (feed[:130], feed[130:700], feed[700:900]):
-        add_rows(data_dir, "pulses", rows)
-    stream = stream_table(spark, str(data_dir), "pulses", files_per_batch=1)
-    windows = PulseWindows(stream, str(output_dir))
-    advance(windows)
-    assert not result(windows).isEmpty()
-
-    forget_last_commit(output_dir)
-    add_rows(data_dir, "pulses", feed[900:])
-    windows.end_feed()
-    advance(windows)
-    assert_matches_sql(result(windows), job, data_dir)
+def test_windows_do_not_depend_on_batches_restarts_or_replays(in_order_of_arrival, job):
+    in_order_of_arrival[job].result()
+
+
+def test_a_polling_collector_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    def wait_for_marker(label):
+        marker, deadline = tmp_path / "devices" / "7" / "MARKER", time.monotonic() + 120
+        while not (marker.exists() and marker.read_text() == label):
+            assert time.monotonic() < deadline and not service.done()
+            time.sleep(0.1)
+
+    add_rows(tmp_path, "pulses", [heard(7, "10:00")])
+    feed = stream_table(spark, str(tmp_path), "pulses")
+    folders = str(tmp_path / "devices"), str(tmp_path / "state")
+    with ThreadPoolExecutor() as pool:
+        service = pool.submit(collect, feed, *folders, interval="1 second")
+        try:
+            wait_for_marker("2020-09-04-10")
+            add_rows(tmp_path, "pulses", [heard(7, "11:00", 0)])
+            wait_for_marker("2020-09-04-11")
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    service.result()
 
 
 def test_a_tick_closes_minutes_but_a_fast_clock_does_not(spark, tmp_path):
