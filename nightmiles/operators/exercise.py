@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nightmiles.functions.clock import DAY, MINUTE, night_of, period_number, seconds_between
+from nightmiles.functions.clock import DAY, HOUR, MINUTE, night_of, period_number, seconds_between
 from nightmiles.functions.distance import ROTATIONS_PER_MILE, WHEEL_DIAMETER_INCHES, miles
+from nightmiles.operators import odometer
 from nightmiles.operators.joins import lookup_join
-from nightmiles.operators.readings import instant_sums, odometer, rotations_where, sum_by
+from nightmiles.operators.readings import instant_sums, rotations_where, sum_by
 from nightmiles.operators.running_totals import so_far
 from nightmiles.operators.runs import merge_runs
 
@@ -75,23 +76,40 @@ def night_summaries(readings: DataFrame) -> DataFrame:
     )
 
 
+def _until_goal(keys: list[str], goal: int) -> WindowSpec:
+    """The odometer's steps up to the last that begins less than ``goal`` beyond the current one."""
+    along = Window.partitionBy(*keys).orderBy("before")
+    return along.rangeBetween(Window.unboundedPreceding, goal - 1)
+
+
+def _fastest_hours(hours: DataFrame, goal: int) -> DataFrame:
+    """The steps of an hourly odometer that can be part of a device's fastest stretch.
+
+    Counted in whole hours, a stretch's length is off by less than one. So the fastest starts in
+    an hour whose count is at most one above the least, and ends within that many hours.
+    """
+    hour, ahead = period_number("hour_utc", HOUR), _until_goal(["device_id"], goal)
+    reaches_goal = F.max("through").over(ahead) - F.col("before") >= goal
+    possible_start = F.when(F.col("length") <= F.col("longest"), hour)
+    return (
+        hours.withColumn("length", F.when(reaches_goal, F.max(hour).over(ahead) - hour))
+        .withColumn("longest", F.min("length").over(Window.partitionBy("device_id")) + 1)
+        .withColumn("hours_in", hour - F.max(possible_start).over(so_far(["device_id"], "before")))
+        .where("hours_in <= longest")
+    )
+
+
 def fastest_stretch(readings: DataFrame, goal: int = ROTATIONS_PER_MILE) -> DataFrame:
     """Each device's shortest stretch of time that holds ``goal`` rotations, a mile by default.
 
-    The best stretch from a given start ends at the last instant that begins less than ``goal``
-    further along the odometer. The odometer is cut into sections, each overlapping the next by
-    ``goal``, so every stretch lies whole in one section and no section is large.
+    The odometer is cut into sections, each overlapping the next by ``goal``, so that every
+    stretch lies whole in one section and no section is large.
     """
     length = goal * _STRETCHES_PER_SECTION
     sections = F.expr(f"sequence(greatest(before - {goal}, 0) DIV {length}, before DIV {length})")
-    within_goal = (
-        Window.partitionBy("device_id", "section")
-        .orderBy("before")
-        .rangeBetween(Window.unboundedPreceding, goal - 1)
-    )
+    within_goal = _until_goal(["device_id", "section"], goal)
     stretches = (
-        odometer(instant_sums(readings))
-        .selectExpr("device_id", "ts", "through", "through - rotations AS before")
+        odometer.by_instant(readings, _fastest_hours(odometer.by_hour(readings), goal))
         .withColumn("section", F.explode(sections))
         .select(
             "device_id",

@@ -36,7 +36,7 @@ def progress_curve(readings: DataFrame) -> DataFrame:
         )
     )
     totals = {"cumsum_rotations": "sum_rotations", "devices_so_far": "new_devices"}
-    return with_running_totals(materialize(hours), (), "hour_utc", totals, 30 * DAY).select(
+    return with_running_totals(hours, (), "hour_utc", totals, 30 * DAY).select(
         "hour_utc",
         "sum_rotations",
         "active_devices",
@@ -74,9 +74,9 @@ def leaderboard(readings: DataFrame, devices: DataFrame, size: int = 10) -> Data
     )
 
 
-def _with_species(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    labels = devices.select("device_id", "species").dropna()
-    return lookup_join(rows, labels, ["device_id"]).fillna(UNKNOWN_SPECIES, "species")
+def _with_species(per_device_sums: DataFrame, devices: DataFrame) -> DataFrame:
+    labelled = per_device_sums.join(devices.select("device_id", "species"), "device_id", "left")
+    return labelled.fillna(UNKNOWN_SPECIES, "species")
 
 
 def species_totals(readings: DataFrame, devices: DataFrame) -> DataFrame:
@@ -94,8 +94,7 @@ def species_totals(readings: DataFrame, devices: DataFrame) -> DataFrame:
         .agg(*sums)
     )
     return (
-        device_periods.join(devices.select("device_id", "species"), "device_id", "left")
-        .fillna(UNKNOWN_SPECIES, "species")
+        _with_species(device_periods, devices)
         .groupingSets([("species", "period"), ("period",)], "species", "period")
         .agg(F.count("*").alias("n_devices"), *sums)
         .select(
@@ -116,11 +115,11 @@ def pace_percentiles(readings: DataFrame, devices: DataFrame) -> DataFrame:
     A count has 16 bits, so a group's histogram is as small as a sketch would be, and exact.
     """
     month = F.trunc(utc_date("ts"), "month").alias("month")
-    paces = readings.select("device_id", month, "rotations")
+    paces = readings.groupBy("device_id", month, "rotations").agg(F.count("*").alias("n"))
     histogram = (
         _with_species(paces, devices)
         .groupBy("species", "month", "rotations")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
         .withColumn("period", month_label("month"))
     )
     percents = {"p50": 50, "p90": 90, "p99": 99}

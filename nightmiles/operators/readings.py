@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightmiles.functions.arrays import evaluated_once
-from nightmiles.functions.clock import DAY, HOUR, hour_start, midnight, night_of, plus_seconds
+from nightmiles.functions.clock import HOUR, hour_start, midnight, night_of, plus_seconds
 from nightmiles.functions.formats import parse_stamp
-from nightmiles.operators.running_totals import with_running_totals
 
 PER_DEVICE = ("device_id",)
 WHOLE_FLEET = ()
@@ -75,11 +74,6 @@ def instant_sums(readings: DataFrame) -> DataFrame:
     return sum_by(readings, "device_id", "ts")
 
 
-def odometer(instants: DataFrame) -> DataFrame:
-    """`instant_sums` with ``through``, the device's lifetime rotations including that instant."""
-    return with_running_totals(instants, PER_DEVICE, "ts", {"through": "rotations"}, DAY)
-
-
 def repeated_instants(readings: DataFrame) -> DataFrame:
     """The instants that a device reported more than once, and the rotations that may be surplus."""
     per_count = readings.groupBy("device_id", "ts", "rotations").agg(F.count("*").alias("n"))

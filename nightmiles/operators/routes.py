@@ -7,8 +7,9 @@ so sums are exact and do not depend on the order in which legs are added.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,10 @@ MAX_BROADCAST_LEGS = 3_000_000
 
 _UNITS_PER_MILE = 10**DISTANCE_DECIMALS
 _ROWS_PER_OUTPUT_BATCH = 50_000
+_CACHED_STOPS = 20_000
+
+# The length and the next stop of each leg that leaves one point.
+Legs = list[tuple[int, int]]
 
 
 def places_reached(
@@ -51,7 +56,7 @@ def places_reached(
         .select("stop", F.col("place_id").alias("next_stop"), length.alias("leg"))
     )
     first_reach = F.least("total_miles", F.lit(max_leg_miles))
-    first_legs = index.within(materialize(runners), ["device_id"], first_reach).select(
+    first_legs = index.within(runners, ["device_id"], first_reach).select(
         "device_id",
         F.floor(F.col("total_miles") * _UNITS_PER_MILE).alias("budget"),
         F.col("place_id").alias("stop"),
@@ -99,31 +104,32 @@ def _search_each_home(first_legs: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def _search_batches(road_map: Broadcast, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["device_id", "stop", "route"]
-    rows = []
-    for batch in batches:
-        for device_id, budget, first_legs in batch.itertuples(index=False):
-            routes = _shortest_routes(*road_map.value, first_legs, budget)
-            rows.extend((device_id, stop, route) for stop, route in routes.items())
-            if len(rows) >= _ROWS_PER_OUTPUT_BATCH:
-                yield pd.DataFrame(rows, columns=columns)
-                rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=columns)
-
-
-def _shortest_routes(
-    stops: np.ndarray, next_stops: np.ndarray, lengths: np.ndarray, first_legs, budget: int
-) -> dict[int, int]:
-    """Dijkstra's search over legs sorted by their first stop, going no further than ``budget``."""
-    queue = sorted((int(route), int(stop)) for route, stop in first_legs)
+    stops, next_stops, lengths = road_map.value
+
+    @lru_cache(_CACHED_STOPS)
+    def legs_from(stop: int) -> Legs:
+        onward = slice(stops.searchsorted(stop, "left"), stops.searchsorted(stop, "right"))
+        return list(zip(lengths[onward].tolist(), next_stops[onward].tolist()))
+
+    rows = (
+        (device_id, stop, route)
+        for batch in batches
+        for device_id, budget, start in batch.itertuples(index=False)
+        for stop, route in _shortest_routes(np.stack(start).tolist(), legs_from, budget).items()
+    )
+    while chunk := list(islice(rows, _ROWS_PER_OUTPUT_BATCH)):
+        yield pd.DataFrame(chunk, columns=["device_id", "stop", "route"])
+
+
+def _shortest_routes(start: Legs, legs_from: Callable[[int], Legs], budget: int) -> dict[int, int]:
+    """Dijkstra's search from the legs that leave a home, going no further than ``budget``."""
+    queue = sorted((route, stop) for route, stop in start)
     best = {stop: route for route, stop in queue}
     while queue:
         route, stop = heapq.heappop(queue)
         if route > best[stop]:
             continue
-        onward = slice(stops.searchsorted(stop, "left"), stops.searchsorted(stop, "right"))
-        for next_stop, leg in zip(next_stops[onward].tolist(), lengths[onward].tolist()):
+        for leg, next_stop in legs_from(stop):
             if route + leg < best.get(next_stop, budget + 1):
                 best[next_stop] = route + leg
                 heapq.heappush(queue, (route + leg, next_stop))

@@ -16,9 +16,10 @@ from nightmiles.functions.distance import (
     miles,
     parse_degrees,
 )
+from nightmiles.operators import odometer
 from nightmiles.operators.joins import lookup_join
 from nightmiles.operators.place_search import PlaceIndex, located_places
-from nightmiles.operators.readings import PER_DEVICE, instant_sums, nightly_sums, odometer
+from nightmiles.operators.readings import PER_DEVICE, nightly_sums
 from nightmiles.operators.reports import WINDOW_DAYS, is_before_window
 from nightmiles.operators.running_totals import so_far
 from nightmiles.session import materialize
@@ -41,7 +42,7 @@ def runners(readings: DataFrame, devices: DataFrame, *others: Column) -> DataFra
     """`homes` with ``total_miles``, 0 for a device that never ran, and further aggregates."""
     total = miles(F.sum("rotations")).alias("total_miles")
     figures = readings.groupBy("device_id").agg(total, *others)
-    return homes(devices).join(figures, "device_id", "left").fillna(0, "total_miles")
+    return materialize(homes(devices).join(figures, "device_id", "left").fillna(0, "total_miles"))
 
 
 def _places_in_reach(origins: DataFrame, places: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def places_within_reach(readings: DataFrame, devices: DataFrame, places: DataFra
 
 def furthest_place(readings: DataFrame, devices: DataFrame, places: DataFrame) -> DataFrame:
     """The furthest place that each pet could have reached; null while none is in reach."""
-    origins = materialize(runners(readings, devices))
+    origins = runners(readings, devices)
     index = _index_with_names(places, per_spot=1)
     found = index.furthest_within(origins, PER_DEVICE, F.col("total_miles"))
     named = found.select("device_id", "place_id", "place_name", "wiki_id", "distance_miles")
@@ -76,7 +77,7 @@ def next_place(
     """The next place on each pet's way, and how long it takes at the pace of the last week."""
     in_last_week = ~is_before_window(as_of) & (F.col("ts") < midnight(as_of))
     daily_miles = miles(F.sum(F.when(in_last_week, F.col("rotations")))) / WINDOW_DAYS
-    origins = materialize(runners(readings, devices, daily_miles.alias("daily_miles")))
+    origins = runners(readings, devices, daily_miles.alias("daily_miles"))
     index = _index_with_names(places, per_spot=1)
     found = index.nearest_beyond(origins, PER_DEVICE, F.col("total_miles"))
     named = found.selectExpr(
@@ -103,17 +104,12 @@ def nearest_places(devices: DataFrame, places: DataFrame, count: int = 5) -> Dat
 def _places_passed(steps: DataFrame, in_reach: DataFrame, band_miles: float, how: str) -> DataFrame:
     """Join each step of an odometer to the places whose distance that step covers.
 
-    Steps have their own ``rotations`` and the total ``through`` them. Both sides are cut into
-    bands of distance, so a place only meets the few steps in its own band.
+    Both sides are cut into bands of distance, so a place only meets the few steps in its band.
     """
-    before, through = miles(F.expr("through - rotations")), miles(F.col("through"))
+    before, through = miles(F.col("before")), miles(F.col("through"))
     last_band = F.floor(F.least(through, F.lit(_FURTHEST_POSSIBLE_MILES)) / band_miles)
-    banded_steps = steps.where(before <= _FURTHEST_POSSIBLE_MILES).withColumn(
-        "band", F.explode(F.sequence(F.floor(before / band_miles), last_band))
-    )
-    if how == "left":
-        beyond = steps.where(before > _FURTHEST_POSSIBLE_MILES)
-        banded_steps = banded_steps.unionByName(beyond, allowMissingColumns=True)
+    bands = F.sequence(F.floor(before / band_miles), last_band)
+    band = F.explode_outer(F.when(before <= _FURTHEST_POSSIBLE_MILES, bands))
     distance = F.col("distance_miles")
     is_passed = (
         (F.col("device_id") == F.col("runner_id"))
@@ -121,14 +117,17 @@ def _places_passed(steps: DataFrame, in_reach: DataFrame, band_miles: float, how
         & (distance <= through)
         & ((distance > before) | (before == 0))
     )
-    return banded_steps.join(in_reach.withColumnRenamed("device_id", "runner_id"), is_passed, how)
+    targets = in_reach.withColumnRenamed("device_id", "runner_id")
+    return steps.withColumn("band", band).join(targets, is_passed, how)
 
 
 def arrivals(readings: DataFrame, devices: DataFrame, places: DataFrame) -> DataFrame:
     """For every place in a pet's reach, the moment its running total first got that far."""
-    instants = instant_sums(readings)
-    in_reach = _places_in_reach(runners(instants, devices), places)
-    return _places_passed(odometer(instants), in_reach, band_miles=0.25, how="inner").selectExpr(
+    hours = materialize(odometer.by_hour(readings))
+    in_reach = materialize(_places_in_reach(runners(hours, devices), places))
+    arrival_hours = _places_passed(hours, in_reach, band_miles=1.0, how="left_semi")
+    instants = odometer.by_instant(readings, arrival_hours)
+    return _places_passed(instants, in_reach, band_miles=0.25, how="inner").selectExpr(
         "device_id", "place_id", "distance_miles", "ts AS reached_at", "through AS rotations_then"
     )
 
@@ -147,11 +146,8 @@ def diary(
 ) -> DataFrame:
     """The furthest place reached by the end of each active night, with a link to its article."""
     until_tonight = so_far(PER_DEVICE, "night")
-    nights = materialize(
-        nightly_sums(readings)
-        .join(homes(devices), "device_id", "left_semi")
-        .withColumn("through", F.sum("rotations").over(until_tonight))
-    )
+    at_home = nightly_sums(readings).join(homes(devices), "device_id").drop("lat", "lon")
+    nights = materialize(odometer.by_period(at_home, "night"))
     in_reach = _places_in_reach(runners(nights, devices), places)
     furthest = F.min(F.expr("IF(place_id IS NULL, NULL, struct(-distance_miles, place_id))"))
     entries = (

@@ -97,7 +97,7 @@ class FactTable:
 
     def compact(self) -> None:
         """Rewrite the current rows as one entry with few files per day and nothing to filter."""
-        with self._journal.append(is_snapshot=True) as entry:
+        with self._journal.append(first=1) as entry:
             self._write(entry, self.readings(), files=self.files(), rejected=self.rejected())
 
     def _without_replaced_hours(self, dataset: str) -> DataFrame:

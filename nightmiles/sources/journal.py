@@ -6,13 +6,14 @@ stores too::
 
     <root>/<dataset>/entry=7/...    rows that entry 7 added
     <root>/_log/0/7.begun           number 7 is taken
-    <root>/_log/0/7.change.12       entry 7 is complete, and came from stream batch 12
+    <root>/_log/0/7.done.5.12       it is complete, stands for entries 5 to 7, and holds batch 12
 
 One job writes to a journal at a time. Any number may read.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -31,12 +32,12 @@ _ENTRIES_PER_PAGE = 500
 
 @dataclass(frozen=True)
 class Entry:
-    """One change. A snapshot holds everything, so the entries before it are no longer read."""
+    """One change. It restates the entries from number ``first`` on, which are no longer read."""
 
     root: str
     number: int
-    is_snapshot: bool
-    batch_id: int | None
+    first: int
+    batch_id: int | None = None
 
     def path(self, dataset: str) -> str:
         """The folder for this entry's rows of ``dataset``."""
@@ -53,29 +54,29 @@ class Journal:
         self._log = join(root, "_log")
 
     def entries(self) -> list[Entry]:
-        """The complete entries from the last snapshot on, oldest first."""
-        current = []
-        for entry in self._newest_first():
-            current.append(entry)
-            if entry.is_snapshot:
-                break
-        return current[::-1]
+        """The complete entries that no later one restates, oldest first."""
+        return list(self._newest_first())[::-1]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the stream batch with this number has been applied."""
         applied = (entry.batch_id for entry in self._newest_first() if entry.batch_id is not None)
         return next(applied, -1) >= batch_id
 
+    def next_number(self) -> int:
+        """The number of the next entry. That of a failed entry is never used again."""
+        numbers = (int(flag[0]) for page in self._pages() for flag in self._flags(page))
+        return next(numbers, 0) + 1
+
     @contextmanager
-    def append(self, is_snapshot: bool = False, batch_id: int | None = None) -> Iterator[Entry]:
+    def append(self, first: int | None = None, batch_id: int | None = None) -> Iterator[Entry]:
         """Yield a new entry to write to. If the block raises, readers never see it."""
-        number = next((int(flag[0]) for flag in self._flags()), 0) + 1
+        number = self.next_number()
+        entry = Entry(self.root, number, first or number, batch_id)
         stem = join(self._log, str(number // _ENTRIES_PER_PAGE), str(number))
         paths.create_flag(self.spark, f"{stem}.begun")
-        yield Entry(self.root, number, is_snapshot, batch_id)
-        kind = "snapshot" if is_snapshot else "change"
+        yield entry
         batch = "" if batch_id is None else f".{batch_id}"
-        paths.create_flag(self.spark, f"{stem}.{kind}{batch}")
+        paths.create_flag(self.spark, f"{stem}.done.{entry.first}{batch}")
 
     def read(self, dataset: str, entries: Sequence[Entry] | None = None) -> DataFrame:
         """A dataset's rows in some or all current entries, each with its ``entry`` number."""
@@ -88,12 +89,13 @@ class Journal:
         reader = self.spark.read.schema(fields).option("basePath", join(self.root, dataset))
         return reader.parquet(*folders).select(*fields.names)
 
-    def read_latest(self, dataset: str, keys: Sequence[str]) -> DataFrame:
-        """Each key's row from the latest entry that has one. An entry holds a key at most once.
+    def read_latest(self, dataset: str, keys: Sequence[str], first: int = 1) -> DataFrame:
+        """Each key's latest row from entry ``first`` on. An entry holds a key at most once.
 
         The oldest entry is usually by far the largest, so it is filtered but never ranked.
         """
-        entries = [entry for entry in self.entries() if self._wrote(entry, dataset)]
+        recent = (entry for entry in self.entries() if entry.number >= first)
+        entries = [entry for entry in recent if self._wrote(entry, dataset)]
         oldest = self.read(dataset, entries[:1]).drop("entry")
         if len(entries) <= 1:
             return oldest
@@ -112,13 +114,20 @@ class Journal:
         return paths.exists(self.spark, entry.path(dataset))
 
     def _newest_first(self) -> Iterator[Entry]:
-        for number, kind, *batch in self._flags():
-            if kind != "begun":
-                batch_id = int(batch[0]) if batch else None
-                yield Entry(self.root, int(number), kind == "snapshot", batch_id)
-
-    def _flags(self) -> Iterator[list[str]]:
+        restated_from = math.inf
+        for page in self._pages():
+            if page * _ENTRIES_PER_PAGE >= restated_from:
+                continue
+            for number, state, *details in self._flags(page):
+                if state == "done" and int(number) < restated_from:
+                    entry = Entry(self.root, int(number), *map(int, details))
+                    restated_from = entry.first
+                    yield entry
+
+    def _pages(self) -> list[int]:
+        return sorted(map(int, paths.child_names(self.spark, self._log)), reverse=True)
+
+    def _flags(self, page: int) -> list[list[str]]:
         """The dot-separated parts of each flag's name, newest first."""
-        for page in sorted(paths.child_names(self.spark, self._log), key=int, reverse=True):
-            names = paths.child_names(self.spark, join(self._log, page))
-            yield from sorted((name.split(".") for name in names), key=lambda flag: -int(flag[0]))
+        names = paths.child_names(self.spark, join(self._log, str(page)))
+        return sorted((name.split(".") for name in names), key=lambda flag: -int(flag[0]))

@@ -14,7 +14,10 @@ _MAX_DATES_IN_FILTER = 1000
 
 
 class KeyedTable:
-    """Upserts write only the changed rows; now and then a snapshot folds them together.
+    """Upserts write only the changed rows, and are folded together in ever larger steps.
+
+    With a ``fan_in`` of 16, every 16th upsert restates the last 16, every 256th the last 256, and
+    so on. A read thus meets few entries, and a row is rewritten only a few times in its life.
 
     ``date_column`` names a date among the keys. Files are sorted by it, so looking up a few
     recent dates skips the rest of history.
@@ -27,12 +30,12 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         date_column: str | None = None,
-        snapshot_every: int = 32,
+        fan_in: int = 16,
     ) -> None:
         self._journal = Journal(spark, root, {"rows": schema})
         self._keys = list(keys)
         self._date_column = date_column
-        self._snapshot_every = snapshot_every
+        self._fan_in = fan_in
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -49,13 +52,17 @@ class KeyedTable:
         """
         if batch_id is not None and self._journal.has_batch(batch_id):
             return
-        is_snapshot = len(self._journal.entries()) >= self._snapshot_every
-        if is_snapshot:
+        number, n_folded = self._journal.next_number(), 1
+        while number % (n_folded * self._fan_in) == 0:
+            n_folded *= self._fan_in
+        first = number - n_folded + 1
+        if n_folded > 1:
             rows = materialize(rows)
-            rows = rows.unionByName(self.read().join(rows, self._keys, "left_anti"))
+            earlier = self._journal.read_latest("rows", self._keys, first)
+            rows = rows.unionByName(earlier.join(rows, self._keys, "left_anti"))
         if self._date_column is not None:
             rows = rows.sortWithinPartitions(self._date_column)
-        with self._journal.append(is_snapshot, batch_id) as entry:
+        with self._journal.append(first, batch_id) as entry:
             rows.write.parquet(entry.path("rows"))
 
     def accumulate(

@@ -24,7 +24,6 @@ from nightmiles.operators.pulses import (
 )
 from nightmiles.session import materialize, scoped_settings
 from nightmiles.sources import paths
-from nightmiles.sources.journal import Journal
 from nightmiles.sources.keyed_table import KeyedTable
 from nightmiles.streaming.queries import append_to_table, start_batches, wait_for
 
@@ -39,7 +38,6 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-_OPEN_HOUR = "device_id BIGINT, minutes ARRAY<STRUCT<minute_start: TIMESTAMP, rotations: BIGINT>>"
 _SCHEMAS = {
     "minutes": "device_id BIGINT, minute_start TIMESTAMP, rotations BIGINT",
     "late_pulses": "device_id BIGINT, ts TIMESTAMP, received_at TIMESTAMP",
@@ -47,6 +45,9 @@ _SCHEMAS = {
         "device_id BIGINT, hour_utc TIMESTAMP, active_minutes INT, rotations BIGINT, "
         "minute_rotations ARRAY<BIGINT>"
     ),
+    "open_hours": (
+        "device_id BIGINT, minutes ARRAY<STRUCT<minute_start: TIMESTAMP, rotations: BIGINT>>"
+    ),
     "spells": (
         "device_id BIGINT, spell_start TIMESTAMP, spell_end TIMESTAMP, rotations BIGINT, mph DOUBLE"
     ),
@@ -65,7 +66,7 @@ class PulseWindows:
         self.folder = folder
         self.interval = interval
         self._end_of_feed = self._path("end_of_feed")
-        self._released = Journal(self.spark, self._path("released"), _SCHEMAS)
+        self._released = self._keyed_table("hours", "device_id", "hour_utc")
 
     def end_feed(self) -> None:
         """Declare that the next batch holds the rest of the feed, so that it closes all windows."""
@@ -83,7 +84,7 @@ class PulseWindows:
         Minutes close in order of time, so all but a device's latest hour are complete. The
         minutes of that open hour wait in a table with one row per device.
         """
-        waiting = KeyedTable(self.spark, self._path("open_hours"), _OPEN_HOUR, ["device_id"])
+        waiting = self._keyed_table("open_hours", "device_id")
         hour = hour_start("minute_start")
         is_open = hour == F.max(hour).over(Window.partitionBy("device_id"))
         open_minutes = F.collect_list(F.struct("minute_start", "rotations")).alias("minutes")
@@ -93,15 +94,13 @@ class PulseWindows:
             earlier = waiting.read().join(closed, "device_id", "left_semi")
             minutes = closed.union(earlier.select("device_id", F.inline("minutes")))
             minutes = minutes.withColumn("is_open", is_open)
-            if not self._released.has_batch(batch_id):
-                with self._released.append(batch_id=batch_id) as entry:
-                    _whole_hours(minutes.where("NOT is_open")).write.parquet(entry.path("hours"))
+            self._released.upsert(_whole_hours(minutes.where("NOT is_open")), batch_id)
             still_open = minutes.where("is_open").groupBy("device_id").agg(open_minutes)
             waiting.upsert(still_open, batch_id)
 
         closed_minutes = self._minutes_heard()
         with scoped_settings(self.spark, _STREAM_SETTINGS):
-            query = start_batches(closed_minutes, release, self._released.root, self.interval)
+            query = start_batches(closed_minutes, release, self._path("hours"), self.interval)
         wait_for(query)
 
     def detect_spells(self, gap_seconds: int = SPELL_GAP_SECONDS) -> None:
@@ -132,7 +131,7 @@ class PulseWindows:
 
     def hours(self) -> DataFrame:
         """The released hours, each with the counts of its 60 minutes."""
-        return self._released.read("hours").drop("entry")
+        return self._released.read()
 
     def spells(self) -> DataFrame:
         """The spells that have ended."""
@@ -170,6 +169,9 @@ class PulseWindows:
         with scoped_settings(self.spark, _STREAM_SETTINGS):
             return append_to_table(stream, self.folder, name, self.interval)
 
+    def _keyed_table(self, name: str, *keys: str) -> KeyedTable:
+        return KeyedTable(self.spark, self._path(name), _SCHEMAS[name], keys)
+
     def _path(self, name: str) -> str:
         return join(self.folder, name)
 

@@ -11,6 +11,7 @@ from nightmiles.operators.joins import lookup_join
 from nightmiles.operators.local_time import local_sums
 from nightmiles.operators.readings import sum_by
 from nightmiles.session import scoped_settings, shared_folder, work_folder
+from nightmiles.sources.journal import Journal
 from nightmiles.sources.keyed_table import KeyedTable
 from tests.support import at, frame, rows_of
 
@@ -33,16 +34,23 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, how):
         assert max(rows_of(tasks.groupBy("task").count(), "count")) <= (4000 / 4,)
 
 
-def test_a_keyed_table_adds_each_batch_once_across_snapshots(spark, tmp_path, monkeypatch):
+def test_a_keyed_table_adds_each_batch_once_and_folds_its_entries(spark, tmp_path, monkeypatch):
+    def batch(batch_id):
+        return frame(spark, schema, [(date(2024, 1, 1), 1), (date(2024, 2, 1 + batch_id), 10)])
+
     monkeypatch.setattr("nightmiles.sources.journal._ENTRIES_PER_PAGE", 2)
     schema = "night DATE, n BIGINT"
-    table = KeyedTable(spark, str(tmp_path), schema, ["night"], "night", snapshot_every=2)
-    for batch_id in (0, 1, 1, 2, 2, 3):
-        rows = frame(spark, schema, [(date(2024, 1, 1), 1), (date(2024, 2, 1 + batch_id), 10)])
-        table.accumulate(rows, {"n": F.sum}, batch_id)
-    table.accumulate(frame(spark, schema, []), {"n": F.sum}, 4)
-    assert [n for _, n in rows_of(table.read())] == [4, 10, 10, 10, 10]
-    assert all("entry=5" in path for path in table.read().inputFiles())
+    table = KeyedTable(spark, str(tmp_path), schema, ["night"], "night", fan_in=2)
+    table.accumulate(batch(0), {"n": F.sum}, 0)
+    with pytest.raises(OSError), Journal(spark, str(tmp_path), {}).append(first=1, batch_id=1):
+        raise OSError("the second entry dies")
+    for batch_id in (1, 1, 2, 2, 3, 4):
+        table.accumulate(batch(batch_id), {"n": F.sum}, batch_id)
+    table.accumulate(frame(spark, schema, []), {"n": F.sum}, 5)
+
+    assert [n for _, n in rows_of(table.read())] == [5, 10, 10, 10, 10, 10]
+    entries = Journal(spark, str(tmp_path), {}).entries()
+    assert [(entry.first, entry.number) for entry in entries] == [(1, 4), (5, 6), (7, 7)]
 
 
 def test_local_hours_are_exact_under_odd_offsets_and_clock_changes(spark):

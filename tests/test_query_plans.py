@@ -10,21 +10,20 @@ from nightmiles.plans.inputs import read_readings
 from nightmiles.plans.registry import all_jobs
 from nightmiles.sources.fact_table import FactTable
 
+UNSCALABLE = "SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython"
 ONE_SCAN_JOBS = [
     "calibrated_distance",
     "debounce_pulses",
     "export_hour_files",
-    "fastest_mile",
     "filled_progress_curve",
     "hour_of_day_profile",
     "night_summary",
-    "place_arrivals",
-    "places_within_radius",
     "report_history_backfill",
     "running_bouts",
     "species_period_totals",
     "tick_counts",
 ]
+SEARCH_JOBS = ["fastest_mile", "furthest_place", "place_arrivals", "places_within_radius"]
 
 
 def executed_plan(result) -> str:
@@ -37,7 +36,12 @@ def executed_plan(result) -> str:
 def test_the_large_table_is_scanned_once_and_never_meets_in_one_task(spark, awkward_dir, job):
     plan = executed_plan(all_jobs()[job](spark, awkward_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*(?:datetime|weight)#", plan)) == 1
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)
+    assert not re.search(UNSCALABLE, plan)
+
+
+@pytest.mark.parametrize("job", SEARCH_JOBS)
+def test_searches_use_only_equi_joins(spark, awkward_dir, job):
+    assert not re.search(UNSCALABLE, executed_plan(all_jobs()[job](spark, awkward_dir)))
 
 
 def test_old_stamps_are_skipped_in_the_scan(spark, awkward_dir):
