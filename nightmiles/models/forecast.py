@@ -1,16 +1,16 @@
 """Forecasting each pet's next seven nights.
 
-A forecast is the pet's own level, the median of its recent active nights, times a factor learned
-from the whole fleet. The factor depends on how regularly the pet ran last week and how far ahead
-the night lies. It is the median outcome of all such weeks in the past, since a median minimises
-the absolute error.
+A forecast is the pet's own recent level times a factor learned from the whole fleet. The factor
+depends on how regularly the pet ran last week and how far ahead the night lies. It is the median
+outcome of all such weeks in the past, since a median minimises the absolute error.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightmiles.functions.arrays import collect_slots, median_of_sorted
@@ -72,12 +72,26 @@ def _weeks(nights: DataFrame, learn_until: date) -> DataFrame:
             "week",
             F.size("active").alias("n_active"),
             F.element_at("active", -1).alias("baseline"),
-            median_of_sorted(F.col("recent")).alias("level"),
+            _level(F.col("active"), F.col("recent")).alias("level"),
             "following",
         )
     )
 
 
+def _level(this_week: Column, recent: Column) -> Column:
+    """A typical active night, between the medians of this week and of the sorted recent weeks.
+
+    The longer median is steadier but lags behind a real change. It is trusted as far as chance
+    alone explains its distance from this week's.
+    """
+    short, long = median_of_sorted(F.sort_array(this_week)), median_of_sorted(recent)
+    n = F.size(this_week)
+    scatter = F.aggregate(this_week, F.lit(0.0), lambda sum_, each: sum_ + F.log(each / short) ** 2)
+    median_variance = math.pi / 2 * scatter / (n * (n - 1))
+    trust = F.try_divide(median_variance, median_variance + F.log(short / long) ** 2)
+    return short + F.zeroifnull(trust) * (long - short)
+
+
 def _learn_factors(outcomes: DataFrame) -> DataFrame:
     percent = F.rint(100 * F.col("actual") / F.col("level")).alias("percent")
     histogram = outcomes.groupBy(*_SITUATION, percent).agg(F.count("*").alias("n"))

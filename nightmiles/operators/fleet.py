@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nightmiles.functions.clock import DAY, month_label, utc_date
 from nightmiles.functions.distance import miles
-from nightmiles.operators.joins import lookup_join
+from nightmiles.operators.joins import broadcast_if_small, lookup_join
 from nightmiles.operators.quantiles import histogram_percentiles
 from nightmiles.operators.readings import hourly_sums, nightly_sums
 from nightmiles.operators.running_totals import with_running_totals
@@ -59,7 +59,7 @@ def leaderboard(readings: DataFrame, devices: DataFrame, size: int = 10) -> Data
     leader = ["night", "device_id"]
 
     eves = nights.selectExpr("night + 1 AS night", "device_id", "rotations AS score")
-    leader_scores = materialize(lookup_join(eves, leaders.select(*leader), leader, "inner"))
+    leader_scores = materialize(eves.join(broadcast_if_small(leaders), leader, "left_semi"))
     rivals = eves.toDF("night", "rival_id", "rival_score")
     earlier_standings = (
         lookup_join(rivals, leader_scores, ["night"], "inner")

@@ -22,18 +22,24 @@ def lookup_join(
     session's broadcast limit, ``rows`` stay where they are. Otherwise the hot keys are salted.
     The keys must have the same types on both sides.
     """
-    if _size_in_bytes(lookup) <= broadcast_limit(rows.sparkSession):
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """About how much memory the rows take: a word per field, plus text and nested values."""
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if it is measured to fit. For joins without hot keys."""
+    return F.broadcast(table) if _fits_broadcast(table) else table
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Takes a row to need a word per field, plus its text and nested values."""
     sizes = [str(8 * (len(table.columns) + 1))]
     for name, kind in table.dtypes:
         if kind.startswith(("string", "binary", "array", "struct", "map")):
             sizes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    (n_bytes,) = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()
+    return n_bytes <= broadcast_limit(table.sparkSession)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

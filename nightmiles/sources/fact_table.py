@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nightmiles.functions.clock import folder_columns, hour_start
 from nightmiles.operators.hour_files import COPY, DEVICE_HOUR, newest_copies
-from nightmiles.operators.joins import lookup_join
+from nightmiles.operators.joins import broadcast_if_small
 from nightmiles.operators.lines import is_good, judge_lines, rejected_lines
 from nightmiles.operators.readings import sum_by
 from nightmiles.session import materialize
@@ -77,7 +77,7 @@ class FactTable:
         n_files, n_replacing = landing.agg(F.count("*"), F.count_if("replaced_rows")).first()
         if n_files == 0:
             return 0
-        winners = lookup_join(files, landing.select(*COPY), COPY, "inner")
+        winners = files.join(broadcast_if_small(landing), COPY, "left_semi")
         lines = materialize(judge_lines(winners.select(*COPY, "file_name", "content")))
         rows = lines.where(is_good()).select(
             *COPY, "line_no", "ts", "rotations", *folder_columns("source_hour")
@@ -120,7 +120,7 @@ class FactTable:
         loaded = self._journal.read("files").select(*DEVICE_HOUR, version.alias("stored"))
         history = loaded.unionByName(self.hourly_sums(), allowMissingColumns=True)
         known = (
-            lookup_join(history, copies.select(*DEVICE_HOUR), DEVICE_HOUR, "inner")
+            history.join(broadcast_if_small(copies), DEVICE_HOUR, "left_semi")
             .groupBy(*DEVICE_HOUR)
             .agg(F.max("stored").alias("stored"), F.expr("count(rotations) > 0 AS replaced_rows"))
         )

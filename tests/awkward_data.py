@@ -323,9 +323,9 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         "readings": _readings(rng),
         "pulses": _pulses(rng),
         "hour_files": _hour_files(rng),
-        "markers": MARKERS,
+        "markers": list(MARKERS),
         "stored_files": _stored_files(rng),
-        "devices": DEVICES,
+        "devices": list(DEVICES),
         "wheel_measurements": _measurements(rng),
         "range_requests": _requests(rng),
         "place_responses": _responses(rng, places),

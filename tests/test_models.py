@@ -194,6 +194,14 @@ def test_the_forecast_beats_repeating_the_last_night_without_seeing_the_future(s
     assert np.abs(predicted - actual).mean() < 0.8 * np.abs(baseline - actual).mean()
 
 
+def test_the_forecast_follows_a_recent_jump(spark):
+    last_known = date(2024, 10, 29)
+    sums = [(10_000 if ago < 9 else 1000) + 100 * (ago % 3) for ago in range(60)]
+    rows = [(1, last_known - timedelta(days=ago), n) for ago, n in enumerate(sums)]
+    result = forecast.next_week(frame(spark, NIGHTS, rows), last_known)
+    assert np.allclose(rows_of(result, "predicted"), 10_100, rtol=0.1)
+
+
 def test_a_power_cut_loses_the_usual_rotations_less_those_counted_anyway(spark):
     def heard(device_id, time, weight=0):
         return (device_id, at(f"2024-01-03 {time}"), weight, at("2024-01-04 00:00"))

@@ -3,12 +3,14 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import partial
 from pathlib import Path
 
 import pytest
 
 from nightmiles.plans.registry import all_jobs
+from nightmiles.plans.services import pulses_to_reports
 from nightmiles.sources.fact_table import FactTable
 from nightmiles.sources.tables import stream_table
 from nightmiles.streaming.collector import collect
@@ -158,6 +160,16 @@ def test_the_collector_files_late_pulses_and_moves_markers_on_idle_ticks(spark,
     }
 
 
+def test_a_minute_beyond_sixteen_bits_is_written_but_not_ingested(spark, tmp_path):
+    feed = [heard(7, "10:00")] * 32767 + [heard(7, "10:01")] * 32768 + [heard(7, "11:00")]
+    add_rows(tmp_path, "pulses", feed)
+    weekly = pulses_to_reports(spark, str(tmp_path), date(2020, 9, 4), str(tmp_path / "out"))
+    assert rows_of(weekly) == [(7, "2020-09-04T10:00:00.000Z", 32767, 32767, None)]
+    rejected = FactTable(spark, str(tmp_path / "out" / "table")).rejected()
+    assert rows_of(rejected, "line") == [(b"2020-09-04T10:01:00Z,32768",)]
+    assert (tmp_path / "out" / "devices" / "7" / "2020-09-04-11.csv").exists()
+
+
 def test_open_hours_wait_and_reports_refresh_at_start_and_when_files_land(spark, tmp_path):
     uploader = Uploader(FactTable(spark, str(tmp_path / "table")), str(tmp_path / "state"))
 
