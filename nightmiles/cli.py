@@ -72,8 +72,11 @@ def refresh(args: argparse.Namespace) -> None:
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Fold the fact table's loads together. Stop the uploader first."""
-    FactTable(build_session(), args.table).compact()
+    """Fold the fact table's recent loads together, and list the folders no longer needed."""
+    table = FactTable(build_session(), args.table)
+    table.compact(args.whole)
+    for folder in table.obsolete_folders():
+        print(folder)
 
 
 def repair(args: argparse.Namespace) -> None:
@@ -160,7 +163,7 @@ def _build_parser() -> argparse.ArgumentParser:
     command(ingest, "devices", "table")
     own = reporting(command(refresh, "table", "results", "public"))
     own.add_argument("--lifetime", action="store_true", help="also publish all nights ever")
-    command(compact, "table")
+    command(compact, "table").add_argument("--whole", action="store_true", help="rewrite it all")
     command(repair, "devices").add_argument("--dry-run", action="store_true", help="only count")
     own = polling(command(watch, "source", "state"), "1 minute")
     own.add_argument("windows", choices=_WINDOW_JOBS)

@@ -7,6 +7,8 @@ follows the size of the files, not of the table. `FactTable.compact` folds the l
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +49,11 @@ class FactTable:
 
     def readings(self) -> DataFrame:
         """The current readings. Filters on ``year``, ``month`` and ``day`` prune folders."""
-        return self._without_replaced_hours("readings")
+        return self._without_replaced_hours("readings", self._journal.entries())
 
     def hourly_sums(self) -> DataFrame:
         """The current readings summed per hour. Reports need no more, and skip the big scan."""
-        return self._without_replaced_hours("sums")
+        return self._without_replaced_hours("sums", self._journal.entries())
 
     def files(self) -> DataFrame:
         """For each device-hour that was loaded from a file: that file and its line counts."""
@@ -95,14 +97,32 @@ class FactTable:
             self._write(entry, rows, **others)
         return n_files
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one entry with few files per day and nothing to filter."""
-        with self._journal.append(first=1) as entry:
-            self._write(entry, self.readings(), files=self.files(), rejected=self.rejected())
+    def compact(self, whole: bool = False) -> None:
+        """Rewrite the loads since the last compaction as one entry, with few files per day.
 
-    def _without_replaced_hours(self, dataset: str) -> DataFrame:
-        # One list of entries serves both reads, so a load that ends in between is not half seen.
+        With ``whole``, rewrite the entire table, which also drops all replaced rows.
+        """
         entries = self._journal.entries()
+        if not whole:
+            loads = takewhile(lambda entry: entry.first == entry.number, reversed(entries[1:]))
+            entries = list(loads)[::-1]
+        if len(entries) < 2:
+            return
+        first = entries[0].first
+        others = {
+            "files": self._journal.read_latest("files", DEVICE_HOUR, first),
+            "rejected": self._journal.read("rejected", entries).drop("entry"),
+        }
+        if not whole:
+            others["replaced"] = self._journal.read("replaced", entries).drop("entry").distinct()
+        with self._journal.append(first) as entry:
+            self._write(entry, self._without_replaced_hours("readings", entries), **others)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that compactions and failed loads left behind, and that may be removed."""
+        return self._journal.obsolete_folders()
+
+    def _without_replaced_hours(self, dataset: str, entries: list[Entry]) -> DataFrame:
         rows = self._journal.read(dataset, entries).alias("row")
         replaced = self._journal.read("replaced", entries).alias("later")
         is_outdated = F.expr(

@@ -110,6 +110,17 @@ class Journal:
         writers = (entry for entry in self._newest_first() if self._wrote(entry, dataset))
         return self.read(dataset, list(islice(writers, 1))).drop("entry")
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of restated and failed entries. One still being written is not among them."""
+        current = {entry.number for entry in self.entries()}
+        obsolete = {f"entry={n}" for n in range(max(current, default=0)) if n not in current}
+        return [
+            join(self.root, dataset, name)
+            for dataset in self._schemas
+            for name in paths.child_names(self.spark, join(self.root, dataset))
+            if name in obsolete
+        ]
+
     def _wrote(self, entry: Entry, dataset: str) -> bool:
         return paths.exists(self.spark, entry.path(dataset))
 

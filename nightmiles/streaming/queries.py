@@ -22,6 +22,12 @@ def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> S
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def with_idle_batches(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a batch at every poll. Spark skips the polls that bring no data."""
+    clock = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return stream.unionByName(clock.where("value < 0").select(), allowMissingColumns=True)
+
+
 def start_batches(
     stream: DataFrame, handle: BatchHandler, folder: str, interval: str | None
 ) -> StreamingQuery:

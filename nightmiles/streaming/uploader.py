@@ -15,7 +15,7 @@ from nightmiles.sources.fact_table import FactTable
 from nightmiles.sources.journal import Journal
 from nightmiles.sources.tables import SCHEMAS
 from nightmiles.sources.writers import write_tables
-from nightmiles.streaming.queries import for_each_batch
+from nightmiles.streaming.queries import for_each_batch, with_idle_batches
 
 logger = logging.getLogger(__name__)
 
@@ -81,18 +81,20 @@ class Uploader:
         refresh: Callable[[], object] = lambda: None,
         interval: str | None = None,
     ) -> None:
-        """Run a pass for every batch of a stream of files, together with those held back.
+        """At every poll, run a pass over the newly arrived files and those held back.
 
         ``refresh`` is called at every start, in case the last run died between storing files and
         refreshing, and after that whenever a pass has moved a file.
         """
 
         def upload(batch: DataFrame, _batch_id: int) -> None:
-            waiting = batch.unionByName(self.held_files().join(batch, "file_id", "left_anti"))
-            if self.run_pass(waiting, read_markers(), hold_open=True).n_moved:
+            held, markers = self.held_files(), read_markers()
+            if batch.isEmpty() and triage(held, markers).where(is_closed()).isEmpty():
+                return
+            waiting = batch.unionByName(held.join(batch, "file_id", "left_anti"))
+            if self.run_pass(waiting, markers, hold_open=True).n_moved:
                 refresh()
 
-        if not self.held_files().isEmpty():
-            self.run_pass(self.held_files(), read_markers(), hold_open=True)
         refresh()
-        for_each_batch(arriving, upload, self.state_dir, interval)
+        # A marker can close a held hour without any file arriving.
+        for_each_batch(with_idle_batches(arriving), upload, self.state_dir, interval)

@@ -1,6 +1,7 @@
 """Upload passes and the fact table. The corrupt file contents are made up for these tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -69,7 +70,7 @@ def test_the_newest_copy_replaces_its_own_hour_only(uploader):
     upload(uploader, [hour_file(5, "2020-09-14-10", 7, received="2020-09-16 00:00")])
     assert counts(uploader) == [1, 7, 13, 100, 500]
 
-    uploader.table.compact()
+    uploader.table.compact(whole=True)
     stale = upload(uploader, [hour_file(6, "2020-09-14-10", 999)])
     assert rows_of(stale.receipts, "status", "released") == [("replaced", True)]
     assert counts(uploader) == [1, 7, 13, 100, 500]
@@ -80,6 +81,21 @@ def test_the_newest_copy_replaces_its_own_hour_only(uploader):
     assert rows_of(hourly_sums(table.hourly_sums())) == rows_of(hourly_sums(table.readings()))
 
 
+def test_compacting_recent_loads_leaves_the_bulk_of_the_table_alone(uploader):
+    upload(uploader, FILES)
+    for day in (16, 17):
+        upload(uploader, [hour_file(day, "2020-09-14-10", day, "x", received=f"2020-09-{day}")])
+    table = uploader.table
+    views = (table.readings, table.hourly_sums, table.files, table.rejected)
+    before = [rows_of(view()) for view in views]
+
+    table.compact()
+    assert {Path(folder).name for folder in table.obsolete_folders()} == {"entry=2", "entry=3"}
+    read = {Path(file).parts[-5] for file in table.readings().inputFiles() if "day=" in file}
+    assert read == {"entry=1", "entry=4"}
+    assert [rows_of(view()) for view in views] == before and counts(uploader) == [1, 13, 17, 100]
+
+
 def test_a_load_that_dies_shows_and_releases_nothing(uploader, monkeypatch):
     def write_then_die(tables):
         write_tables(tables)

@@ -8,6 +8,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from nightmiles.plans.registry import all_jobs
 from nightmiles.plans.services import pulses_to_reports
@@ -190,5 +191,29 @@ def test_open_hours_wait_and_reports_refresh_at_start_and_when_files_land(spark,
     assert serve("2020-09-04-11", 11) == [0]
     assert serve("2020-09-04-11", 10) == [0, 1]
     assert rows_of(uploader.held_files(), "file_id") == [(11,)]
-    assert serve("2020-09-04-12") == [2]
+    assert serve("2020-09-04-11") == [1]
+    assert serve("2020-09-04-12") == [1, 2]
     assert uploader.held_files().isEmpty()
+
+
+def test_the_uploader_survives_failures_whether_it_polls_or_drains(spark, tmp_path):
+    uploader = Uploader(FactTable(spark, str(tmp_path / "table")), str(tmp_path / "state"))
+    file = (1, 1, "2020-09-04-11.csv", at("2020-09-05 00:00"), b"2020-09-04T11:00:07Z,5\n")
+    add_rows(tmp_path, "hour_files", [file])
+
+    def serve(interval, *markers):
+        """Serve with one marker per pass, and fail in the pass after the last."""
+        remaining = list(markers)
+        arriving = stream_table(spark, str(tmp_path), "hour_files")
+        uploader.serve(
+            arriving, lambda: frame(spark, "markers", [(1, remaining.pop(0))]), interval=interval
+        )
+
+    for interval in (None, None, "1 second"):
+        with pytest.raises(StreamingQueryException, match="pop from empty list"):
+            serve(interval)
+    with pytest.raises(StreamingQueryException, match="pop from empty list"):
+        serve("1 second", "2020-09-04-11", "2020-09-04-11", "2020-09-04-12")
+    assert rows_of(uploader.table.readings(), "rotations") == [(5,)]
+    serve(None, *["2020-09-04-12"] * 2)
+    assert rows_of(uploader.table.readings(), "rotations") == [(5,)]
