@@ -56,7 +56,10 @@ def habits(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def classify(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """For each registered device that ran: the likeliest species, and the belief in it."""
+    """For each registered device that ran: the likeliest species, and the belief in it.
+
+    If no other device has a label, the species is null and the belief 0.
+    """
     labels = devices.select("device_id", "species")
     examples = materialize(habits(readings, devices).join(labels, "device_id"))
     sums = [F.expr(f"struct(sum({h}) AS total, sum({h} * {h}) AS squares) AS {h}") for h in _HABITS]
@@ -73,6 +76,7 @@ def classify(readings: DataFrame, devices: DataFrame) -> DataFrame:
         transform(
           filter(model, kind -> kind.n > {own}),
           kind -> struct({_log_probability_sql(own)} AS score, kind.species AS species))"""
+    odds = "aggregate(scores, 0D, (total, each) -> total + exp(each.score - best.score))"
     return (
         examples.withColumn("model", model.scalar())
         .withColumn("scores", F.expr(scores))
@@ -82,8 +86,7 @@ def classify(readings: DataFrame, devices: DataFrame) -> DataFrame:
             "species",
             "n_readings",
             "best.species AS predicted_species",
-            "try_divide(1, aggregate(scores, 0D, (odds, s) -> odds + exp(s.score - best.score)))"
-            " AS confidence",
+            f"zeroifnull(try_divide(1, {odds})) AS confidence",
         )
     )
 

@@ -28,9 +28,13 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, on the cluster that ``spark-submit`` names."""
+    """The active session, or a new one on the cluster that ``spark-submit`` names.
+
+    A new session gets the recommended settings, overridden by ``settings``.
+    """
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("nightmiles").config(map=chosen).getOrCreate()
+    builder = SparkSession.builder.appName("nightmiles").config(map=chosen)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nightmiles.functions.clock import DAY, midnight, plus_seconds
+from nightmiles.functions.clock import DAY, MINUTE, midnight, night_of, period_number, plus_seconds
 from nightmiles.functions.distance import MILES_PER_ROTATION
 from nightmiles.models import forecast, level_shifts, lost_rotations, routines, species
 from nightmiles.operators import fleet
@@ -167,7 +167,7 @@ def test_a_guess_never_depends_on_the_devices_own_label(spark, awkward_dir):
     unlabelled = guess("NULL")
     for label in ("'hamster'", "'dragon'"):
         assert_same_rows(guess(label), unlabelled)
-    assert guess("'dragon'", others="NULL") == [(None, None)]
+    assert guess("'dragon'", others="NULL") == [(None, 0)]
 
 
 def test_the_forecast_covers_the_regular_runners(spark, data_dir):
@@ -220,3 +220,19 @@ def test_a_power_cut_loses_the_usual_rotations_less_those_counted_anyway(spark):
             (3, 1, 0.0, 0.0),
         ],
     )
+
+
+def test_estimated_losses_add_up_to_about_what_was_held_out(spark):
+    readings = read_readings(spark, data_folder("sf0.01"))
+    # One made-up power cut of 20 minutes, at a random time in every second night.
+    night = night_of("ts")
+    has_cut = F.unix_date(night) % 2 == 0
+    slot = (F.unix_date(night) * 24 - 8) * 3 + F.pmod(F.xxhash64("device_id", night), F.lit(72))
+    edges = F.array(*(F.timestamp_seconds(n * 20 * MINUTE) for n in (slot, slot + 1)))
+    ticks = readings.where(has_cut).select(
+        "device_id", F.explode(edges).alias("ts"), F.lit(0).alias("weight")
+    )
+    is_lost = has_cut & (period_number("ts", 20 * MINUTE) == slot)
+    result = lost_rotations.estimate(ticks, readings.where(~is_lost))
+    (held_out,) = readings.where(is_lost).agg(F.sum("rotations")).first()
+    assert result.agg(F.sum("lost_rotations")).first()[0] == pytest.approx(held_out, rel=0.25)
