@@ -2,7 +2,7 @@
 
 from nightmiles import cli
 from nightmiles.plans.registry import all_jobs
-from tests.support import add_rows, at, query_rows
+from tests.support import add_rows, at, query_rows, rows_of
 
 
 def run(command: str, **locations) -> None:
@@ -45,3 +45,11 @@ def test_a_job_can_be_listed_run_and_saved(spark, awkward_dir, tmp_path, capsys)
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
     run("run night_streaks --as-of 2024-11-05", source=awkward_dir, save=tmp_path / "streaks")
     assert not spark.read.parquet(str(tmp_path / "streaks")).where("is_current").isEmpty()
+
+
+def test_watch_appends_the_minutes_that_have_closed(spark, tmp_path):
+    times = [at(f"2024-11-04 {time}") for time in ("10:00:05", "10:00:40", "11:20")]
+    add_rows(tmp_path, "pulses", [(7, ts, 1, ts) for ts in times])
+    run("watch minutes --once --files-per-batch 1", source=tmp_path, state=tmp_path / "state")
+    minutes = spark.read.parquet(str(tmp_path / "state" / "minutes"))
+    assert rows_of(minutes) == [(7, at("2024-11-04 10:00"), 2)]
