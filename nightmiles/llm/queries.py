@@ -1,11 +1,46 @@
-"""Each operator applied to its whole table in a data folder."""
+"""Each operator applied to its whole table in a data folder, with the settings for production."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightmiles.llm import exact_dedup, licenses, pii
+from nightmiles.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    licenses,
+    packing,
+    pii,
+    token_files,
+    toxicity,
+)
 from nightmiles.llm.corpus import read_table
+from nightmiles.llm.jaccard_join import JaccardJoin
+from nightmiles.llm.sample_pages import sample_pages
+from nightmiles.llm.tokenization import tokenizer_file
+from nightmiles.session import work_folder
+
+SEQUENCE_TOKENS = 2048
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the third of the documents whose labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of ``docs`` that has seen only the folder's labels that are not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.train(docs, labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that is enough to reject it."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    scores = toxicity_model(docs, data_dir).score(docs)
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +48,29 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.group_copies(read_table(spark, data_dir, "documents"), keep="largest")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and how many documents it is 80% alike with."""
+    linked = JaccardJoin().link(read_table(spark, data_dir, "documents"))
+    return linked.drop("component_size")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the menus, adverts and comments around it."""
+    tree = html_extraction.train(sample_pages(spark))
+    extracted = html_extraction.extract(read_table(spark, data_dir, "pages"), tree)
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def huffman_token_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as coded token ids, and list what the files hold, with checksums."""
+    folder = output_dir or work_folder(spark, "huffman_token_files")
+    docs = read_table(spark, data_dir, "documents")
+    token_files.write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return _with_checksum(token_files.read_token_files(spark, folder))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document mentions, by phrase or by template."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
@@ -21,3 +79,24 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds addresses, card or phone numbers, and identifiers like them."""
     return pii.summarize_spans(pii.find_spans(read_table(spark, data_dir, "documents")))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` with their sequence and offset, and a checksum in place of the ids."""
+    pieces = packing.cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 0, SEQUENCE_TOKENS)
+    return packing.pack(_with_checksum(pieces), SEQUENCE_TOKENS)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a test item of the benchmark, whole or nearly so."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_documents(docs, decontamination.find_items(docs, items))
+
+
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
