@@ -2,47 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightmiles.functions.clock import HOUR, period_number, seconds_between
 from nightmiles.functions.distance import miles
 from nightmiles.models.rhythm import average_day
-from nightmiles.operators.joins import lookup_join
+from nightmiles.operators.key_bitmap import KeyBitmap
 from nightmiles.operators.pulses import outages
+from nightmiles.operators.ranges import with_each_number
 from nightmiles.operators.readings import hourly_sums, sum_by
 from nightmiles.session import materialize
 
-# Devices send the live feed only some hours at a time. A longer silence means that the feed was
-# switched off, while the device went on counting.
-LONGEST_POWER_CUT_SECONDS = 6 * HOUR
+_NEVER = 2**63 - 1
 
 
-def estimate(feed: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per device with a power cut: the rotations probably lost, and its corrected lifetime miles.
+def estimate(feed: DataFrame, readings: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per device with a gap in its ticks: the rotations probably lost, and its corrected miles.
 
-    A cut is expected to hold what the pet runs at those hours of its average day. Whatever was
-    counted in spite of it, as live pulses or as stored readings, is not lost.
+    A gap of any length is a power cut if the feed was switched on throughout. A cut is expected to
+    hold what the pet runs at those hours of its average day. Whatever was counted in spite of it,
+    as live pulses or as stored readings, is not lost. The other gaps say nothing about the power,
+    and are reported as ``n_unwatched_gaps`` and ``seconds_unwatched``.
     """
     history = materialize(hourly_sums(readings))
-    hours = F.sequence(period_number("last_tick", HOUR), period_number("next_tick", HOUR))
-    cut_hours = materialize(
-        outages(feed)
-        .where(F.col("gap_seconds") <= LONGEST_POWER_CUT_SECONDS)
-        .withColumn("hour", F.explode(hours))
-    )
-    cut = ["device_id", "last_tick"]
-    counted = F.greatest("pulses_inside", "rotations")
+    gaps = materialize(_mark_cuts(outages(feed), sessions))
+    first, last = (period_number(tick, HOUR) for tick in ("last_tick", "next_tick"))
+    cut_hours = with_each_number(gaps.where("is_cut"), "hour", first, last)
+    gap = ["device_id", "last_tick"]
+    expected = F.zeroifnull("expected")
+    counted = F.when(F.col("is_cut"), F.greatest("pulses_inside", "rotations")).otherwise(0)
     per_device = (
-        _expected_in_cuts(cut_hours, average_day(history))
-        .join(_stored_in_cuts(cut_hours, readings), cut, "left")
+        gaps.join(_expected_in_cuts(cut_hours, average_day(history)), gap, "left")
+        .join(_stored_in_cuts(cut_hours, readings), gap, "left")
         .groupBy("device_id")
         .agg(
-            F.count("*").alias("n_power_cuts"),
-            F.sum("gap_seconds").alias("seconds_off"),
-            F.sum("expected").alias("expected_rotations"),
+            F.count_if("is_cut").alias("n_power_cuts"),
+            F.expr("sum(IF(is_cut, gap_seconds, 0)) AS seconds_off"),
+            F.sum(expected).alias("expected_rotations"),
             F.sum(counted).alias("counted_rotations"),
-            F.sum(F.greatest(F.col("expected") - counted, F.lit(0.0))).alias("lost_rotations"),
+            F.sum(F.greatest(expected - counted, F.lit(0.0))).alias("lost_rotations"),
+            F.expr("count_if(NOT is_cut) AS n_unwatched_gaps"),
+            F.expr("sum(IF(is_cut, 0, gap_seconds)) AS seconds_unwatched"),
         )
     )
     total = F.zeroifnull("rotations")
@@ -54,6 +55,30 @@ def estimate(feed: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def _mark_cuts(gaps: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add ``is_cut``: whether a gap lies inside one session of its device.
+
+    A session whose end was not recorded is taken to last until just before the next begins.
+    """
+    by_start = Window.partitionBy("device_id").orderBy("start")
+    began = sessions.dropna(subset="switched_on").groupBy(
+        "device_id", F.unix_micros("switched_on").alias("start")
+    )
+    began = began.agg(
+        F.max(F.unix_micros("switched_off")).alias("end"),
+        F.bool_or(F.isnull("switched_off")).alias("is_open"),
+    )
+    open_end = F.when(F.col("is_open"), F.lead("start", default=_NEVER).over(by_start) - 1)
+    watched = began.select("device_id", "start", F.greatest("end", open_end).alias("end"))
+    is_cut = F.max("end").over(by_start) >= F.unix_micros("next_tick")
+    return (
+        gaps.withColumn("start", F.unix_micros("last_tick"))
+        .unionByName(watched, allowMissingColumns=True)
+        .select(*gaps.columns, F.coalesce(is_cut, F.lit(False)).alias("is_cut"))
+        .dropna(subset="last_tick")
+    )
+
+
 def _expected_in_cuts(cut_hours: DataFrame, usual: DataFrame) -> DataFrame:
     hour = F.col("hour")
     overlap = seconds_between(
@@ -63,13 +88,15 @@ def _expected_in_cuts(cut_hours: DataFrame, usual: DataFrame) -> DataFrame:
     return (
         cut_hours.withColumn("hour_of_day", F.pmod(hour, F.lit(24)).cast("int"))
         .join(usual, ["device_id", "hour_of_day"], "left")
-        .groupBy("device_id", "last_tick", "gap_seconds", "pulses_inside")
+        .groupBy("device_id", "last_tick")
         .agg(F.sum(F.zeroifnull("level") * overlap / HOUR).alias("expected"))
     )
 
 
 def _stored_in_cuts(cut_hours: DataFrame, readings: DataFrame) -> DataFrame:
-    """Cuts do not overlap and last minutes, so a reading meets only a few in its hour."""
+    """Cuts do not overlap and last minutes or more, so a reading meets only a few in its hour."""
+    hour = ["device_id", "hour"]
     timed = readings.select("device_id", period_number("ts", HOUR).alias("hour"), "ts", "rotations")
-    nearby = lookup_join(timed, cut_hours, ["device_id", "hour"], "inner")
-    return sum_by(nearby.where("ts > last_tick AND ts < next_tick"), "device_id", "last_tick")
+    instants = sum_by(KeyBitmap(cut_hours.select(*hour)).matching(timed), *hour, "ts")
+    inside = instants.join(cut_hours, hour).where("ts > last_tick AND ts < next_tick")
+    return sum_by(inside, "device_id", "last_tick")

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightmiles.functions.arrays import collect_slots
@@ -15,9 +14,10 @@ from nightmiles.operators.local_time import local_sums
 from nightmiles.operators.readings import sum_by
 from nightmiles.session import materialize
 
-_MAX_ATTEMPTS = 10
-_MIN_PARTITIONS = 8
-_PROFILES_PER_PARTITION = 500_000
+# The grouping has settled once no centre moves further than this.
+_SETTLED = 1e-4
+
+Profile = list[float]
 
 
 def daily_routines(readings: DataFrame, devices: DataFrame, n_routines: int = 4) -> DataFrame:
@@ -50,22 +50,52 @@ def _profiles(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
 def _assign_routines(profiles: DataFrame, n_routines: int) -> DataFrame:
     """Add ``routine``, numbered by the busiest hour of the group so that numbers stay stable."""
-    counts = profiles.agg(F.count("*"), F.count_distinct(F.xxhash64("shares")))
-    n_profiles, n_distinct = counts.first()
-    wanted = min(n_routines, n_distinct)
-    if wanted < 2:
+    centres = _seeds(profiles, n_routines)
+    if len(centres) < 2:
         return profiles.withColumn("routine", F.lit(0))
-    # Seeding draws from each partition in row order, so both are made to depend on the data alone.
-    n_partitions = max(_MIN_PARTITIONS, math.ceil(n_profiles / _PROFILES_PER_PARTITION))
-    points = materialize(
-        profiles.repartition(n_partitions, "device_id").sortWithinPartitions("device_id")
-    ).withColumn("features", array_to_vector(F.col("shares")))
-    for seed in range(_MAX_ATTEMPTS):
-        model = KMeans(k=wanted, seed=seed, maxIter=300, tol=1e-4).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    peaks = [(int(centre.argmax()), index) for index, centre in enumerate(model.clusterCenters())]
-    numbers = F.lit([sorted(peaks).index(peak) for peak in peaks])
-    return model.transform(points).select(
-        "device_id", "shares", numbers[F.col("prediction")].alias("routine")
+    shift = math.inf
+    while shift > _SETTLED:
+        before, centres = centres, _recentred(profiles, centres)
+        shift = max(map(math.dist, before, centres))
+    before.sort(key=lambda centre: (centre.index(max(centre)), centre))
+    return _with_nearest(profiles, before).drop("squared_distance")
+
+
+def _with_nearest(profiles: DataFrame, centres: list[Profile]) -> DataFrame:
+    def squared_distance(centre: Column) -> Column:
+        squares = F.zip_with("shares", centre, lambda share, usual: (share - usual) ** 2)
+        return F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
+
+    listed = F.from_json(F.lit(json.dumps(centres)), "ARRAY<ARRAY<DOUBLE>>")
+    return profiles.withColumn("squares", F.transform(listed, squared_distance)).selectExpr(
+        *profiles.columns,
+        "int(array_position(squares, array_min(squares)) - 1) AS routine",
+        "array_min(squares) AS squared_distance",
     )
+
+
+def _seeds(profiles: DataFrame, n_routines: int) -> list[Profile]:
+    """k-means++: draw each seed with odds of its squared distance from the ones before.
+
+    Every device enters a race with luck taken from its id, so the draw is the same however the
+    rows are partitioned. There are fewer seeds only if there are fewer distinct profiles.
+    """
+    seeds = []
+    for draw in range(n_routines):
+        luck = (F.pmod(F.xxhash64("device_id", F.lit(draw)), F.lit(1 << 52)) + 0.5) / (1 << 52)
+        odds = F.coalesce("squared_distance", F.lit(1.0))
+        runners = _with_nearest(profiles, seeds).where(odds > 0)
+        seeds += [row.shares for row in runners.orderBy(odds / F.log(luck), "device_id").take(1)]
+    return seeds
+
+
+def _recentred(profiles: DataFrame, centres: list[Profile]) -> list[Profile]:
+    """The mean of each centre's group. A group left empty restarts from the furthest profile."""
+    grouped = _with_nearest(profiles, centres)
+    # Decimal sums do not depend on the order in which rows are added.
+    shares = (f"double(avg(CAST(shares[{hour}] AS DECIMAL(16, 15))))" for hour in range(24))
+    means = dict(grouped.groupBy("routine").agg(F.expr(f"array({', '.join(shares)})")).collect())
+    for routine in set(range(len(centres))) - set(means):
+        remaining = _with_nearest(profiles, list(means.values()))
+        means[routine] = remaining.orderBy(F.desc("squared_distance"), "device_id").first().shares
+    return [means[routine] for routine in range(len(centres))]

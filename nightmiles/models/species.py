@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightmiles.functions.clock import hour_of_day, hour_start
+from nightmiles.operators.joins import lookup_join
 from nightmiles.operators.local_time import local_sums
 from nightmiles.session import materialize
 
-# The model knows this many of the commonest labels, which bounds what every task is sent.
-VOCABULARY_SIZE = 100
+# Devices meet the labels in groups of about this many, so no row grows with their number.
+_LABELS_PER_GROUP = 64
 
 # Each variance is drawn towards a typical one, as if that many more devices had shown it.
 _TYPICAL_VARIANCE = 0.05
@@ -63,30 +64,23 @@ def classify(readings: DataFrame, devices: DataFrame) -> DataFrame:
     labels = devices.select("device_id", "species")
     examples = materialize(habits(readings, devices).join(labels, "device_id"))
     sums = [F.expr(f"struct(sum({h}) AS total, sum({h} * {h}) AS squares) AS {h}") for h in _HABITS]
-    model = (
-        examples.dropna(subset="species")
-        .groupBy("species")
-        .agg(F.count("*").alias("n"), *sums)
-        .orderBy(F.desc("n"), "species")
-        .limit(VOCABULARY_SIZE)
-        .agg(F.collect_list(F.struct("*")))
-    )
+    labelled = examples.dropna(subset="species")
+    kinds = materialize(labelled.groupBy("species").agg(F.count("*").alias("n"), *sums))
+    n_groups = kinds.count() // _LABELS_PER_GROUP + 1
+    groups = kinds.groupBy(F.pmod(F.hash("species"), F.lit(n_groups)).alias("group"))
+    groups = groups.agg(F.collect_list(F.struct(*kinds.columns)).alias("kinds"))
+    asking = examples.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
     own = "int(kind.species <=> species)"
-    scores = f"""
-        transform(
-          filter(model, kind -> kind.n > {own}),
-          kind -> struct({_log_probability_sql(own)} AS score, kind.species AS species))"""
-    odds = "aggregate(scores, 0D, (total, each) -> total + exp(each.score - best.score))"
+    score = F.expr(f"IF(kind.n > {own}, {_log_probability_sql(own)}, NULL)")
     return (
-        examples.withColumn("model", model.scalar())
-        .withColumn("scores", F.expr(scores))
-        .withColumn("best", F.array_max("scores"))
-        .selectExpr(
-            "device_id",
-            "species",
-            "n_readings",
-            "best.species AS predicted_species",
-            f"zeroifnull(try_divide(1, {odds})) AS confidence",
+        lookup_join(asking, groups, ["group"])
+        .withColumn("kind", F.explode_outer("kinds"))
+        .withColumn("score", score)
+        .withColumn("best", F.max("score").over(Window.partitionBy("device_id")))
+        .groupBy("device_id", "species", "n_readings")
+        .agg(
+            F.expr("max(kind.species) FILTER (WHERE score = best) AS predicted_species"),
+            F.expr("zeroifnull(1 / sum(exp(score - best))) AS confidence"),
         )
     )
 

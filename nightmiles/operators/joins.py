@@ -13,18 +13,29 @@ from nightmiles.session import broadcast_limit, materialize, shuffle_partitions
 _PARTS_PER_PARTITION = 4
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """A left or inner join that never sends all ``rows`` of one key to one task.
+class Lookup:
+    """A table to join larger ones to, without sending all their rows of one key to one task.
 
-    ``lookup`` is measured first, so it should be cheap to compute twice. If it is within the
-    session's broadcast limit, ``rows`` stay where they are. Otherwise the hot keys are salted.
+    It is measured once, so it should be cheap to compute twice. If it is within the session's
+    broadcast limit, the other rows stay where they are. Otherwise their hot keys are salted.
     The keys must have the same types on both sides.
     """
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self._table, self._keys, self._is_small = table, list(keys), _fits_broadcast(table)
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """The left or inner join of ``rows`` with the table."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        return _salted_join(rows, self._table, self._keys, how)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to a `Lookup` that is needed only once."""
+    return Lookup(lookup, keys).join(rows, how)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

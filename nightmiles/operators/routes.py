@@ -6,47 +6,31 @@ so sums are exact and do not depend on the order in which legs are added.
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
-from itertools import islice
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightmiles.functions.distance import DISTANCE_DECIMALS
-from nightmiles.operators.joins import lookup_join
+from nightmiles.operators.joins import Lookup, lookup_join
 from nightmiles.operators.place_search import PlaceIndex, located_places
 from nightmiles.session import materialize
 
 MAX_LEG_MILES = 15.0
-# At 24 bytes each, this many legs take 72 MB in every Python worker.
-MAX_BROADCAST_LEGS = 3_000_000
 
 _UNITS_PER_MILE = 10**DISTANCE_DECIMALS
-_ROWS_PER_OUTPUT_BATCH = 50_000
-_CACHED_STOPS = 20_000
-
-# The length and the next stop of each leg that leaves one point.
-Legs = list[tuple[int, int]]
 
 
 def places_reached(
-    runners: DataFrame,
-    places: DataFrame,
-    max_leg_miles: float = MAX_LEG_MILES,
-    max_broadcast_legs: int = MAX_BROADCAST_LEGS,
+    runners: DataFrame, places: DataFrame, max_leg_miles: float = MAX_LEG_MILES
 ) -> DataFrame:
     """``(device_id, place_id, route_miles)`` for every place within a runner's ``total_miles``.
 
-    A small road map is sent to all tasks, and each home is searched on its own. A larger one is
-    searched for all homes at once, with one join per leg travelled.
+    Runners who live on one spot share one search, which goes as far as the best of them has run.
     """
+    spot = ["lat", "lon"]
     located = located_places(places)
-    stops = materialize(located.groupBy("lat", "lon").agg(F.min("place_id").alias("place_id")))
+    stops = materialize(located.groupBy(*spot).agg(F.min("place_id").alias("place_id")))
     starts = stops.withColumnRenamed("place_id", "stop")
     index = PlaceIndex(stops)
     length = _units(F.col("distance_miles"))
@@ -55,82 +39,47 @@ def places_reached(
         .where("stop <> place_id")
         .select("stop", F.col("place_id").alias("next_stop"), length.alias("leg"))
     )
-    first_reach = F.least("total_miles", F.lit(max_leg_miles))
-    first_legs = index.within(runners, ["device_id"], first_reach).select(
-        "device_id",
-        F.floor(F.col("total_miles") * _UNITS_PER_MILE).alias("budget"),
-        F.col("place_id").alias("stop"),
-        length.alias("route"),
+    homes = materialize(
+        runners.groupBy(*spot).agg(
+            F.min("device_id").alias("home"), F.max("total_miles").alias("total_miles")
+        )
     )
-    search = _search_each_home if legs.count() <= max_broadcast_legs else _search_by_joins
-    places_at_stop = located.join(starts, ["lat", "lon"]).select("stop", "place_id")
-    return lookup_join(search(first_legs, legs), places_at_stop, ["stop"], "inner").select(
-        "device_id", "place_id", (F.col("route") / _UNITS_PER_MILE).alias("route_miles")
+    budget = F.floor(F.col("total_miles") * _UNITS_PER_MILE)
+    first_legs = index.within(homes, ["home"], F.least("total_miles", F.lit(max_leg_miles))).select(
+        "home", budget.alias("budget"), F.col("place_id").alias("stop"), length.alias("route")
     )
+    residents = lookup_join(runners, homes.drop("total_miles"), spot, "inner")
+    routes = lookup_join(residents, _search(first_legs, legs), ["home"], "inner")
+    places_at_stop = located.join(starts, spot).select("stop", "place_id")
+    reached = lookup_join(routes.where(F.col("route") <= budget), places_at_stop, ["stop"], "inner")
+    route_miles = (F.col("route") / _UNITS_PER_MILE).alias("route_miles")
+    return reached.select("device_id", "place_id", route_miles)
 
 
 def _units(distance_miles: Column) -> Column:
     return F.rint(distance_miles * _UNITS_PER_MILE).cast("bigint")
 
 
-def _search_by_joins(first_legs: DataFrame, legs: DataFrame) -> DataFrame:
-    """Extend the routes that just got shorter by one more leg, until none gets shorter."""
-    best = materialize(first_legs.withColumn("is_fresh", F.lit(True)))
-    while not best.where("is_fresh").isEmpty():
+def _search(first_legs: DataFrame, legs: DataFrame) -> DataFrame:
+    """Extend the routes that just got shorter by one more leg, until none gets shorter.
+
+    A home none of whose routes got shorter is finished, and takes no part in later steps.
+    """
+    onward, finished = Lookup(legs, ["stop"]), []
+    active = materialize(first_legs.withColumn("is_fresh", F.lit(True)))
+    while not (finished and active.isEmpty()):
         extended = (
-            lookup_join(best.where("is_fresh"), legs, ["stop"], "inner")
-            .selectExpr("device_id", "budget", "next_stop AS stop", "route + leg AS route")
+            onward.join(active.where("is_fresh"), "inner")
+            .selectExpr("home", "budget", "next_stop AS stop", "route + leg AS route")
             .where("route <= budget")
         )
-        known = best.withColumn("known", F.col("route"))
         best = materialize(
-            known.unionByName(extended, allowMissingColumns=True)
-            .groupBy("device_id", "budget", "stop")
+            active.withColumn("known", F.col("route"))
+            .unionByName(extended, allowMissingColumns=True)
+            .groupBy("home", "budget", "stop")
             .agg(F.min("route").alias("route"), F.expr("NOT min(route) <=> min(known) AS is_fresh"))
+            .withColumn("goes_on", F.bool_or("is_fresh").over(Window.partitionBy("home")))
         )
-    return best.select("device_id", "stop", "route")
-
-
-def _search_each_home(first_legs: DataFrame, legs: DataFrame) -> DataFrame:
-    table = legs.toArrow().sort_by("stop")
-    road_map = legs.sparkSession.sparkContext.broadcast(
-        [table[name].to_numpy() for name in ("stop", "next_stop", "leg")]
-    )
-    return (
-        first_legs.groupBy("device_id", "budget")
-        .agg(F.collect_list(F.array("route", "stop")).alias("first_legs"))
-        .mapInPandas(partial(_search_batches, road_map), "device_id LONG, stop LONG, route LONG")
-    )
-
-
-def _search_batches(road_map: Broadcast, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    stops, next_stops, lengths = road_map.value
-
-    @lru_cache(_CACHED_STOPS)
-    def legs_from(stop: int) -> Legs:
-        onward = slice(stops.searchsorted(stop, "left"), stops.searchsorted(stop, "right"))
-        return list(zip(lengths[onward].tolist(), next_stops[onward].tolist()))
-
-    rows = (
-        (device_id, stop, route)
-        for batch in batches
-        for device_id, budget, start in batch.itertuples(index=False)
-        for stop, route in _shortest_routes(np.stack(start).tolist(), legs_from, budget).items()
-    )
-    while chunk := list(islice(rows, _ROWS_PER_OUTPUT_BATCH)):
-        yield pd.DataFrame(chunk, columns=["device_id", "stop", "route"])
-
-
-def _shortest_routes(start: Legs, legs_from: Callable[[int], Legs], budget: int) -> dict[int, int]:
-    """Dijkstra's search from the legs that leave a home, going no further than ``budget``."""
-    queue = sorted((route, stop) for route, stop in start)
-    best = {stop: route for route, stop in queue}
-    while queue:
-        route, stop = heapq.heappop(queue)
-        if route > best[stop]:
-            continue
-        for leg, next_stop in legs_from(stop):
-            if route + leg < best.get(next_stop, budget + 1):
-                best[next_stop] = route + leg
-                heapq.heappush(queue, (route + leg, next_stop))
-    return best
+        finished.append(best.where("NOT goes_on").select("home", "stop", "route"))
+        active = best.where("goes_on")
+    return reduce(DataFrame.union, finished)

@@ -21,7 +21,7 @@ from nightmiles.operators.lines import (
 )
 from nightmiles.plans.inputs import read_readings
 from nightmiles.session import materialize, work_folder
-from nightmiles.sources.catalog import ExternalTable, lay_out_lines
+from nightmiles.sources.catalog import ExternalTable, lay_out_lines, most_fields
 from nightmiles.sources.keyed_table import KeyedTable
 from nightmiles.sources.publishing import Publisher
 from nightmiles.sources.tables import SCHEMAS, read_table
@@ -89,18 +89,26 @@ def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.reconcile(objects, read_readings(spark, data_dir))
 
 
+def reconcile_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hours in the backup store were never loaded or differ, before restoring from it."""
+    objects = read_table(spark, data_dir, "backup_files")
+    return archive.reconcile(objects, read_readings(spark, data_dir))
+
+
 def register_stored_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Make the archive's lines a partitioned CSV table in the catalog, and sum it up per day."""
     publisher = Publisher.inside(spark, output_dir or work_folder(spark, "catalog"))
+    lines = split_lines(_read_hours(spark, data_dir))
     with publisher.run() as run_dir:
-        lay_out_lines(split_lines(_read_hours(spark, data_dir)), join(run_dir, "rotations"))
+        lay_out_lines(lines, join(run_dir, "rotations"))
     location = publisher.path("rotations")
     # Unless it is named, each location has its own database, so runs never disturb each other.
     database = database or f"nightmiles_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
     table = ExternalTable(spark, database, "rotations")
     table.declare(location)
+    table.allow_fields(most_fields(lines))
     table.recover_partitions()
     return (
         table.readings()

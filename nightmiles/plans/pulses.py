@@ -44,5 +44,5 @@ def device_clock_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_lost_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pet probably ran during power cuts, and its lifetime miles with that added."""
-    feed = read_table(spark, data_dir, "pulses")
-    return lost_rotations.estimate(feed, read_readings(spark, data_dir))
+    feed, sessions = (read_table(spark, data_dir, name) for name in ("pulses", "feed_sessions"))
+    return lost_rotations.estimate(feed, read_readings(spark, data_dir), sessions)

@@ -15,17 +15,19 @@ from nightmiles.functions.content import unquote
 from nightmiles.functions.formats import parse_count, parse_stamp
 from nightmiles.sources.writers import DATE_COLUMNS, write_by_date
 
-# Spark's CSV reader fails the whole query on a line with more fields than this.
-_MAX_FIELDS = 20480
+# Spark's CSV reader fails the whole query on a line with more fields than it has made room for.
+_DEFAULT_MAX_FIELDS = 20480
 
 
-def lay_out_lines(lines: DataFrame, location: str) -> None:
-    """Write ``(source_hour, line)`` rows as headerless text in zero-padded day folders.
+def most_fields(lines: DataFrame) -> int:
+    """How many comma-separated fields the widest ``line`` has."""
+    n_commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+    return lines.agg(F.zeroifnull(F.max(n_commas)) + 1).first()[0]
+
 
-    A line that the CSV reader could not even split is no reading, and is left out.
-    """
-    readable = lines.where(F.regexp_count("line", F.lit(",")) < _MAX_FIELDS)
-    padded = readable.select("line", *folder_columns("source_hour")).selectExpr(
+def lay_out_lines(lines: DataFrame, location: str) -> None:
+    """Write all ``(source_hour, line)`` rows as headerless text in zero-padded day folders."""
+    padded = lines.select("line", *folder_columns("source_hour")).selectExpr(
         "line",
         "format_string('%04d', year) AS year",
         "format_string('%02d', month) AS month",
@@ -68,12 +70,18 @@ class ExternalTable:
             CREATE TABLE IF NOT EXISTS {self.name}
               (datetime STRING, rotations STRING, year SMALLINT, month TINYINT, day TINYINT)
             USING csv
-            OPTIONS (quote '', mode 'DROPMALFORMED', maxColumns '{_MAX_FIELDS}')
+            OPTIONS (quote '', mode 'DROPMALFORMED')
             PARTITIONED BY (year, month, day)
             LOCATION {_sql_string(location)}
             """
         )
 
+    def allow_fields(self, n_fields: int) -> None:
+        """Let the table's readers get past lines of up to ``n_fields`` fields."""
+        room = max(n_fields, _DEFAULT_MAX_FIELDS)
+        self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES (maxColumns '{room}')")
+        self.spark.catalog.refreshTable(self.name)
+
     def recover_partitions(self) -> None:
         """Make all day folders visible, including those added since the last call."""
         self.spark.catalog.recoverPartitions(self.name)

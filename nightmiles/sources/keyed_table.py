@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from nightmiles.operators.ranges import covering, dates_of
 from nightmiles.session import materialize
 from nightmiles.sources.journal import Journal
 
-_MAX_DATES_IN_FILTER = 1000
-
 
 class KeyedTable:
     """Upserts write only the changed rows, and are folded together in ever larger steps.
@@ -83,8 +81,4 @@ class KeyedTable:
         """At least the stored rows that share a date with ``rows``."""
         if self._date_column is None:
             return self.read()
-        days = rows.select(F.unix_date(self._date_column)).distinct().take(_MAX_DATES_IN_FILTER + 1)
-        if len(days) > _MAX_DATES_IN_FILTER:
-            return self.read()
-        dates = ", ".join(f"date_from_unix_date({day})" for (day,) in days) or "NULL"
-        return self.read().where(f"{self._date_column} IN ({dates})")
+        return self.read().where(covering(self._date_column, dates_of(rows, self._date_column)))

@@ -6,6 +6,9 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ARCHIVE = (
+    "object_id BIGINT, device_id BIGINT, object_key STRING, stored_at TIMESTAMP, content BINARY"
+)
 SCHEMAS = {
     "readings": (
         "device_id BIGINT, datetime STRING, rotations SMALLINT, source_hour TIMESTAMP, "
@@ -16,9 +19,11 @@ SCHEMAS = {
         "file_id BIGINT, device_id BIGINT, file_name STRING, received_at TIMESTAMP, content BINARY"
     ),
     "markers": "device_id BIGINT, content STRING",
-    "stored_files": (
-        "object_id BIGINT, device_id BIGINT, object_key STRING, stored_at TIMESTAMP, content BINARY"
+    "feed_sessions": (
+        "session_id BIGINT, device_id BIGINT, switched_on TIMESTAMP, switched_off TIMESTAMP"
     ),
+    "stored_files": _ARCHIVE,
+    "backup_files": _ARCHIVE,
     "devices": (
         "device_id BIGINT, name STRING, species STRING, time_zone STRING, lat STRING, lon STRING"
     ),

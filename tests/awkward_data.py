@@ -315,6 +315,11 @@ def _requests(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _sessions(rng: random.Random) -> list[tuple]:
+    times = [*BOUNDARIES, None]
+    return [(n, rng.choice(DEVICE_IDS), rng.choice(times), rng.choice(times)) for n in range(20)]
+
+
 def tables(seed: int = 0) -> dict[str, list[tuple]]:
     """The rows of every input table."""
     rng = random.Random(seed)
@@ -331,6 +336,8 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         "place_responses": _responses(rng, places),
         "places": places,
         "place_articles": _articles(),
+        "backup_files": _stored_files(rng),
+        "feed_sessions": _sessions(rng),
     }
 
 

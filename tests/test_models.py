@@ -145,6 +145,12 @@ def test_every_distinct_profile_gets_a_routine_while_there_are_few(spark, hours)
     assert set(rows_of(result, "routine", "distance")) == {(n, 0) for n in range(len(set(hours)))}
 
 
+def test_an_empty_routine_restarts_from_the_furthest_profile(spark):
+    rows = [(1, [0.0] * 24), (2, [0.25] * 24), (3, [1.0] * 24), (4, [0.25] * 24)]
+    profiles = frame(spark, "device_id BIGINT, shares ARRAY<DOUBLE>", rows)
+    assert routines._recentred(profiles, [[0.5] * 24, [9.0] * 24]) == [[0.375] * 24, [1.0] * 24]
+
+
 def test_species_are_guessed_far_better_than_by_the_commonest_label(spark):
     data_dir = data_folder("sf0.1")
     result = rows_of(classify_species(spark, data_dir))
@@ -170,6 +176,21 @@ def test_a_guess_never_depends_on_the_devices_own_label(spark, awkward_dir):
     assert guess("'dragon'", others="NULL") == [(None, 0)]
 
 
+def test_rare_labels_count_however_many_there_are(spark):
+    rows = [(n, at("2024-01-01 03:00"), 10 + n) for n in range(150)]
+    rows += [(n, at("2024-01-01 15:00"), 9000) for n in (150, 151)]
+
+    def guess(own_label):
+        labels = [*(f"s{n:03d}" for n in range(150)), "zz", own_label]
+        devices = [(n, None, label, None, None, None) for n, label in enumerate(labels)]
+        result = species.classify(frame(spark, READINGS, rows), frame(spark, "devices", devices))
+        return rows_of(result.where("device_id = 151"), "predicted_species", "confidence")
+
+    unlabelled = guess(None)
+    assert unlabelled[0][0] == "zz"
+    assert_same_rows(guess("zz"), unlabelled)
+
+
 def test_the_forecast_covers_the_regular_runners(spark, data_dir):
     expected = query_rows(
         data_dir,
@@ -211,7 +232,13 @@ def test_a_power_cut_loses_the_usual_rotations_less_those_counted_anyway(spark):
     readings.append((2, at("2024-01-03 01:45"), 5000))
     feed = [heard(device_id, time) for device_id in (1, 2, 3) for time in ("01:30", "02:15")]
     feed += [heard(1, "02:14:59", 1)] * 10 + [heard(1, "23:00"), heard(4, "01:30")]
-    result = lost_rotations.estimate(frame(spark, "pulses", feed), frame(spark, READINGS, readings))
+    sessions = [(n, n, at("2024-01-03 01:30"), at("2024-01-03 02:15")) for n in (1, 2, 3)]
+    result = lost_rotations.estimate(
+        frame(spark, "pulses", feed),
+        frame(spark, READINGS, readings),
+        frame(spark, "feed_sessions", sessions),
+    )
+    assert rows_of(result, "n_unwatched_gaps", "seconds_unwatched") == [(0, 0), (0, 0), (1, 74_700)]
     assert_same_rows(
         rows_of(result, "device_id", "n_power_cuts", "lost_rotations", "corrected_miles"),
         [
@@ -222,17 +249,34 @@ def test_a_power_cut_loses_the_usual_rotations_less_those_counted_anyway(spark):
     )
 
 
-def test_estimated_losses_add_up_to_about_what_was_held_out(spark):
+def test_a_session_without_an_end_lasts_until_the_next_begins(spark):
+    ticks = [at(f"2024-01-03 {hour:02d}:00") for hour in (0, 1, 11, 13, 16)]
+    sessions = [(1, 1, ticks[1], None), (2, 1, ticks[3], None), (3, 1, None, ticks[4])]
+    result = lost_rotations.estimate(
+        frame(spark, "pulses", [(1, tick, 0, tick) for tick in ticks]),
+        frame(spark, READINGS, [(1, at("2024-01-01 05:30"), 700)]),
+        frame(spark, "feed_sessions", [*sessions, (4, 1, ticks[4], ticks[0])]),
+    )
+    columns = "n_power_cuts", "seconds_off", "lost_rotations", "seconds_unwatched"
+    assert rows_of(result, *columns) == [(1, 10 * 3600, 700, 6 * 3600)]
+
+
+@pytest.mark.parametrize("minutes", [20, 480])
+def test_estimated_losses_add_up_to_about_what_was_held_out(spark, minutes):
     readings = read_readings(spark, data_folder("sf0.01"))
-    # One made-up power cut of 20 minutes, at a random time in every second night.
-    night = night_of("ts")
-    has_cut = F.unix_date(night) % 2 == 0
-    slot = (F.unix_date(night) * 24 - 8) * 3 + F.pmod(F.xxhash64("device_id", night), F.lit(72))
-    edges = F.array(*(F.timestamp_seconds(n * 20 * MINUTE) for n in (slot, slot + 1)))
-    ticks = readings.where(has_cut).select(
-        "device_id", F.explode(edges).alias("ts"), F.lit(0).alias("weight")
+    # One made-up power cut at a random time in every second night.
+    night, length = night_of("ts"), minutes * MINUTE
+    has_cut, n_slots = F.unix_date(night) % 2 == 0, DAY // length
+    slot = F.unix_date(night) * n_slots - n_slots // 3
+    slot += F.pmod(F.xxhash64("device_id", night), F.lit(n_slots))
+    sessions = readings.where(has_cut).select(
+        "device_id",
+        F.timestamp_seconds(slot * length).alias("switched_on"),
+        F.timestamp_seconds((slot + 1) * length).alias("switched_off"),
     )
-    is_lost = has_cut & (period_number("ts", 20 * MINUTE) == slot)
-    result = lost_rotations.estimate(ticks, readings.where(~is_lost))
+    edges = "explode(array(switched_on, switched_off)) AS ts"
+    ticks = sessions.selectExpr("device_id", edges, "0 AS weight")
+    is_lost = has_cut & (period_number("ts", length) == slot)
+    result = lost_rotations.estimate(ticks, readings.where(~is_lost), sessions)
     (held_out,) = readings.where(is_lost).agg(F.sum("rotations")).first()
     assert result.agg(F.sum("lost_rotations")).first()[0] == pytest.approx(held_out, rel=0.25)

@@ -10,6 +10,7 @@ from nightmiles.operators import place_responses, routes, travel
 from nightmiles.operators.place_search import PlaceIndex, located_places
 from nightmiles.plans.inputs import read_readings
 from nightmiles.plans.places import merge_place_responses, places_reached_by_hops
+from nightmiles.session import scoped_settings
 from nightmiles.sources.tables import read_table
 from tests.support import assert_same_rows, frame, query_rows, rows_of
 
@@ -98,16 +99,15 @@ def shortest_routes(runners, places):
     return rows
 
 
-@pytest.mark.parametrize("max_broadcast_legs", [routes.MAX_BROADCAST_LEGS, 0])
-def test_routes_bend_around_gaps_and_cross_the_date_line(spark, max_broadcast_legs):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_routes_bend_around_gaps_and_cross_the_date_line(spark, broadcast_limit):
     horseshoe = [(0, 179.9), (0, 179.9), (0.2, 179.9), (0.3, -179.95), (0.2, -179.8), (0, -179.8)]
     places = [(place_id, *spot) for place_id, spot in enumerate([*horseshoe, (0, -179.5)])]
     runners = [(1, 0, 179.8, 500), (2, 0, 179.9, 0), (3, 0, 179.8, 30), (4, 40, 0, 99_999)]
-    found = routes.places_reached(
-        frame(spark, ORIGINS, runners),
-        frame(spark, PLACES, [*places, (9, None, 0)]),
-        max_broadcast_legs=max_broadcast_legs,
-    )
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = routes.places_reached(
+            frame(spark, ORIGINS, runners), frame(spark, PLACES, [*places, (9, None, 0)])
+        )
     expected = shortest_routes(runners, places)
     assert [place_id for device_id, place_id, _ in expected if device_id == 1] == [0, 1, 2, 3, 4, 5]
     assert_same_rows(rows_of(found), expected)
