@@ -19,13 +19,12 @@ from nightmiles.functions.clock import (
 from nightmiles.functions.distance import miles
 from nightmiles.functions.formats import parse_stamp
 from nightmiles.operators.joins import lookup_join
+from nightmiles.operators.ranges import with_each_number
 from nightmiles.operators.readings import PER_DEVICE, hourly_sums, rotations_where, sum_by
 from nightmiles.operators.reports import is_before_window, is_in_window
 from nightmiles.operators.running_totals import so_far
 from nightmiles.session import materialize
 
-_HOURS_PER_CHUNK = 1000
-
 
 def _curve(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Lifetime totals at each of ``hours``, where a null hour holds all earlier rotations."""
@@ -63,15 +62,12 @@ def curve_from_readings(
 def fill_idle_hours(curve: DataFrame, keys: Sequence[str] = PER_DEVICE) -> DataFrame:
     """Give a curve a point for every hour between its ends, carrying the total through.
 
-    A wrong clock can open a gap of centuries, so gaps are expanded a chunk at a time.
+    A wrong clock can open a gap of centuries, so long gaps are filled by many tasks.
     """
     first = period_number("hour_utc", HOUR)
     following = F.lead(first).over(Window.partitionBy(*keys).orderBy("hour_utc"))
     gaps = curve.withColumns({"first": first, "last": F.coalesce(following - 1, first)})
-    chunk_starts = F.sequence("first", "last", F.lit(_HOURS_PER_CHUNK))
-    chunks = gaps.withColumn("chunk", F.explode(chunk_starts))
-    chunk_end = F.least("last", F.col("chunk") + _HOURS_PER_CHUNK - 1)
-    return chunks.withColumn("hour", F.explode(F.sequence("chunk", chunk_end))).select(
+    return with_each_number(gaps, "hour", F.col("first"), F.col("last")).select(
         *keys,
         F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_utc"),
         F.expr("IF(hour = first, sum_rotations, 0) AS sum_rotations"),

@@ -1,84 +1,135 @@
 """Dropping the echoes of a bouncing contact.
 
 A pulse is kept if the last kept one is at least a dead time old. Each decision depends on the one
-before, yet a minute's past matters only through which of its first few pulses is the first to be
-kept. So all minutes are worked out in parallel for each such opening, and only those small
-summaries are walked in order, to pick the opening that really happens.
+before, yet the past matters to a span of pulses only through which of its first few, its openings,
+is the first to be kept. So spans are worked out in parallel for every opening, and joined into days
+in the same form. Walking a device's days then tells how each begins, and walking each day tells it
+for its spans. A span lies within one minute and one Arrow batch, however busy its device is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightmiles.functions.clock import MICROS_PER_SECOND, MINUTE, period_number
+from nightmiles.functions.clock import DAY, MINUTE, period_number
 from nightmiles.operators.pulses import pulses_only
+from nightmiles.session import materialize
 
 DEAD_TIME_MILLIS = 100
 
-_MINUTE_MICROS = MINUTE * MICROS_PER_SECOND
+# Times are Unix microseconds. A contact that is ready by one of the ``openings``, and not by the
+# one before, is next ready at the ``ready_after`` of the same position.
+_OUTCOMES = "device_id BIGINT, start BIGINT, openings ARRAY<BIGINT>, ready_after ARRAY<BIGINT>"
 
 
 def debounced_minutes(feed: DataFrame, dead_time_millis: int = DEAD_TIME_MILLIS) -> DataFrame:
     """``(device_id, minute_start, raw_pulses, kept_pulses)`` for every minute with a pulse."""
     dead_time = 1000 * dead_time_millis
-    if not 0 < dead_time <= _MINUTE_MICROS:
-        raise ValueError("The dead time must be positive and at most a minute")
-    offset = F.pmod(F.unix_micros("ts"), F.lit(_MINUTE_MICROS)).cast("int")
-    minutes = (
+    if dead_time <= 0:
+        raise ValueError("The dead time must be positive")
+    instants = (
         pulses_only(feed)
-        .groupBy("device_id", period_number("ts", MINUTE).alias("minute"))
-        .agg(F.count("*").alias("raw_pulses"), F.sort_array(F.collect_set(offset)).alias("offsets"))
+        .groupBy("device_id", period_number("ts", MINUTE), F.unix_micros("ts"))
+        .count()
+        .toDF("device_id", "minute", "time", "n")
+        .repartition("device_id", "minute")
+        .sortWithinPartitions("device_id", "time")
     )
-    touches_neighbour = (F.array_min("offsets") < dead_time) | (
-        F.array_max("offsets") > _MINUTE_MICROS - dead_time
+    schema = f"{_OUTCOMES}, kept ARRAY<BIGINT>, minute BIGINT, raw_pulses BIGINT"
+    spans = instants.mapInArrow(partial(_spans, dead_time), schema)
+    spans = materialize(spans.withColumn("day", F.floor(F.col("minute") * MINUTE / DAY)))
+    day = ["device_id", "day"]
+    days = spans.groupBy(*day).applyInArrow(
+        lambda own: _as_one_span(own, dead_time), f"{_OUTCOMES}, day BIGINT"
     )
-    outcomes = _outcomes(F.col("offsets"), dead_time)
-    identity = ["device_id", "minute", "raw_pulses"]
-    alone = minutes.where(~touches_neighbour).select(
-        *identity, outcomes[0].kept.cast("bigint").alias("kept_pulses")
+    mornings = days.groupBy("device_id").applyInArrow(
+        _when_ready, "device_id BIGINT, day BIGINT, ready BIGINT"
     )
-    chained = (
-        minutes.where(touches_neighbour)
-        .select(*identity, outcomes.alias("outcomes"))
-        .repartition("device_id")
-        .sortWithinPartitions("device_id", "minute")
-        .mapInArrow(_pick_outcomes, alone.schema.toNullable())
+    counted = spans.join(mornings, day).groupBy(*day).applyInArrow(
+        _count_kept, "device_id BIGINT, minute BIGINT, raw_pulses BIGINT, kept_pulses BIGINT"
     )
     start = F.timestamp_seconds(F.col("minute") * MINUTE).alias("minute_start")
-    return alone.unionByName(chained).select("device_id", start, "raw_pulses", "kept_pulses")
+    sums = (F.sum(name).alias(name) for name in ("raw_pulses", "kept_pulses"))
+    return counted.groupBy("device_id", start).agg(*sums)
 
 
-def _outcomes(offsets: Column, dead_time: int) -> Column:
-    """For each pulse that could be the first kept: how many are, and when the dead time ends."""
-
-    def outcome(opening: Column, kept: Column, ready_at: Column) -> Column:
-        return F.struct(opening.alias("opening"), kept.alias("kept"), ready_at.alias("ready_at"))
-
-    def step(state: Column, offset: Column) -> Column:
-        keep = outcome(state.opening, state.kept + 1, offset + dead_time)
-        return F.when(offset >= state.ready_at, keep).otherwise(state)
-
-    n_openings = F.size(F.filter(offsets, lambda offset: offset < dead_time)) + 1
-    return F.transform(
-        F.slice(offsets, 1, n_openings),
-        lambda opening: F.aggregate(offsets, outcome(opening, F.lit(0), opening), step),
-    )
-
-
-def _pick_outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk minutes in order, carrying the rest of the dead time into the next minute."""
-    next_minute, carried_wait = None, 0
+def _spans(dead_time: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept = []
-        for row in batch.to_pylist():
-            wait = carried_wait if (row["device_id"], row["minute"]) == next_minute else 0
-            outcome = next((each for each in row["outcomes"] if each["opening"] >= wait), None)
-            kept.append(outcome["kept"] if outcome else 0)
-            carried_wait = outcome["ready_at"] - _MINUTE_MICROS if outcome else 0
-            next_minute = (row["device_id"], row["minute"] + 1)
-        kept_pulses = pa.array(kept, pa.int64())
-        yield batch.drop_columns("outcomes").append_column("kept_pulses", kept_pulses)
+        devices, minutes, times, counts = (column.to_numpy() for column in batch.columns)
+        is_first = np.append(True, (np.diff(devices) != 0) | (np.diff(minutes) != 0))
+        firsts, span = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+        elapsed = times - times[firsts][span]
+        n_kept, last_kept = _follow_successors(span, elapsed, dead_time)
+        openings = np.flatnonzero(is_first | (np.roll(elapsed, 1) < dead_time))
+        # Of neighbouring openings that come to the same end, the last stands for all.
+        differs = (np.diff(last_kept[openings]) != 0) | (np.diff(n_kept[openings]) != 0)
+        openings = openings[np.append(differs, True)]
+        bounds = np.searchsorted(openings, np.append(firsts, len(times))).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "device_id": devices[firsts],
+                "start": times[firsts],
+                "openings": pa.ListArray.from_arrays(bounds, times[openings]),
+                "ready_after": pa.ListArray.from_arrays(
+                    bounds, times[last_kept[openings]] + dead_time
+                ),
+                "kept": pa.ListArray.from_arrays(bounds, n_kept[openings]),
+                "minute": minutes[firsts],
+                "raw_pulses": np.add.reduceat(counts, firsts),
+            }
+        )
+
+
+def _follow_successors(
+    span: np.ndarray, elapsed: np.ndarray, dead_time: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """If a pulse is kept: how many of its span are from there on, and which is the last of them.
+
+    Each pulse's successor is looked up once. Jumps then double in length until all reach the end.
+    """
+    clock = span * (elapsed.max() + dead_time + 1) + elapsed
+    own, successor = np.arange(len(span)), np.searchsorted(clock, clock + dead_time)
+    ahead = np.where(np.append(span, -1)[successor] == span, successor, own)
+    hops = (ahead != own).astype(np.int64)
+    while (ahead != ahead[ahead]).any():
+        hops, ahead = hops + hops[ahead], ahead[ahead]
+    return hops + 1, ahead
+
+
+def _walk(spans: pa.Table, ready: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For contacts ready at these times: the opening taken in each span, and when they are next."""
+    for openings, ready_after in zip(spans["openings"].to_numpy(), spans["ready_after"].to_numpy()):
+        taken = np.searchsorted(openings, ready)
+        ready = np.where(taken < len(openings), ready_after.take(taken, mode="clip"), ready)
+        yield taken, ready
+
+
+def _as_one_span(spans: pa.Table, dead_time: int) -> pa.Table:
+    spans = spans.sort_by("start")
+    openings = pc.list_flatten(spans["openings"]).to_numpy()
+    openings = openings[: np.searchsorted(openings, spans["start"][0].as_py() + dead_time) + 1]
+    *_, (_, ready_after) = _walk(spans, openings)
+    first = spans.select(["device_id", "start", "day"]).slice(0, 1).to_pydict()
+    return pa.table({**first, "openings": [openings], "ready_after": [ready_after]})
+
+
+def _when_ready(days: pa.Table) -> pa.Table:
+    days = days.sort_by("start")
+    start = days["start"].to_numpy()[:1]
+    ready = np.concatenate([start, *(ready for _, ready in _walk(days, start))])
+    return days.select(["device_id", "day"]).append_column("ready", [ready[:-1]])
+
+
+def _count_kept(spans: pa.Table) -> pa.Table:
+    spans = spans.sort_by("start")
+    steps = zip(_walk(spans, spans["ready"].to_numpy()[0]), spans["kept"].to_numpy())
+    kept = [counts[taken] if taken < len(counts) else 0 for (taken, _), counts in steps]
+    counted = spans.select(["device_id", "minute", "raw_pulses"])
+    return counted.append_column("kept_pulses", pa.array(kept, pa.int64()))

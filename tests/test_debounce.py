@@ -30,8 +30,10 @@ def pulses(device_id, seconds):
     return [(device_id, START + timedelta(seconds=offset), 1, START) for offset in seconds]
 
 
-@pytest.mark.parametrize("dead_time_millis", [100, 45_000])
-def test_chains_of_bounces_run_across_minutes_and_hours(spark, dead_time_millis):
+@pytest.mark.parametrize(
+    "dead_time_millis, batch_rows", [(100, "2"), (45_000, "2"), (100, "10000"), (90_000, "777")]
+)
+def test_chains_of_bounces_run_across_minutes_hours_and_days(spark, dead_time_millis, batch_rows):
     rng = random.Random(0)
     feed = [
         *awkward_data.tables()["pulses"],
@@ -39,8 +41,15 @@ def test_chains_of_bounces_run_across_minutes_and_hours(spark, dead_time_millis)
         *pulses(21, (rng.uniform(0, 300) for _ in range(20_000))),
         *pulses(22, [59.95, 60.01, 119.999999, 120.099998, 120.099999, 240.01]),
         *pulses(23, [59.95, 60.01]),
+        *pulses(24, (8 * 3600 + 100 + step * 0.033 for step in range(3000))),
     ]
-    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         result = rows_of(debounced_minutes(frame(spark, "pulses", feed), dead_time_millis))
     assert result == debounce_in_python(feed, dead_time_millis)
     assert (23, at("2024-11-04 15:59"), 1, 0) in result
+
+
+def test_a_hubs_crowded_minutes_around_midnight(spark):
+    rng = random.Random(1)
+    feed = pulses(1, (8 * 3600 + 60 + rng.uniform(0, 120) for _ in range(400_000)))
+    assert rows_of(debounced_minutes(frame(spark, "pulses", feed))) == debounce_in_python(feed, 100)
