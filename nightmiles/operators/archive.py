@@ -11,6 +11,7 @@ from nightmiles.functions.arrays import evaluated_once
 from nightmiles.functions.clock import hour_of_day, utc_date
 from nightmiles.functions.content import byte_count, lines_of, nul_count, strip_nul
 from nightmiles.functions.formats import DAY_FOLDER_FORMAT, STORE_PREFIX, parse_hour_key
+from nightmiles.operators.key_bitmap import KeyBitmap
 from nightmiles.operators.lines import is_good, judge_lines
 
 
@@ -82,12 +83,13 @@ def reconcile(objects: DataFrame, readings: DataFrame) -> DataFrame:
 
     Readings pair up by instant and count, each copy once. ``state`` is ``in_step``, ``not_loaded``
     if the table has nothing for the hour, ``archive_empty`` if the file has no good line while
-    the table has rows, or else ``differs``.
+    the table has rows, or else ``differs``. Readings of other hours are ruled out in the scan.
     """
     hour = ["device_id", "source_hour"]
     files = archived_hours(objects).select(*hour, "content")
     archived = judge_lines(files).where(is_good()).withColumn("is_archived", F.lit(True))
-    loaded = readings.withColumn("is_archived", F.lit(False))
+    nearby = KeyBitmap(files.select(*hour)).matching(readings)
+    loaded = nearby.withColumn("is_archived", F.lit(False))
     reading = [*hour, "ts", "rotations"]
     counts = (
         archived.select(*reading, "is_archived")

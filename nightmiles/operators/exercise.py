@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nightmiles.functions.clock import DAY, HOUR, MINUTE, night_of, period_number, seconds_between
+from nightmiles.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    hour_start,
+    night_of,
+    period_number,
+    seconds_between,
+)
 from nightmiles.functions.distance import ROTATIONS_PER_MILE, WHEEL_DIAMETER_INCHES, miles
 from nightmiles.operators import odometer
-from nightmiles.operators.joins import lookup_join
+from nightmiles.operators.key_bitmap import KeyBitmap
 from nightmiles.operators.readings import instant_sums, rotations_where, sum_by
 from nightmiles.operators.running_totals import so_far
 from nightmiles.operators.runs import merge_runs
@@ -140,11 +148,13 @@ def calibrated_nights(readings: DataFrame, measurements: DataFrame) -> DataFrame
         .agg(F.max_by("diameter_inches", "measurement_id").alias("diameter"))
         .withColumn("night", night_of("ts"))
     )
-    measured = sizes.groupBy(*night).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    dated = readings.select("device_id", night_of("ts").alias("night"), "ts", "rotations")
-    marked = lookup_join(dated, measured, night)
-    # A reading's own time matters only between its night's first and last measurement.
-    moments = sum_by(marked, *night, F.expr("IF(ts >= first, least(ts, last), NULL) AS ts"))
+    dated = readings.withColumns({"night": night_of("ts"), "hour": hour_start("ts")})
+    dated = KeyBitmap(sizes.select(*night)).mark(dated, "in_measured_night")
+    measured_hours = sizes.select("device_id", hour_start("ts").alias("hour"))
+    dated = KeyBitmap(measured_hours).mark(dated, "in_measured_hour")
+    # The nearer a measurement may be, the more of a reading's own time is kept.
+    moment = F.expr("CASE WHEN in_measured_hour THEN ts WHEN in_measured_night THEN hour END AS ts")
+    moments = sum_by(dated, *night, moment)
     # A range frame, so that a measurement also applies to the readings of its own instant.
     until_now = Window.partitionBy(*night).orderBy(F.asc_nulls_first("ts"))
     diameter = F.col("diameter")

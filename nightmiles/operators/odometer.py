@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmiles.functions.clock import hour_start
-from nightmiles.operators.joins import lookup_join
+from nightmiles.operators.key_bitmap import KeyBitmap
 from nightmiles.operators.readings import PER_DEVICE, hourly_sums, sum_by
 from nightmiles.operators.running_totals import so_far
 from nightmiles.session import materialize
@@ -34,7 +34,8 @@ def by_instant(readings: DataFrame, hours: DataFrame) -> DataFrame:
     starts = materialize(hours.select(*hour, "before").distinct())
     timed = readings.select("device_id", hour_start("ts").alias("hour_utc"), "ts", "rotations")
     return (
-        sum_by(lookup_join(timed, starts, hour, "inner"), *hour, "before", "ts")
+        sum_by(KeyBitmap(starts.select(*hour)).matching(timed), *hour, "ts")
+        .join(starts, hour)
         .withColumn("through", F.col("before") + F.sum("rotations").over(so_far(hour, "ts")))
         .withColumn("before", F.expr("through - rotations"))
     )
