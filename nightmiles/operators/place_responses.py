@@ -5,6 +5,9 @@ A page is ``{"data": [place, ...], "links": [{"rel", "href"}, ...]}``, with plac
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +20,34 @@ from nightmiles.functions.json_fields import (
     parse_object,
     text_field,
 )
-from nightmiles.session import materialize
+from nightmiles.session import materialize, scoped_settings
+
+Step = Callable[[DataFrame], DataFrame]
 
 _PLACE_VALUES = ("name", "lat", "lon", "wiki_id")
 
 
-def with_pages(responses: DataFrame) -> DataFrame:
+def _with_pages(responses: DataFrame) -> DataFrame:
     """Add ``page``: the parsed body, or null for an error or an incomplete body."""
     page = F.when(F.col("http_status") == 200, parse_object(F.col("body")))
     return responses.withColumn("page", evaluated_once(page))
 
 
+def _allowing_repeated_keys(step: Step) -> Step:
+    """Let the last value count where an object repeats a key.
+
+    Spark consults the setting both when it plans and when it runs, so ``step`` must do both.
+    """
+
+    @wraps(step)
+    def run(responses: DataFrame) -> DataFrame:
+        setting = {"spark.sql.variant.allowDuplicateKeys": "true"}
+        with scoped_settings(responses.sparkSession, setting):
+            return step(responses)
+
+    return run
+
+
 def _place_fields(entry: Column) -> list[Column]:
     return [
         integer_field(entry, "id").alias("place_id"),
@@ -38,6 +58,7 @@ def _place_fields(entry: Column) -> list[Column]:
     ]
 
 
+@_allowing_repeated_keys
 def resolve_lookups(responses: DataFrame) -> DataFrame:
     """Follow each lookup from its first page to its last, and take the furthest place there.
 
@@ -54,7 +75,7 @@ def resolve_lookups(responses: DataFrame) -> DataFrame:
         F.when(F.col("last_entry").isNotNull(), place).alias("place"),
     )
     paths = materialize(
-        with_pages(responses)
+        _with_pages(responses)
         .withColumn("last_link", evaluated_once(last_link))
         .withColumn("last_entry", evaluated_once(last_entry))
         .groupBy("lookup_id", "request_path")
@@ -89,11 +110,12 @@ def resolve_lookups(responses: DataFrame) -> DataFrame:
     )
 
 
+@_allowing_repeated_keys
 def sightings(responses: DataFrame) -> DataFrame:
     """One row per listed place and per unusable response. ``problem`` is null for a sound place."""
     page = F.col("page")
     entries = (
-        with_pages(responses)
+        _with_pages(responses)
         .select(
             "response_id",
             "fetched_at",
@@ -109,7 +131,7 @@ def sightings(responses: DataFrame) -> DataFrame:
         .when(F.col("place_id").isNull(), "no_id")
         .when(~has_position, "bad_position")
     )
-    return entries.withColumn("problem", problem).drop("is_usable", "entry")
+    return materialize(entries.withColumn("problem", problem).drop("is_usable", "entry"))
 
 
 def merge_sightings(places: DataFrame, seen: DataFrame) -> DataFrame:

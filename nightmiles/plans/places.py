@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightmiles.operators import place_responses, routes, travel
 from nightmiles.plans import DEFAULT_AS_OF
 from nightmiles.plans.inputs import read_readings
-from nightmiles.session import materialize, work_folder
+from nightmiles.session import work_folder
 from nightmiles.sources.publishing import Publisher
 from nightmiles.sources.tables import read_table
 from nightmiles.sources.writers import write_tables
@@ -68,7 +68,7 @@ def merge_place_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the gazetteer with the new, renamed and moved towns found in saved web responses."""
-    seen = materialize(place_responses.sightings(read_table(spark, data_dir, "place_responses")))
+    seen = place_responses.sightings(read_table(spark, data_dir, "place_responses"))
     merged = place_responses.merge_sightings(read_table(spark, data_dir, "places"), seen)
     unusable = seen.where("problem IS NOT NULL")
     publisher = Publisher.inside(spark, output_dir or work_folder(spark, "gazetteer"))
