@@ -6,15 +6,25 @@ window is final once arrivals are ten minutes past its end.
 
 from __future__ import annotations
 
-from posixpath import join
+from collections.abc import Iterator
+from contextlib import contextmanager
+from posixpath import dirname, join
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightmiles.functions.arrays import collect_slots
-from nightmiles.functions.clock import HOUR, MINUTE, hour_start, period_number, seconds_between
+from nightmiles.functions.clock import (
+    HOUR,
+    MINUTE,
+    hour_start,
+    period_number,
+    plus_seconds,
+    seconds_between,
+)
 from nightmiles.functions.distance import miles
+from nightmiles.operators.joins import lookup_join
 from nightmiles.operators.pulses import (
     MAX_DELAY_SECONDS,
     TICK,
@@ -65,18 +75,21 @@ class PulseWindows:
         self.feed = feed
         self.folder = folder
         self.interval = interval
-        self._end_of_feed = self._path("end_of_feed")
         self._released = self._keyed_table("hours", "device_id", "hour_utc")
 
     def end_feed(self) -> None:
-        """Declare that the next batch holds the rest of the feed, so that it closes all windows."""
-        end_of_time = self.spark.sql("SELECT TIMESTAMP '+10001-01-01T00:00:00Z' AS ts")
-        end_of_time.write.mode("append").parquet(self._end_of_feed)
+        """Declare that each job's next batch holds the rest of the feed, and closes all windows.
+
+        A job that has seen the end raises an error if the feed goes on after all.
+        """
+        paths.make_folder(self.spark, self._path("ended"))
 
     def count_minutes(self) -> None:
         """Append each closed minute to `minutes`, and set late pulses aside in `late_pulses`."""
         late = pulses_only(self.feed).where(is_late()).drop("weight")
-        wait_for(self._append(self._minutes_heard(), "minutes"), self._append(late, "late_pulses"))
+        with self._on_time_rows("minutes") as rows:
+            minutes = self._append(_minutes_heard(rows), "minutes")
+            wait_for(minutes, self._append(late, "late_pulses"))
 
     def release_hours(self) -> None:
         """Append each hour to `hours`, whole, once its own device is heard in a later hour.
@@ -85,41 +98,27 @@ class PulseWindows:
         minutes of that open hour wait in a table with one row per device.
         """
         waiting = self._keyed_table("open_hours", "device_id")
-        hour = hour_start("minute_start")
-        is_open = hour == F.max(hour).over(Window.partitionBy("device_id"))
         open_minutes = F.collect_list(F.struct("minute_start", "rotations")).alias("minutes")
 
         def release(batch: DataFrame, batch_id: int) -> None:
             closed = materialize(batch)
             earlier = waiting.read().join(closed, "device_id", "left_semi")
             minutes = closed.union(earlier.select("device_id", F.inline("minutes")))
-            minutes = minutes.withColumn("is_open", is_open)
+            minutes = minutes.withColumn("is_open", _is_in_open_hour())
             self._released.upsert(_whole_hours(minutes.where("NOT is_open")), batch_id)
             still_open = minutes.where("is_open").groupBy("device_id").agg(open_minutes)
             waiting.upsert(still_open, batch_id)
 
-        closed_minutes = self._minutes_heard()
-        with scoped_settings(self.spark, _STREAM_SETTINGS):
-            query = start_batches(closed_minutes, release, self._path("hours"), self.interval)
-        wait_for(query)
+        with self._on_time_rows("hours") as rows:
+            closed_minutes = _minutes_heard(rows)
+            with scoped_settings(self.spark, _STREAM_SETTINGS):
+                query = start_batches(closed_minutes, release, self._path("hours"), self.interval)
+            wait_for(query)
 
     def detect_spells(self, gap_seconds: int = SPELL_GAP_SECONDS) -> None:
         """Append to `spells` each run of pulses that are at most ``gap_seconds`` apart."""
-        # Spark leaves rows with a gap of zero out of all sessions. Ticks only move the clock.
-        gap = F.make_interval(secs=F.col("weight") * gap_seconds)
-        duration = seconds_between("spell_start", "spell_end") / HOUR
-        spells = (
-            self._on_time_rows()
-            .groupBy("device_id", F.session_window("ts", gap))
-            .agg(
-                F.min("ts").alias("spell_start"),
-                F.max("ts").alias("spell_end"),
-                F.count("*").alias("rotations"),
-            )
-            .withColumn("mph", F.try_divide(miles(F.col("rotations") - 1), duration))
-            .drop("session_window")
-        )
-        wait_for(self._append(spells, "spells"))
+        with self._on_time_rows("spells") as rows:
+            wait_for(self._append(_spells(rows, gap_seconds), "spells"))
 
     def minutes(self) -> DataFrame:
         """The closed minutes that had a pulse."""
@@ -137,33 +136,51 @@ class PulseWindows:
         """The spells that have ended."""
         return self._read("spells")
 
-    def _on_time_rows(self) -> DataFrame:
+    def minutes_so_far(self, recorded: DataFrame) -> DataFrame:
+        """`minutes`, and those still open as they stand in the ``recorded`` rows of the feed."""
+        rest = _rows_from(recorded, self.minutes(), plus_seconds("minute_start", MINUTE))
+        return self.minutes().union(_minutes_heard(rest).where("rotations > 0"))
+
+    def hours_so_far(self, recorded: DataFrame) -> DataFrame:
+        """`hours`, and those that their device has left but that still wait for stragglers."""
+        rest = _rows_from(recorded, self.hours(), plus_seconds("hour_utc", HOUR))
+        minutes = _minutes_heard(rest).withColumn("is_open", _is_in_open_hour())
+        return self.hours().unionByName(_whole_hours(minutes.where("NOT is_open")))
+
+    def spells_so_far(self, recorded: DataFrame, gap_seconds: int = SPELL_GAP_SECONDS) -> DataFrame:
+        """`spells`, and those still open as they stand in the ``recorded`` rows of the feed."""
+        just_after = F.timestamp_micros(F.unix_micros("spell_end") + 1)
+        rest = _rows_from(recorded, self.spells(), just_after)
+        return self.spells().union(_spells(rest, gap_seconds))
+
+    @contextmanager
+    def _on_time_rows(self, job: str) -> Iterator[DataFrame]:
         """The on-time pulses and ticks, under a watermark that no device's clock can rush.
 
         A clock that runs ahead would push a watermark on ``ts`` past other devices' punctual
         rows. So arrival times join the stream as ticks, with a watermark of their own, and Spark
-        goes by the earlier of the two.
+        goes by the earlier of the two. The end of the feed is a tick at the end of time.
         """
-        paths.make_folder(self.spark, self._end_of_feed)
-        end = self.spark.readStream.schema("ts TIMESTAMP").parquet(self._end_of_feed)
+        feed, end_dir = self.feed, self._path(f"end_of_feed/{job}")
+        seen_flag = self._path(f"ended/{job}")
+        is_ended, was_seen = (paths.exists(self.spark, p) for p in (dirname(seen_flag), seen_flag))
+        paths.make_folder(self.spark, end_dir)
+        if was_seen:
+            message = F.format_string("A row of device %d came after the feed's end", "device_id")
+            feed = feed.where(F.raise_error(message).cast("boolean"))
+        elif is_ended:
+            end_of_time = self.spark.sql("SELECT TIMESTAMP '+10001-01-01T00:00:00Z' AS ts")
+            end_of_time.write.mode("append").parquet(end_dir)
+        end = self.spark.readStream.schema("ts TIMESTAMP").parquet(end_dir)
 
         def as_ticks(times: DataFrame) -> DataFrame:
             return times.selectExpr("bigint(NULL) AS device_id", "ts", f"{TICK} AS weight")
 
-        on_time = pulses_and_ticks(self.feed).where(~is_late()).select("device_id", "ts", "weight")
-        device_times = on_time.union(as_ticks(end)).withWatermark("ts", _WATERMARK)
-        arrivals = as_ticks(self.feed.selectExpr("received_at AS ts").union(end))
-        return device_times.union(arrivals.withWatermark("ts", _WATERMARK))
-
-    def _minutes_heard(self) -> DataFrame:
-        """Closed minutes, idle ones too: a tick is what shows that a device has moved on."""
-        return (
-            self._on_time_rows()
-            .groupBy("device_id", F.window("ts", "1 minute"))
-            .agg(F.sum("weight").alias("rotations"), F.count("device_id").alias("n_heard"))
-            .where("n_heard > 0")
-            .selectExpr("device_id", "window.start AS minute_start", "rotations")
-        )
+        device_times = _punctual(feed).union(as_ticks(end)).withWatermark("ts", _WATERMARK)
+        arrivals = as_ticks(feed.selectExpr("received_at AS ts").union(end))
+        yield device_times.union(arrivals.withWatermark("ts", _WATERMARK))
+        if is_ended and not was_seen:
+            paths.create_flag(self.spark, seen_flag)
 
     def _append(self, stream: DataFrame, name: str) -> StreamingQuery:
         with scoped_settings(self.spark, _STREAM_SETTINGS):
@@ -179,6 +196,48 @@ class PulseWindows:
         return self.spark.read.schema(_SCHEMAS[name]).parquet(self._path(name))
 
 
+def _punctual(feed: DataFrame) -> DataFrame:
+    return pulses_and_ticks(feed).where(~is_late()).select("device_id", "ts", "weight")
+
+
+def _rows_from(recorded: DataFrame, closed: DataFrame, window_end: Column) -> DataFrame:
+    """The on-time rows from the end of their device's last ``closed`` window on."""
+    ends = closed.groupBy("device_id").agg(F.max(window_end).alias("closed_until"))
+    rows = lookup_join(_punctual(recorded), ends, ["device_id"])
+    return rows.where("closed_until IS NULL OR ts >= closed_until")
+
+
+def _minutes_heard(rows: DataFrame) -> DataFrame:
+    """Each device's minutes, idle ones too: a tick is what shows that it has moved on."""
+    return (
+        rows.groupBy("device_id", F.window("ts", "1 minute"))
+        .agg(F.sum("weight").alias("rotations"), F.count("device_id").alias("n_heard"))
+        .where("n_heard > 0")
+        .selectExpr("device_id", "window.start AS minute_start", "rotations")
+    )
+
+
+def _spells(rows: DataFrame, gap_seconds: int) -> DataFrame:
+    # Spark leaves rows with a gap of zero out of all sessions. Ticks only move the clock.
+    gap = F.make_interval(secs=F.col("weight") * gap_seconds)
+    duration = seconds_between("spell_start", "spell_end") / HOUR
+    return (
+        rows.groupBy("device_id", F.session_window("ts", gap))
+        .agg(
+            F.min("ts").alias("spell_start"),
+            F.max("ts").alias("spell_end"),
+            F.count("*").alias("rotations"),
+        )
+        .withColumn("mph", F.try_divide(miles(F.col("rotations") - 1), duration))
+        .drop("session_window")
+    )
+
+
+def _is_in_open_hour() -> Column:
+    hour = hour_start("minute_start")
+    return hour == F.max(hour).over(Window.partitionBy("device_id"))
+
+
 def _whole_hours(minutes: DataFrame) -> DataFrame:
     """The hours in which some of these minutes had pulses, each with its 60 counts."""
     slot = F.pmod(period_number("minute_start", MINUTE), F.lit(60))
