@@ -1,4 +1,7 @@
-"""Collect, store and analyse wheel rotations. Locations may be on any Hadoop file system."""
+"""Collect, store and analyse wheel rotations.
+
+Locations may be on any Hadoop file system. Device folders must also be within PyArrow's reach.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 from posixpath import join
 
@@ -15,14 +19,16 @@ from nightmiles.functions.clock import today
 from nightmiles.operators import archive
 from nightmiles.operators.hour_files import UPLOAD_INTERVAL_SECONDS
 from nightmiles.operators.readings import PER_DEVICE, WHOLE_FLEET
+from nightmiles.operators.reports import last_month_start
 from nightmiles.plans import adhoc_sql, services
+from nightmiles.plans.inputs import FACT_TABLE, readings_for_sql
 from nightmiles.plans.registry import all_jobs
 from nightmiles.plans.standing_reports import LIFETIME, STANDING, ReportSet
-from nightmiles.session import build_session, materialize
+from nightmiles.session import build_session, materialize, scoped_settings
 from nightmiles.sources import device_folders
 from nightmiles.sources.fact_table import FactTable
-from nightmiles.sources.publishing import Publisher
-from nightmiles.sources.tables import read_table, stream_table
+from nightmiles.sources.report_store import ReportStore
+from nightmiles.sources.tables import stream_table
 from nightmiles.streaming import collector
 from nightmiles.streaming.pulse_windows import PulseWindows
 from nightmiles.streaming.uploader import Uploader
@@ -33,7 +39,7 @@ _LOCATIONS = {
     "state": "folder for this service's checkpoint and tables; reuse it to resume",
     "table": "folder of the fact table",
     "results": "folder for the results of each run",
-    "public": "folder in which reports get their fixed names",
+    "public": "folder, in any store, in which reports get their fixed names",
 }
 _WINDOW_JOBS = {
     "minutes": PulseWindows.count_minutes,
@@ -51,15 +57,21 @@ def collect(args: argparse.Namespace) -> None:
 def upload(args: argparse.Namespace) -> None:
     """Merge arriving hour files into the fact table, and republish the reports when any land."""
     uploader, published = _uploader(args), _report_set(args)
-    services.serve_uploads(
-        uploader, args.source, published, args.as_of, args.every, args.files_per_batch
-    )
+    if args.devices is None:
+        services.serve_uploads(
+            uploader, args.source, published, args.as_of, args.every, args.files_per_batch
+        )
+    else:
+        uploader.serve_folder(
+            args.devices,
+            lambda: published.refresh(uploader.table.hourly_sums(), args.as_of or today()),
+            args.every,
+        )
 
 
 def ingest(args: argparse.Namespace) -> None:
     """Make one upload pass over the devices' folders."""
-    files, markers = device_folders.read_waiting(build_session(), args.devices)
-    outcome = _uploader(args).run_pass(files, markers)
+    outcome = _uploader(args).run_folder_pass(args.devices)
     outcome.receipts.groupBy("status").count().orderBy("status").show()
     print(f"{outcome.n_moved} files moved")
 
@@ -74,11 +86,27 @@ def refresh(args: argparse.Namespace) -> None:
 def compact(args: argparse.Namespace) -> None:
     """Fold the fact table's recent loads together, and list the folders no longer needed."""
     table = FactTable(build_session(), args.table)
+    if args.roll_up:
+        table.roll_up(before=last_month_start(args.as_of or today()))
     table.compact(args.whole)
     for folder in table.obsolete_folders():
         print(folder)
 
 
+def released(args: argparse.Namespace) -> None:
+    """List the files in the devices' folders that are safely stored, and so may be removed."""
+    files, _ = device_folders.list_waiting(build_session(), args.devices)
+    stored = files.join(_uploader(args).released_files(), "file_id", "left_semi")
+    for file in stored.toLocalIterator():
+        print(join(args.devices, str(file.device_id), file.file_name))
+
+
+def expired(args: argparse.Namespace) -> None:
+    """List the folders of report runs that are over 30 days old, and so may be removed."""
+    for folder in ReportStore(build_session(), args.results, args.public).obsolete_folders():
+        print(folder)
+
+
 def repair(args: argparse.Namespace) -> None:
     """Rewrite the archived hour files that hold NUL bytes, under their own names."""
     objects = device_folders.read_archive(build_session(), args.devices)
@@ -95,8 +123,9 @@ def watch(args: argparse.Namespace) -> None:
 
 
 def sql(args: argparse.Namespace) -> None:
-    """Run a query over the raw readings, and print the first page of its result."""
-    table = read_table(build_session(), args.source, "readings")
+    """Run a query over the readings, and print the first page of its result."""
+    with _reading_from(args.table):
+        table = readings_for_sql(build_session(), args.source)
     finished = adhoc_sql.execute(table, args.statement, args.results, args.view)
     print(f"Run {finished.name}", file=sys.stderr)
     csv.writer(sys.stdout).writerows([finished.schema.names, *finished.first_page()])
@@ -105,10 +134,12 @@ def sql(args: argparse.Namespace) -> None:
 def run(args: argparse.Namespace) -> None:
     """Run one of the jobs over a data folder."""
     job = all_jobs()[args.job]
-    offered = {"as_of": args.as_of or today(), "output_dir": args.output, "interval": args.every}
+    offered = {"as_of": args.as_of or today(), "output_dir": args.output}
+    offered |= {"interval": args.every, "end_feed": args.end_feed}
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in offered.items() if name in accepted}
-    result = job(build_session(), args.source, **options)
+    with _reading_from(args.table):
+        result = job(build_session(), args.source, **options)
     if args.save is None:
         result.show()
     else:
@@ -121,13 +152,17 @@ def jobs(_args: argparse.Namespace) -> None:
         print(f"{name:31} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _reading_from(table: str | None) -> AbstractContextManager:
+    return scoped_settings(build_session(), {FACT_TABLE: table} if table else {})
+
+
 def _uploader(args: argparse.Namespace) -> Uploader:
     return Uploader(FactTable(build_session(), args.table), join(args.table, "uploader"))
 
 
 def _report_set(args: argparse.Namespace) -> ReportSet:
-    publisher = Publisher(build_session(), args.results, args.public)
-    return ReportSet(publisher, WHOLE_FLEET if args.whole_fleet else PER_DEVICE)
+    store = ReportStore(build_session(), args.results, args.public)
+    return ReportSet(store, WHOLE_FLEET if args.whole_fleet else PER_DEVICE)
 
 
 def _build_parser() -> argparse.ArgumentParser:
@@ -141,6 +176,12 @@ def _build_parser() -> argparse.ArgumentParser:
             own.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
         return own
 
+    def one_of(own: argparse.ArgumentParser, *locations: str) -> argparse.ArgumentParser:
+        choice = own.add_mutually_exclusive_group(required=True)
+        for name in locations:
+            choice.add_argument(f"--{name}", help=_LOCATIONS[name])
+        return own
+
     def polling(own: argparse.ArgumentParser, interval: str) -> argparse.ArgumentParser:
         own.add_argument("--every", default=interval, help="how often to poll (%(default)s)")
         own.add_argument(
@@ -158,19 +199,26 @@ def _build_parser() -> argparse.ArgumentParser:
         return dated(own)
 
     polling(command(collect, "source", "devices", "state"), "1 minute")
-    own = reporting(command(upload, "source", "table", "results", "public"))
+    own = one_of(reporting(command(upload, "table", "results", "public")), "source", "devices")
     polling(own, f"{UPLOAD_INTERVAL_SECONDS} seconds")
     command(ingest, "devices", "table")
+    command(released, "devices", "table")
+    command(expired, "results", "public")
     own = reporting(command(refresh, "table", "results", "public"))
     own.add_argument("--lifetime", action="store_true", help="also publish all nights ever")
-    command(compact, "table").add_argument("--whole", action="store_true", help="rewrite it all")
+    own = dated(command(compact, "table"))
+    own.add_argument("--whole", action="store_true", help="rewrite it all")
+    own.add_argument("--roll-up", action="store_true", help="keep old months only as hourly rows")
     command(repair, "devices").add_argument("--dry-run", action="store_true", help="only count")
     own = polling(command(watch, "source", "state"), "1 minute")
     own.add_argument("windows", choices=_WINDOW_JOBS)
-    own = command(sql, "source", "results")
+    own = one_of(command(sql, "results"), "source", "table")
     own.add_argument("statement")
     own.add_argument("--view", default="readings", help="what the query calls the table")
-    own = dated(command(run, "source"))
+    own = dated(command(run))
+    own.add_argument("--source", default=".", help=_LOCATIONS["source"])
+    own.add_argument("--table", help="take the readings from this fact table instead")
+    own.add_argument("--end-feed", action="store_true", help="close all live windows for good")
     own.add_argument("job", choices=all_jobs(), metavar="JOB")
     own.add_argument("--output", help="folder for the files that the job writes")
     own.add_argument("--every", help="keep a streaming job polling at this interval")

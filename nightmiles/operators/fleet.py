@@ -12,7 +12,7 @@ from nightmiles.functions.clock import DAY, month_label, utc_date
 from nightmiles.functions.distance import miles
 from nightmiles.operators.joins import broadcast_if_small, lookup_join
 from nightmiles.operators.quantiles import histogram_percentiles
-from nightmiles.operators.readings import hourly_sums, nightly_sums
+from nightmiles.operators.readings import hourly_sums, nightly_sums, sum_by
 from nightmiles.operators.running_totals import with_running_totals
 from nightmiles.session import materialize
 
@@ -161,3 +161,26 @@ def active_devices(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
         .agg(F.sum(F.when(age == 0, F.col("rotations"))).alias("rotations"), *estimates)
         .dropna(subset="rotations")
     )
+
+
+def retention_cohorts(readings: DataFrame) -> DataFrame:
+    """Devices grouped by their first month, with how many of them ran in each month since.
+
+    Months go by the hour a reading was filed under, since an unset clock would put it in 1970.
+    """
+    month = F.trunc(utc_date("source_hour"), "month").alias("active_month")
+    months = (
+        sum_by(readings, "device_id", month)
+        .withColumn("first_month", F.min("active_month").over(Window.partitionBy("device_id")))
+        .groupBy("first_month", "active_month")
+        .agg(F.count("*").alias("active_devices"), F.sum("rotations").alias("rotations"))
+    )
+    size = F.max("active_devices").over(Window.partitionBy("first_month"))
+    return months.select(
+        month_label("first_month").alias("cohort"),
+        F.round(F.months_between("active_month", "first_month")).cast("int").alias("months_since"),
+        size.alias("cohort_devices"),
+        "active_devices",
+        (F.col("active_devices") / size).alias("retention"),
+        "rotations",
+    )

@@ -47,6 +47,16 @@ def is_filed_since_last_year(as_of: date) -> Column:
     return F.col("year") >= as_of.year - 1
 
 
+def last_month_start(as_of: date) -> date:
+    """The first day of the month before that of ``as_of``."""
+    return (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
+
+
+def is_filed_since_last_month(as_of: date) -> Column:
+    """Whether a reading lies in one of this year's folders from last month on."""
+    return (F.col("year") == as_of.year) & (F.col("month") >= as_of.month - 1)
+
+
 def is_in_window(as_of: date) -> Column:
     """Whether a reading belongs in the weekly report."""
     return is_filed_since_last_year(as_of) & ~is_before_window(as_of)
@@ -101,13 +111,45 @@ def most_recent_activity(
 
     In January that leaves out December, unless ``cross_year`` is set.
     """
-    year, month = F.col("year"), F.col("month")
-    is_recent = (year == as_of.year) & (month >= as_of.month - 1)
+    is_recent = is_filed_since_last_month(as_of)
     if cross_year and as_of.month == 1:
-        is_recent |= (year == as_of.year - 1) & (month == 12)
+        is_recent |= (F.col("year") == as_of.year - 1) & (F.col("month") == 12)
     return readings.where(is_recent).groupBy(*keys).agg(F.max("ts").alias("most_recent_activity"))
 
 
+def folder_filter_faults(readings: DataFrame, as_of: date) -> DataFrame:
+    """Per report and device, the readings on which its folder filter and their stamps disagree.
+
+    A reading is missed if its stamp lies in the report's range but its folder is skipped, and stray
+    if its folder is read although its stamp lies before the range.
+    """
+    ts = F.col("ts")
+    meant_and_kept = {
+        "7-day-window": (~is_before_window(as_of), is_in_window(as_of)),
+        "1-year-window": (
+            ts >= midnight(date(as_of.year - 1, 1, 1)),
+            is_filed_since_last_year(as_of),
+        ),
+        "most-recent-activity": (
+            ts >= midnight(last_month_start(as_of)),
+            is_filed_since_last_month(as_of),
+        ),
+    }
+    cells = (cell for name, tests in meant_and_kept.items() for cell in (F.lit(name), *tests))
+    verdicts = F.stack(F.lit(len(meant_and_kept)), *cells).alias("report", "meant", "kept")
+    return (
+        readings.select("device_id", "rotations", verdicts)
+        .where("meant <> kept")
+        .groupBy("report", "device_id")
+        .agg(
+            F.count_if("meant").alias("n_missed"),
+            rotations_where(F.col("meant")).alias("missed_rotations"),
+            F.count_if("kept").alias("n_stray"),
+            rotations_where(F.col("kept")).alias("stray_rotations"),
+        )
+    )
+
+
 def report_history(readings: DataFrame, until: date) -> DataFrame:
     """The headline figures as they stood at the end of each day whose window has a reading."""
     days = (

@@ -1,19 +1,25 @@
-"""Running a caller's own SQL over the raw fact table."""
+"""Running a caller's own SQL over the raw readings or over the uploader's fact table."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from posixpath import join
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightmiles.functions.formats import stamp_parser_sql
+from nightmiles.plans import DEFAULT_AS_OF
+from nightmiles.plans.inputs import FACT_TABLE, read_nights, read_readings, readings_for_sql
 from nightmiles.session import new_run_name, scoped_settings, work_folder
 from nightmiles.sources import paths
+from nightmiles.sources.fact_table import FactTable
+from nightmiles.sources.result_csv import read_result, write_result
 from nightmiles.sources.tables import read_table
-from nightmiles.sources.writers import read_csv, write_csv
+from nightmiles.streaming.uploader import Uploader
 
 logger = logging.getLogger(__name__)
 
@@ -55,14 +61,14 @@ class SqlRun:
 
     def result(self) -> DataFrame:
         """The whole result."""
-        return read_csv(self.spark, self.path, self.schema)
+        return read_result(self.spark, self.path, self.schema)
 
     def first_page(self, size: int = PAGE_SIZE) -> list[Row]:
         """The first rows, in the statement's order. Reads only as many parts as that takes."""
         page: list[Row] = []
         for name in paths.child_names(self.spark, self.path):
             if name.endswith(".csv") and len(page) < size:
-                part = read_csv(self.spark, join(self.path, name), self.schema)
+                part = read_result(self.spark, join(self.path, name), self.schema)
                 page += part.take(size - len(page))
         return page
 
@@ -81,7 +87,7 @@ def execute(table: DataFrame, statement: str, results_dir: str, view: str = "rea
             spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
         table.createOrReplaceTempView(view)
         result = spark.sql(statement)
-        write_csv(result, path)
+        write_result(result, path)
     logger.info("SQL run %s wrote %s", name, path)
     return SqlRun(spark, name, path, result.schema)
 
@@ -92,6 +98,35 @@ def run_sql(
     statement: str = MONTHLY_OVERVIEW,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run any SQL query over the raw ``readings``; by default, an overview of each month."""
+    """Run any SQL query over ``readings``; by default, an overview of each month.
+
+    An uploader's table has the columns of the raw one, and also each stamp's instant as ``ts``.
+    """
     results_dir = join(output_dir or work_folder(spark, "sql"), "results")
-    return execute(read_table(spark, data_dir, "readings"), statement, results_dir).result()
+    return execute(readings_for_sql(spark, data_dir), statement, results_dir).result()
+
+
+def query_uploaded_table(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Ask the fact table the same in SQL and by analysis, before an upload pass and after it."""
+    folder = output_dir or work_folder(spark, "uploaded")
+    uploader = Uploader(FactTable(spark, join(folder, "table")), join(folder, "uploader"))
+    statement = f"""
+        SELECT device_id, sum(rotations) AS total,
+               max(ts) FILTER (WHERE year = {as_of.year} AND month >= {as_of.month - 1})
+                 AS most_recent_activity
+        FROM readings GROUP BY device_id"""
+    best_night = F.min_by("night", F.struct(-F.col("rotations"), "night")).alias("best_night")
+
+    def answers(stage: str) -> DataFrame:
+        with scoped_settings(spark, {FACT_TABLE: uploader.table.root}):
+            totals = run_sql(spark, data_dir, statement, folder)
+            nights = read_nights(spark, data_dir).groupBy("device_id")
+        nights = nights.agg(F.count("*").alias("active_nights"), best_night)
+        return totals.join(nights, "device_id").select(F.lit(stage).alias("stage"), "*")
+
+    uploader.table.seed(read_readings(spark, data_dir))
+    before = answers("before")
+    uploader.run_pass(*(read_table(spark, data_dir, name) for name in ("hour_files", "markers")))
+    return before.union(answers("after"))

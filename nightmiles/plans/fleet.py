@@ -33,6 +33,11 @@ def species_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.species_totals(*_readings_and_devices(spark, data_dir))
 
 
+def device_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the devices that began in each month, how many still run in every later one."""
+    return fleet.retention_cohorts(read_readings(spark, data_dir))
+
+
 def approx_pace_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of rotations per reading, by species and month."""
     return fleet.pace_percentiles(*_readings_and_devices(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from nightmiles.operators import hour_files
 from nightmiles.operators.hour_files import DEVICE_HOUR
 from nightmiles.operators.lines import judge_lines, render_files
 from nightmiles.operators.readings import judge_readings, repeated_instants
+from nightmiles.operators.reports import last_month_start
+from nightmiles.plans import DEFAULT_AS_OF
 from nightmiles.plans.inputs import read_closed_files, read_readings
 from nightmiles.session import work_folder
 from nightmiles.sources.fact_table import FactTable
@@ -62,6 +65,23 @@ def late_hour_backfill(
     )
 
 
+def roll_up_old_readings(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Shrink the fact table by folding what was filed before last month into hourly rows."""
+    table = FactTable(spark, join(output_dir or work_folder(spark, "roll_up"), "table"))
+    table.seed(read_readings(spark, data_dir))
+    table.roll_up(before=last_month_start(as_of))
+    return table.rows().selectExpr(
+        *DEVICE_HOUR,
+        "ts",
+        "IF(n_folded IS NULL, 'reading', 'hour') AS grain",
+        "rotations",
+        "coalesce(n_folded, 1) AS n_readings",
+        *DATE_COLUMNS,
+    )
+
+
 def incremental_nightly_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

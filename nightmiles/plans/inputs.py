@@ -5,15 +5,41 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nightmiles.functions.clock import midnight
+from nightmiles.functions.formats import format_report_time
 from nightmiles.operators.hour_files import is_closed, triage
 from nightmiles.operators.readings import nightly_sums, valid_readings
+from nightmiles.sources.fact_table import FactTable
 from nightmiles.sources.tables import read_table
+from nightmiles.sources.writers import DATE_COLUMNS
+
+# Set to the folder of an uploader's fact table, this makes every job take its readings from there.
+FACT_TABLE = "spark.nightmiles.factTable"
+
+
+def uploaded_table(spark: SparkSession) -> FactTable | None:
+    """The fact table that the session's `FACT_TABLE` setting names, if any."""
+    root = spark.conf.get(FACT_TABLE, "")
+    return FactTable(spark, root) if root else None
 
 
 def read_readings(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """The valid readings, typed; with ``since``, those stamped from that date on."""
-    return valid_readings(read_table(spark, data_dir, "readings"), since)
+    table = uploaded_table(spark)
+    if table is None:
+        return valid_readings(read_table(spark, data_dir, "readings"), since)
+    readings = table.readings().select("device_id", "ts", "rotations", "source_hour", *DATE_COLUMNS)
+    return readings if since is None else readings.where(F.col("ts") >= midnight(since))
+
+
+def readings_for_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw readings, or the uploader's with their stamps also written out as ``datetime``."""
+    table = uploaded_table(spark)
+    if table is None:
+        return read_table(spark, data_dir, "readings")
+    return table.readings().withColumn("datetime", format_report_time("ts"))
 
 
 def read_nights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,9 @@ from nightmiles.plans.standing_reports import (
     Report,
     ReportSet,
 )
-from nightmiles.session import work_folder
+from nightmiles.session import materialize, work_folder
 from nightmiles.sources.publishing import Publisher
+from nightmiles.sources.report_store import ReportStore
 from nightmiles.sources.tables import read_table, table_path
 
 SNAPSHOT_NAME = "site-snapshot.json"
@@ -35,7 +36,7 @@ def _publish(
     as_of: date = DEFAULT_AS_OF,
 ) -> ReportSet:
     spark = readings.sparkSession
-    published = ReportSet(Publisher.inside(spark, output_dir or work_folder(spark, "reports")))
+    published = ReportSet(ReportStore.inside(spark, output_dir or work_folder(spark, "reports")))
     published.refresh(readings, as_of, chosen)
     return published
 
@@ -48,6 +49,29 @@ def refresh_reports(
     return _publish(read_readings(spark, data_dir), STANDING, output_dir, as_of).read_standing()
 
 
+def publish_to_public_store(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[date] = (date(2024, 10, 5), date(2024, 10, 6), DEFAULT_AS_OF),
+    output_dir: str | None = None,
+    public_dir: str | None = None,
+) -> DataFrame:
+    """Publish the reports for each date in turn, and list what both stores hold in the end."""
+    folder = output_dir or work_folder(spark, "reports")
+    store = ReportStore(spark, join(folder, "results"), public_dir or join(folder, "public"))
+    hours = materialize(reports.hourly_rollup(read_readings(spark, data_dir)))
+    for as_of in run_dates:
+        ReportSet(store).refresh(hours, as_of)
+    return ReportSet(store).inventory()
+
+
+def folder_filter_audit(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The misfiled readings that the reports miss or wrongly take because they go by folders."""
+    return reports.folder_filter_faults(read_readings(spark, data_dir), as_of)
+
+
 def total_rotations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish how many rotations each device has ever counted."""
     return _publish(read_readings(spark, data_dir), [TOTAL], output_dir).read(TOTAL)

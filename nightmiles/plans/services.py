@@ -6,30 +6,41 @@ Each works off the rows that the folder holds and returns its result. Those that
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
 from functools import partial
+from itertools import pairwise
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmiles.functions.clock import today
+from nightmiles.operators.hour_files import COPY, DEVICE_HOUR, is_held_back, triage
 from nightmiles.operators.lines import split_lines
-from nightmiles.operators.readings import WHOLE_FLEET, valid_readings
+from nightmiles.operators.readings import WHOLE_FLEET, rotations_where, sum_by, valid_readings
 from nightmiles.plans import DEFAULT_AS_OF
 from nightmiles.plans.inputs import read_readings
 from nightmiles.plans.standing_reports import PRIOR, WEEKLY, ReportSet
-from nightmiles.session import work_folder
+from nightmiles.session import new_run_name, work_folder
 from nightmiles.sources import paths
 from nightmiles.sources.device_folders import read_waiting
 from nightmiles.sources.fact_table import FactTable
-from nightmiles.sources.publishing import Publisher
+from nightmiles.sources.report_store import ReportStore
 from nightmiles.sources.tables import read_table, stream_table, table_path
 from nightmiles.streaming import live_tables
 from nightmiles.streaming.collector import collect
 from nightmiles.streaming.pulse_windows import PulseWindows
 from nightmiles.streaming.uploader import Uploader
 
+_END_OF_TIME = datetime(9999, 12, 31, tzinfo=timezone.utc)
+DEFAULT_PASS_TIMES = (
+    datetime(2024, 10, 29, 2, tzinfo=timezone.utc),
+    datetime(2024, 10, 31, 6, tzinfo=timezone.utc),
+    _END_OF_TIME,
+    _END_OF_TIME,
+)
+
 
 def _collect(spark: SparkSession, data_dir: str, folder: str, interval: str | None = None) -> str:
     devices_dir = join(folder, "devices")
@@ -42,11 +53,28 @@ def _uploader(spark: SparkSession, folder: str) -> Uploader:
     return Uploader(FactTable(spark, join(folder, "table")), join(folder, "uploader"))
 
 
-def _ended_feed(spark: SparkSession, data_dir: str, output_dir: str | None) -> PulseWindows:
+def _windowed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    end_feed: bool,
+    advance: Callable[[PulseWindows], None],
+    closed: Callable[[PulseWindows], DataFrame],
+    so_far: Callable[[PulseWindows, DataFrame], DataFrame],
+) -> DataFrame:
+    """Run a windowed job, and return all its windows.
+
+    A caller's own folder can be resumed, so there the feed is ended only on request. The windows
+    that are still open stay in the stream's state, and the result shows them as they stand.
+    """
     folder = output_dir or work_folder(spark, "windows")
     windows = PulseWindows(stream_table(spark, data_dir, "pulses"), folder)
-    windows.end_feed()
-    return windows
+    if is_last_run := end_feed or output_dir is None:
+        windows.end_feed()
+    advance(windows)
+    if is_last_run:
+        return closed(windows)
+    return so_far(windows, read_table(spark, data_dir, "pulses"))
 
 
 def monitor_service(
@@ -89,7 +117,7 @@ def upload_service(
 ) -> DataFrame:
     """Run the uploader over the waiting files, and return the fleet-wide reports it published."""
     folder = output_dir or work_folder(spark, "uploader")
-    published = ReportSet(Publisher.inside(spark, folder), WHOLE_FLEET)
+    published = ReportSet(ReportStore.inside(spark, folder), WHOLE_FLEET)
     serve_uploads(_uploader(spark, folder), data_dir, published, as_of)
     return published.read_standing()
 
@@ -101,13 +129,70 @@ def pulses_to_reports(
     folder = output_dir or work_folder(spark, "end_to_end")
     devices_dir = _collect(spark, data_dir, folder)
     uploader = _uploader(spark, folder)
-    uploader.run_pass(*read_waiting(spark, devices_dir))
-    published = ReportSet(Publisher.inside(spark, folder))
+    uploader.run_folder_pass(devices_dir)
+    published = ReportSet(ReportStore.inside(spark, folder))
     published.refresh(uploader.table.hourly_sums(), as_of)
     columns = ("device_id", "datetime_hour", "sum_rotations", "cumsum_rotations")
     return published.read(WEEKLY).select(*columns).join(published.read(PRIOR), "device_id")
 
 
+def folder_polling_service(
+    spark: SparkSession,
+    data_dir: str,
+    pass_times: Sequence[datetime] = DEFAULT_PASS_TIMES,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Replay the feed through collector and polling uploader; tell which pass stored each hour.
+
+    Before each pass, the collector gets the rows that had arrived by its time.
+    """
+    folder = output_dir or work_folder(spark, "polling")
+    uploader, published = _uploader(spark, folder), ReportSet(ReportStore.inside(spark, folder))
+    inbox, devices_dir, ledgers = (join(folder, name) for name in ("inbox", "devices", "ledgers"))
+    feed, arrival = read_table(spark, data_dir, "pulses"), F.col("received_at")
+
+    def refresh() -> None:
+        published.refresh(uploader.table.hourly_sums(), as_of)
+
+    refresh()
+    for number, (since, until) in enumerate(pairwise([None, *pass_times]), 1):
+        if paths.exists(spark, ledger := join(ledgers, f"pass={number}")):
+            continue
+        if since != until:
+            arrived = feed.where((arrival < until) & (since is None or arrival >= since))
+            _write_once(arrived, table_path(join(inbox, str(number)), "pulses"), folder)
+            _collect(spark, join(inbox, "*"), folder)
+        uploader.poll_folder(devices_dir, refresh)
+        _write_once(uploader.table.files().select(COPY), ledger, folder)
+
+    first_seen = spark.read.parquet(ledgers).groupBy(COPY).agg(F.min("pass").alias("pass"))
+    passes = first_seen.groupBy(DEVICE_HOUR).agg(F.expr("sort_array(collect_list(pass)) AS passes"))
+    lines = split_lines(triage(*read_waiting(spark, devices_dir)))
+    return (
+        lines.withColumn("rotations", F.substring_index("line", ",", -1).cast("bigint"))
+        .groupBy(DEVICE_HOUR)
+        .agg(rotations_where(is_held_back()).alias("waiting_rotations"))
+        .join(passes, DEVICE_HOUR, "left")
+        .join(sum_by(uploader.table.readings(), *DEVICE_HOUR), DEVICE_HOUR, "left")
+        .selectExpr(
+            "device_id",
+            "source_hour AS hour_utc",
+            "coalesce(passes, array()) AS stored_in",
+            "zeroifnull(rotations) AS stored_rotations",
+            "waiting_rotations",
+        )
+    )
+
+
+def _write_once(rows: DataFrame, path: str, folder: str) -> None:
+    """Let ``rows`` appear whole at ``path``, unless an earlier run has put them there."""
+    if not paths.exists(rows.sparkSession, path):
+        draft = join(folder, "drafts", new_run_name())
+        rows.write.parquet(draft)
+        paths.move(rows.sparkSession, draft, path)
+
+
 def stream_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -119,30 +204,27 @@ def stream_ingest(
 
 
 def stream_minute_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, end_feed: bool = False
 ) -> DataFrame:
-    """Count a finished feed's punctual pulses per minute, setting the late ones aside."""
-    windows = _ended_feed(spark, data_dir, output_dir)
-    windows.count_minutes()
-    return windows.minutes()
+    """Count the feed's punctual pulses per minute, setting the late ones aside."""
+    steps = PulseWindows.count_minutes, PulseWindows.minutes, PulseWindows.minutes_so_far
+    return _windowed(spark, data_dir, output_dir, end_feed, *steps)
 
 
 def stream_closed_hours(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, end_feed: bool = False
 ) -> DataFrame:
-    """Release the hours of a finished feed that their device has left, each with its 60 minutes."""
-    windows = _ended_feed(spark, data_dir, output_dir)
-    windows.release_hours()
-    return windows.hours()
+    """Release the hours of the feed that their device has left, each with its 60 minutes."""
+    steps = PulseWindows.release_hours, PulseWindows.hours, PulseWindows.hours_so_far
+    return _windowed(spark, data_dir, output_dir, end_feed, *steps)
 
 
 def stream_running_spells(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, end_feed: bool = False
 ) -> DataFrame:
-    """Find the spells of unbroken turning in a finished feed, with their speed."""
-    windows = _ended_feed(spark, data_dir, output_dir)
-    windows.detect_spells()
-    return windows.spells()
+    """Find the spells of unbroken turning in the feed, with their speed."""
+    steps = PulseWindows.detect_spells, PulseWindows.spells, PulseWindows.spells_so_far
+    return _windowed(spark, data_dir, output_dir, end_feed, *steps)
 
 
 def stream_device_status(

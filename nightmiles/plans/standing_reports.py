@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
-from posixpath import join
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightmiles.operators import reports
 from nightmiles.operators.readings import PER_DEVICE
-from nightmiles.session import materialize, run_together
-from nightmiles.sources.publishing import Publisher
-from nightmiles.sources.writers import read_csv, write_csv
+from nightmiles.session import materialize, short_lived_results
+from nightmiles.sources.report_store import ReportStore, Version
+from nightmiles.sources.writers import read_csv
 
 
 @dataclass(frozen=True)
@@ -57,35 +57,52 @@ STANDING = (TOTAL, PRIOR, WEEKLY, YEARLY)
 
 @dataclass(frozen=True)
 class ReportSet:
-    """The CSV reports in one public folder: per device, or with ``keys=()`` for all as one."""
+    """The CSV reports in one store: per device, or with ``keys=()`` for all as one."""
 
-    publisher: Publisher
+    store: ReportStore
     keys: Sequence[str] = PER_DEVICE
 
     def refresh(
         self, readings: DataFrame, as_of: date, chosen: Sequence[Report] = STANDING
     ) -> None:
         """Recompute reports from one scan, and replace the published ones only if all succeed."""
-        if len(chosen) > 1:
-            readings = materialize(reports.hourly_rollup(readings, self.keys))
-        with self.publisher.run() as run_dir:
-            writes = [partial(self._write, report, readings, as_of, run_dir) for report in chosen]
-            run_together(self.publisher.spark, *writes)
-
-    def read(self, report: Report) -> DataFrame:
-        """A published report, with its schema."""
+        with short_lived_results():
+            if len(chosen) > 1:
+                readings = materialize(reports.hourly_rollup(readings, self.keys))
+            results = {report.name: self._computed(report, readings, as_of) for report in chosen}
+            self.store.publish(results, as_of)
+
+    def read(self, report: Report, version: Version | None = None) -> DataFrame:
+        """A report with its schema: the published one, unless another ``version`` is named."""
         schema = ", ".join([*(f"{key} BIGINT" for key in self.keys), report.schema])
-        return read_csv(self.publisher.spark, self.publisher.path(f"{report.name}.csv"), schema)
+        version = version or self.store.current(report.name)
+        return read_csv(self.store.spark, version.paths, schema)
 
     def read_standing(self) -> DataFrame:
         """The four standing reports as ``(keys, report, period, rotations, cumsum_rotations)``."""
         return reduce(DataFrame.union, map(self._in_common_columns, STANDING))
 
-    def _write(self, report: Report, readings: DataFrame, as_of: date, run_dir: str) -> None:
+    def inventory(self) -> DataFrame:
+        """Per store, run date, standing report and key: the rows kept there, and their sum."""
+        versions = [("public", report, self.store.current(report.name)) for report in STANDING]
+        for report in STANDING:
+            versions += [("private", report, version) for version in self.store.kept(report.name)]
+        rows = (
+            self.read(report, version).selectExpr(
+                f"'{store}' AS store",
+                f"DATE '{version.as_of}' AS as_of",
+                f"'{report.name}' AS report",
+                *self.keys,
+                f"{report.sum_column} AS rotations",
+            )
+            for store, report, version in versions
+        )
+        grouped = reduce(DataFrame.union, rows).groupBy("store", "as_of", "report", *self.keys)
+        return grouped.agg(F.count("*").alias("n_rows"), F.sum("rotations").alias("rotations"))
+
+    def _computed(self, report: Report, readings: DataFrame, as_of: date) -> DataFrame:
         rows = report.compute(readings, as_of, self.keys)
-        if report.time_column is not None:
-            rows = rows.orderBy(*self.keys, report.time_column)
-        write_csv(rows, join(run_dir, f"{report.name}.csv"))
+        return rows.orderBy(*self.keys, report.time_column) if report.time_column else rows
 
     def _in_common_columns(self, report: Report) -> DataFrame:
         return self.read(report).selectExpr(

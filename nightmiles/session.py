@@ -7,11 +7,15 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# If true, dated tables on a local disk are written without a checksum file beside each file.
+SKIP_LOCAL_CHECKSUMS = "spark.nightmiles.skipLocalChecksums"
+
 # These only make jobs faster. Results do not depend on any session setting.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_short_lived: ContextVar[list[DataFrame]] = ContextVar("short_lived")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one on the cluster that ``spark-submit`` names.
@@ -45,6 +51,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.driver.memory": "8g",
             # Without its native library, Hadoop starts a process for every local file it creates.
             "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
+            SKIP_LOCAL_CHECKSUMS: "true",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "256k",
@@ -84,7 +91,28 @@ def work_folder(spark: SparkSession, job: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    _short_lived.get([]).append(saved)
+    return saved
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Discard, at the end of the block, the checkpoints that `materialize` wrote inside it.
+
+    A service that runs for months would otherwise leave several behind for every batch.
+    """
+    saved: list[DataFrame] = []
+    outer = _short_lived.set(saved)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for frame in saved:
+            spark = frame.sparkSession
+            written = frame._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(written)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

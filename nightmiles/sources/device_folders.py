@@ -4,91 +4,176 @@
     <root>/7/2024-11-05-03.csv                                    an hour awaiting ingest
     <root>/7/rotations/year=2024/month=11/day=04/2024-11-04-23.csv   an archived hour
 
-Spark's file source returns no row for a file of zero bytes, so such files are not listed.
+Spark's own file source holds every name in one process and overlooks empty files, and its writers
+choose their own names. So tasks list, read and write these files themselves, through Arrow.
 """
 
 from __future__ import annotations
 
-import posixpath
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from posixpath import dirname, join, relpath
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmiles.functions.formats import MARKER_FILE_NAME
-from nightmiles.session import materialize, scoped_settings, spread
+from nightmiles.session import materialize, spread
 from nightmiles.sources import paths
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+Batches = Iterable[pa.RecordBatch]
 
+# A store answers slowly but to many at once, so each task keeps this many requests under way.
+_REQUESTS_AT_ONCE = 8
+_FILES_PER_BATCH = 256
 
-def _list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``(id, device_id, name, modified_at, content, base_name)`` of the files below ``root``.
 
-    A file gets a new id when it is rewritten. A filter on ``base_name`` skips files unopened.
+def list_waiting(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The devices' files, shaped like ``hour_files`` but without ``content``, and their markers.
+
+    A file gets a new id when it is rewritten. A device's marker is read before its files are
+    listed. In the other order, it could close an hour that was seen while it was still growing.
     """
-    root = paths.qualified(spark, root)
-    # One listing task per core, where Spark would start one per device folder.
-    with scoped_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        listed = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
-    device_and_name = F.split(F.substr("path", F.lit(len(root) + 2)), "/", 2)
-    return listed.select(
-        F.xxhash64("path", "modificationTime", "length").alias("id"),
-        F.get(device_and_name, 0).try_cast("bigint").alias("device_id"),
-        F.get(device_and_name, 1).alias("name"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-        F.col("_metadata.file_name").alias("base_name"),
-    ).dropna(subset=["device_id", "name"])
+    listed = materialize(_list_files(spark, root, recursive=False))
+    files = listed.where(F.col("name") != MARKER_FILE_NAME).selectExpr(
+        "id AS file_id", "device_id", "name AS file_name", "modified_at AS received_at"
+    )
+    markers = listed.dropna(subset="marker").selectExpr("device_id", "string(marker) AS content")
+    return files, markers
 
 
-def read_waiting(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The devices' waiting files and markers, shaped like ``hour_files`` and ``markers``.
+def with_contents(files: DataFrame, root: str, name_column: str = "file_name") -> DataFrame:
+    """Add each file's ``content``, empty for a null name. A file that has gone is left out."""
+    read = partial(_read_batches, paths.qualified(files.sparkSession, root), name_column)
+    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
+    return files.mapInArrow(read, schema).dropna(subset="content")
 
-    The markers are read at once and the files later. In the other order, a marker could close
-    an hour that had been read while it was still growing.
-    """
-    listed = _list_files(spark, root).where(~F.col("name").contains("/"))
-    is_marker = F.col("base_name") == MARKER_FILE_NAME
-    markers = listed.where(is_marker).select("device_id", F.col("content").cast("string"))
-    files = listed.where(~is_marker).selectExpr(
-        "id AS file_id", "device_id", "name AS file_name", "modified_at AS received_at", "content"
-    )
-    return files, materialize(markers)
+
+def read_waiting(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """`list_waiting`, with the content of every file."""
+    files, markers = list_waiting(spark, root)
+    return with_contents(files, root), markers
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """All files below each device's folder, shaped like the ``stored_files`` table."""
-    return _list_files(spark, root).selectExpr(
-        "id AS object_id", "device_id", "name AS object_key", "modified_at AS stored_at", "content"
+    objects = _list_files(spark, root, recursive=True).selectExpr(
+        "id AS object_id", "device_id", "name AS object_key", "modified_at AS stored_at"
     )
+    return with_contents(spread(objects, "object_id"), root, "object_key")
 
 
 def write_files(files: DataFrame, root: str) -> None:
     """Store each ``(device_id, name, content)`` row as the file of that name.
 
-    Spark's own writers choose their file names, so the tasks write these through Arrow. A file
-    appears whole or not at all, and a task that is run again writes the same bytes.
+    A file appears whole or not at all, and a task that is run again writes the same bytes.
     """
     rows = files.select("device_id", "name", F.col("content").cast("binary"))
-    write = partial(_write_partition, paths.qualified(files.sparkSession, root))
-    spread(rows, "device_id", "name").foreachPartition(write)
+    write = partial(_write_batches, paths.qualified(files.sparkSession, root))
+    written = spread(rows, "device_id", "name").mapInArrow(write, "device_id BIGINT")
+    written.write.save(format="noop", mode="overwrite")
+
+
+def _open_store(root: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(root, safe=":/@").replace("s3a://", "s3://", 1))
+
+
+def _list_files(spark: SparkSession, root: str, recursive: bool) -> DataFrame:
+    """One task names the device folders, and all tasks share the work of listing them."""
+    root = paths.qualified(spark, root)
+    names = spark.range(1, numPartitions=1).mapInArrow(partial(_folder_names, root), "name STRING")
+    devices = names.withColumn("device_id", F.col("name").try_cast("bigint"))
+    listed = spread(devices.where("string(device_id) = name"), "device_id").mapInArrow(
+        partial(_list_folders, root, recursive),
+        "device_id BIGINT, name STRING, modified_nanos BIGINT, size BIGINT, marker BINARY",
+    )
+    return listed.withColumns(
+        {
+            "id": F.xxhash64("device_id", "name", "modified_nanos", "size"),
+            "modified_at": F.expr("timestamp_micros(modified_nanos DIV 1000)"),
+        }
+    )
 
 
-def _write_partition(root: str, rows: Iterable[Row]) -> None:
-    uri = quote(root, safe=":/@").replace("s3a://", "s3://", 1)
-    file_system, base = fs.FileSystem.from_uri(uri)
-    for device_id, name, content in rows:
-        if name.startswith("/") or ".." in name.split("/"):
+def _folder_names(root: str, _batches: Batches) -> Batches:
+    store, base = _open_store(root)
+    found = store.get_file_info(fs.FileSelector(base, allow_not_found=True))
+    names = pa.array([info.base_name for info in found if not info.is_file], pa.string())
+    return pa.table({"name": names}).to_batches(100_000)
+
+
+def _list_folders(root: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
+    store, base = _open_store(root)
+
+    def listing(device_id: int) -> pa.RecordBatch:
+        folder = join(base, str(device_id))
+        marker = _read(store, join(folder, MARKER_FILE_NAME))
+        found = store.get_file_info(fs.FileSelector(folder, True, recursive))
+        files = [info for info in found if info.is_file and not info.base_name.startswith(".")]
+        names = [relpath(info.path, folder) for info in files]
+        markers = [marker if name == MARKER_FILE_NAME else None for name in names]
+        return pa.record_batch(
+            {
+                "device_id": [device_id] * len(files),
+                "name": names,
+                "modified_nanos": [info.mtime_ns for info in files],
+                "size": [info.size for info in files],
+                "marker": pa.array(markers, pa.binary()),
+            }
+        )
+
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        for batch in _in_small_batches(batches):
+            yield from filter(len, pool.map(listing, batch["device_id"].to_pylist()))
+
+
+def _in_small_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _FILES_PER_BATCH):
+            yield batch.slice(first, _FILES_PER_BATCH)
+
+
+def _paths_of(batch: pa.RecordBatch, base: str, name_column: str) -> Iterator[str | None]:
+    for device_id, name in zip(batch["device_id"].to_pylist(), batch[name_column].to_pylist()):
+        if name and (name.startswith("/") or ".." in name.split("/")):
             raise ValueError(f"File name {name!r} leaves the folder of device {device_id}")
-        path = posixpath.join(base, str(device_id), name)
-        folder = posixpath.dirname(path)
-        file_system.create_dir(folder)
-        unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}")
-        with file_system.open_output_stream(unfinished) as stream:
+        yield name and join(base, str(device_id), name)
+
+
+def _read(store: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with store.open_input_file(path) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        return None
+
+
+def _read_batches(root: str, name_column: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    store, base = _open_store(root)
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        for batch in _in_small_batches(batches):
+            sources = _paths_of(batch, base, name_column)
+            contents = pool.map(lambda path: _read(store, path) if path else b"", sources)
+            yield batch.append_column("content", pa.array(contents, pa.binary()))
+
+
+def _write_batches(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    store, base = _open_store(root)
+
+    def write(path: str, content: bytes) -> None:
+        unfinished = join(dirname(path), f".{uuid.uuid4().hex}")
+        with store.open_output_stream(unfinished) as stream:
             stream.write(content)
-        file_system.move(unfinished, path)
+        store.move(unfinished, path)
+
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        for batch in _in_small_batches(batches):
+            targets = list(_paths_of(batch, base, "name"))
+            list(pool.map(store.create_dir, set(map(dirname, targets))))
+            list(pool.map(write, targets, batch["content"].to_pylist()))
+            yield batch.select(["device_id"])

@@ -7,36 +7,45 @@ follows the size of the files, not of the table. `FactTable.compact` folds the l
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from datetime import date
 from itertools import takewhile
+from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmiles.functions.clock import folder_columns, hour_start
+from nightmiles.functions.clock import folder_columns, hour_start, utc_date
 from nightmiles.operators.hour_files import COPY, DEVICE_HOUR, newest_copies
 from nightmiles.operators.joins import broadcast_if_small
 from nightmiles.operators.lines import is_good, judge_lines, rejected_lines
+from nightmiles.operators.ranges import covering, dates_of
 from nightmiles.operators.readings import sum_by
 from nightmiles.session import materialize
+from nightmiles.sources import paths
 from nightmiles.sources.journal import Entry, Journal
-from nightmiles.sources.writers import DATE_COLUMNS, write_tables
+from nightmiles.sources.writers import DATE_COLUMNS, SOURCE_DATE_COLUMNS, write_tables
 
 _HOUR = "device_id BIGINT, source_hour TIMESTAMP"
+_DATED_HOUR = f"{_HOUR}, source_month DATE, source_date DATE"
 _SCHEMAS = {
     "readings": (
-        f"{_HOUR}, line_no INT, file_id BIGINT, ts TIMESTAMP, rotations BIGINT, "
+        f"{_HOUR}, line_no INT, file_id BIGINT, ts TIMESTAMP, rotations BIGINT, n_folded BIGINT, "
         "year SMALLINT, month TINYINT, day TINYINT"
     ),
-    "sums": f"{_HOUR}, year SMALLINT, ts TIMESTAMP, rotations BIGINT",
+    "sums": f"{_DATED_HOUR}, year SMALLINT, ts TIMESTAMP, rotations BIGINT",
     "files": (
-        f"{_HOUR}, file_id BIGINT, received_at TIMESTAMP, n_rows BIGINT, n_rejected BIGINT, "
+        f"{_DATED_HOUR}, file_id BIGINT, received_at TIMESTAMP, n_rows BIGINT, n_rejected BIGINT, "
         "replaced_rows BOOLEAN"
     ),
     "rejected": (
         f"{_HOUR}, file_id BIGINT, file_name STRING, line_no INT, verdict STRING, line BINARY"
     ),
     "replaced": _HOUR,
+    "rolled_up": "month INT",
 }
+_LEDGER_KEY = [*SOURCE_DATE_COLUMNS, *DEVICE_HOUR]
+_FOLDER_MONTH = "12 * year + month"
 
 
 class FactTable:
@@ -49,15 +58,22 @@ class FactTable:
 
     def readings(self) -> DataFrame:
         """The current readings. Filters on ``year``, ``month`` and ``day`` prune folders."""
-        return self._without_replaced_hours("readings", self._journal.entries())
+        return self.rows().drop("n_folded")
 
-    def hourly_sums(self) -> DataFrame:
-        """The current readings summed per hour. Reports need no more, and skip the big scan."""
-        return self._without_replaced_hours("sums", self._journal.entries())
+    def rows(self) -> DataFrame:
+        """`readings` with ``n_folded``: how many a rolled-up row stands for, and else null."""
+        return self._current_rows(self._journal.entries())
 
-    def files(self) -> DataFrame:
+    def hourly_sums(self, days: Sequence[int] | None = None) -> DataFrame:
+        """The current readings summed per hour. Reports need no more, and skip the big scan.
+
+        With ``days``, counted from 1970, little more is read than the hours filed on them.
+        """
+        return _filed_on(self._without_replaced_hours("sums", self._journal.entries()), days)
+
+    def files(self, days: Sequence[int] | None = None) -> DataFrame:
         """For each device-hour that was loaded from a file: that file and its line counts."""
-        return self._journal.read_latest("files", DEVICE_HOUR)
+        return _filed_on(self._journal.read_latest("files", _LEDGER_KEY), days)
 
     def rejected(self) -> DataFrame:
         """The bad lines of every file ever loaded, with their file and verdict."""
@@ -67,15 +83,18 @@ class FactTable:
         """Start a new table from typed readings. A table that has been started is left alone."""
         if not self._journal.entries():
             with self._journal.append() as entry:
-                self._write(entry, readings.select(*DEVICE_HOUR, "ts", "rotations", *DATE_COLUMNS))
+                rows = readings.select(*DEVICE_HOUR, "ts", "rotations", *DATE_COLUMNS)
+                self._write(entry, readings=rows)
+                self._write(entry, sums=_sums_of(self._journal.read("readings", [entry])))
 
-    def load(self, files: DataFrame) -> int:
+    def load(self, files: DataFrame, days: Sequence[int] | None = None) -> int:
         """Let closed hour files replace their device-hours, and return how many did.
 
         Of all copies of an hour, in this load or an earlier one, the newest counts. So neither
-        the order of loads nor loading a file twice changes the outcome.
+        the order of loads nor loading a file twice changes the outcome. Only the ``days`` of the
+        files' hours are looked up in the table; a caller who knows them may pass them.
         """
-        landing = materialize(self._newer_than_stored(newest_copies(files)))
+        landing = materialize(self._newer_than_stored(newest_copies(files), days))
         n_files, n_replacing = landing.agg(F.count("*"), F.count_if("replaced_rows")).first()
         if n_files == 0:
             return 0
@@ -87,43 +106,107 @@ class FactTable:
         counts = lines.groupBy(*DEVICE_HOUR).agg(
             F.count_if(is_good()).alias("n_rows"), F.count_if(~is_good()).alias("n_rejected")
         )
-        others = {
-            "files": landing.join(counts, DEVICE_HOUR, "left").fillna(0, ["n_rows", "n_rejected"]),
-            "rejected": rejected_lines(lines),
-        }
+        ledger = landing.join(counts, DEVICE_HOUR, "left").fillna(0, ["n_rows", "n_rejected"])
+        others = {"files": _with_source_date(ledger), "rejected": rejected_lines(lines)}
         if n_replacing:
             others["replaced"] = landing.where("replaced_rows").select(*DEVICE_HOUR)
         with self._journal.append() as entry:
-            self._write(entry, rows, **others)
+            self._write(entry, readings=rows, sums=_sums_of(rows), **others)
         return n_files
 
+    def roll_up(self, before: date) -> None:
+        """Fold the readings in the folders of the months before a date into one row per hour.
+
+        The folded rows are read back and checked before they take the place of the old folders.
+        Later folders and all hourly sums stay as they are, and rolling up again changes nothing.
+        """
+        month = 12 * before.year + before.month
+        old = self.rows().where(f"{_FOLDER_MONTH} < {month}")
+        if old.where("n_folded IS NULL").isEmpty():
+            return
+        old = old.fillna(1, "n_folded")
+        sums = [F.sum(name).alias(name) for name in ("rotations", "n_folded")]
+        folded = old.groupBy(*DEVICE_HOUR, *DATE_COLUMNS, hour_start("ts").alias("ts")).agg(*sums)
+        cutoff = self.spark.sql(f"SELECT {month} AS month")
+        with self._journal.append() as entry:
+            self._write(entry, readings=folded, rolled_up=cutoff)
+            written = self._journal.read("readings", [entry]).withColumns(
+                {name: -F.col(name) for name in ("rotations", "n_folded")}
+            )
+            balance = old.unionByName(written.drop("entry")).groupBy("device_id", *DATE_COLUMNS)
+            if fault := balance.agg(*sums).where("rotations <> 0 OR n_folded <> 0").first():
+                raise RuntimeError(f"The folded rows do not add up to the old ones: {fault}")
+
     def compact(self, whole: bool = False) -> None:
         """Rewrite the loads since the last compaction as one entry, with few files per day.
 
         With ``whole``, rewrite the entire table, which also drops all replaced rows.
         """
-        entries = self._journal.entries()
-        if not whole:
-            loads = takewhile(lambda entry: entry.first == entry.number, reversed(entries[1:]))
-            entries = list(loads)[::-1]
+        self._fold(self._journal.entries() if whole else self._latest_entries(spanning_under=2))
+
+    def compact_if_due(self, fan_in: int = 8) -> None:
+        """Fold the latest entries once ``fan_in`` of like size have piled up.
+
+        Called after every load, this keeps the number of entries, and how often a row is rewritten,
+        near the logarithm of the number of loads.
+        """
+        span = fan_in
+        while len(entries := self._latest_entries(spanning_under=span)) >= fan_in:
+            self._fold(entries)
+            span *= fan_in + 1
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that compactions, roll-ups and failed loads left, and that may be removed."""
+        entries, folders = self._journal.entries(), self._journal.obsolete_folders()
+        roll_ups = self._roll_ups(entries)
+        for entry in entries:
+            cutoff = max((month for month, number in roll_ups if number > entry.number), default=0)
+            folders += [path for month, path in self._month_folders(entry) if month < cutoff]
+        return folders
+
+    def _month_folders(self, entry: Entry) -> Iterator[tuple[int, str]]:
+        def numbered(folder: str) -> list[tuple[int, str]]:
+            names = (name for name in paths.child_names(self.spark, folder) if "=" in name)
+            return [(int(name.partition("=")[2]), join(folder, name)) for name in names]
+
+        for year, folder in numbered(entry.path("readings")):
+            yield from ((12 * year + month, path) for month, path in numbered(folder))
+
+    def _latest_entries(self, spanning_under: int) -> list[Entry]:
+        """The run of entries at the end that each stand for few. The first is never among them."""
+        later = reversed(self._journal.entries()[1:])
+        return list(takewhile(lambda e: e.number - e.first + 1 < spanning_under, later))[::-1]
+
+    def _fold(self, entries: list[Entry]) -> None:
         if len(entries) < 2:
             return
         first = entries[0].first
-        others = {
-            "files": self._journal.read_latest("files", DEVICE_HOUR, first),
+        datasets = {
+            "readings": self._current_rows(entries),
+            "sums": self._without_replaced_hours("sums", entries),
+            "files": self._journal.read_latest("files", _LEDGER_KEY, first),
             "rejected": self._journal.read("rejected", entries).drop("entry"),
         }
-        if not whole:
-            others["replaced"] = self._journal.read("replaced", entries).drop("entry").distinct()
+        if entries != self._journal.entries():
+            for name in ("replaced", "rolled_up"):
+                if (notes := self._journal.read(name, entries)).inputFiles():
+                    datasets[name] = notes.drop("entry").distinct()
         with self._journal.append(first) as entry:
-            self._write(entry, self._without_replaced_hours("readings", entries), **others)
+            self._write(entry, **datasets)
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that compactions and failed loads left behind, and that may be removed."""
-        return self._journal.obsolete_folders()
+    def _roll_ups(self, entries: list[Entry]) -> list[tuple[int, int]]:
+        """For each roll-up, the first month that it spared and the number of its entry."""
+        roll_ups = self._journal.read("rolled_up", entries)
+        return roll_ups.collect() if roll_ups.inputFiles() else []
+
+    def _current_rows(self, entries: list[Entry]) -> DataFrame:
+        spared = [f"(entry >= {n} OR {_FOLDER_MONTH} >= {m})" for m, n in self._roll_ups(entries)]
+        return self._without_replaced_hours("readings", entries, " AND ".join(spared) or "true")
 
-    def _without_replaced_hours(self, dataset: str, entries: list[Entry]) -> DataFrame:
-        rows = self._journal.read(dataset, entries).alias("row")
+    def _without_replaced_hours(
+        self, dataset: str, entries: list[Entry], condition: str = "true"
+    ) -> DataFrame:
+        rows = self._journal.read(dataset, entries).where(condition).alias("row")
         replaced = self._journal.read("replaced", entries).alias("later")
         is_outdated = F.expr(
             "row.device_id = later.device_id AND row.source_hour = later.source_hour "
@@ -131,14 +214,16 @@ class FactTable:
         )
         return rows.join(replaced, is_outdated, "left_anti").drop("entry")
 
-    def _newer_than_stored(self, copies: DataFrame) -> DataFrame:
+    def _newer_than_stored(self, copies: DataFrame, days: Sequence[int] | None) -> DataFrame:
         """The copies that beat their hour's stored file, and whether that hour has rows now."""
         if not self._journal.entries():
             return copies.withColumn("replaced_rows", F.lit(False))
         copies = materialize(copies)
+        days = days_of_hours(copies) if days is None else days
         version = F.struct("received_at", "file_id")
-        loaded = self._journal.read("files").select(*DEVICE_HOUR, version.alias("stored"))
-        history = loaded.unionByName(self.hourly_sums(), allowMissingColumns=True)
+        loaded = _filed_on(self._journal.read("files"), days)
+        loaded = loaded.select(*DEVICE_HOUR, version.alias("stored"))
+        history = loaded.unionByName(self.hourly_sums(days), allowMissingColumns=True)
         known = (
             history.join(broadcast_if_small(copies), DEVICE_HOUR, "left_semi")
             .groupBy(*DEVICE_HOUR)
@@ -151,7 +236,25 @@ class FactTable:
             .fillna(False, "replaced_rows")
         )
 
-    def _write(self, entry: Entry, readings: DataFrame, **others: DataFrame) -> None:
-        sums = sum_by(readings, *DEVICE_HOUR, "year", hour_start("ts").alias("ts"))
-        datasets = {"readings": readings, "sums": sums, **others}
+    def _write(self, entry: Entry, **datasets: DataFrame) -> None:
         write_tables({entry.path(name): rows for name, rows in datasets.items()})
+
+
+def days_of_hours(hours: DataFrame) -> list[int]:
+    """The days, counted from 1970, on which these rows' ``source_hour`` lie."""
+    return dates_of(hours, utc_date("source_hour"))
+
+
+def _with_source_date(hours: DataFrame) -> DataFrame:
+    day = utc_date("source_hour")
+    return hours.withColumns({"source_date": day, "source_month": F.trunc(day, "month")})
+
+
+def _sums_of(readings: DataFrame) -> DataFrame:
+    return _with_source_date(sum_by(readings, *DEVICE_HOUR, "year", hour_start("ts").alias("ts")))
+
+
+def _filed_on(hours: DataFrame, days: Sequence[int] | None) -> DataFrame:
+    if days is not None:
+        hours = hours.where(covering("source_month", days, "month") & covering("source_date", days))
+    return hours.drop(*SOURCE_DATE_COLUMNS)

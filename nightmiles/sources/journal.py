@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightmiles.session import shuffle_partitions
 from nightmiles.sources import paths
 
 # Flags are filed in pages, so that finding the recent ones stays cheap after years of batches.
@@ -103,7 +104,10 @@ class Journal:
         changes = self.read(dataset, entries[1:])
         changed = changes.withColumn("age", F.row_number().over(latest_first)).where("age = 1")
         unchanged = oldest.join(changes, list(keys), "left_anti")
-        return changed.drop("age", "entry").unionByName(unchanged)
+        # Spark 4.1 takes a union of co-partitioned halves for partitioned, then merges their small
+        # partitions separately, and fails in a later join. Coalescing hides the partitioning.
+        changed = changed.drop("age", "entry").coalesce(shuffle_partitions(self.spark))
+        return changed.unionByName(unchanged)
 
     def read_last_entry(self, dataset: str) -> DataFrame:
         """The rows that were last written to a dataset, for one that each entry restates."""

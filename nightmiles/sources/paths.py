@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
+# In these stores a written object appears whole, and a rename is a copy.
+_OBJECT_STORES = ("s3", "s3a", "gs", "oss", "cos")
+
 
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -36,6 +42,45 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def files_below(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths, from ``folder`` on, of the files at any depth below it."""
+    file_system, located = _locate(spark, folder)
+    found = []
+    for child in file_system.listStatus(located):
+        name = child.getPath().getName()
+        inside = files_below(spark, f"{folder}/{name}") if child.isDirectory() else None
+        found += [name] if inside is None else [f"{name}/{path}" for path in inside]
+    return sorted(found)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that a reader finds either all of its old text or all of the new."""
+    file_system, target = _locate(spark, path)
+    file_system.mkdirs(target.getParent())
+    folder = file_system.resolvePath(target.getParent()).toString()
+    file_system, target = _locate(spark, f"{folder}/{target.getName()}")
+    scheme = file_system.getUri().getScheme()
+    if scheme == "file":
+        # Otherwise the file's checksum would be replaced in a second step.
+        file_system = file_system.getRawFileSystem()
+    draft = target if scheme in _OBJECT_STORES else _locate(spark, f"{folder}/.{uuid4().hex}")[1]
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    if draft is not target and not file_system.rename(draft, target):
+        package = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(getattr(package, "Options$Rename"), 1)
+        overwrite[0] = getattr(package, "Options$Rename").OVERWRITE
+        context = package.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, target, overwrite)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, located = _locate(spark, folder)

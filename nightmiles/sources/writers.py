@@ -6,14 +6,17 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from nightmiles.session import run_together, scoped_settings
+from nightmiles.session import SKIP_LOCAL_CHECKSUMS, run_together, scoped_settings
+from nightmiles.sources import paths
 
 DATE_COLUMNS = ("year", "month", "day")
+SOURCE_DATE_COLUMNS = ("source_month", "source_date")
 
 # By default CSV cuts times to milliseconds and shows them in the session's zone.
-_EXACT_TIMES = {
+EXACT_TIMES = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -32,12 +35,17 @@ _NO_CHECKSUM_FILES = {
 def write_tables(tables: Mapping[str, DataFrame]) -> None:
     """Write several Parquet tables side by side, each to its new path.
 
-    A table of readings, which has ``ts`` and the date columns, is partitioned by date.
+    A table of readings, which has ``ts`` and the date columns, is partitioned by date. A smaller
+    one with the `SOURCE_DATE_COLUMNS` is partitioned by the month and sorted by the date.
     """
 
     def write(path: str, rows: DataFrame) -> None:
         if {"ts", *DATE_COLUMNS} <= set(rows.columns):
             write_by_date(rows, path, order=("device_id", "ts"))
+        elif set(SOURCE_DATE_COLUMNS) <= set(rows.columns):
+            by_month = rows.hint("rebalance", "source_month")
+            by_date = by_month.sortWithinPartitions(*SOURCE_DATE_COLUMNS)
+            by_date.write.options(**_file_options(spark)).parquet(path, partitionBy="source_month")
         else:
             rows.hint("rebalance").write.parquet(path)
 
@@ -53,27 +61,49 @@ def write_by_date(
     Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
     """
     laid_out = rows.hint("rebalance", *DATE_COLUMNS).sortWithinPartitions(*DATE_COLUMNS, *order)
-    with scoped_settings(rows.sparkSession, _SPREAD_SMALL_DAYS):
-        laid_out.write.save(path, file_format, partitionBy=DATE_COLUMNS, **_NO_CHECKSUM_FILES)
+    spark = rows.sparkSession
+    with scoped_settings(spark, _SPREAD_SMALL_DAYS):
+        laid_out.write.save(path, file_format, partitionBy=DATE_COLUMNS, **_file_options(spark))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def _file_options(spark: SparkSession) -> dict[str, str]:
+    return _NO_CHECKSUM_FILES if spark.conf.get(SKIP_LOCAL_CHECKSUMS, "false") == "true" else {}
+
+
+def write_csv(rows: DataFrame, path: str, **options: object) -> None:
     """Write CSV parts with headers. Sorted rows stay sorted across the parts, taken by name.
 
     Every field is quoted: unquoted, a row whose only value is null is a blank line and is lost.
     """
-    rows.write.options(**_EXACT_TIMES).csv(
+    rows.write.options(**EXACT_TIMES).save(
         path,
+        "csv",
         header=True,
         quoteAll=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        **options,
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | str, **options: object
+) -> DataFrame:
     """Read what `write_csv` wrote. Fails on a header or value that does not fit ``schema``."""
     return spark.read.csv(
-        path, schema, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST"
+        path, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST", **options
     )
+
+
+def copy_csv(spark: SparkSession, source: str, target: str, columns: Sequence[str]) -> None:
+    """Let tasks copy what `write_csv` wrote, part by part, to a new path on any file system."""
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    # Read this way a part is never split, so its rows stay together and in order.
+    rows = read_csv(spark, source, schema, multiLine=True)
+    part = F.expr("lpad(split_part(_metadata.file_name, '-', 2), 9, '0')")
+    rows = rows.withColumns({"part": part, "position": F.monotonically_increasing_id()})
+    ordered = rows.sortWithinPartitions("part", "position").drop("position")
+    write_csv(ordered, target, partitionBy="part")
+    if not any(name.startswith("part=") for name in paths.child_names(spark, target)):
+        write_csv(rows.select(*columns).limit(0), target, mode="append")

@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from posixpath import join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from nightmiles.session import short_lived_results
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 1
@@ -22,17 +24,23 @@ def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> S
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def polls(spark: SparkSession) -> DataFrame:
+    """A stream that has a batch at every poll."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+
+
 def with_idle_batches(stream: DataFrame) -> DataFrame:
     """The same rows, but with a batch at every poll. Spark skips the polls that bring no data."""
-    clock = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-    return stream.unionByName(clock.where("value < 0").select(), allowMissingColumns=True)
+    no_rows = polls(stream.sparkSession).where("value < 0").select()
+    return stream.unionByName(no_rows, allowMissingColumns=True)
 
 
 def start_batches(
     stream: DataFrame, handle: BatchHandler, folder: str, interval: str | None
 ) -> StreamingQuery:
     """Start passing every batch to ``handle``, which must be safe to repeat for the last one."""
-    return _start(stream.writeStream.foreachBatch(handle), join(folder, "checkpoint"), interval)
+    writer = stream.writeStream.foreachBatch(short_lived_results()(handle))
+    return _start(writer, join(folder, "checkpoint"), interval)
 
 
 def for_each_batch(

@@ -8,24 +8,21 @@ from dataclasses import dataclass
 from posixpath import join
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightmiles.operators.hour_files import is_closed, is_held_back, receipts, triage
-from nightmiles.session import materialize
-from nightmiles.sources.fact_table import FactTable
+from nightmiles.session import materialize, short_lived_results, spread
+from nightmiles.sources import device_folders
+from nightmiles.sources.fact_table import FactTable, days_of_hours
 from nightmiles.sources.journal import Journal
+from nightmiles.sources.keyed_table import KeyedTable
 from nightmiles.sources.tables import SCHEMAS
 from nightmiles.sources.writers import write_tables
-from nightmiles.streaming.queries import for_each_batch, with_idle_batches
+from nightmiles.streaming.queries import for_each_batch, polls, with_idle_batches
 
 logger = logging.getLogger(__name__)
 
-_SCHEMAS = {
-    "receipts": (
-        "file_id BIGINT, device_id BIGINT, file_name STRING, file_hour TIMESTAMP, status STRING, "
-        "folder STRING, n_rows BIGINT, n_rejected BIGINT, released BOOLEAN"
-    ),
-    "held": SCHEMAS["hour_files"],
-}
+_RELEASED_SCHEMA = "file_id BIGINT, device_id BIGINT, file_name STRING"
 
 
 @dataclass(frozen=True)
@@ -46,7 +43,9 @@ class Uploader:
     def __init__(self, table: FactTable, state_dir: str) -> None:
         self.table = table
         self.state_dir = state_dir
-        self._passes = Journal(table.spark, join(state_dir, "passes"), _SCHEMAS)
+        passes_dir, released_dir = join(state_dir, "passes"), join(state_dir, "released")
+        self._passes = Journal(table.spark, passes_dir, {"held": SCHEMAS["hour_files"]})
+        self._released = KeyedTable(table.spark, released_dir, _RELEASED_SCHEMA, ["file_id"])
 
     def run_pass(self, files: DataFrame, markers: DataFrame, hold_open: bool = False) -> UploadPass:
         """Store the closed hours among ``files``. Running it again changes nothing.
@@ -56,14 +55,23 @@ class Uploader:
         """
         # One copy of the files serves all steps, even if their source changes meanwhile.
         triaged = materialize(triage(files, markers))
-        n_moved = self.table.load(triaged.where(is_closed()))
-        outputs = {"receipts": receipts(triaged, self.table.files())}
+        outcome = self._store(triaged)
         if hold_open:
-            outputs["held"] = triaged.where(is_held_back()).select(*files.columns)
-        with self._passes.append() as entry:
-            write_tables({entry.path(name): rows for name, rows in outputs.items()})
-        logger.info("Moved %d files into %s", n_moved, self.table.root)
-        return UploadPass(n_moved, self._passes.read_last_entry("receipts"))
+            held = triaged.where(is_held_back()).select(files.columns)
+            with self._passes.append(first=1) as entry:
+                write_tables({entry.path("held"): held})
+        return outcome
+
+    def run_folder_pass(self, devices_dir: str) -> UploadPass:
+        """Store the closed hours in the devices' folders that are new or have changed.
+
+        Only those are opened. A file that an earlier pass released gets no second receipt.
+        """
+        files, markers = device_folders.list_waiting(self.table.spark, devices_dir)
+        waiting = triage(files.join(self.released_files(), "file_id", "left_anti"), markers)
+        waiting = waiting.withColumn("to_open", F.when(is_closed(), F.col("file_name")))
+        read = device_folders.with_contents(spread(waiting, "file_id"), devices_dir, "to_open")
+        return self._store(materialize(read))
 
     def held_files(self) -> DataFrame:
         """The files that wait for their device's marker to move on."""
@@ -71,8 +79,28 @@ class Uploader:
 
     def released_files(self) -> DataFrame:
         """``(file_id, device_id, file_name)`` of the files that are stored or superseded."""
-        released = self._passes.read("receipts").where("released")
-        return released.select("file_id", "device_id", "file_name").distinct()
+        return self._released.read()
+
+    def serve_folder(
+        self, devices_dir: str, refresh: Callable[[], object], interval: str | None = None
+    ) -> None:
+        """Like `serve`, for the folders of a collector. Without ``interval``, poll once."""
+        refresh()
+        if interval is None:
+            self.poll_folder(devices_dir, refresh)
+        else:
+            for_each_batch(
+                polls(self.table.spark),
+                lambda _batch, _batch_id: self.poll_folder(devices_dir, refresh),
+                join(self.state_dir, "polls"),
+                interval,
+            )
+
+    def poll_folder(self, devices_dir: str, refresh: Callable[[], object]) -> None:
+        """Run a pass over the devices' folders, and call ``refresh`` if it moved a file."""
+        with short_lived_results():
+            if self.run_folder_pass(devices_dir).n_moved:
+                refresh()
 
     def serve(
         self,
@@ -98,3 +126,14 @@ class Uploader:
         refresh()
         # A marker can close a held hour without any file arriving.
         for_each_batch(with_idle_batches(arriving), upload, self.state_dir, interval)
+
+    def _store(self, triaged: DataFrame) -> UploadPass:
+        closed = triaged.where(is_closed())
+        days = days_of_hours(closed)
+        n_moved = self.table.load(closed, days) if days else 0
+        if days:
+            self._released.upsert(closed.select("file_id", "device_id", "file_name").distinct())
+        if n_moved:
+            self.table.compact_if_due()
+        logger.info("Moved %d files into %s", n_moved, self.table.root)
+        return UploadPass(n_moved, receipts(triaged, self.table.files(days)))
