@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Callable
@@ -23,6 +24,8 @@ from nightmiles.sources.tables import SCHEMAS
 
 def data_folder(name: str) -> str:
     """One of the generated data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -53,6 +56,12 @@ def add_rows(data_dir: Path, table: str, rows: list[tuple]) -> None:
     hidden.rename(folder / f"part-{number:04d}.parquet")
 
 
+def fetch_report(public_dir: Path, name: str) -> list[list[str]]:
+    """The lines of each part of a published report, fetched as a web client would."""
+    manifest = json.loads((public_dir / f"{name}.json").read_text())
+    return [(public_dir / part).read_text().splitlines() for part in manifest["parts"]]
+
+
 def _sort_key(row: tuple) -> list[str]:
     return [f"{value:.6g}" if isinstance(value, float) else str(value) for value in row]
 

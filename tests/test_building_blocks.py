@@ -1,6 +1,8 @@
 """The general parts: skew-safe joins, keyed tables and session helpers."""
 
 from datetime import date, datetime, timezone
+from pathlib import Path
+from urllib.parse import urlparse
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -8,9 +10,17 @@ from pyspark.sql import functions as F
 
 from nightmiles.functions.clock import hour_of_day
 from nightmiles.operators.joins import lookup_join
+from nightmiles.operators.key_bitmap import KeyBitmap
 from nightmiles.operators.local_time import local_sums
+from nightmiles.operators.ranges import covering
 from nightmiles.operators.readings import sum_by
-from nightmiles.session import scoped_settings, shared_folder, work_folder
+from nightmiles.session import (
+    materialize,
+    scoped_settings,
+    shared_folder,
+    short_lived_results,
+    work_folder,
+)
 from nightmiles.sources.journal import Journal
 from nightmiles.sources.keyed_table import KeyedTable
 from tests.support import at, frame, rows_of
@@ -34,6 +44,34 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, how):
         assert max(rows_of(tasks.groupBy("task").count(), "count")) <= (4000 / 4,)
 
 
+def test_a_key_bitmap_misses_no_key_and_turns_most_others_away(spark):
+    rows = spark.range(30_000).selectExpr("nullif(id, 0) AS key", "id AS word", "id AS bits")
+    bitmap = KeyBitmap(rows.where("word % 3 = 0").select("key"))
+    matching = rows_of(bitmap.matching(rows))
+    assert set(rows_of(rows.where("word % 3 = 0"))) <= set(matching) and len(matching) < 10_010
+    assert rows_of(bitmap.mark(rows, "hit").where("hit").drop("hit")) == matching
+    assert bitmap.others(rows).count() == 30_000 - len(matching)
+
+
+def test_a_date_filter_covers_any_number_of_dates_and_skips_the_wide_gaps(spark):
+    wanted = [*range(0, 6000, 3), 9000]
+    days = spark.range(10_000).selectExpr("id", "date_from_unix_date(int(id)) AS day")
+    found = {day for (day,) in rows_of(days.where(covering("day", wanted)), "id")}
+    assert set(wanted) <= found <= {*range(6000), 9000}
+    assert days.where(covering("day", [])).isEmpty()
+
+
+def test_only_the_results_made_inside_a_block_are_short_lived(spark):
+    def checkpoints():
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+    lasting = materialize(spark.range(3))
+    before = checkpoints()
+    with short_lived_results():
+        assert materialize(lasting).count() == 3 and checkpoints() - before
+    assert checkpoints() <= before and lasting.count() == 3
+
+
 def test_a_keyed_table_adds_each_batch_once_and_folds_its_entries(spark, tmp_path, monkeypatch):
     def batch(batch_id):
         return frame(spark, schema, [(date(2024, 1, 1), 1), (date(2024, 2, 1 + batch_id), 10)])

@@ -2,7 +2,7 @@
 
 from nightmiles import cli
 from nightmiles.plans.registry import all_jobs
-from tests.support import add_rows, at, query_rows, rows_of
+from tests.support import add_rows, at, fetch_report, query_rows, rows_of
 
 
 def run(command: str, **locations) -> None:
@@ -11,8 +11,8 @@ def run(command: str, **locations) -> None:
 
 
 def published_total(public) -> int:
-    (part,) = (public / "total-rotations.csv").glob("*.csv")
-    return int(part.read_text().split()[1].strip('"'))
+    ((_header, total),) = fetch_report(public, "total-rotations")
+    return int(total.strip('"'))
 
 
 def test_collect_ingest_compact_and_refresh(spark, tmp_path, capsys):
@@ -24,7 +24,25 @@ def test_collect_ingest_compact_and_refresh(spark, tmp_path, capsys):
     run("compact", table=table)
     run("refresh --whole-fleet --lifetime", table=table, results=tmp_path / "runs", public=public)
     assert "1 files moved" in capsys.readouterr().out
-    assert published_total(public) == 3 and len(list(public.iterdir())) == 5
+    assert published_total(public) == 3 and len(list(public.glob("*.json"))) == 5
+
+
+def test_a_pulse_reaches_the_reports_sql_and_the_analyses(spark, tmp_path, capsys):
+    stores = {name: tmp_path / name for name in ("devices", "table", "results", "public")}
+    table, results = str(stores["table"]), str(stores["results"])
+    for total, hour in enumerate((10, 11)):
+        ts = at(f"2024-11-04 {hour}:00")
+        add_rows(tmp_path, "pulses", [(7, ts, 1, ts)])
+        run("collect --once", source=tmp_path, devices=stores["devices"], state=tmp_path / "state")
+        run("upload --once --whole-fleet", **stores)
+        cli.main(["sql", "SELECT count(*) n FROM readings", "--table", table, "--results", results])
+        assert capsys.readouterr().out.split() == ["n", str(total)]
+    assert published_total(stores["public"]) == 1
+    run("run running_bouts", table=table, save=tmp_path / "bouts")
+    assert rows_of(spark.read.parquet(str(tmp_path / "bouts")), "device_id") == [(7,)]
+    run("released", devices=stores["devices"], table=table)
+    run("expired", results=results, public=stores["public"])
+    assert capsys.readouterr().out.split() == [f"{stores['devices']}/7/2024-11-04-10.csv"]
 
 
 def test_upload_once(spark, awkward_dir, tmp_path):

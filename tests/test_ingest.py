@@ -12,6 +12,7 @@ from nightmiles.plans import ingest
 from nightmiles.plans.inputs import read_readings
 from nightmiles.sources import fact_table
 from nightmiles.sources.fact_table import FactTable
+from nightmiles.sources.journal import Journal
 from nightmiles.sources.nightly_totals import NightlyTotals
 from nightmiles.streaming.uploader import Uploader
 from tests.awkward_data import raw_reading
@@ -96,6 +97,69 @@ def test_compacting_recent_loads_leaves_the_bulk_of_the_table_alone(uploader):
     assert [rows_of(view()) for view in views] == before and counts(uploader) == [1, 13, 17, 100]
 
 
+def test_many_loads_leave_few_entries(spark, tmp_path):
+    table, n_entries = FactTable(spark, str(tmp_path)), []
+    for number in range(1, 10):
+        file = hour_file(number, f"2020-09-14-{10 + number % 4}", number)
+        table.load(with_source_hour(frame(spark, "hour_files", [file])))
+        table.compact_if_due(fan_in=3)
+        n_entries.append(len(Journal(spark, str(tmp_path), {}).entries()))
+    assert n_entries == [1, 2, 3, 2, 3, 4, 3, 4, 5]
+    for view in (table.readings(), table.hourly_sums()):
+        assert rows_of(view, "rotations") == [(6,), (7,), (8,), (9,)]
+
+
+def test_a_folder_pass_opens_only_new_or_changed_closed_hours(uploader, tmp_path):
+    def run_pass():
+        outcome = uploader.run_folder_pass(str(folder.parent))
+        return outcome.n_moved, rows_of(outcome.receipts, "file_name", "status")
+
+    folder = tmp_path / "devices" / "1"
+    folder.mkdir(parents=True)
+    for _, _, name, _, content in FILES:
+        (folder / name).write_bytes(content)
+    (folder / "MARKER").write_text("2020-09-14-11")
+    still_open = ("2020-09-14-11.csv", "open")
+    assert run_pass()[0] == 2 and counts(uploader) == [1, 10, 20]
+    assert run_pass() == (0, [still_open])
+    (folder / "2020-09-14-10.csv").write_bytes(b"")
+    assert run_pass() == (1, [("2020-09-14-10.csv", "ingested"), still_open])
+    assert counts(uploader) == [1]
+
+
+def test_a_roll_up_spares_recent_folders_and_survives_later_loads(uploader):
+    table, october = uploader.table, hour_file(4, "2020-10-01-00", 2, 3)
+    upload(uploader, [*FILES, october], marker="2020-11-01-00")
+    sums = rows_of(table.hourly_sums())
+    for _ in range(2):
+        table.roll_up(before=date(2020, 10, 1))
+    assert rows_of(table.rows(), "rotations", "n_folded") == [
+        (1, 1), (2, None), (3, None), (30, 2), (113, 2)
+    ]
+    assert rows_of(table.hourly_sums()) == sums
+    assert table.obsolete_folders() == [f"{table.root}/readings/entry=1/year=2020/month=9"]
+
+    upload(uploader, [hour_file(5, "2020-09-14-10", 7, 8, received="2020-09-16 00:00")])
+    for whole in (False, True):
+        table.compact(whole)
+        assert counts(uploader) == [1, 2, 3, 7, 8, 113]
+        assert rows_of(hourly_sums(table.hourly_sums())) == rows_of(hourly_sums(table.readings()))
+
+
+def test_a_roll_up_that_lost_rows_replaces_nothing(uploader, monkeypatch):
+    def write_most(tables):
+        write_tables({path: rows.limit(2) for path, rows in tables.items()})
+
+    upload(uploader, FILES)
+    write_tables = fact_table.write_tables
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="add up"):
+        patch.setattr(fact_table, "write_tables", write_most)
+        uploader.table.roll_up(before=date(2021, 1, 1))
+    assert counts(uploader) == [1, 10, 13, 20, 100]
+    uploader.table.roll_up(before=date(2021, 1, 1))
+    assert counts(uploader) == [1, 30, 113]
+
+
 def test_a_load_that_dies_shows_and_releases_nothing(uploader, monkeypatch):
     def write_then_die(tables):
         write_tables(tables)

@@ -8,22 +8,32 @@ import pytest
 from nightmiles.operators import reports
 from nightmiles.plans.inputs import read_readings
 from nightmiles.plans.registry import all_jobs
+from nightmiles.session import scoped_settings
 from nightmiles.sources.fact_table import FactTable
+from nightmiles.streaming.uploader import Uploader
+from tests.support import at, frame
 
 UNSCALABLE = "SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython"
 ONE_SCAN_JOBS = [
     "calibrated_distance",
     "debounce_pulses",
+    "device_retention_cohorts",
     "export_hour_files",
     "filled_progress_curve",
+    "folder_filter_audit",
     "hour_of_day_profile",
     "night_summary",
+    "reconcile_archive",
     "report_history_backfill",
     "running_bouts",
     "species_period_totals",
     "tick_counts",
 ]
-SEARCH_JOBS = ["fastest_mile", "furthest_place", "place_arrivals", "places_within_radius"]
+TWO_SCAN_JOBS = ["estimate_lost_rotations", "fastest_mile", "place_arrivals"]
+SEARCH_JOBS = ["furthest_place", "places_within_radius"]
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+FULL_DETAILS = {"spark.sql.maxMetadataStringLength": "1000"}
+STAGES = ("ShuffleQueryStage", "BroadcastQueryStage", "ResultQueryStage")
 
 
 def executed_plan(result) -> str:
@@ -32,18 +42,88 @@ def executed_plan(result) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+def scans_in(node, above=()) -> list[tuple[dict, tuple[str, ...]]]:
+    """Each file scan's details, with the operators between it and its first shuffle."""
+    name = node.nodeName()
+    if name.startswith("Scan parquet"):
+        fields = ("Location", "ReadSchema", "PartitionFilters", "PushedFilters")
+        return [({field: node.metadata().apply(field) for field in fields}, above)]
+    if name == "AdaptiveSparkPlan":
+        return scans_in(node.executedPlan())
+    children = [node.children().apply(n) for n in range(node.children().size())]
+    below = [node.plan()] if name in STAGES else children
+    above = () if name == "Exchange" else (*above, name)
+    return [scan for child in below for scan in scans_in(child, above)]
+
+
+@pytest.fixture
+def computed(spark, monkeypatch):
+    """The plans of all that is computed during a test, also before a checkpoint."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recorded(action):
+        def run(self, *args, **kwargs):
+            plans.append(self._jdf.queryExecution().executedPlan())
+            return action(self, *args, **kwargs)
+
+        return run
+
+    for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frame_type, name, recorded(getattr(frame_type, name)))
+    with scoped_settings(spark, NO_BROADCASTS | FULL_DETAILS):
+        yield plans
+
+
+def scans_of(plans, column) -> list[tuple[dict, tuple[str, ...]]]:
+    scans = (scan for plan in plans for scan in scans_in(plan))
+    return [scan for scan in scans if re.search(rf"\b({column}):", scan[0]["ReadSchema"])]
+
+
 @pytest.mark.parametrize("job", ONE_SCAN_JOBS)
-def test_the_large_table_is_scanned_once_and_never_meets_in_one_task(spark, awkward_dir, job):
+def test_the_large_table_is_scanned_once_and_never_meets_in_one_task(
+    spark, awkward_dir, computed, job
+):
     plan = executed_plan(all_jobs()[job](spark, awkward_dir))
-    assert len(re.findall(r"FileScan parquet \[[^\]]*(?:datetime|weight)#", plan)) == 1
+    ((_, before_shuffle),) = scans_of(computed, "datetime|weight")
+    assert any("Aggregate" in name for name in before_shuffle)
     assert not re.search(UNSCALABLE, plan)
 
 
+@pytest.mark.parametrize("job", TWO_SCAN_JOBS)
+def test_readings_are_summed_in_one_scan_and_filtered_in_the_other(
+    spark, awkward_dir, computed, job
+):
+    assert not re.search(UNSCALABLE, executed_plan(all_jobs()[job](spark, awkward_dir)))
+    (_, summing), (_, searching) = scans_of(computed, "datetime")
+    assert "HashAggregate" in summing
+    assert {"BroadcastHashJoin", "HashAggregate"} <= set(searching)
+
+
 @pytest.mark.parametrize("job", SEARCH_JOBS)
 def test_searches_use_only_equi_joins(spark, awkward_dir, job):
     assert not re.search(UNSCALABLE, executed_plan(all_jobs()[job](spark, awkward_dir)))
 
 
+@pytest.mark.parametrize("job", [*SEARCH_JOBS, "classify_species", "places_reached_by_hops"])
+def test_no_step_pairs_all_rows_when_nothing_may_be_broadcast(spark, awkward_dir, computed, job):
+    all_jobs()[job](spark, awkward_dir).collect()
+    assert not any(re.search("Cartesian|NestedLoop", plan.toString()) for plan in computed)
+
+
+def test_an_upload_pass_looks_only_at_the_dates_that_land(spark, tmp_path, computed):
+    uploader = Uploader(FactTable(spark, str(tmp_path / "table")), str(tmp_path / "state"))
+    markers = frame(spark, "markers", [(1, "2021-01-01-00")])
+    for number, day in enumerate(("2020-03-05", "2020-09-14", "2020-09-14")):
+        computed.clear()
+        file = (number, 1, f"{day}-10.csv", at("2021-01-01 00:00"), f"{day}T10:00:07Z,5".encode())
+        uploader.run_pass(frame(spark, "hour_files", [file]), markers).receipts.collect()
+    scans = [details for details, _ in scans_of(computed, "source_hour")]
+    assert {"sums", "files"} == {re.search(r"table/(\w+)", s["Location"])[1] for s in scans}
+    for details in scans:
+        assert re.search(r"source_month#\d+ >= 2020-09-01", details["PartitionFilters"])
+        assert "GreaterThanOrEqual(source_date,2020-09-14)" in details["PushedFilters"]
+
+
 def test_old_stamps_are_skipped_in_the_scan(spark, awkward_dir):
     recent = read_readings(spark, awkward_dir, since=date(2024, 10, 29))
     scan = recent._jdf.queryExecution().sparkPlan().collectLeaves().head()

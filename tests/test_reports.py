@@ -1,6 +1,8 @@
 """The reports on a dozen readings that sit on every time boundary, and how they are published."""
 
-from datetime import date, datetime
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -15,9 +17,9 @@ from nightmiles.plans.reports import refresh_reports
 from nightmiles.plans.standing_reports import LIFETIME, PRIOR, STANDING, TOTAL, Report, ReportSet
 from nightmiles.session import scoped_settings
 from nightmiles.sources import paths
-from nightmiles.sources.publishing import Publisher
+from nightmiles.sources.report_store import ReportStore
 from tests.awkward_data import raw_reading
-from tests.support import at, data_folder, frame, rows_of
+from tests.support import at, data_folder, fetch_report, frame, rows_of
 
 AS_OF = date(2020, 11, 5)
 COUNTS = {
@@ -50,7 +52,7 @@ def readings(raw):
 
 @pytest.fixture
 def published(spark, tmp_path):
-    return ReportSet(Publisher.inside(spark, str(tmp_path)), WHOLE_FLEET)
+    return ReportSet(ReportStore.inside(spark, str(tmp_path)), WHOLE_FLEET)
 
 
 def parts(folder: Path) -> list[list[str]]:
@@ -100,9 +102,17 @@ def test_idle_hours_repeat_the_total(readings):
     assert filled.agg(F.count("*"), F.sum(in_window)).first() == (187, 22_832)
 
 
+def test_a_gap_of_centuries_is_filled_by_all_tasks(spark):
+    rows = [(1, at(f"{year}-01-01 00:00"), 1, total) for total, year in enumerate((2024, 2224))]
+    schema = "device_id BIGINT, hour_utc TIMESTAMP, sum_rotations BIGINT, lifetime_rotations BIGINT"
+    filled = curves.fill_idle_hours(frame(spark, schema, rows))
+    tasks = [n for (n,) in rows_of(filled.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(tasks) == 1_753_153 and len(tasks) == 4 and max(tasks) < 1.3 * min(tasks)
+
+
 def test_a_lone_null_sum_survives_publishing(readings, published, tmp_path):
     published.refresh(readings, date(2000, 1, 1), [PRIOR])
-    assert parts(tmp_path / "public" / "prior-7-day-window.csv") == [['"prior_rotations"', '""']]
+    assert fetch_report(tmp_path / "public", PRIOR.name) == [['"prior_rotations"', '""']]
     assert rows_of(published.read(PRIOR)) == [(None,)]
 
 
@@ -113,8 +123,40 @@ def test_a_refresh_replaces_reports_whole_and_keeps_the_old_ones(readings, publi
         ("prior-7-day-window", 5),
         ("total-rotations", 5),
     ]
-    (previous,) = tmp_path.glob("results/*/_previous/total-rotations.csv")
-    assert parts(previous) == [['"total"', '"301"']]
+    assert fetch_report(tmp_path / "public", "1-year-window") == [['"value","day"']]
+    results = sorted(map(parts, tmp_path.glob("results/*/total-rotations.csv")))
+    assert results == [[['"total"', '"301"']], [['"total"', '"5"']]]
+
+
+def test_reports_are_copied_to_another_file_system_and_never_missing(spark, readings, tmp_path):
+    mount = f"fs.viewfs.mounttable.site{uuid.uuid4().hex}.link./www"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    public_dir = f"viewfs://{mount.split('.')[3]}/www/public"
+    published = ReportSet(ReportStore(spark, str(tmp_path / "private"), public_dir), WHOLE_FLEET)
+    published.refresh(readings, AS_OF, [TOTAL])
+    manifest = paths.read_text(spark, f"{public_dir}/{TOTAL.name}.json")
+
+    def republish():
+        for _ in range(50):
+            paths.replace_text(spark, f"{public_dir}/{TOTAL.name}.json", manifest)
+        published.refresh(readings.where("year = 2018"), AS_OF, [TOTAL])
+
+    with ThreadPoolExecutor() as pool:
+        writer = pool.submit(republish)
+        while not writer.done():
+            assert fetch_report(tmp_path / "public", TOTAL.name)[0][1] in ('"301"', '"5"')
+    writer.result()
+    assert rows_of(published.read(TOTAL)) == [(5,)]
+
+
+def test_runs_expire_after_thirty_days_but_current_reports_never(readings, published):
+    for days, chosen in ((0, [TOTAL, PRIOR]), (1, [TOTAL]), (31, [TOTAL])):
+        published.refresh(readings, AS_OF + timedelta(days=days), chosen)
+    store = published.store
+    assert [(kept.as_of - AS_OF).days for kept in store.kept(TOTAL.name)] == [1, 31]
+    obsolete = [(Path(f).parent.name, Path(f).name[:10]) for f in store.obsolete_folders()]
+    assert obsolete == [("results", "2020-11-05"), (TOTAL.name, "2020-11-05")]
+    assert rows_of(published.read(PRIOR)) == [(22,)]
 
 
 def test_a_failed_report_leaves_the_published_set_as_it_was(readings, published):
@@ -129,25 +171,26 @@ def test_a_failed_report_leaves_the_published_set_as_it_was(readings, published)
     assert rows_of(published.read_standing()) == before
 
 
-def test_a_failed_move_puts_the_earlier_reports_back(readings, published, monkeypatch):
-    def move_unless_total(spark, source, target):
-        if source == published.publisher.path(f"{TOTAL.name}.csv"):
+def test_a_failed_switch_puts_the_earlier_reports_back(readings, published, monkeypatch):
+    def replace_unless_yearly(spark, path, text):
+        if path.endswith("1-year-window.json"):
             raise OSError("store unavailable")
-        move(spark, source, target)
+        replace_text(spark, path, text)
 
     published.refresh(readings, AS_OF)
-    before, move = rows_of(published.read_standing()), paths.move
-    monkeypatch.setattr(paths, "move", move_unless_total)
+    before, replace_text = rows_of(published.read_standing()), paths.replace_text
+    monkeypatch.setattr(paths, "replace_text", replace_unless_yearly)
     with pytest.raises(OSError):
         published.refresh(readings.where("year = 2018"), AS_OF)
     assert rows_of(published.read_standing()) == before
 
 
 def test_a_report_is_sorted_across_its_parts(spark, tmp_path):
-    per_device = ReportSet(Publisher.inside(spark, str(tmp_path)))
+    per_device = ReportSet(ReportStore.inside(spark, str(tmp_path)))
     with scoped_settings(spark, SEVERAL_PARTS):
         per_device.refresh(read_readings(spark, data_folder("sf0.001")), AS_OF, [LIFETIME])
-    files = parts(tmp_path / "public" / "lifetime.csv")
+    files = fetch_report(tmp_path / "public", "lifetime")
+    assert [files] == list(map(parts, tmp_path.glob("results/*/lifetime.csv")))
     fields = [line.replace('"', "").split(",") for part in files for line in part[1:]]
     order = [(int(device_id), day) for device_id, _, day in fields]
     assert len(files) > 1 and {part[0] for part in files} == {'"device_id","value","day"'}
@@ -187,6 +230,32 @@ def test_sql_results_keep_awkward_text_and_exact_times(raw, tmp_path):
     assert rows_of(run.result()) == [(text, at("2024-01-02 03:04:05.678901"))]
 
 
+@pytest.mark.parametrize(
+    "columns",
+    [
+        "array(1, NULL), array(), map(1, 'a'), struct('' AS a, array(X'FF') AS b, NULL AS c)",
+        "NULL",
+        "''",
+        r"'' AS a, string(NULL) AS a, r'\N' AS A, r'\\N' AS a_2, int(NULL) AS `a.b`",
+        "X'00FF', X'', double('-Infinity'), 1.50, DATE '2024-01-02', INTERVAL 90 MINUTES",
+    ],
+)
+def test_sql_results_of_any_shape_come_back_unchanged(spark, raw, tmp_path, columns):
+    statement = f"SELECT {columns}"
+    run, direct = adhoc_sql.execute(raw, statement, str(tmp_path)), spark.sql(statement)
+    assert run.result().columns == direct.columns
+    assert run.result().collect() == run.first_page() == direct.collect()
+
+
+def test_sql_may_group_by_time_windows(raw, tmp_path):
+    statement = """
+        SELECT window(ts, '1 day') AS day, sum(rotations) AS n
+        FROM (SELECT from_iso8601_timestamp(datetime) AS ts, rotations FROM readings)
+        WHERE ts < '2019' GROUP BY window(ts, '1 day')"""
+    result = adhoc_sql.execute(raw, statement, str(tmp_path)).result()
+    assert rows_of(result, "day.start", "n") == [(at("2018-12-31 00:00"), 5)]
+
+
 def test_a_failed_statement_raises(raw, tmp_path):
     with pytest.raises(PySparkException):
         adhoc_sql.execute(raw, "SELECT speed FROM readings", str(tmp_path))

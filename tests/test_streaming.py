@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightmiles.plans.registry import all_jobs
-from nightmiles.plans.services import pulses_to_reports
+from nightmiles.plans.services import folder_polling_service, pulses_to_reports
 from nightmiles.sources.fact_table import FactTable
 from nightmiles.sources.tables import stream_table
 from nightmiles.streaming.collector import collect
@@ -100,6 +100,39 @@ def test_windows_do_not_depend_on_batches_restarts_or_replays(in_order_of_arriva
     in_order_of_arrival[job].result()
 
 
+@pytest.fixture(scope="module")
+def resumed(request, spark, tmp_path_factory):
+    def check(session, job):
+        data_dir, feed = folder / job / "data", awkward_data.tables()["pulses"]
+        run = partial(all_jobs()[job], session, str(data_dir), str(folder / job / "out"))
+        for rows, is_last in ((feed[:130], False), (feed[130:700], False), (feed[700:], True)):
+            add_rows(data_dir, "pulses", rows)
+            assert_matches_sql(run(end_feed=is_last), job, data_dir)
+        assert_matches_sql(run(), job, data_dir)
+        add_rows(data_dir, "pulses", [(1, at("2030-01-01 00:00"), 1, at("2030-01-01 00:00"))])
+        with pytest.raises(StreamingQueryException, match="after the feed's end"):
+            run()
+
+    folder = tmp_path_factory.mktemp("resumed")
+    return check_side_by_side(request, spark, check)
+
+
+@pytest.mark.parametrize("job", WINDOW_JOBS)
+def test_a_windowed_job_resumes_until_its_feed_is_ended(resumed, job):
+    resumed[job].result()
+
+
+def test_late_pulses_store_their_hour_again_and_a_replay_resumes(spark, tmp_path):
+    feed = [heard(7, "10:00"), heard(7, "11:00"), heard(7, "10:30", 1, "12:10"), heard(7, "13:10")]
+    add_rows(tmp_path, "pulses", feed)
+    times = [at(f"2020-09-04 {hour}:00") for hour in (11, 12, 13, 14, 15)]
+    replay = partial(folder_polling_service, spark, str(tmp_path), output_dir=str(tmp_path / "out"))
+    replay(times[:2])
+    result = replay(times)
+    assert [row[2:] for row in rows_of(result)] == [([2, 3], 2, 0), ([4], 1, 0), ([], 0, 1)]
+    assert len(list((tmp_path / "out" / "results").iterdir())) == 2 + 3
+
+
 def test_a_polling_collector_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
     def wait_for_marker(label):
         marker, deadline = tmp_path / "devices" / "7" / "MARKER", time.monotonic() + 120
