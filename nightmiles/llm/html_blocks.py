@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from nightmiles.llm.page_layout import Element, Layout, names_in
+
 BLOCK_SCHEMA = (
-    "STRUCT<text: STRING, words: BIGINT, link_density: DOUBLE, is_heading: BOOLEAN, "
+    "STRUCT<text: STRING, words: BIGINT, link_density: DOUBLE, is_boxed: BOOLEAN, "
     "in_furniture: BOOLEAN, in_main: BOOLEAN>"
 )
 
@@ -20,34 +20,8 @@ _INLINE = set(
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = set("button iframe noscript script select style svg template textarea title".split())
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "tr"}}
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_CONTAINERS = set("article body div main td".split())
-_FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-
-# Words that sites commonly use in a class, id or role for the article and for what surrounds it.
-_MAIN_NAMES = set("article content entry main post story".split())
-_FURNITURE_NAMES = set(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog foot footer header masthead menu nav "
-    "navbar navigation newsletter notice popup promo related replies share side sidebar social "
-    "sponsor sponsored subscribe widget".split()
-)
-
-
-@dataclass(eq=False)
-class _Element:
-    tag: str
-    parent: _Element | None = None
-    is_furniture: bool = False
-    is_main: bool = False
-    is_unseen: bool = False
-    in_link: bool = False
-    # The nearest element, this one included, that is not inline.
-    block: _Element | None = None
-    # Filled in once the page is read.
-    words: int = 0
-    has_title: bool = False
-    has_main: bool = False
+# Tags that say nothing about their text.
+_ANONYMOUS = {"body", "center", "div", "section"}
 
 
 def text_blocks(html: str) -> list[dict]:
@@ -55,78 +29,43 @@ def text_blocks(html: str) -> list[dict]:
 
     ``link_density`` is the share of a block's characters inside links. ``in_furniture`` says that
     it lies in an element marked as a menu, advert or the like, and ``in_main`` that it lies in the
-    element that most looks like the article.
+    one that most looks like the article. It ``is_boxed`` if it stands in a mere box, unlike the
+    article's own paragraphs.
     """
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    furniture = _furniture(reader.elements)
+    words: Counter[Element] = Counter()
     for block, element in reader.blocks:
-        if element not in furniture:
-            element.words += round(block["words"] * (1 - block["link_density"]))
-    main = _with_descendants(reader.elements, {_main_element(reader.elements, furniture)})
+        words[element] += round(block["words"] * (1 - block["link_density"]))
+    layout = Layout(reader.elements, words)
+    boxes = _ANONYMOUS - {layout.prose_tag}
     return [
-        {**block, "in_furniture": element in furniture, "in_main": element in main}
+        {
+            **block,
+            "in_furniture": element in layout.furniture,
+            "in_main": element in layout.main,
+            "is_boxed": element.block.tag in boxes,
+        }
         for block, element in reader.blocks
     ]
 
 
-def _with_descendants(elements: list[_Element], chosen: set[_Element]) -> set[_Element]:
-    for element in elements:
-        if element.parent in chosen:
-            chosen.add(element)
-    return chosen
-
-
-def _furniture(elements: list[_Element]) -> set[_Element]:
-    """A mark does not count on a wrapper of the whole article, nor on the article's own header."""
-    for element in reversed(elements[1:]):
-        element.parent.has_title |= element.has_title or element.tag == "h1"
-        element.parent.has_main |= element.has_main or element.tag in ("article", "main")
-    marked = {
-        element
-        for element in elements
-        if element.is_furniture
-        and not (element.has_title and (element.has_main or element.parent.tag == "article"))
-    }
-    return _with_descendants(elements, marked)
-
-
-def _main_element(elements: list[_Element], furniture: set[_Element]) -> _Element:
-    """The innermost of the best-marked containers that hold most of the page's plain words."""
-    titled = set()
-    for element in reversed(elements[1:]):
-        element.parent.words += element.words
-        if element in titled or element.tag == "h1" and element not in furniture:
-            titled.add(element.parent)
-    page = elements[0]
-
-    def merit(element: _Element) -> tuple:
-        has_title = element in titled and element.tag != "body"
-        holds_most = 2 * element.words > page.words
-        is_article = element.tag == "article"
-        return holds_most or is_article and has_title, is_article, element.is_main, has_title
-
-    containers = [element for element in elements if element.tag in _CONTAINERS or element.is_main]
-    best = max(reversed([page, *containers]), key=merit)
-    return best if merit(best)[0] else page
-
-
 class _Reader(HTMLParser):
     """Keeps the stack of open elements, closing those whose end tags may be left out."""
 
     def __init__(self) -> None:
         super().__init__()
-        self._current = _Element("body")
+        self._current = Element("body")
         self._current.block = self._current
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
         self._after_break = False
-        self._owner: _Element | None = None
+        self._owner: Element | None = None
         self.elements = [self._current]
-        self.blocks: list[tuple[dict, _Element]] = []
+        self.blocks: list[tuple[dict, Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" and not self._after_break:
@@ -174,26 +113,18 @@ class _Reader(HTMLParser):
     def end_block(self) -> None:
         if words := "".join(self._parts).split():
             text = " ".join(words)
-            block = {
-                "text": text,
-                "words": len(words),
-                "link_density": self._link_chars / len(text),
-                "is_heading": self._owner.block.tag in _HEADINGS,
-            }
+            block = dict(text=text, words=len(words), link_density=self._link_chars / len(text))
             self.blocks.append((block, self._owner))
         self._parts, self._link_chars, self._owner = [], 0, None
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._current
-        element = _Element(tag, parent, tag in _FURNITURE_TAGS, tag in ("article", "main"))
+        element = Element(tag, parent)
         element.is_unseen = parent.is_unseen or tag in _UNSEEN
         element.in_link = parent.in_link or tag == "a" and "href" in attributes
         element.block = parent.block if tag in _INLINE else element
         if attributes.keys() - {"href"} and tag not in ("html", "body"):
-            described = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            names = {name.lower() for name in re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", described)}
-            element.is_furniture |= bool(names & _FURNITURE_NAMES)
-            element.is_main |= bool(names & _MAIN_NAMES)
+            element.names = names_in(attributes)
             style = (attributes.get("style") or "").replace(" ", "")
             element.is_unseen |= "hidden" in attributes or "display:none" in style
         self._current = element

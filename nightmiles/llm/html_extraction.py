@@ -51,16 +51,16 @@ def extract(pages: DataFrame, tree: decision_tree.Tree) -> DataFrame:
     far as it goes. Every row gives one row, also a repeated one or one of nulls. Other columns are
     carried along, except one named ``text``. An empty table stays empty.
     """
-    others = F.struct(*(f"`{name}`" for name in pages.drop("html", "text").columns), F.lit(0))
+    others = (f"`{name}`" for name in pages.drop("html", "text").columns)
+    row = F.struct(*others, F.lit("").alias("text")).alias("row")
     kept = F.filter("blocks", lambda block, n: decision_tree.decide(tree, _features(block, n)))
-    flat = _with_blocks(pages.select(others.alias("others"), "html"))
-    names = [f"others.`{name}`" for name in pages.drop("html", "text").columns]
-    return flat.select(*names, F.array_join(kept.text, "\n").alias("text"))
+    filled = F.col("row").withField("text", F.array_join(kept.text, "\n")).alias("row")
+    return _with_blocks(pages.select(row, "html")).select(filled).select("row.*")
 
 
 def _features(block: Column, number: Column) -> dict[str, Column]:
     """What the tree knows of one of the ``blocks``. A missing neighbour has no words or links."""
-    features = {name: block[name] for name in ("in_main", "in_furniture", "is_heading")}
+    features = {name: block[name] for name in ("in_main", "in_furniture", "is_boxed")}
     neighbours = {"previous_": F.get("blocks", number - 1), "next_": F.get("blocks", number + 1)}
     for prefix, source in {"": block, **neighbours}.items():
         features |= {prefix + name: source[name] for name in ("words", "link_density")}

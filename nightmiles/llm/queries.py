@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmiles.llm import (
+    chat,
     decontamination,
     exact_dedup,
     html_extraction,
@@ -48,6 +49,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.group_copies(read_table(spark, data_dir, "documents"), keep="largest")
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training example for each assistant turn, with all earlier turns as its context."""
+    return chat.prefix_examples(read_table(spark, data_dir, "conversations"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and how many documents it is 80% alike with."""
     linked = JaccardJoin().link(read_table(spark, data_dir, "documents"))

@@ -58,8 +58,10 @@ class _Page:
             parts.append(self._main(tag, 1, longest))
             if self._random.random() < 0.08:
                 parts.append(self._part("related", self._links()))
-            if self._style != "bare" and self._random.random() < 0.08:
+            if self._random.random() < 0.08:
                 parts.append(self._part("ad", self._filler(1, 60)))
+            if self._style != "bare" and self._random.random() < 0.05:
+                parts.append(self._part("sidebar", f"<p>{self._filler(1, 150)}</p>"))
         return "".join(parts)
 
     def _main(self, tag: str, fewest: int, most: int) -> str:

@@ -31,6 +31,26 @@ LAYOUTS = {
     ),
     "bare": f"<div>{LINKS}</div><div>Sale today</div><div>{BODY}</div><div>Imprint 2024</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Weather: fine</table>",
+    "meaningless names and longer comments": (
+        f"<div class=c1>{LINKS}</div><div id=main><div class=c2>{BODY}<div class=c3>Buy now</div>"
+        f"</div><div class=c4>{f'<div class=c5><b>Sam</b><p>{CHATTER}</p></div>' * 3}</div></div>"
+    ),
+    "headline apart": (
+        f"<div><h1>Flood</h1><div>{BODY.partition('</h1>')[2]}</div><div><p>Ads here</div></div>"
+    ),
+    "own header": (
+        f"<header><h1>Daily</h1></header><article><header><h1>Flood</h1><p>By Sam</header>"
+        f"{BODY.partition('</h1>')[2]}</article>"
+    ),
+    "paragraphs as boxes": (
+        f"<div class=topnav>Hello</div><div><h1>Flood</h1><div>{STORY}</div><div>Short.</div>"
+        "<div>See the map for the closed roads.</div></div><div>Imprint</div>"
+    ),
+    "in sections": (
+        f"<main><h1>Flood</h1><section><p>{STORY}</section><div>Buy now</div><section>"
+        "<h2>Short.</h2><ul><li>See the map for the closed roads.</ul></section></main>"
+    ),
+    "line breaks": f"{LINKS}<div>{'<br><br>'.join(TEXT.splitlines())}</div><div id=foot>Bye</div>",
     "wrapped in a form": f"<form>{LINKS}<article>{BODY}</article><button>Send</button></form>",
     "furniture inside": (
         f"<article>{BODY}<form>Subscribe <input></form><aside>{STORY}</aside>"
