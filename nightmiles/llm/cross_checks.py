@@ -7,7 +7,7 @@ FROM documents
 WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
-NEAR_DUPLICATES_SQL = r"""
+_LINKED_DOCUMENTS = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -30,11 +30,16 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, doc_id FROM sizes
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
-)
-SELECT doc_id, n AS n_shingles,
-    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes
+), components AS (
+    SELECT doc_id, n AS n_shingles, min(other) AS component_id, count(*) AS component_size
+    FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
+)"""
+
+NEAR_DUPLICATES_SQL = f"{_LINKED_DOCUMENTS} SELECT * FROM components"
+
+LINK_COUNTS_SQL = f"""{_LINKED_DOCUMENTS}
+SELECT *, (SELECT count(*) FROM links WHERE links.doc_id = components.doc_id) AS n_links
+FROM components
 """
 
 BENCHMARK_CONTAMINATION_SQL = r"""

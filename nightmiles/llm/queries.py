@@ -54,10 +54,9 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.prefix_examples(read_table(spark, data_dir, "conversations"))
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, and how many documents it is 80% alike with."""
-    linked = JaccardJoin().link(read_table(spark, data_dir, "documents"))
-    return linked.drop("component_size")
+def near_duplicates(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
+    """Each document's group of texts that are 80% alike, and on request its number of links."""
+    return JaccardJoin().link(read_table(spark, data_dir, "documents"), count_links)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,12 @@ def test_query_matches_sql(spark):
     assert_matches(queries.near_duplicates(spark, folder), cross_checks.NEAR_DUPLICATES_SQL, folder)
 
 
+def test_link_counts_match_sql(spark):
+    folder = data_folder("sf0.01")
+    counted = queries.near_duplicates(spark, folder, count_links=True)
+    assert_matches(counted, cross_checks.LINK_COUNTS_SQL, folder)
+
+
 @pytest.mark.parametrize(
     "join", [JaccardJoin(), JaccardJoin(5, 80, 6, 10), JaccardJoin(2, 55, 20, 30)], ids=str
 )
