@@ -45,15 +45,17 @@ class ToxicityModel:
         A null or wordless text gets the score of the bias alone. Repeated rows each get a result.
         Rows without an id are left out, other columns are ignored, and an empty table stays empty.
         """
+        # Averaging and the softmax layer are both linear, so the layer is applied first.
+        projected = self.embeddings @ np.diff(self.weights)[:, 0]
+        vocabulary, bias = self.vocabulary, np.diff(self.bias)
 
         def scored(batches: ragged.Batches) -> Iterator[pa.RecordBatch]:
-            # Averaging and the softmax layer are both linear, so the layer is applied first.
             log_odds = np.zeros(1 << BUCKET_BITS, np.float32)
-            log_odds[self.vocabulary] = self.embeddings @ np.diff(self.weights)[:, 0]
+            log_odds[vocabulary] = projected
             for slab in ragged.slabs(batches, "text"):
                 bags = SubwordBags.of(slab["text"])
                 mean = bags.totals(log_odds) / np.maximum(bags.totals(), 1)
-                scores = (1 + np.tanh((mean + np.diff(self.bias)) / 2)) / 2
+                scores = (1 + np.tanh((mean + bias) / 2)) / 2
                 yield pa.record_batch({"doc_id": slab["doc_id"], "score": scores})
 
         return texts_of(docs).mapInArrow(scored, "doc_id BIGINT, score DOUBLE")
