@@ -11,36 +11,35 @@ from nightmiles.session import materialize
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """``(node, label)`` for each node that ``(node, other)`` edges link with another one.
-
-    The label is some node of the component. Each step merges every node into the first of its
-    neighbours and itself. Steps rank nodes by number and by a fresh hash in turn: the one collapses
-    stars around small numbers at once, and the other shrinks any graph by a steady share. All joins
-    are between stored tables, so Spark can split the partition of a hub.
-    """
-    edges, steps = _simplified(edges), []
-    while not edges.isEmpty():
-        parents = materialize(_first_neighbours(edges, len(steps)))
-        steps.append(parents)
-        for _ in range(2):
-            edges = edges.join(parents, "node").selectExpr("other AS node", "label AS other")
-        edges = _simplified(edges)
-    return reduce(_relabelled, reversed(steps)) if steps else edges.toDF("node", "label")
+    """``(node, label)`` for both ends of all ``(node, other)`` edges, the label being some node.
 
+    In each step an edge puts both its ends into a group, named after the end that ranks first. A
+    node takes the first of its groups as its label and links the others to that one, which gives
+    the smaller graph of the next step. Nodes rank by number at first, and by a fresh hash every two
+    steps: stars then collapse at once, and chains shrink by a steady share.
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    return materialize(ordered.where("node != other").distinct())
+    A step is one aggregation. A star around a small number costs its hub a single group, so edges
+    are best given as such stars.
+    """
+    steps = []
+    while not (steps and edges.isEmpty()):
+        groups = materialize(_groups_of_nodes(edges, len(steps) // 2))
+        steps.append(groups.drop("groups"))
+        edges = groups.select(F.explode("groups").alias("node"), F.col("label").alias("other"))
+        edges = edges.where("node != other")
+    return reduce(_relabelled, reversed(steps))
 
 
-def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
+def _groups_of_nodes(edges: DataFrame, ranking: int) -> DataFrame:
     def rank(name: str) -> Column:
-        return F.xxhash64(F.lit(step), name) if step % 2 else F.col(name)
+        return F.xxhash64(F.lit(ranking), name) if ranking else F.col(name)
 
     first = F.when(rank("node") < rank("other"), F.col("node")).otherwise(F.col("other"))
-    offers = edges.select(first.alias("offer"), F.array("node", "other").alias("ends"))
-    offers = offers.select(F.explode("ends").alias("node"), "offer")
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("label"))
+    members = edges.select(first.alias("group"), F.array("node", "other").alias("ends"))
+    members = members.select(F.explode("ends").alias("node"), "group")
+    return members.groupBy("node").agg(
+        F.min_by("group", rank("group")).alias("label"), F.collect_set("group").alias("groups")
+    )
 
 
 def _relabelled(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -16,33 +16,26 @@ Shingles are compared by their 64-bit hashes.
 
 from __future__ import annotations
 
-import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightmiles.llm import ragged
+from nightmiles.llm import incidence
 from nightmiles.llm.components import component_labels
-from nightmiles.llm.corpus import apply_verdicts, texts_of
-from nightmiles.llm.shingles import mix, shingle_sets
-from nightmiles.llm.tile_product import LINKS_SCHEMA, multiply_tiles
+from nightmiles.llm.corpus import apply_verdicts, store, texts_of
+from nightmiles.llm.tile_product import LINKS_SCHEMA, SETTLED_SCHEMA, multiply_tiles, settle_tile
 from nightmiles.operators.key_bitmap import KeyBitmap
 from nightmiles.session import materialize
 
-_SLAB_BYTES = 4 << 20
 _COLUMN_BLOCK_ENTRIES = 1 << 21
 _MIN_COLUMN_BLOCKS = 64
 _TILE_ENTRIES = 1 << 19
+_PIVOTS = 16
 _MAX_COMMON_COLUMNS = 1 << 21
-# Within its block, a column goes by 31 bits of its hash and this flag. Common ones go by number.
-_ORDINARY = np.uint32(1 << 31)
 
 
 @dataclass(frozen=True)
@@ -75,53 +68,28 @@ class JaccardJoin:
         are not compared, so the work on such a group grows only in step with it.
         """
         texts = texts_of(docs)
-        sets, repeats = self._summarize(texts)
+        summarize = partial(incidence.summaries, self.width)
+        summaries = materialize(texts.mapInArrow(summarize, incidence.SUMMARY_SCHEMA))
+        sets, repeats = (summaries.select(F.inline(name)) for name in ("sets", "repeats"))
         rows = sets.where("size > 0").groupBy("digest", "size")
         rows = rows.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight"))
         rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
         members = self._row_blocks(rows, self._shared_columns(texts, sets, repeats))
-
-        tiles = F.sequence(F.lit(0), F.col("n_tiles") - 1)
-        neighbours = F.expr("sequence(greatest(tile - 1, 0), least(tile + 1, n_tiles - 1))")
-        placed = members.withColumn("tile", _tile_of(F.col("n_tiles")))
-        links = self._multiply(texts, placed, tiles if count_links else neighbours)
-        labels = materialize(component_labels(links))
-        if not count_links and not (rest := self._unsettled(members, labels)).isEmpty():
-            partners = F.expr("sequence(0, IF(tile < n_open, n_tiles, n_open) - 1)")
-            links = links.union(self._multiply(texts, rest, partners))
-            labels = materialize(component_labels(links))
-        linked = _per_document(sets, rows, labels, links)
-        return linked if count_links else linked.drop("n_links")
+        members = self._with_shingles(members, texts).withColumn("tile", _tile_of("n_tiles"))
+        if count_links:
+            links = materialize(self._multiply(members.withColumn("n_open", F.col("n_tiles"))))
+            counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+            n_links = F.zeroifnull("n_links") + F.col("weight") - 1
+            rows = rows.join(counts, "node", "left").withColumn("n_links", n_links)
+        else:
+            links = self._spanning_links(members)
+        return _per_document(sets, rows, component_labels(links))
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """The row of ``docs`` with the smallest id of each component, with all its columns."""
         grouped = self.link(docs, count_links=False).where("component_size > 1")
         return apply_verdicts(docs, grouped.selectExpr("doc_id", "doc_id = component_id AS kept"))
 
-    def _sets_of(self, batches: ragged.Batches) -> Iterator[tuple[np.ndarray, ...]]:
-        for slab in ragged.slabs(batches, "text", _SLAB_BYTES):
-            yield slab["doc_id"].to_numpy(), *shingle_sets(slab["text"], self.width)
-
-    def _summarize(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each set's size and digest, and partial counts of the shingles that repeat nearby."""
-
-        def summarize(batches: ragged.Batches) -> Iterator[pa.RecordBatch]:
-            for doc_ids, shingles, bounds in self._sets_of(batches):
-                sizes = np.diff(bounds)
-                columns, counts, anchors, _ = _transposed(shingles, np.repeat(doc_ids, sizes))
-                sets = {"doc_id": doc_ids, "size": sizes, "digest": _digests(shingles, bounds)}
-                repeats = {"shingle": columns.view(np.int64), "n": counts, "anchor": anchors}
-                parts = [pa.record_batch(sets), pa.record_batch(repeats).filter(counts > 2)]
-                lists = [pa.ListArray.from_arrays([0, len(p)], p.to_struct_array()) for p in parts]
-                yield pa.record_batch(lists, ["sets", "repeats"])
-
-        schema = (
-            "sets ARRAY<STRUCT<doc_id: BIGINT, size: BIGINT, digest: BINARY>>, "
-            "repeats ARRAY<STRUCT<shingle: BIGINT, n: BIGINT, anchor: BIGINT>>"
-        )
-        summaries = materialize(texts.mapInArrow(summarize, schema))
-        return summaries.select(F.inline("sets")), summaries.select(F.inline("repeats"))
-
     def _shared_columns(self, texts: DataFrame, sets: DataFrame, repeats: DataFrame) -> DataFrame:
         """``n``, the number of a document's shared columns, per ``level`` of count and ``anchor``.
 
@@ -137,16 +105,13 @@ class JaccardJoin:
             [column.to_numpy() for column in common.toArrow().sort_by("shingle").columns]
         )
 
-        def cut(batches: ragged.Batches) -> Iterator[pa.RecordBatch]:
-            for doc_ids, shingles, bounds in self._sets_of(batches):
-                owners = np.repeat(doc_ids, np.diff(bounds))
-                yield _cut_into_blocks(shingles, owners, common.value[0], n_blocks)
-
-        schema = "block BIGINT, doc_ids BINARY, counts BINARY, columns BINARY"
-        blocks = texts.mapInArrow(cut, schema)
-        schema = "doc_id BIGINT, level INT, anchor BIGINT, n BIGINT"
-        counted = blocks.groupBy("block").applyInArrow(lambda t: _count_block(t, common), schema)
-        return counted.groupBy("doc_id", "level", "anchor").agg(F.sum("n").alias("n"))
+        cut = partial(incidence.column_blocks, self.width, common, n_blocks)
+        blocks = texts.mapInArrow(cut, incidence.BLOCK_SCHEMA)
+        counted = blocks.groupBy("block").applyInArrow(
+            lambda block: incidence.shared_columns(block, common), incidence.SHARED_SCHEMA
+        )
+        per_document = counted.repartition("doc_id").groupBy("doc_id", "level", "anchor")
+        return per_document.agg(F.sum("n").alias("n"))
 
     def _row_blocks(self, rows: DataFrame, shared: DataFrame) -> DataFrame:
         """The members of each block of two or more rows, with the block's ``n_tiles``.
@@ -164,147 +129,93 @@ class JaccardJoin:
         members = members.select("*", F.posexplode("anchors").alias("n_earlier", "anchor"))
         members = members.withColumn("earlier", F.slice("anchors", 1, F.col("n_earlier")))
         members = materialize(members.drop("anchors", "n_earlier"))
+        # The first row of each of a few hash classes is a pivot.
+        node, pivot_class = F.col("node"), F.pmod(F.hash("node"), F.lit(_PIVOTS))
+        pivots = F.array(*(F.min(F.when(pivot_class == n, node)) for n in range(_PIVOTS)))
         blocks = members.groupBy("anchor").agg(
-            F.count("*").alias("n_rows"), self._tiles_for(F.col("size")).alias("n_tiles")
+            F.count("*").alias("n_rows"),
+            self._tiles_for(F.col("size")).alias("n_tiles"),
+            F.array_compact(pivots).alias("pivots"),
         )
-        blocks = materialize(blocks.where("n_rows > 1").drop("n_rows"))
-        return materialize(members.join(blocks, "anchor"))
+        members = members.join(materialize(blocks.where("n_rows > 1")), "anchor")
+        members = members.withColumn("is_pivot", F.array_contains("pivots", node))
+        return materialize(members.drop("n_rows", "pivots"))
 
     def _tiles_for(self, size: Column) -> Column:
         """How many tiles a group of rows needs, counting those whose ``size`` is not null."""
         return F.ceil(F.greatest(F.count(size) / self.tile_rows, F.sum(size) / _TILE_ENTRIES))
 
-    def _unsettled(self, members: DataFrame, labels: DataFrame) -> DataFrame:
-        """Tile anew the blocks that multiplying neighbouring tiles has not fully connected.
+    def _with_shingles(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        wanted = KeyBitmap(members.select("doc_id")).matching(texts)
+        sets = wanted.mapInArrow(partial(incidence.whole_rows, self.width), incidence.ROW_SCHEMA)
+        return members.join(sets.dropDuplicates(["doc_id", "digest"]), ["doc_id", "digest"])
 
-        The rows outside a block's largest component take its first ``n_open`` tiles. Only those
-        tiles still need to meet all others.
+    def _spanning_links(self, members: DataFrame) -> DataFrame:
+        """Enough links to give the same components as all of them.
+
+        First each tile meets only itself and its block's pivots. The rows that this connects with
+        one lead pivot are settled, and need not meet each other. The others are tiled anew.
         """
-        labelled = members.where("n_tiles > 2").drop("n_tiles").join(labels, "node", "left")
-        labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
-        parts = labelled.groupBy("anchor", "label").agg(
-            F.greatest(F.count("*") / self.tile_rows, F.sum("size") / _TILE_ENTRIES).alias("tiles")
+        all_tiles, own = F.sequence(F.lit(0), F.col("n_tiles") - 1), F.col("tile")
+        visited = F.explode(F.when(F.col("is_pivot"), all_tiles).otherwise(F.array(own)))
+        tiles = members.withColumn("visited", visited).select(
+            *("anchor", "visited", "node", "is_pivot", "shingles"),
+            F.expr("n_tiles > 1 AND visited = tile AS may_meet_others"),
+        )
+        settled = tiles.groupBy("anchor", "visited").applyInArrow(
+            _at_threshold(settle_tile, self.min_percent), SETTLED_SCHEMA
         )
-        blocks = parts.groupBy("anchor").agg(
-            F.count("*").alias("n_parts"),
-            F.max_by("label", "tiles").alias("largest"),
-            F.greatest(F.ceil(F.sum("tiles") - F.max("tiles")), F.lit(1)).alias("n_open"),
-            F.ceil(F.max("tiles")).alias("n_settled"),
+        settled = store(settled, "tile_links")
+        rest, size = settled.where("shingles IS NOT NULL"), F.length("shingles") / 8
+        blocks = rest.groupBy("anchor").agg(
+            self._tiles_for(F.when(~F.col("is_settled"), size)).alias("n_open"),
+            self._tiles_for(F.when(F.col("is_settled"), size)).alias("n_settled"),
         )
-        rest = labelled.join(materialize(blocks.where("n_parts > 1")), "anchor")
-        settled_tile = F.col("n_open") + _tile_of(F.col("n_settled"))
-        tile = F.when(F.expr("label = largest"), settled_tile).otherwise(_tile_of(F.col("n_open")))
-        n_tiles = F.col("n_open") + F.col("n_settled")
-        return materialize(rest.withColumns({"tile": tile, "n_tiles": n_tiles}))
-
-    def _multiply(self, texts: DataFrame, placed: DataFrame, partners: Column) -> DataFrame:
-        """Multiply each placed row's ``tile`` with the tiles that are its ``partners``."""
-
-        def sets_of(batches: ragged.Batches) -> Iterator[pa.RecordBatch]:
-            for doc_ids, shingles, bounds in self._sets_of(batches):
-                columns = [doc_ids, _digests(shingles, bounds), ragged.to_binary(shingles, bounds)]
-                yield pa.record_batch(columns, ["doc_id", "digest", "shingles"])
-
-        wanted = KeyBitmap(placed.select("doc_id")).matching(texts)
-        sets = wanted.mapInArrow(sets_of, "doc_id BIGINT, digest BINARY, shingles BINARY")
-        rows = placed.join(sets.dropDuplicates(["doc_id", "digest"]), ["doc_id", "digest"])
+        tile = F.when(F.col("is_settled"), F.col("n_open") + _tile_of("n_settled"))
+        rest = rest.join(materialize(blocks.where("n_open > 0")), "anchor").withColumns(
+            {
+                "tile": tile.otherwise(_tile_of("n_open")),
+                "n_tiles": F.col("n_open") + F.col("n_settled"),
+                "weight": F.lit(1),
+                "earlier": F.array().cast("ARRAY<BIGINT>"),
+            }
+        )
+        return settled.select("node", "other").union(self._multiply(rest).drop("n_links"))
+
+    def _multiply(self, rows: DataFrame) -> DataFrame:
+        """Multiply the first ``n_open`` of each block's ``n_tiles`` with all of them."""
+        partners = F.expr("sequence(0, IF(tile < n_open, n_tiles, n_open) - 1)")
         rows = rows.withColumn("partner", F.explode(partners)).selectExpr(
             "anchor",
             "least(tile, partner) AS left_tile",
             "greatest(tile, partner) AS right_tile",
             *("tile", "node", "weight", "earlier", "shingles"),
         )
-        links = rows.groupBy("anchor", "left_tile", "right_tile").applyInArrow(
-            lambda tiles: multiply_tiles(tiles, self.min_percent), LINKS_SCHEMA
+        return rows.groupBy("anchor", "left_tile", "right_tile").applyInArrow(
+            _at_threshold(multiply_tiles, self.min_percent), LINKS_SCHEMA
         )
-        return materialize(links)
 
 
-def _tile_of(n_tiles: Column) -> Column:
-    return F.pmod(F.xxhash64("digest"), n_tiles)
+def _at_threshold(product: Callable, min_percent: int) -> Callable:
+    return lambda rows: product(rows, min_percent)
 
 
-def _digests(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    sets = (shingles[first:last] for first, last in pairwise(bounds.tolist()))
-    return pa.array([hashlib.sha256(one).digest()[:16] for one in sets], pa.binary())
+def _tile_of(n_tiles: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(n_tiles))
 
 
-def _transposed(columns: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct columns, their counts, their smallest owners, and all owners by column."""
-    order = np.argsort(columns)
-    columns, owners = columns[order], owners[order]
-    bounds = ragged.run_bounds(columns)
-    return columns[bounds[:-1]], np.diff(bounds), np.minimum.reduceat(owners, bounds[:-1]), owners
-
-
-def _cut_into_blocks(
-    shingles: np.ndarray, owners: np.ndarray, common: np.ndarray, n_blocks: int
-) -> pa.RecordBatch:
-    """A slab's entries as one compressed sparse matrix per column block.
-
-    The counts of the ``common`` shingles are known, so their entries go by document instead, and no
-    block has to take a whole column that is in every third text.
-    """
-    columns, routes = shingles.astype(np.uint32) | _ORDINARY, shingles >> np.uint64(32)
-    if len(common):
-        numbers = np.searchsorted(common[:-1], shingles.view(np.int64))
-        found = np.flatnonzero(common[numbers] == shingles.view(np.int64))
-        columns[found], routes[found] = numbers[found], mix(owners[found].view(np.uint64))
-    blocks = (routes % np.uint64(n_blocks)).astype(np.min_scalar_type(n_blocks))
-    order = np.argsort(blocks, kind="stable")
-    blocks, owners = blocks[order], owners[order]
-    block_bounds, row_bounds = ragged.run_bounds(blocks), ragged.run_bounds(blocks, owners)
-    rows_of_blocks = np.searchsorted(row_bounds, block_bounds)
-    return pa.record_batch(
-        {
-            "block": blocks[block_bounds[:-1]].astype(np.int64),
-            "doc_ids": ragged.to_binary(owners[row_bounds[:-1]], rows_of_blocks),
-            "counts": ragged.to_binary(np.diff(row_bounds).astype(np.int32), rows_of_blocks),
-            "columns": ragged.to_binary(columns[order], block_bounds),
-        }
-    )
-
-
-def _count_block(block: pa.Table, common: Broadcast) -> pa.Table:
-    doc_ids, lengths, columns = (
-        ragged.from_binary(block[name], dtype)[0]
-        for name, dtype in (("doc_ids", "i8"), ("counts", "i4"), ("columns", "u4"))
-    )
-    columns, counts, anchors, owners = _transposed(columns, np.repeat(doc_ids, lengths))
-    is_shared = (counts > 1) | (columns < _ORDINARY)
-    owners = owners[np.repeat(is_shared, counts)]
-    columns, counts, anchors = columns[is_shared], counts[is_shared], anchors[is_shared]
-    _, common_counts, common_anchors = common.value
-    totals, numbers = counts.copy(), columns[columns < _ORDINARY]
-    totals[: len(numbers)] = common_counts[numbers]
-    anchors[: len(numbers)] = common_anchors[numbers]
-    levels = np.log2(totals).astype(np.int32)
-    keys = ["doc_id", "level", "anchor"]
-    entries = pa.table([owners, np.repeat(levels, counts), np.repeat(anchors, counts)], keys)
-    counted = entries.group_by(keys, use_threads=False).aggregate([([], "count_all")])
-    return counted.select([*keys, "count_all"]).rename_columns([*keys, "n"])
-
-
-def _per_document(
-    sets: DataFrame, rows: DataFrame, labels: DataFrame, links: DataFrame
-) -> DataFrame:
+def _per_document(sets: DataFrame, rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Name each component by its smallest id, and hand each row's results to its documents."""
-    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = rows.join(labels, "node", "left").join(counts, "node", "left")
-    linked = linked.where("label IS NOT NULL OR weight > 1").selectExpr(
-        *("digest", "doc_id", "weight"),
-        "coalesce(label, node) AS label",
-        "coalesce(n_links, 0) + weight - 1 AS n_links",
-    )
-    linked = materialize(linked)
+    linked = rows.join(labels, "node", "left").where("label IS NOT NULL OR weight > 1")
+    linked = materialize(linked.withColumn("label", F.coalesce("label", "node")))
     components = linked.groupBy("label").agg(
         F.min("doc_id").alias("component_id"), F.sum("weight").alias("component_size")
     )
-    named = linked.drop("doc_id").join(materialize(components), "label")
+    named = linked.drop("doc_id", "size").join(materialize(components), "label")
     return sets.join(named, "digest", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
         "coalesce(component_size, 1) AS component_size",
-        "coalesce(n_links, 0) AS n_links",
+        *(["zeroifnull(n_links) AS n_links"] if "n_links" in rows.columns else []),
     )

@@ -9,12 +9,13 @@ import pyarrow.compute as pc
 from nightmiles.llm import ragged
 
 LINKS_SCHEMA = "node BIGINT, other BIGINT, n_links BIGINT"
+SETTLED_SCHEMA = "node BIGINT, other BIGINT, anchor BIGINT, is_settled BOOLEAN, shingles BINARY"
 
 _STRIP_COLUMNS = 4096
 
 
 def multiply_tiles(rows: pa.Table, min_percent: int) -> pa.Table:
-    """For each row that links across the two tiles, the smallest node that it is connected with.
+    """For each row that links across two tiles, the smallest node that it is connected with there.
 
     ``n_links`` sums the weights of the row's partners, but for those it meets in an earlier block.
     """
@@ -22,25 +23,51 @@ def multiply_tiles(rows: pa.Table, min_percent: int) -> pa.Table:
     left, right = (
         np.flatnonzero(tiles == rows[name][0].as_py()) for name in ("left_tile", "right_tile")
     )
-    shingles, bounds = ragged.from_binary(rows["shingles"], "u8")
-    sizes = np.diff(bounds)
-    # overlap / (sizes - overlap) >= p / 100, solved for the overlap.
-    least_overlap = -(-min_percent * np.add.outer(sizes[left], sizes[right]) // (100 + min_percent))
-    linked = overlaps(shingles, bounds, left, right) >= least_overlap
-    linked &= np.not_equal.outer(left, right)
-
+    linked, smallest = _links(rows, left, right, min_percent)
     earlier = pc.list_flatten(rows["earlier"]).to_numpy()
     earlier_bounds = ragged.bounds_of(pc.list_value_length(rows["earlier"]).to_numpy())
     counted = linked & (overlaps(earlier, earlier_bounds, left, right) == 0)
     n_links = np.zeros(len(nodes), np.int64)
     n_links[left], n_links[right] = counted @ weights[right], weights[left] @ counted
-
-    in_left, in_right = np.nonzero(linked)
-    smallest = _smallest_connected(nodes, left[in_left], right[in_right])
     involved = np.union1d(left[linked.any(axis=1)], right[linked.any(axis=0)])
     return pa.table({"node": nodes, "other": smallest, "n_links": n_links}).take(involved)
 
 
+def settle_tile(rows: pa.Table, min_percent: int) -> pa.Table:
+    """Multiply a tile with itself, and tell which rows are connected with their block's lead.
+
+    A block's pivots are in each of its tiles, so all tiles agree on the best-linked of them as the
+    lead. If there are other tiles, rows keep their shingles, to meet those later if they must.
+    """
+    everyone, nodes = np.arange(len(rows)), rows["node"].to_numpy()
+    linked, smallest = _links(rows, everyone, everyone, min_percent)
+    pivots = np.flatnonzero(rows["is_pivot"].to_numpy())
+    lead = pivots[np.lexsort((nodes[pivots], -linked[np.ix_(pivots, pivots)].sum(axis=1)))[0]]
+    return pa.table(
+        {
+            "node": nodes,
+            "other": smallest,
+            "anchor": rows["anchor"],
+            "is_settled": smallest == smallest[lead],
+            "shingles": pc.if_else(rows["may_meet_others"], rows["shingles"], None),
+        }
+    )
+
+
+def _links(
+    rows: pa.Table, left: np.ndarray, right: np.ndarray, min_percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which left rows link with which right ones, and each row's smallest node in reach."""
+    shingles, bounds = ragged.from_binary(rows["shingles"], "u8")
+    sizes = np.diff(bounds)
+    # overlap / (sizes - overlap) >= p / 100, solved for the overlap.
+    least_overlap = -(-min_percent * np.add.outer(sizes[left], sizes[right]) // (100 + min_percent))
+    linked = overlaps(shingles, bounds, left, right) >= least_overlap
+    linked &= np.not_equal.outer(left, right)
+    in_left, in_right = np.nonzero(linked)
+    return linked, _smallest_connected(rows["node"].to_numpy(), left[in_left], right[in_right])
+
+
 def overlaps(
     values: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:

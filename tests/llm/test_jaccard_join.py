@@ -106,7 +106,5 @@ def test_tables_without_words(spark, rows):
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(n, n + 1) for n in range(60)] + [(999, n) for n in range(100, 200)] + [(70, 70)]
     labels = dict(rows_of(component_labels(frame(spark, "node BIGINT, other BIGINT", edges))))
-    assert labels == dict.fromkeys(range(61), labels[0]) | dict.fromkeys(
-        [*range(100, 200), 999], labels[999]
-    )
-    assert labels[0] != labels[999]
+    chain, star = dict.fromkeys(range(61), labels[0]), dict.fromkeys(range(100, 200), labels[999])
+    assert labels == {**chain, **star, 999: labels[999], 70: 70} and labels[0] != labels[999]
