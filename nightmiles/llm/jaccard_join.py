@@ -29,7 +29,7 @@ from nightmiles.llm.components import component_labels
 from nightmiles.llm.corpus import apply_verdicts, store, texts_of
 from nightmiles.llm.tile_product import LINKS_SCHEMA, SETTLED_SCHEMA, multiply_tiles, settle_tile
 from nightmiles.operators.key_bitmap import KeyBitmap
-from nightmiles.session import materialize
+from nightmiles.session import materialize, shuffle_partitions
 
 _COLUMN_BLOCK_ENTRIES = 1 << 21
 _MIN_COLUMN_BLOCKS = 64
@@ -106,7 +106,9 @@ class JaccardJoin:
         )
 
         cut = partial(incidence.column_blocks, self.width, common, n_blocks)
-        blocks = texts.mapInArrow(cut, incidence.BLOCK_SCHEMA)
+        # Hashing so few and large keys would give some tasks several blocks and others none.
+        n_tasks = max(shuffle_partitions(texts.sparkSession), _MIN_COLUMN_BLOCKS)
+        blocks = texts.mapInArrow(cut, incidence.BLOCK_SCHEMA).repartitionById(n_tasks, "block")
         counted = blocks.groupBy("block").applyInArrow(
             lambda block: incidence.shared_columns(block, common), incidence.SHARED_SCHEMA
         )
