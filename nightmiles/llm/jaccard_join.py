@@ -74,7 +74,9 @@ class JaccardJoin:
         rows = sets.where("size > 0").groupBy("digest", "size")
         rows = rows.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight"))
         rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
-        members = self._row_blocks(rows, self._shared_columns(texts, sets, repeats))
+        # Tiles that meet only themselves are not copied, so smaller ones just mean less work.
+        tile_rows = self.tile_rows if count_links else math.ceil(self.tile_rows / 4)
+        members = self._row_blocks(rows, self._shared_columns(texts, sets, repeats), tile_rows)
         members = self._with_shingles(members, texts).withColumn("tile", _tile_of("n_tiles"))
         if count_links:
             links = materialize(self._multiply(members.withColumn("n_open", F.col("n_tiles"))))
@@ -115,7 +117,7 @@ class JaccardJoin:
         per_document = counted.repartition("doc_id").groupBy("doc_id", "level", "anchor")
         return per_document.agg(F.sum("n").alias("n"))
 
-    def _row_blocks(self, rows: DataFrame, shared: DataFrame) -> DataFrame:
+    def _row_blocks(self, rows: DataFrame, shared: DataFrame, tile_rows: int) -> DataFrame:
         """The members of each block of two or more rows, with the block's ``n_tiles``.
 
         With the columns in order from rare to common, the first one that two linked rows share is
@@ -136,17 +138,13 @@ class JaccardJoin:
         pivots = F.array(*(F.min(F.when(pivot_class == n, node)) for n in range(_PIVOTS)))
         blocks = members.groupBy("anchor").agg(
             F.count("*").alias("n_rows"),
-            self._tiles_for(F.col("size")).alias("n_tiles"),
+            _tiles_for(F.col("size"), tile_rows).alias("n_tiles"),
             F.array_compact(pivots).alias("pivots"),
         )
         members = members.join(materialize(blocks.where("n_rows > 1")), "anchor")
         members = members.withColumn("is_pivot", F.array_contains("pivots", node))
         return materialize(members.drop("n_rows", "pivots"))
 
-    def _tiles_for(self, size: Column) -> Column:
-        """How many tiles a group of rows needs, counting those whose ``size`` is not null."""
-        return F.ceil(F.greatest(F.count(size) / self.tile_rows, F.sum(size) / _TILE_ENTRIES))
-
     def _with_shingles(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         wanted = KeyBitmap(members.select("doc_id")).matching(texts)
         sets = wanted.mapInArrow(partial(incidence.whole_rows, self.width), incidence.ROW_SCHEMA)
@@ -170,8 +168,8 @@ class JaccardJoin:
         settled = store(settled, "tile_links")
         rest, size = settled.where("shingles IS NOT NULL"), F.length("shingles") / 8
         blocks = rest.groupBy("anchor").agg(
-            self._tiles_for(F.when(~F.col("is_settled"), size)).alias("n_open"),
-            self._tiles_for(F.when(F.col("is_settled"), size)).alias("n_settled"),
+            _tiles_for(F.when(~F.col("is_settled"), size), self.tile_rows).alias("n_open"),
+            _tiles_for(F.when(F.col("is_settled"), size), self.tile_rows).alias("n_settled"),
         )
         tile = F.when(F.col("is_settled"), F.col("n_open") + _tile_of("n_settled"))
         rest = rest.join(materialize(blocks.where("n_open > 0")), "anchor").withColumns(
@@ -202,6 +200,11 @@ def _at_threshold(product: Callable, min_percent: int) -> Callable:
     return lambda rows: product(rows, min_percent)
 
 
+def _tiles_for(size: Column, tile_rows: int) -> Column:
+    """How many tiles a group of rows needs, counting those whose ``size`` is not null."""
+    return F.ceil(F.greatest(F.count(size) / tile_rows, F.sum(size) / _TILE_ENTRIES))
+
+
 def _tile_of(n_tiles: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(n_tiles))
 
