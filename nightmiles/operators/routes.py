@@ -19,6 +19,7 @@ from nightmiles.session import materialize
 MAX_LEG_MILES = 15.0
 
 _UNITS_PER_MILE = 10**DISTANCE_DECIMALS
+_LEGS_PER_STEP = 4
 
 
 def places_reached(
@@ -61,25 +62,33 @@ def _units(distance_miles: Column) -> Column:
 
 
 def _search(first_legs: DataFrame, legs: DataFrame) -> DataFrame:
-    """Extend the routes that just got shorter by one more leg, until none gets shorter.
+    """Extend the routes that just got shorter, a few legs per step, until none gets shorter.
 
     A home none of whose routes got shorter is finished, and takes no part in later steps.
     """
-    onward, finished = Lookup(legs, ["stop"]), []
+    exits = legs.groupBy("stop").agg(F.collect_list(F.struct("next_stop", "leg")).alias("exits"))
+    onward, finished = Lookup(materialize(exits), ["stop"]), []
     active = materialize(first_legs.withColumn("is_fresh", F.lit(True)))
     while not (finished and active.isEmpty()):
-        extended = (
-            onward.join(active.where("is_fresh"), "inner")
-            .selectExpr("home", "budget", "next_stop AS stop", "route + leg AS route")
-            .where("route <= budget")
-        )
-        best = materialize(
-            active.withColumn("known", F.col("route"))
-            .unionByName(extended, allowMissingColumns=True)
-            .groupBy("home", "budget", "stop")
-            .agg(F.min("route").alias("route"), F.expr("NOT min(route) <=> min(known) AS is_fresh"))
-            .withColumn("goes_on", F.bool_or("is_fresh").over(Window.partitionBy("home")))
-        )
+        for _ in range(_LEGS_PER_STEP):
+            active = _one_leg_further(onward.join(active))
+        goes_on = F.bool_or("is_fresh").over(Window.partitionBy("home"))
+        best = materialize(active.withColumn("goes_on", goes_on))
         finished.append(best.where("NOT goes_on").select("home", "stop", "route"))
         active = best.where("goes_on")
     return reduce(DataFrame.union, finished)
+
+
+def _one_leg_further(routes: DataFrame) -> DataFrame:
+    """Every route stays where it is, and a fresh one also takes each of its stop's ``exits``."""
+    stay = "array(struct(stop AS next_stop, 0L AS leg))"
+    moves = f"inline(IF(is_fresh AND exits IS NOT NULL, concat({stay}, exits), {stay}))"
+    return (
+        routes.selectExpr("home", "budget", "stop AS last_stop", "route", moves)
+        .where("route + leg <= budget")
+        .groupBy("home", "budget", F.col("next_stop").alias("stop"))
+        .agg(
+            F.expr("min(route + leg) AS route"),
+            F.expr("NOT min(route + leg) <=> min(IF(next_stop = last_stop, route, NULL)) is_fresh"),
+        )
+    )
