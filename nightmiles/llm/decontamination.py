@@ -45,13 +45,13 @@ def find_items(
     ignored. Items are indexed and broadcast in blocks of ``block_bytes`` of text plus one item.
     Each block costs one scan of the documents, which are never shuffled.
 
-    A null or wordless text matches nothing. Repeated items count once, and repeated documents each
-    get their matches. Rows without an id are left out, other columns are ignored, and an empty
-    table on either side gives no matches.
+    A null or wordless text matches nothing. Repeated items and documents each get their matches.
+    Rows without an id are left out, other columns are ignored, and an empty table on either side
+    gives no matches.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     found = []
-    for block in _blocks(texts_of(items, "item_id").distinct(), block_bytes):
+    for block in _blocks(texts_of(items, "item_id"), block_bytes):
         indexes = spark.sparkContext.broadcast(list(_indexes(block, width, n_hashes)))
         found.append(texts.mapInArrow(partial(_search, indexes, min_percent), _MATCHES_SCHEMA))
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _MATCHES_SCHEMA)
