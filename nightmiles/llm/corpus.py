@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmiles.operators.key_bitmap import KeyBitmap
-from nightmiles.session import materialize, work_folder
+from nightmiles.session import materialize, scoped_settings, work_folder
 from nightmiles.sources.tables import table_path
 
 SCHEMAS = {
@@ -31,6 +33,12 @@ def texts_of(table: DataFrame, id_column: str = "doc_id") -> DataFrame:
     )
 
 
+def small_batches(frame: DataFrame) -> AbstractContextManager:
+    """Let the actions in the block hand Python a few megabytes at a time, not whole row groups."""
+    setting = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+    return scoped_settings(frame.sparkSession, setting)
+
+
 def store(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once into a compressed table in the shared folder, and read that.
 
@@ -39,7 +47,8 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     spark = frame.sparkSession
     folder = work_folder(spark, name)
     writer = frame.write.option("parquet.compression.codec.zstd.level", 1)
-    writer.parquet(folder, compression="zstd")
+    with small_batches(frame):
+        writer.parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -53,7 +62,8 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     An id with conflicting verdicts is kept. Only the rows that may have a verdict are shuffled.
     """
-    verdicts = materialize(verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")))
+    with small_batches(verdicts):
+        verdicts = materialize(verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")))
     judged = KeyBitmap(verdicts.select("doc_id"))
     rows = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row")

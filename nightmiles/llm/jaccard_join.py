@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from nightmiles.llm import incidence
 from nightmiles.llm.components import component_labels
-from nightmiles.llm.corpus import apply_verdicts, store, texts_of
+from nightmiles.llm.corpus import apply_verdicts, small_batches, store, texts_of
 from nightmiles.llm.tile_product import LINKS_SCHEMA, SETTLED_SCHEMA, multiply_tiles, settle_tile
 from nightmiles.operators.key_bitmap import KeyBitmap
 from nightmiles.session import materialize, shuffle_partitions
@@ -69,14 +69,16 @@ class JaccardJoin:
         """
         texts = texts_of(docs)
         summarize = partial(incidence.summaries, self.width)
-        summaries = materialize(texts.mapInArrow(summarize, incidence.SUMMARY_SCHEMA))
+        with small_batches(texts):
+            summaries = materialize(texts.mapInArrow(summarize, incidence.SUMMARY_SCHEMA))
         sets, repeats = (summaries.select(F.inline(name)) for name in ("sets", "repeats"))
         rows = sets.where("size > 0").groupBy("digest", "size")
         rows = rows.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight"))
         rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
         # Tiles that meet only themselves are not copied, so smaller ones just mean less work.
         tile_rows = self.tile_rows if count_links else math.ceil(self.tile_rows / 4)
-        members = self._row_blocks(rows, self._shared_columns(texts, sets, repeats), tile_rows)
+        with small_batches(texts):
+            members = self._row_blocks(rows, self._shared_columns(texts, sets, repeats), tile_rows)
         members = self._with_shingles(members, texts).withColumn("tile", _tile_of("n_tiles"))
         if count_links:
             links = materialize(self._multiply(members.withColumn("n_open", F.col("n_tiles"))))

@@ -22,6 +22,13 @@ def slabs(batches: Batches, column: str, n_bytes: int = 2 << 20) -> Iterator[pa.
         sizes = pc.binary_length(batch[column]).to_numpy()
         for first, last in pairwise(run_bounds(bounds_of(sizes)[:-1] // n_bytes)):
             yield batch.slice(first, last - first)
+        _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """A worker outlives its task, and its allocators would each keep the most they ever held."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -28,6 +28,7 @@ _SMOOTHING = 2.0
 _MIN_LEANING = 1.0
 _WEIGHT_DECAY = 1e-3
 _LEARNING_RATE = 0.1
+_SLAB_BYTES = 1 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,7 +53,7 @@ class ToxicityModel:
         def scored(batches: ragged.Batches) -> Iterator[pa.RecordBatch]:
             log_odds = np.zeros(1 << BUCKET_BITS, np.float32)
             log_odds[vocabulary] = projected
-            for slab in ragged.slabs(batches, "text"):
+            for slab in ragged.slabs(batches, "text", _SLAB_BYTES):
                 bags = SubwordBags.of(slab["text"])
                 mean = bags.totals(log_odds) / np.maximum(bags.totals(), 1)
                 scores = (1 + np.tanh((mean + bias) / 2)) / 2
@@ -86,7 +87,7 @@ def train(
     vocabulary, leanings = _toxic_subwords(examples, max_subwords)
 
     def as_shares(batches: ragged.Batches) -> Iterator[pa.RecordBatch]:
-        for slab in ragged.slabs(batches, "text"):
+        for slab in ragged.slabs(batches, "text", _SLAB_BYTES):
             texts, places, shares = SubwordBags.of(slab["text"]).shares(vocabulary)
             doc_ids = slab["doc_id"].take(texts)
             yield pa.record_batch({"doc_id": doc_ids, "place": places, "share": shares})
@@ -121,7 +122,7 @@ def _toxic_subwords(examples: DataFrame, max_subwords: int) -> list[np.ndarray]:
 
     def count(batches: ragged.Batches) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << BUCKET_BITS))
-        for slab in ragged.slabs(batches, "text"):
+        for slab in ragged.slabs(batches, "text", _SLAB_BYTES):
             bags = SubwordBags.of(slab["text"])
             texts, words, _ = bags.word_counts()
             for label, row in enumerate(counts):
