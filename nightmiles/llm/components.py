@@ -18,28 +18,32 @@ def component_labels(edges: DataFrame) -> DataFrame:
     the smaller graph of the next step. Nodes rank by number at first, and by a fresh hash every two
     steps: stars then collapse at once, and chains shrink by a steady share.
 
-    A step is one aggregation. A star around a small number costs its hub a single group, so edges
-    are best given as such stars.
+    No task gathers a hub's neighbours. Its label is pre-aggregated, and is handed back by a join
+    of two stored tables, in which Spark splits the hub's partition.
     """
     steps = []
-    while not (steps and edges.isEmpty()):
-        groups = materialize(_groups_of_nodes(edges, len(steps) // 2))
-        steps.append(groups.drop("groups"))
-        edges = groups.select(F.explode("groups").alias("node"), F.col("label").alias("other"))
+    while True:
+        ranking = len(steps) // 2
+        members = materialize(_memberships(edges, ranking))
+        first_group = F.min_by("group", _rank("group", ranking)).alias("label")
+        labels = materialize(members.groupBy("node").agg(first_group, F.count("*").alias("n")))
+        steps.append(labels.drop("n"))
+        bridges = labels.where("n > 1")
+        if bridges.isEmpty():
+            return reduce(_relabelled, reversed(steps))
+        edges = members.join(bridges, "node").select("group", "label").toDF("node", "other")
         edges = edges.where("node != other")
-    return reduce(_relabelled, reversed(steps))
 
 
-def _groups_of_nodes(edges: DataFrame, ranking: int) -> DataFrame:
-    def rank(name: str) -> Column:
-        return F.xxhash64(F.lit(ranking), name) if ranking else F.col(name)
+def _rank(name: str, ranking: int) -> Column:
+    return F.xxhash64(F.lit(ranking), name) if ranking else F.col(name)
 
-    first = F.when(rank("node") < rank("other"), F.col("node")).otherwise(F.col("other"))
-    members = edges.select(first.alias("group"), F.array("node", "other").alias("ends"))
-    members = members.select(F.explode("ends").alias("node"), "group")
-    return members.groupBy("node").agg(
-        F.min_by("group", rank("group")).alias("label"), F.collect_set("group").alias("groups")
-    )
+
+def _memberships(edges: DataFrame, ranking: int) -> DataFrame:
+    node_leads = _rank("node", ranking) < _rank("other", ranking)
+    first = F.when(node_leads, F.col("node")).otherwise(F.col("other"))
+    groups = edges.select(first.alias("group"), F.array("node", "other").alias("ends"))
+    return groups.select(F.explode("ends").alias("node"), "group").distinct()
 
 
 def _relabelled(later: DataFrame, earlier: DataFrame) -> DataFrame:

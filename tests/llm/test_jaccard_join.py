@@ -108,3 +108,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
     labels = dict(rows_of(component_labels(frame(spark, "node BIGINT, other BIGINT", edges))))
     chain, star = dict.fromkeys(range(61), labels[0]), dict.fromkeys(range(100, 200), labels[999])
     assert labels == {**chain, **star, 999: labels[999], 70: 70} and labels[0] != labels[999]
+
+
+def test_hubs_that_rank_last_join_their_leaves_and_each_other(spark):
+    spokes = spark.range(60_000).selectExpr("id AS node", "1000000 + id % 3 AS other")
+    edges = spokes.union(frame(spark, "node BIGINT, other BIGINT", [(0, 1)]))
+    sizes = component_labels(edges).groupBy("label").count()
+    assert rows_of(sizes, "count") == [(20_001,), (40_002,)]
