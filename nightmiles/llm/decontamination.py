@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,23 @@ _MATCHES_SCHEMA = "doc_id BIGINT, item_id BIGINT, containment DOUBLE"
 _LARGEST_WINDOW = 256
 
 
+class _Index(NamedTuple):
+    """The items of one block that have shingles of one ``width``, and their shingle ``sets``.
+
+    The hash functions multiply by odd ``factors``. ``signature`` lists the shingles that give the
+    items' MinHashes, with their ``owners``. Each size partition has, under the length of its
+    windows, a sieve of its MinHashes' low bits, which turns most windows away in one lookup.
+    """
+
+    width: int
+    item_ids: np.ndarray
+    sets: ragged.Ragged
+    factors: np.ndarray
+    signature: np.ndarray
+    owners: np.ndarray
+    sieves: dict[int, np.ndarray]
+
+
 def find_items(
     docs: DataFrame,
     items: DataFrame,
@@ -91,13 +109,8 @@ def _words(texts: pa.Array) -> ragged.Ragged:
     return shingles.word_hashes(pc.utf8_lower(texts), shingles.SPACE_AND_PUNCTUATION)
 
 
-def _indexes(items: pa.Table, width: int, n_hashes: int) -> Iterator[dict]:
-    """An index for each shingle width that the items call for.
-
-    The hash functions multiply by odd ``factors``. ``signature`` lists the shingles that give the
-    items' MinHashes, with their ``owners``. Each size partition has, under the length of its
-    windows, a sieve of its MinHashes' low bits, which turns most windows away in one lookup.
-    """
+def _indexes(items: pa.Table, width: int, n_hashes: int) -> Iterator[_Index]:
+    """An index for each shingle width that the items call for."""
     words, word_bounds = _words(items["text"])
     widths = np.minimum(np.diff(word_bounds), width)
     factors = shingles.mix(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
@@ -119,61 +132,73 @@ def _indexes(items: pa.Table, width: int, n_hashes: int) -> Iterator[dict]:
             for window, sieve in sieves.items():
                 sieve[least[windows == window] & (len(sieve) - 1)] = True
         order = np.flatnonzero(is_least)[np.argsort(sets[is_least])]
-        yield {
-            "width": own_width,
-            "factors": factors,
-            "sieves": sieves,
-            "signature": sets[order],
-            "owners": owners[order],
-            "item_ids": items["item_id"].to_numpy()[chosen],
-            "sets": (sets, bounds),
-        }
+        yield _Index(
+            width=own_width,
+            item_ids=items["item_id"].to_numpy()[chosen],
+            sets=(sets, bounds),
+            factors=factors,
+            signature=sets[order],
+            owners=owners[order],
+            sieves=sieves,
+        )
 
 
 def _search(indexes: Broadcast, min_percent: int, batches: ragged.Batches) -> ragged.Batches:
     for slab in ragged.slabs(batches, "text", 1 << 20):
-        words = _words(slab["text"])
+        doc_ids, words = slab["doc_id"].to_numpy(), _words(slab["text"])
         for index in indexes.value:
-            hashes, bounds = shingles.shingle_hashes(*words, index["width"])
-            docs, items = _candidates(index, hashes, bounds)
-            shared = _count_shared(index, hashes, bounds, docs, items)
-            sizes = np.diff(index["sets"][1])[items]
-            columns = [slab["doc_id"].take(docs), index["item_ids"][items], shared / sizes]
-            matches = pa.record_batch(columns, ["doc_id", "item_id", "containment"])
-            yield matches.filter(100 * shared >= min_percent * sizes)
-
-
-def _candidates(index: dict, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of a document and an item that agree on a MinHash, ordered by document.
+            hashes, bounds = shingles.shingle_hashes(*words, index.width)
+            for doc, items in _candidates(index, hashes, bounds):
+                shared, sizes = _count_shared(index, items, hashes[bounds[doc] : bounds[doc + 1]])
+                found = np.flatnonzero(100 * shared >= min_percent * sizes)
+                if len(found):
+                    yield pa.record_batch(
+                        {
+                            "doc_id": np.full(len(found), doc_ids[doc]),
+                            "item_id": index.item_ids[items[found]],
+                            "containment": shared[found] / sizes[found],
+                        }
+                    )
+
+
+def _sieved_places(index: _Index, hashes: np.ndarray) -> np.ndarray:
+    """Where the shingles lie that give a window a MinHash which some item may have, in order.
 
     Windows run on across the ends of documents, and a MinHash counts for the one that gave it.
     """
     padded = np.resize(hashes.astype(np.uint32), len(hashes) + -len(hashes) % _LARGEST_WINDOW)
-    places = [np.zeros(0, np.int64)]
-    for factor in index["factors"]:
+    passes = np.zeros(len(padded), bool)
+    for factor in index.factors:
         least = permuted = padded * factor
-        for window, sieve in index["sieves"].items():
+        for window, sieve in index.sieves.items():
             while len(least) * window > len(padded):
                 least = np.minimum(least[0::2], least[1::2])
             hits = np.flatnonzero(sieve.take(least & (len(sieve) - 1)))
-            places.append(hits * window + permuted.reshape(-1, window)[hits].argmin(axis=1))
-    places = np.unique(np.concatenate(places))
-    places = places[places < len(hashes)]
-    first = np.searchsorted(index["signature"], hashes[places])
-    counts = np.searchsorted(index["signature"], hashes[places], "right") - first
-    docs = np.repeat(np.searchsorted(bounds, places, "right") - 1, counts)
-    items, n_items = index["owners"][ragged.ranges(first, counts)], len(index["item_ids"])
-    return np.divmod(np.unique(docs * n_items + items), n_items)
-
-
-def _count_shared(
-    index: dict, hashes: np.ndarray, bounds: np.ndarray, docs: np.ndarray, items: np.ndarray
-) -> np.ndarray:
-    """For each pair, how many of the item's shingles are anywhere in the document."""
-    shared = np.zeros(len(docs), np.int64)
+            passes[hits * window + permuted.reshape(-1, window)[hits].argmin(axis=1)] = True
+    return np.flatnonzero(passes[: len(hashes)])
+
+
+def _candidates(
+    index: _Index, hashes: np.ndarray, bounds: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each document that agrees with items on a MinHash, and those items.
+
+    A phrase may be in most items and all over the documents. Taking one document at a time, and
+    each of its shingles once, keeps the list of candidates within the size of the index.
+    """
+    places = _sieved_places(index, hashes)
+    entries = np.searchsorted(index.signature[:-1], hashes[places])
+    agrees = index.signature[entries] == hashes[places]
+    docs, entries = np.searchsorted(bounds, places[agrees], "right") - 1, entries[agrees]
     for first, last in pairwise(ragged.run_bounds(docs)):
-        held = np.sort(hashes[bounds[docs[first]] : bounds[docs[first] + 1]])
-        wanted, wanted_bounds = ragged.take_rows(*index["sets"], items[first:last])
-        is_held = held[np.searchsorted(held[:-1], wanted)] == wanted
-        shared[first:last] = np.diff(ragged.bounds_of(is_held)[wanted_bounds])
-    return shared
+        starts = np.unique(entries[first:last])
+        ends = np.searchsorted(index.signature, index.signature[starts], "right")
+        yield docs[first], np.unique(index.owners[ragged.ranges(starts, ends - starts)])
+
+
+def _count_shared(index: _Index, items: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How many of each item's shingles are among those ``held`` by a document, and of how many."""
+    held = np.sort(held)
+    wanted, bounds = ragged.take_rows(*index.sets, items)
+    is_held = held[np.searchsorted(held[:-1], wanted)] == wanted
+    return np.diff(ragged.bounds_of(is_held)[bounds]), np.diff(bounds)

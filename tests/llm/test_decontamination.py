@@ -58,6 +58,13 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(1,), (2,), (4,), (5,)]
 
 
+def test_a_phrase_in_every_item_and_all_over_a_document(spark):
+    opening = "which of the following is"
+    items = items_of(spark, [(n, f"{opening} w{n}") for n in range(20_000)])
+    docs = documents(spark, [(1, f"{opening} " * 100_000 + "w7"), (2, f"{opening} clean")])
+    assert rows_of(find_items(docs, items)) == [(1, 7, 1.0)]
+
+
 def test_empty_tables(spark):
     assert find_items(documents(spark, []), items_of(spark, [(1, "a")])).count() == 0
     assert drop_contaminated(documents(spark, [(1, "a")]), items_of(spark, [])).count() == 1
