@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nightmiles.functions.distance import DISTANCE_DECIMALS
 from nightmiles.operators.joins import Lookup, lookup_join
 from nightmiles.operators.place_search import PlaceIndex, located_places
-from nightmiles.session import materialize
+from nightmiles.session import materialize, spread
 
 MAX_LEG_MILES = 15.0
 
@@ -65,11 +65,14 @@ def _search(first_legs: DataFrame, legs: DataFrame) -> DataFrame:
     """Extend the routes that just got shorter, a few legs per step, until none gets shorter.
 
     A home none of whose routes got shorter is finished, and takes no part in later steps.
+    A home has at most one route per stop, so routes can be partitioned by home. With broadcast
+    exits, all legs of a step then run on that one partitioning, without another shuffle.
     """
     exits = legs.groupBy("stop").agg(F.collect_list(F.struct("next_stop", "leg")).alias("exits"))
     onward, finished = Lookup(materialize(exits), ["stop"]), []
     active = materialize(first_legs.withColumn("is_fresh", F.lit(True)))
     while not (finished and active.isEmpty()):
+        active = spread(active, "home")
         for _ in range(_LEGS_PER_STEP):
             active = _one_leg_further(onward.join(active))
         goes_on = F.bool_or("is_fresh").over(Window.partitionBy("home"))

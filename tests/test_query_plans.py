@@ -110,6 +110,14 @@ def test_no_step_pairs_all_rows_when_nothing_may_be_broadcast(spark, awkward_dir
     assert not any(re.search("Cartesian|NestedLoop", plan.toString()) for plan in computed)
 
 
+def test_a_step_of_the_route_search_shuffles_once(spark, awkward_dir, computed):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        all_jobs()["places_reached_by_hops"](spark, awkward_dir)
+    plans = [plan.toString().partition("== Initial Plan ==")[0] for plan in computed]
+    steps = [plan for plan in plans if "AS goes_on" in plan]
+    assert steps and all(plan.count("Exchange hashpartitioning") == 1 for plan in steps)
+
+
 def test_an_upload_pass_looks_only_at_the_dates_that_land(spark, tmp_path, computed):
     uploader = Uploader(FactTable(spark, str(tmp_path / "table")), str(tmp_path / "state"))
     markers = frame(spark, "markers", [(1, "2021-01-01-00")])
