@@ -88,7 +88,8 @@ def scan_licenses(
     ``score`` is 1 with a phrase, or else the best containment of a matching block, or else 0.
 
     A null or empty text has no words and no labels. Repeated rows each get their own result. Rows
-    without an id are left out, other columns are ignored, and an empty table gives no rows.
+    without an id are left out, other columns are ignored, and an empty table gives no rows. A
+    phrase or template without words matches nothing.
     """
     scanned = _scan(docs, phrases, templates)
     matches = _containment_join(scanned, templates, min_percent)
@@ -136,7 +137,9 @@ def _scan(docs: DataFrame, phrases: Mapping[str, str], templates: Templates) ->
 
     nowhere = F.array().cast("ARRAY<STRUCT<start: BIGINT, label: STRING>>")
     places = [
-        F.coalesce(_places(words_of(phrase), label), nowhere) for phrase, label in phrases.items()
+        F.coalesce(_places(words, label), nowhere)
+        for phrase, label in phrases.items()
+        if (words := words_of(phrase))
     ]
     scanned = split.withColumn("words", F.flatten("blocks")).select(
         F.monotonically_increasing_id().alias("row_id"),

@@ -77,3 +77,9 @@ def test_empty_table_and_no_templates(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
     found = licenses.scan_licenses(documents(spark, [(1, "cc by")]), templates=[])
     assert rows_of(found, "labels") == [("cc-by",)]
+
+
+def test_phrases_and_templates_without_words_match_nothing(spark):
+    docs = documents(spark, [(1, "Free to use!"), (2, "--")])
+    found = licenses.scan_licenses(docs, {"--": "dashes", "free to use": "free"}, [("blank", "")])
+    assert rows_of(found, "doc_id", "labels") == [(1, "free"), (2, "")]
