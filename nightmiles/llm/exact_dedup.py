@@ -20,8 +20,9 @@ def group_copies(docs: DataFrame, keep: Keep = "smallest", hash_bytes: int = 16)
 
     Rows are copies if their texts have the same bytes, and ``keep`` says which id of a group stays.
     The content hash is the first ``hash_bytes`` of the text's SHA-256. It only finds candidates,
-    so a shorter one costs time but gives the same result. A text whose hash is unique is not
-    shuffled, and a repeated text only once per input partition, however often it occurs there.
+    so a shorter one costs time but gives the same result. A repeated text is shuffled once per
+    input partition, however often it occurs there. A Bloom filter spares the unique ones that
+    shuffle, but ever fewer of them beyond some ten million groups of copies.
 
     A null text equals the empty one. Repeated rows each count and each get a result. Rows without
     an id are left out, other columns are ignored, and an empty table gives an empty result.
