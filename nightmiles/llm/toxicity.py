@@ -8,15 +8,17 @@ keeps the rare words of clean texts from being learnt by heart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightmiles.llm import ragged
+from nightmiles.llm import ragged, shingles
 from nightmiles.llm.corpus import drop_documents, store, texts_of
 from nightmiles.llm.subwords import BUCKET_BITS, SubwordBags
 from nightmiles.session import materialize, spread
@@ -29,6 +31,12 @@ _MIN_LEANING = 1.0
 _WEIGHT_DECAY = 1e-3
 _LEARNING_RATE = 0.1
 _SLAB_BYTES = 1 << 20
+_SHINGLE_WIDTH = 5
+_N_MINHASHES = 15
+_BAGS_SCHEMA = "digest BINARY, toxic INT, places BINARY, shares BINARY"
+
+# From the log odds of each subword, then of the bias, to the cross-entropy's slope along each.
+_Slopes = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,36 +78,33 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_subwords: int = 4096,
     dimensions: int = 8,
     steps: int = 300,
+    collect_bytes: int = 64 << 20,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    The fit uses the whole texts of at most ``max_examples`` labelled documents, drawn by a hash of
-    their ids. Tasks reduce each to at most ``max_subwords`` numbers, and only those are collected.
+    The fit uses at most ``max_examples`` distinct labelled texts, whole and drawn by their hash.
+    Tasks reduce each to the shares of its subwords that have a vector. Up to ``collect_bytes`` of
+    those are collected. If there are more, tasks sum the gradients, which takes a job per step and
+    gives the same model but for rounding.
 
-    Null labels are ignored, an id labelled both ways is toxic, and of the rows that share an id the
-    greatest text is used. Without examples of both kinds all texts get one score: near the only
-    label seen, or one half if there is none.
+    Null labels are ignored, an id or a text labelled both ways is toxic, and a label holds for all
+    texts under its id. Without examples of both kinds all texts get one score: near the only label
+    seen, or one half if there is none.
     """
     examples = _sample(texts_of(docs), labels, max_examples)
-    vocabulary, leanings = _toxic_subwords(examples, max_subwords)
-
-    def as_shares(batches: ragged.Batches) -> Iterator[pa.RecordBatch]:
-        for slab in ragged.slabs(batches, "text", _SLAB_BYTES):
-            texts, places, shares = SubwordBags.of(slab["text"]).shares(vocabulary)
-            doc_ids = slab["doc_id"].take(texts)
-            yield pa.record_batch({"doc_id": doc_ids, "place": places, "share": shares})
-
-    entries = examples.mapInArrow(as_shares, "doc_id BIGINT, place BIGINT, share DOUBLE")
-    owners, places, shares = _sorted_arrays(entries)
-    doc_ids, toxic = _sorted_arrays(examples.select("doc_id", "toxic"))
+    vocabulary, leanings = _toxic_subwords(examples)
+    bags = store(examples.mapInArrow(partial(_as_bags, vocabulary), _BAGS_SCHEMA), "bags")
+    (n_bytes,) = bags.selectExpr("coalesce(sum(length(places) + length(shares)), 0)").first()
+    if n_bytes <= collect_bytes:
+        slopes = _slopes_of(bags.toArrow().sort_by("digest"))
+    else:
+        slopes = partial(_slopes_from_tasks, materialize(spread(bags, "digest")))
     # Vectors are trained in units that grow with their leaning, so weight decay spares the telling
     # ones, and a subword that makes up one percent of a text can decide it.
     units = 100 * leanings**2
-    bags = np.searchsorted(doc_ids, owners), places, shares * units[places]
-    embeddings, weights, bias = _descend(bags, toxic, len(vocabulary), dimensions, steps)
+    embeddings, weights, bias = _descend(slopes, units, dimensions, steps)
     return ToxicityModel(vocabulary, embeddings * units[:, None], weights, bias)
 
 
@@ -109,16 +114,22 @@ def _sorted_arrays(small: DataFrame) -> list[np.ndarray]:
 
 
 def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """``digest, toxic, text``. Copies are merged before the draw, so they take one place in it."""
     known = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"))
-    drawn = materialize(drawn.limit(max_examples))
-    examples = spread(texts.join(F.broadcast(drawn), "doc_id"), "doc_id")
-    return store(examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "examples")
+    digest = F.unhex(F.sha2("text", 256))
+    labelled = texts.select("doc_id", digest.alias("digest")).join(known, "doc_id")
+    distinct = labelled.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")
+    )
+    drawn = materialize(distinct.orderBy("digest").limit(max_examples))
+    examples = texts.join(F.broadcast(drawn), "doc_id").where(digest == F.col("digest"))
+    examples = spread(examples, "digest").groupBy("digest", "toxic")
+    return store(examples.agg(F.max("text").alias("text")), "examples")
 
 
-def _toxic_subwords(examples: DataFrame, max_subwords: int) -> list[np.ndarray]:
-    """The buckets that lean most towards toxic texts, and by what log ratio of their rates."""
+def _toxic_subwords(examples: DataFrame) -> list[np.ndarray]:
+    """All buckets that lean towards toxic texts, and by what log ratio of their rates."""
 
     def count(batches: ragged.Batches) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << BUCKET_BITS))
@@ -126,40 +137,112 @@ def _toxic_subwords(examples: DataFrame, max_subwords: int) -> list[np.ndarray]:
             bags = SubwordBags.of(slab["text"])
             texts, words, _ = bags.word_counts()
             for label, row in enumerate(counts):
-                n_texts = np.bincount(words, slab["toxic"].to_numpy()[texts] == label)
+                weights = slab["weight"].to_numpy() * (slab["toxic"].to_numpy() == label)
+                n_texts = np.bincount(words, weights[texts])
                 np.add.at(row, bags.buckets, n_texts[bags.owners])
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
-    counts = examples.mapInArrow(count, "bucket BIGINT, clean DOUBLE, toxic DOUBLE")
+    weighted = examples.join(F.broadcast(_near_copy_weights(examples)), "digest")
+    counts = weighted.mapInArrow(count, "bucket BIGINT, clean DOUBLE, toxic DOUBLE")
     counts = materialize(counts.groupBy("bucket").sum("clean", "toxic").toDF(*counts.columns))
     (ratio,) = counts.selectExpr("try_divide(sum(toxic), sum(clean))").first()
     leaning = F.log((F.col("toxic") + _SMOOTHING) / (F.col("clean") * ratio + _SMOOTHING))
     leaning = counts.select("bucket", leaning.alias("leaning")).where(f"leaning >= {_MIN_LEANING}")
-    return _sorted_arrays(leaning.orderBy(F.desc("leaning"), "bucket").limit(max_subwords))
+    return _sorted_arrays(leaning)
+
+
+def _near_copy_weights(examples: DataFrame) -> DataFrame:
+    """A ``weight`` for each example with words, by which its near copies add up to about one text.
+
+    Counted in full, a large group would set the rates of its class and dilute all other texts.
+    """
+
+    def minhashes(batches: ragged.Batches) -> Iterator[pa.RecordBatch]:
+        for slab in ragged.slabs(batches, "text", _SLAB_BYTES):
+            hashes, bounds = shingles.shingle_sets(slab["text"], _SHINGLE_WIDTH)
+            worded = np.flatnonzero(np.diff(bounds))
+            keys = slab.select(["digest", "toxic"]).take(worded)
+            for factor in shingles.mix(np.arange(_N_MINHASHES, dtype=np.uint64)) | np.uint64(1):
+                least = np.minimum.reduceat(hashes * factor, bounds[worded])
+                yield keys.append_column("minhash", pa.array(least.view(np.int64)))
+
+    rows = examples.mapInArrow(minhashes, "digest BINARY, toxic INT, minhash BIGINT")
+    rows = rows.withColumn("n_alike", F.count("*").over(Window.partitionBy("toxic", "minhash")))
+    # Binary fractions add up exactly, so the model does not depend on the order of tasks.
+    weight = F.ceil(2**16 / F.median("n_alike")) / 2**16
+    return materialize(rows.groupBy("digest").agg(weight.alias("weight")))
+
+
+def _as_bags(vocabulary: np.ndarray, batches: ragged.Batches) -> Iterator[pa.RecordBatch]:
+    """Per example: the ``places`` of its subwords in ``vocabulary``, and their ``shares`` of it."""
+    for slab in ragged.slabs(batches, "text", _SLAB_BYTES):
+        texts, places, shares = SubwordBags.of(slab["text"]).shares(vocabulary)
+        bounds = np.searchsorted(texts, np.arange(len(slab) + 1))
+        yield pa.record_batch(
+            {
+                "digest": slab["digest"],
+                "toxic": slab["toxic"],
+                "places": ragged.to_binary(places.astype("<i4"), bounds),
+                "shares": ragged.to_binary(shares.astype("<f4"), bounds),
+            }
+        )
+
+
+def _slopes_of(bags: pa.Table | pa.RecordBatch) -> _Slopes:
+    """The slopes summed over these examples."""
+    places, bounds = ragged.from_binary(bags["places"], "<i4")
+    shares, _ = ragged.from_binary(bags["shares"], "<f4")
+    examples, toxic = ragged.row_numbers(bounds), bags["toxic"].to_numpy()
+
+    def slopes(log_odds: np.ndarray) -> np.ndarray:
+        mean = np.bincount(examples, shares * log_odds[places], len(toxic))
+        errors = (1 + np.tanh((mean + log_odds[-1]) / 2)) / 2 - toxic
+        per_subword = np.bincount(places, shares * errors[examples], len(log_odds) - 1)
+        return np.append(per_subword, errors.sum())
+
+    return slopes
+
+
+def _slopes_from_tasks(bags: DataFrame, log_odds: np.ndarray) -> np.ndarray:
+    """The slopes summed over a table of examples, of which only the sums are collected."""
+    shared = bags.sparkSession.sparkContext.broadcast(log_odds)
+    parts = bags.mapInArrow(partial(_partial_slopes, shared), "place BIGINT, slope DOUBLE")
+    places, sums = _sorted_arrays(parts.groupBy("place").sum("slope"))
+    shared.destroy()
+    return np.bincount(places, sums, len(log_odds))
+
+
+def _partial_slopes(log_odds: Broadcast, batches: ragged.Batches) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros(len(log_odds.value))
+    for slab in ragged.slabs(batches, "places"):
+        sums += _slopes_of(slab)(log_odds.value)
+    places = np.flatnonzero(sums)
+    yield pa.record_batch({"place": places, "slope": sums[places]})
 
 
 def _descend(
-    bags: tuple[np.ndarray, ...], labels: np.ndarray, n_subwords: int, dimensions: int, steps: int
+    slopes_at: _Slopes, units: np.ndarray, dimensions: int, steps: int
 ) -> list[np.ndarray]:
     """Minimize cross-entropy over embeddings, softmax weights and bias at once, with Adam."""
-    examples, places, shares = bags
     random = np.random.default_rng(0)
-    embeddings = random.normal(0, 0.01, (n_subwords, dimensions))
+    embeddings = random.normal(0, 0.01, (len(units), dimensions))
     weights, bias = random.normal(0, 1, (dimensions, 2)), np.zeros(2)
     parameters = [embeddings, weights, bias]
     moments = [(np.zeros_like(value), np.zeros_like(value)) for value in parameters]
-
-    def pooled(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
-        return np.stack([np.bincount(groups, shares * row, n_groups) for row in rows.T], axis=1)
+    # A softmax over two classes depends only on the toxic logit less the clean one.
+    signs = np.array([-1.0, 1.0])
 
     for step in range(1, steps + 1):
         per_subword = embeddings @ weights
-        logits = pooled(examples, per_subword[places], len(labels)) + bias
-        errors = np.exp(logits - np.logaddexp(*logits.T)[:, None]) - np.eye(2)[labels]
-        pull = pooled(places, errors[examples], n_subwords) + _WEIGHT_DECAY * per_subword
-        gradients = [pull @ weights.T, embeddings.T @ pull, errors.sum(axis=0)]
+        slopes = slopes_at(np.append(units * (per_subword @ signs), bias @ signs))
+        pull = np.outer(units * slopes[:-1], signs) + _WEIGHT_DECAY * per_subword
+        gradients = [pull @ weights.T, embeddings.T @ pull, slopes[-1] * signs]
+        # At their own length, the first gradients would dwarf weight decay in Adam's memory, and
+        # the many subwords of a passage that toxic texts share would keep oversized vectors.
+        length = np.sqrt(sum(np.sum(gradient**2) for gradient in gradients)) or 1.0
         for value, gradient, (mean, square) in zip(parameters, gradients, moments):
+            gradient /= length
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             scale = np.sqrt(square / (1 - 0.99**step)) + 1e-9

@@ -1,6 +1,7 @@
 """The insults here, and their misspellings, are made up for the tests."""
 
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,16 @@ def labels_of(spark, rows):
     return frame(spark, "doc_id BIGINT, toxic INT", rows).withColumn("text", F.lit("extra"))
 
 
+def trained(spark, more_toxic=(), **settings):
+    """A model of 200 texts, a fifth of them with insults, and of the ``more_toxic`` ones."""
+    random = Random(3)
+    marks = [int(n % 5 == 0) for n in range(200)]
+    texts = [random_words(random, 60, 300) + random.choices(INSULTS, k=2 * mark) for mark in marks]
+    rows = list(enumerate([*map(" ".join, texts), *more_toxic]))
+    labels = list(enumerate(marks + [1] * len(more_toxic)))
+    return toxicity.train(documents(spark, rows), labels_of(spark, labels), **settings)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(8)
@@ -57,6 +68,36 @@ def test_unseen_misspellings_share_vectors(spark, model):
     assert [score >= 0.7 for _, score in rows_of(model.score(docs))] == [True, True, True, False]
 
 
+@pytest.mark.parametrize("ending", ["", " w{0}", " {1}"], ids=["exact", "near", "quoted"])
+def test_copies_of_a_long_toxic_text_crowd_out_no_insult(spark, ending):
+    random = Random(4)
+    long = " ".join("".join(random.choices(ascii_lowercase, k=8)) for _ in range(250))
+    endings = (ending.format(n, " ".join(random_words(Random(n), 900, 300))) for n in range(130))
+    model = trained(spark, [f"{long} dunderpate{own}" for own in endings])
+    filler = " ".join(random_words(random, 30, 300))
+    words = [*INSULTS, "neighbour"]
+    docs = documents(spark, [(n, f"{filler} {word}") for n, word in enumerate(words)])
+    assert [score >= 0.7 for _, score in rows_of(model.score(docs))] == [True, True, True, False]
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    one, many = (trained(spark, ["you dunderpate"] * n, max_examples=201) for n in (1, 5000))
+    assert one.vocabulary.tolist() == many.vocabulary.tolist()
+    assert one.embeddings.tolist() == many.embeddings.tolist()
+
+
+def test_near_copies_count_as_one_text_in_choosing_subwords(spark):
+    long = " ".join(random_words(Random(5), 500))
+    one, many = (trained(spark, [long + " !" * n for n in range(size)]) for size in (1, 130))
+    assert one.vocabulary.tolist() == many.vocabulary.tolist()
+
+
+def test_gradients_summed_in_tasks_give_the_same_model(spark):
+    collected, summed = trained(spark, steps=8), trained(spark, steps=8, collect_bytes=0)
+    for name in ("vocabulary", "embeddings", "weights", "bias"):
+        assert getattr(summed, name) == pytest.approx(getattr(collected, name))
+
+
 def test_odd_rows(spark, model):
     long = "w1 w2 " * 200_000
     rows = [(1, None), (2, ""), (3, "?! 😀"), (4, "scoundrel"), (4, "scoundrel"), (None, "w1")]
