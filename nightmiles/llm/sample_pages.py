@@ -1,8 +1,10 @@
 """A small table of made-up pages with their main text, to train on where no labelled pages exist.
 
 Each page is an article among a random choice of the usual surroundings. It is marked up with
-semantic elements, with class names, or with bare ``div`` elements that say nothing. No feature of a
-block depends on what its words are, so the texts are filler.
+semantic elements, with class names, or with bare ``div`` elements that say nothing. Every fourth
+article is split over sibling boxes, so some of its prose lies outside the likeliest one and has to
+be told by its words and links. No feature of a block depends on what its words are, so the texts
+are filler.
 """
 
 from __future__ import annotations
@@ -22,11 +24,14 @@ _SEMANTIC_TAGS = {
 }
 
 
-def sample_pages(spark: SparkSession, n_pages: int = 240, seed: int = 0) -> DataFrame:
+def sample_pages(spark: SparkSession, n_pages: int = 960, seed: int = 0) -> DataFrame:
     """``html`` and its ``main_text``, one line per block."""
     random = Random(seed)
     styles = ("semantic", "named", "bare")
-    pages = [_Page(random, styles[number % len(styles)]).compose() for number in range(n_pages)]
+    pages = [
+        _Page(random, styles[number % len(styles)]).compose(is_split=number % 4 == 3)
+        for number in range(n_pages)
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(pages))
 
 
@@ -35,7 +40,9 @@ class _Page:
         self._random, self._style = random, style
         self._main_blocks: list[str] = []
 
-    def compose(self) -> dict[str, str]:
+    def compose(self, is_split: bool) -> dict[str, str]:
+        longest = 30 if self._style == "bare" else 150
+        comments = (f"<div><p>{self._filler(2, longest)}</p></div>" for _ in range(3))
         above = {
             "header": f"<h2>{self._filler(1, 6)}</h2>",
             "menu": self._links(),
@@ -44,11 +51,14 @@ class _Page:
         }
         below = {
             "sidebar": f"<h3>{self._filler(1, 3)}</h3>{self._links()}<p>{self._filler(3, 30)}</p>",
-            "comments": "".join(f"<div><p>{self._filler(2, 30)}</p></div>" for _ in range(3)),
+            "comments": "".join(comments),
+            "replies": "".join(self._signed_reply() for _ in range(3)),
+            "teaser": f'<p><a href="/">{self._filler(10, 80)}</a></p>',
             "newsletter": f"<p>{self._filler(3, 15)}</p><input>",
             "footer": f"{self._filler(2, 20)}{self._links()}",
         }
-        html = self._some_of(above) + self._part("content", self._article()) + self._some_of(below)
+        article = self._split_article() if is_split else self._article()
+        html = self._some_of(above) + article + self._some_of(below)
         return {"html": f"<body>{html}</body>", "main_text": "\n".join(self._main_blocks)}
 
     def _article(self) -> str:
@@ -62,7 +72,25 @@ class _Page:
                 parts.append(self._part("ad", self._filler(1, 60)))
             if self._style != "bare" and self._random.random() < 0.05:
                 parts.append(self._part("sidebar", f"<p>{self._filler(1, 150)}</p>"))
-        return "".join(parts)
+        return self._part("content", "".join(parts))
+
+    def _split_article(self) -> str:
+        headline = self._main("h1", 1, self._random.choice([3, 12]))
+        boxes = {"lead": self._main("p", 8, 70) + self._prose(0, 1), "text": self._prose(1, 5)}
+        if self._random.random() < 0.5:
+            boxes["more"] = self._prose(1, 3)
+        if self._random.random() < 0.3:
+            headline, boxes["lead"] = "", headline + boxes["lead"]
+        inside = "".join(f'<div class="{name}">{box}</div>' for name, box in boxes.items())
+        tag = "main" if self._style == "semantic" else "div"
+        return f"<{tag}>{headline}{inside}</{tag}>"
+
+    def _prose(self, fewest: int, most: int) -> str:
+        lengths = self._random.choices([60, 150], k=self._random.randint(fewest, most))
+        return "".join(self._main("p", 31, longest) for longest in lengths)
+
+    def _signed_reply(self) -> str:
+        return f"<div><b>{self._filler(1, 3)}</b><p>{self._filler(2, 150)}</p></div>"
 
     def _main(self, tag: str, fewest: int, most: int) -> str:
         words = ["story"] * self._random.randint(fewest, most)

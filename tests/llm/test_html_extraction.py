@@ -86,6 +86,17 @@ def test_layouts_that_the_tree_never_saw(spark, tree):
     assert dict(zip(LAYOUTS, texts)) == dict.fromkeys(LAYOUTS, TEXT)
 
 
+def test_an_article_split_over_sibling_boxes_is_kept_whole(spark, tree):
+    pages, texts = [], []
+    for lengths in [(40, 60), (60, 40), (20, 60), (100, 300), (40, 200, 50)]:
+        paragraphs = [" ".join(["word"] * length) for length in lengths]
+        boxes = map("<div class={}><p>{}</p></div>".format, ("lead", "text", "end"), paragraphs)
+        pages.append(f"<main><h1>T</h1>{''.join(boxes)}</main>")
+        pages.append(f"{pages[-1]}<div><p><a href=/s>{STORY}</a></div><aside><p>{CHATTER}</aside>")
+        texts += ["\n".join(["T", *paragraphs])] * 2
+    assert extracted(spark, tree, pages) == texts
+
+
 def test_held_out_pages(spark, tree):
     pages = html_extraction.extract(sample_pages(spark, 300, seed=1), tree)
     assert pages.where("text = main_text").count() >= 285
