@@ -54,8 +54,8 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.prefix_examples(read_table(spark, data_dir, "conversations"))
 
 
-def near_duplicates(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
-    """Each document's group of texts that are 80% alike, and on request its number of links."""
+def near_duplicates(spark: SparkSession, data_dir: str, count_links: bool = True) -> DataFrame:
+    """Each document's group of texts that are 80% alike, and by default its number of links."""
     return JaccardJoin().link(read_table(spark, data_dir, "documents"), count_links)
 
 

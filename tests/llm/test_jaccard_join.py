@@ -52,7 +52,16 @@ def families(seed):
 
 def test_query_matches_sql(spark):
     folder = data_folder("sf0.01")
-    assert_matches(queries.near_duplicates(spark, folder), cross_checks.NEAR_DUPLICATES_SQL, folder)
+    uncounted = queries.near_duplicates(spark, folder, count_links=False)
+    assert_matches(uncounted, cross_checks.NEAR_DUPLICATES_SQL, folder)
+
+
+def test_the_query_counts_links_by_default(spark, tmp_path):
+    text = " ".join(random_words(Random(1), 50))
+    rows = [(1, text), (2, text), (3, f"{text} more"), (4, "alone")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    linked = queries.near_duplicates(spark, str(tmp_path))
+    assert rows_of(linked, "doc_id", "n_links") == [(1, 2), (2, 2), (3, 2), (4, 0)]
 
 
 def test_link_counts_match_sql(spark):
