@@ -13,8 +13,9 @@ default, under five in a million at the threshold.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,29 +25,37 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightmiles.llm import ragged, shingles
-from nightmiles.llm.corpus import drop_documents, texts_of
+from nightmiles.llm.corpus import drop_documents, small_batches, texts_of
+from nightmiles.operators.key_bitmap import KeyBitmap
+from nightmiles.session import materialize
 
-_MATCHES_SCHEMA = "doc_id BIGINT, item_id BIGINT, containment DOUBLE"
+_MATCHES = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "containment": pa.float64()})
 _LARGEST_WINDOW = 256
+_SIEVE_BITS = 23
+_SLAB_BYTES = 1 << 20
 
 
 class _Index(NamedTuple):
-    """The items of one block that have shingles of one ``width``, and their shingle ``sets``.
+    """The items of one block that have shingles of one width, and their shingle ``sets``.
 
-    The hash functions multiply by odd ``factors``. ``signature`` lists the shingles that give the
-    items' MinHashes, with their ``owners``. Each size partition has, under the length of its
-    windows, a sieve of its MinHashes' low bits, which turns most windows away in one lookup.
+    ``signature`` lists the shingles that give the items' MinHashes, with their ``owners``.
     """
 
-    width: int
     item_ids: np.ndarray
-    sets: ragged.Ragged
-    factors: np.ndarray
+    sets: np.ndarray
+    bounds: np.ndarray
     signature: np.ndarray
     owners: np.ndarray
-    sieves: dict[int, np.ndarray]
+
+
+# A slot is the length of an item's windows, followed by the low bits of one of its MinHashes.
+_INDEXES = pa.schema(
+    dict.fromkeys(["block", "width"], pa.int64())
+    | dict.fromkeys([*_Index._fields, "slots"], pa.list_(pa.int64()))
+)
 
 
 def find_items(
@@ -60,19 +69,35 @@ def find_items(
     """``doc_id, item_id, containment`` where a document has ``min_percent`` of an item's shingles.
 
     Shingles have ``width`` words, or all words of a shorter item. Case and ASCII punctuation are
-    ignored. Items are indexed and broadcast in blocks of ``block_bytes`` of text plus one item.
-    Each block costs one scan of the documents, which are never shuffled.
+    ignored. Tasks index the items in blocks of about ``block_bytes`` of text, and only sieves of
+    bounded size are collected. However many blocks there are, the documents are scanned twice. A
+    text is shuffled only to the blocks in which it has a candidate.
 
     A null or wordless text matches nothing. Repeated items and documents each get their matches.
     Rows without an id are left out, other columns are ignored, and an empty table on either side
     gives no matches.
     """
-    spark, texts = docs.sparkSession, texts_of(docs)
-    found = []
-    for block in _blocks(texts_of(items, "item_id"), block_bytes):
-        indexes = spark.sparkContext.broadcast(list(_indexes(block, width, n_hashes)))
-        found.append(texts.mapInArrow(partial(_search, indexes, min_percent), _MATCHES_SCHEMA))
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _MATCHES_SCHEMA)
+    texts, items = texts_of(docs), texts_of(items, "item_id")
+    # The hash functions multiply by odd factors.
+    factors = shingles.mix(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    (n_bytes,) = items.selectExpr("coalesce(sum(octet_length(text) + 8), 1)").first()
+    n_blocks = math.ceil(n_bytes / block_bytes)
+    blocks = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+    indexes = materialize(
+        blocks.groupBy("block").applyInArrow(
+            lambda block: pa.Table.from_pylist(list(_indexes(block, width, factors)), _INDEXES),
+            from_arrow_schema(_INDEXES),
+        )
+    )
+    routes = _routes(texts, indexes, factors, max(n_bytes / n_blocks, _SLAB_BYTES))
+    suspects = KeyBitmap(routes.select("doc_id")).matching(texts).join(routes, "doc_id")
+    copies = indexes.drop("slots").join(F.broadcast(routes.drop("doc_id").distinct()), "block")
+    # Both sides stem from the routes, and need columns of their own to be told apart.
+    suspects, copies = (s.toDF(*s.columns).groupBy("block", "part") for s in (suspects, copies))
+    return suspects.cogroup(copies).applyInArrow(
+        lambda part, block: pa.Table.from_batches(_verify(part, block, min_percent), _MATCHES),
+        from_arrow_schema(_MATCHES),
+    )
 
 
 def flag_documents(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -93,61 +118,107 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     return drop_documents(docs, find_items(docs, items))
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    rows, n_bytes = [], 0
-    for item in items.toLocalIterator(prefetchPartitions=True):
-        rows.append(item.asDict())
-        n_bytes += len(item.text.encode()) + 8
-        if n_bytes >= block_bytes:
-            yield pa.Table.from_pylist(rows)
-            rows, n_bytes = [], 0
-    if rows:
-        yield pa.Table.from_pylist(rows)
-
-
 def _words(texts: pa.Array) -> ragged.Ragged:
     return shingles.word_hashes(pc.utf8_lower(texts), shingles.SPACE_AND_PUNCTUATION)
 
 
-def _indexes(items: pa.Table, width: int, n_hashes: int) -> Iterator[_Index]:
-    """An index for each shingle width that the items call for."""
+def _indexes(items: pa.Table, width: int, factors: np.ndarray) -> Iterator[dict]:
+    """An index for each shingle width that the items of a block call for."""
     words, word_bounds = _words(items["text"])
     widths = np.minimum(np.diff(word_bounds), width)
-    factors = shingles.mix(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
     for own_width in np.unique(widths[widths > 0]).tolist():
         chosen = np.flatnonzero(widths == own_width)
         own_words = ragged.take_rows(words, word_bounds, chosen)
         sets, bounds = shingles.as_sets(*shingles.shingle_hashes(*own_words, own_width))
-        owners = ragged.row_numbers(bounds)
+        sets, owners = sets.view(np.int64), ragged.row_numbers(bounds)
         windows = np.minimum(1 << np.log2(np.diff(bounds)).astype(int), _LARGEST_WINDOW)
-        sieves = {
-            int(window): np.zeros(1 << min(int(256 * n_hashes * count).bit_length(), 23), bool)
-            for window, count in zip(*np.unique(windows, return_counts=True))
-        }
-        is_least = np.zeros(len(sets), bool)
+        is_least, slots = np.zeros(len(sets), bool), []
         for factor in factors:
             hashes = sets.astype(np.uint32) * factor
             least = np.minimum.reduceat(hashes, bounds[:-1])
             is_least |= hashes == least[owners]
-            for window, sieve in sieves.items():
-                sieve[least[windows == window] & (len(sieve) - 1)] = True
+            slots.append(windows << _SIEVE_BITS | least % (1 << _SIEVE_BITS))
         order = np.flatnonzero(is_least)[np.argsort(sets[is_least])]
-        yield _Index(
-            width=own_width,
-            item_ids=items["item_id"].to_numpy()[chosen],
-            sets=(sets, bounds),
-            factors=factors,
-            signature=sets[order],
-            owners=owners[order],
-            sieves=sieves,
-        )
+        yield {
+            "block": items["block"][0].as_py(),
+            "width": own_width,
+            "item_ids": items["item_id"].to_numpy()[chosen],
+            "sets": sets,
+            "bounds": bounds,
+            "signature": sets[order],
+            "owners": owners[order],
+            "slots": np.concatenate(slots),
+        }
+
 
+def _sieves(indexes: DataFrame) -> dict[int, dict[int, np.ndarray]]:
+    """By shingle width and rising length of window: the low bits that some item's MinHash has.
 
-def _search(indexes: Broadcast, min_percent: int, batches: ragged.Batches) -> ragged.Batches:
-    for slab in ragged.slabs(batches, "text", 1 << 20):
+    Such a sieve turns most windows away in one lookup. A full one lets more pass, and loses none.
+    """
+    slots = indexes.select("width", F.explode("slots").alias("slot")).selectExpr(
+        "width",
+        f"shiftright(slot, {_SIEVE_BITS}) AS span",
+        f"shiftright(slot % {1 << _SIEVE_BITS}, 6) AS word",
+        "shiftleft(1L, int(slot % 64)) AS bits",
+    )
+    table = slots.groupBy("width", "span", "word").agg(F.bit_or("bits")).toArrow()
+    widths, windows, words, bits = (column.to_numpy() for column in table.columns)
+    sieves = {width: {} for width in np.unique(widths).tolist()}
+    for width, by_window in sieves.items():
+        for window in np.unique(windows[widths == width]).tolist():
+            own = (widths == width) & (windows == window)
+            packed = np.zeros((1 << _SIEVE_BITS) // 64, "<i8")
+            packed[words[own]] = bits[own]
+            sieve = np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool)
+            size = 1 << min(int(256 * np.count_nonzero(sieve)).bit_length(), _SIEVE_BITS)
+            by_window[window] = sieve.reshape(-1, size).any(axis=0)
+    return sieves
+
+
+def _routes(
+    texts: DataFrame, indexes: DataFrame, factors: np.ndarray, part_bytes: float
+) -> DataFrame:
+    """``doc_id, block, part`` for each block in which a document has a candidate.
+
+    Pairing with blocks, not items, keeps a phrase that is in most items from multiplying the rows.
+    A block's documents are dealt to parts of about ``part_bytes`` of text.
+    """
+    sieves = texts.sparkSession.sparkContext.broadcast(_sieves(indexes))
+    passed = texts.mapInArrow(
+        partial(_sieved_shingles, sieves, factors), "doc_id BIGINT, n_bytes INT, shingle BIGINT"
+    )
+    signatures = indexes.select("block", F.explode(F.array_distinct("signature")).alias("shingle"))
+    pairs = passed.join(signatures.hint("merge"), "shingle").groupBy("doc_id", "block")
+    with small_batches(texts):
+        pairs = materialize(pairs.agg(F.max("n_bytes").alias("n_bytes")))
+    parts = pairs.groupBy("block").agg(F.ceil(F.sum("n_bytes") / part_bytes).alias("n_parts"))
+    part = F.pmod(F.xxhash64("doc_id"), "n_parts").alias("part")
+    return pairs.join(F.broadcast(parts), "block").select("doc_id", "block", part)
+
+
+def _sieved_shingles(
+    sieves: Broadcast, factors: np.ndarray, batches: ragged.Batches
+) -> ragged.Batches:
+    """Each document's distinct shingles that pass a sieve."""
+    for slab in ragged.slabs(batches, "text", _SLAB_BYTES):
+        words, n_bytes = _words(slab["text"]), pc.binary_length(slab["text"]).cast(pa.int32())
+        keys = pa.record_batch({"doc_id": slab["doc_id"], "n_bytes": n_bytes})
+        for width, by_window in sieves.value.items():
+            hashes, bounds = shingles.shingle_hashes(*words, width)
+            places = _sieved_places(by_window, factors, hashes)
+            passed, bounds = shingles.as_sets(hashes[places], np.searchsorted(places, bounds))
+            owners = keys.take(ragged.row_numbers(bounds))
+            yield owners.append_column("shingle", pa.array(passed.view(np.int64)))
+
+
+def _verify(docs: pa.Table, indexes: pa.Table, min_percent: int) -> ragged.Batches:
+    for slab in ragged.slabs(docs.to_batches(), "text", _SLAB_BYTES):
         doc_ids, words = slab["doc_id"].to_numpy(), _words(slab["text"])
-        for index in indexes.value:
-            hashes, bounds = shingles.shingle_hashes(*words, index.width)
+        for row, width in enumerate(indexes["width"].to_pylist()):
+            index = _Index(*(indexes[name][row].values.to_numpy() for name in _Index._fields))
+            hashes, bounds = shingles.shingle_hashes(*words, width)
+            hashes = hashes.view(np.int64)
             for doc, items in _candidates(index, hashes, bounds):
                 shared, sizes = _count_shared(index, items, hashes[bounds[doc] : bounds[doc + 1]])
                 found = np.flatnonzero(100 * shared >= min_percent * sizes)
@@ -161,16 +232,18 @@ def _search(indexes: Broadcast, min_percent: int, batches: ragged.Batches) -> ra
                     )
 
 
-def _sieved_places(index: _Index, hashes: np.ndarray) -> np.ndarray:
+def _sieved_places(
+    sieves: dict[int, np.ndarray], factors: np.ndarray, hashes: np.ndarray
+) -> np.ndarray:
     """Where the shingles lie that give a window a MinHash which some item may have, in order.
 
     Windows run on across the ends of documents, and a MinHash counts for the one that gave it.
     """
     padded = np.resize(hashes.astype(np.uint32), len(hashes) + -len(hashes) % _LARGEST_WINDOW)
     passes = np.zeros(len(padded), bool)
-    for factor in index.factors:
+    for factor in factors:
         least = permuted = padded * factor
-        for window, sieve in index.sieves.items():
+        for window, sieve in sieves.items():
             while len(least) * window > len(padded):
                 least = np.minimum(least[0::2], least[1::2])
             hits = np.flatnonzero(sieve.take(least & (len(sieve) - 1)))
@@ -181,15 +254,14 @@ def _sieved_places(index: _Index, hashes: np.ndarray) -> np.ndarray:
 def _candidates(
     index: _Index, hashes: np.ndarray, bounds: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each document that agrees with items on a MinHash, and those items.
+    """Each document that holds a shingle of some items' signatures, and those items.
 
     A phrase may be in most items and all over the documents. Taking one document at a time, and
     each of its shingles once, keeps the list of candidates within the size of the index.
     """
-    places = _sieved_places(index, hashes)
-    entries = np.searchsorted(index.signature[:-1], hashes[places])
-    agrees = index.signature[entries] == hashes[places]
-    docs, entries = np.searchsorted(bounds, places[agrees], "right") - 1, entries[agrees]
+    entries = np.searchsorted(index.signature[:-1], hashes)
+    places = np.flatnonzero(index.signature[entries] == hashes)
+    docs, entries = np.searchsorted(bounds, places, "right") - 1, entries[places]
     for first, last in pairwise(ragged.run_bounds(docs)):
         starts = np.unique(entries[first:last])
         ends = np.searchsorted(index.signature, index.signature[starts], "right")
@@ -199,6 +271,6 @@ def _candidates(
 def _count_shared(index: _Index, items: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, ...]:
     """How many of each item's shingles are among those ``held`` by a document, and of how many."""
     held = np.sort(held)
-    wanted, bounds = ragged.take_rows(*index.sets, items)
+    wanted, bounds = ragged.take_rows(index.sets, index.bounds, items)
     is_held = held[np.searchsorted(held[:-1], wanted)] == wanted
     return np.diff(ragged.bounds_of(is_held)[bounds]), np.diff(bounds)

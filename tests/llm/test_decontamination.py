@@ -44,6 +44,23 @@ def test_whole_cut_and_scattered_items_equal_brute_force(spark, block_bytes):
     assert 100 < len(expected) < len(docs) and rows_of(found) == expected
 
 
+def test_many_blocks_of_items_take_no_more_scans_than_one(spark):
+    random = Random(6)
+    rows = [(n, " ".join(random_words(random, 20))) for n in range(40)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows)
+    docs = docs.mapInArrow(counted, docs.schema)
+    found = find_items(docs, items_of(spark, rows), block_bytes=600)
+    assert rows_of(found) == [(n, n, 1.0) for n, _ in rows]
+    assert n_read.value <= 2 * len(rows)
+
+
 def test_odd_rows(spark):
     item = "a b c d e f g h i"
     items = [(1, item), (1, item), (2, "Short Élan"), (3, None), (4, "?!"), (None, "clean")]
