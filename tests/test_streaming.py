@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from nightmiles.plans.registry import all_jobs
 from nightmiles.plans.services import folder_polling_service, pulses_to_reports
 from nightmiles.sources.fact_table import FactTable
+from nightmiles.sources.keyed_table import KeyedTable
 from nightmiles.sources.tables import stream_table
 from nightmiles.streaming.collector import collect
 from nightmiles.streaming.pulse_windows import PulseWindows
@@ -183,6 +184,23 @@ def test_only_its_own_device_releases_an_hour(spark, tmp_path):
     assert deliver(heard(1, "13:01", 0), heard(1, "13:20", 0)) == [(1, 1), (2, 2)]
 
 
+def test_hours_are_released_without_broadcasting_the_closed_minutes(spark, tmp_path, monkeypatch):
+    plans, upsert = [], KeyedTable.upsert
+
+    def note_plan(table, rows, batch_id):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        upsert(table, rows, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", note_plan)
+    for rows in ([heard(1, "10:00"), heard(1, "10:30")], [heard(1, "11:00"), heard(1, "11:30")]):
+        add_rows(tmp_path, "pulses", rows)
+        windows = PulseWindows(stream_table(spark, str(tmp_path), "pulses"), str(tmp_path / "out"))
+        windows.release_hours()
+    assert rows_of(windows.hours(), "hour_utc", "rotations") == [(at("2020-09-04 10:00"), 2)]
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_the_collector_files_late_pulses_and_moves_markers_on_idle_ticks(spark, tmp_path):
     for rows in ([heard(7, "10:01:05"), heard(7, "12:30", 0)], [heard(7, "10:00", 1, "23:00")] * 2):
         add_rows(tmp_path, "pulses", rows)
