@@ -3,18 +3,21 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from nightmiles.plans.registry import all_jobs
 from nightmiles.plans.services import folder_polling_service, pulses_to_reports
+from nightmiles.session import scoped_settings
 from nightmiles.sources.fact_table import FactTable
 from nightmiles.sources.keyed_table import KeyedTable
 from nightmiles.sources.tables import stream_table
+from nightmiles.streaming import pulse_windows
 from nightmiles.streaming.collector import collect
 from nightmiles.streaming.pulse_windows import PulseWindows
 from nightmiles.streaming.uploader import Uploader
@@ -201,6 +204,45 @@ def test_hours_are_released_without_broadcasting_the_closed_minutes(spark, tmp_p
     assert not any("Broadcast" in plan for plan in plans)
 
 
+def test_session_windows_get_a_long_spell_as_one_row(spark, tmp_path, monkeypatch):
+    queries, spells, wait_for = [], pulse_windows._spells, pulse_windows.wait_for
+
+    def count_rows(rows, gap_seconds):
+        return spells(rows.observe("given", F.count_if(F.col("weight") > 0)), gap_seconds)
+
+    monkeypatch.setattr(pulse_windows, "_spells", count_rows)
+    monkeypatch.setattr(pulse_windows, "wait_for", lambda run: queries.append(run) or wait_for(run))
+    times = [at("2020-09-04 10:00") + timedelta(seconds=n) for n in range(25_000)]
+    add_rows(tmp_path, "pulses", [(1, ts, 1, ts) for ts in times])
+    result = all_jobs()["stream_running_spells"](spark, str(tmp_path))
+    assert rows_of(result.drop("mph")) == [(1, times[0], times[-1], 25_000)]
+    assert queries[0].recentProgress[0].observedMetrics["given"][0] == 1
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 7, 1000])
+def test_spells_are_exact_however_pulses_are_folded(spark, tmp_path, monkeypatch, chunk_rows):
+    draw, feed = random.Random(0), []
+    for device_id in (None, 2**62, 2**62 + 1):
+        ts = at("2020-09-04 10:00")
+        for _ in range(100):
+            ts += timedelta(microseconds=draw.choice([0, 1, 4_999_999, 10_000_000, 10_000_001]))
+            arrival = ts + timedelta(seconds=draw.choice([0, 0, 0, 30, 600, 601]))
+            feed.append((device_id, ts, draw.choice([0, 1, 1, 1, 1]), arrival))
+    add_rows(tmp_path, "pulses", sorted(feed, key=lambda row: row[3]))
+    monkeypatch.setattr("nightmiles.streaming.stretches._CHUNK_ROWS", chunk_rows)
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        result = all_jobs()["stream_running_spells"](spark, str(tmp_path))
+    assert_matches_sql(result, "stream_running_spells", tmp_path)
+
+
+def test_a_spell_that_goes_on_closes_those_of_other_devices(spark, tmp_path):
+    times = [at("2020-09-04 10:00") + timedelta(seconds=10 * n) for n in range(70)]
+    add_rows(tmp_path, "pulses", [heard(1, "10:00"), *((2, ts, 1, ts) for ts in times)])
+    windows = PulseWindows(stream_table(spark, str(tmp_path), "pulses"), str(tmp_path / "out"))
+    windows.detect_spells()
+    assert rows_of(windows.spells()) == [(1, times[0], times[0], 1, None)]
+
+
 def test_the_collector_files_late_pulses_and_moves_markers_on_idle_ticks(spark, tmp_path):
     for rows in ([heard(7, "10:01:05"), heard(7, "12:30", 0)], [heard(7, "10:00", 1, "23:00")] * 2):
         add_rows(tmp_path, "pulses", rows)
