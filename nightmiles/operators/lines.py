export_hour_files: shuffle ordinary devices' lines once

Symptom: Exporting 0.05 GB of readings wrote and read 425 MB of shuffle.
Evidence: Counting equal lines took a 187 MB shuffle of its own and left 12.9 of 13.0 million rows. It also scattered each file's lines, so gathering them took 238 MB more.
Fix: Find the hubs by counting the device_id column, and count equal lines only for them, which keeps their lists bounded. All other lines go straight to their file's task.
Effect: at 1 GB of input CPU 1258 -> 526 s, shuffle 4.84 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.10 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 772 -> 201 MB; at 6 GB of input CPU 5814 -> 2918 s, shuffle 29.59 -> 11.33 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 6.58 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 1101 -> 783 s, shuffle 4.63 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.23 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 738 -> 336 MB.

@@ -6,6 +6,8 @@ repeated on each of their lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from nightmiles.functions.formats import (
     parse_count,
     parse_stamp,
 )
+from nightmiles.operators.hubs import split_off_hubs
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -85,10 +88,11 @@ def salvage_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def render_files(readings: DataFrame) -> DataFrame:
+def render_files(readings: DataFrame, hubs: Sequence[int] | None = None) -> DataFrame:
     """``(device_id, source_hour, n_lines, content)``: a clean file per device and stamped hour.
 
-    Equal lines are counted before the shuffle, so a file's task receives each distinct line once.
+    Equal lines are counted first, so a file's task receives each distinct line once. That takes a
+    shuffle of its own. If the ``hubs`` are known, the lines of all other devices skip it.
     """
     file = ["device_id", "source_hour"]
     second = F.pmod(F.unix_seconds("ts"), F.lit(HOUR))
@@ -96,10 +100,12 @@ def render_files(readings: DataFrame) -> DataFrame:
     text = """
         concat(stem, lpad(line.second DIV 60, 2, '0'), ':', lpad(line.second % 60, 2, '0'),
                'Z,', line.rotations, '\n')"""
+    lines = readings.withColumns({"source_hour": hour_start("ts"), "second": second})
+    of_hubs, others = split_off_hubs(lines.select(*file, "second", "rotations"), hubs)
     return (
-        readings.withColumns({"source_hour": hour_start("ts"), "second": second})
-        .groupBy(*file, "second", "rotations")
+        of_hubs.groupBy(*file, "second", "rotations")
         .agg(F.count("*").alias("n"))
+        .unionByName(others.withColumn("n", F.lit(1)))
         .groupBy(*file)
         .agg(
             F.sum("n").alias("n_lines"),

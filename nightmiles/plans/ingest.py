@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from nightmiles.functions.formats import hour_key
 from nightmiles.operators import hour_files
 from nightmiles.operators.hour_files import DEVICE_HOUR
+from nightmiles.operators.hubs import find_hubs
 from nightmiles.operators.lines import judge_lines, render_files
 from nightmiles.operators.readings import judge_readings, repeated_instants
 from nightmiles.operators.reports import last_month_start
 from nightmiles.plans import DEFAULT_AS_OF
-from nightmiles.plans.inputs import read_closed_files, read_readings
+from nightmiles.plans.inputs import read_closed_files, read_readings, readings_for_sql
 from nightmiles.session import work_folder
 from nightmiles.sources.fact_table import FactTable
 from nightmiles.sources.nightly_totals import NightlyTotals
@@ -122,7 +123,8 @@ def load_typed_readings(
 
 def export_hour_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings as clean hour files under their store keys, to hand over or restore from."""
-    files = render_files(read_readings(spark, data_dir))
+    hubs = find_hubs(readings_for_sql(spark, data_dir))
+    files = render_files(read_readings(spark, data_dir), hubs)
     key = hour_key("source_hour").alias("object_key")
     return files.select("device_id", key, "n_lines", "content")
 

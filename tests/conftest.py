@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from nightmiles.session import local_session
 from tests import awkward_data
+from tests.support import add_rows, at
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +28,23 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     folder: Path = tmp_path_factory.mktemp("awkward")
     awkward_data.write(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def hub_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Made-up readings around the end of a night: of a hub with 100 wheels, and two single ones."""
+    folder: Path = tmp_path_factory.mktemp("hub")
+    rows = [
+        awkward_data.raw_reading(
+            device_id,
+            f"2024-03-01T{hour}:{minute:02d}:{wheel % 7:02d}Z",
+            1 + (minute + wheel) % 12,
+            at(f"2024-03-01 {hour}:00"),
+        )
+        for wheel, device_id in enumerate([awkward_data.HUB] * 100 + [2, 3])
+        for hour in (15, 16)
+        for minute in range(60)
+    ]
+    for half in (rows[::2], rows[1::2]):
+        add_rows(folder, "readings", half)
+    return str(folder)

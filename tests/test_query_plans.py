@@ -30,6 +30,7 @@ ONE_SCAN_JOBS = [
     "tick_counts",
 ]
 TWO_SCAN_JOBS = ["estimate_lost_rotations", "fastest_mile", "place_arrivals"]
+ONE_SHUFFLE_JOBS = ["export_hour_files"]
 SEARCH_JOBS = ["furthest_place", "places_within_radius"]
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FULL_DETAILS = {"spark.sql.maxMetadataStringLength": "1000"}
@@ -99,6 +100,20 @@ def test_readings_are_summed_in_one_scan_and_filtered_in_the_other(
     assert {"BroadcastHashJoin", "HashAggregate"} <= set(searching)
 
 
+@pytest.mark.parametrize("job", ONE_SHUFFLE_JOBS)
+def test_without_a_hub_the_readings_are_shuffled_once(spark, awkward_dir, job):
+    assert executed_plan(all_jobs()[job](spark, awkward_dir)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job", ONE_SHUFFLE_JOBS)
+def test_only_a_hubs_readings_are_summed_before_they_are_gathered(spark, hub_dir, computed, job):
+    assert not re.search(UNSCALABLE, executed_plan(all_jobs()[job](spark, hub_dir)))
+    (hub_scan, for_hub), (_, for_others) = scans_of(computed, "datetime")
+    assert "EqualTo(device_id,1)" in hub_scan["PushedFilters"]
+    assert "HashAggregate" in for_hub and "ObjectHashAggregate" not in for_hub
+    assert "HashAggregate" not in for_others
+
+
 @pytest.mark.parametrize("job", SEARCH_JOBS)
 def test_searches_use_only_equi_joins(spark, awkward_dir, job):
     assert not re.search(UNSCALABLE, executed_plan(all_jobs()[job](spark, awkward_dir)))
