night_summary: shuffle ordinary devices' readings once

Symptom: Summarizing 0.05 GB of readings wrote and read 385 MB of shuffle.
Evidence: Summing per instant took a 193 MB shuffle and left 12.8 of 13.0 million rows, which were then shuffled again by night (192 MB).
Fix: Sum per instant only for hubs, which keeps their nights bounded, and send all other readings as one list per night. Minute sums now come from the night's sorted window instead of hash tables, so the lists do not raise a task's memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 554 s, shuffle 4.23 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.10 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1180 -> 482 MB; at 6 GB of input CPU 4146 -> 2029 s, shuffle 25.47 -> 10.27 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 6.58 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 1315 -> 409 MB; with hot keys, at 1 GB of input CPU 861 -> 526 s, shuffle 4.00 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.23 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 1181 -> 482 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from nightmiles.functions.clock import (
 )
 from nightmiles.functions.distance import ROTATIONS_PER_MILE, WHEEL_DIAMETER_INCHES, miles
 from nightmiles.operators import odometer
+from nightmiles.operators.hubs import split_off_hubs
 from nightmiles.operators.key_bitmap import KeyBitmap
 from nightmiles.operators.readings import instant_sums, rotations_where, sum_by
 from nightmiles.operators.running_totals import so_far
@@ -57,31 +60,46 @@ def bouts(readings: DataFrame, gap_seconds: int = BOUT_GAP_SECONDS) -> DataFrame
     )
 
 
-def night_summaries(readings: DataFrame) -> DataFrame:
-    """When each night's running began, was half done and ended, and how fast it was."""
+def night_summaries(readings: DataFrame, hubs: Sequence[int] | None = None) -> DataFrame:
+    """When each night's running began, was half done and ended, and how fast it was.
+
+    Readings are summed per instant first, so the calendar bounds a night's rows. That takes a
+    shuffle of its own. If the ``hubs`` are known, all other devices skip it, and their readings
+    travel as one list per night.
+    """
+    of_hubs, others = split_off_hubs(readings, hubs)
+    instants = instant_sums(of_hubs).withColumn("night", night_of("ts"))
+    gathered = (
+        others.groupBy("device_id", night_of("ts").alias("night"))
+        .agg(F.collect_list(F.struct("ts", "rotations")).alias("readings"))
+        .select("device_id", "night", F.inline("readings"))
+    )
+    return _summarize_nights(instants).unionByName(_summarize_nights(gathered))
+
+
+def _summarize_nights(readings: DataFrame) -> DataFrame:
+    """One sort serves all windows. Counts are positive, so ties may come in any order."""
     night = ["device_id", "night"]
-    instants = instant_sums(readings).withColumn("night", night_of("ts"))
-    run_so_far = F.sum("rotations").over(so_far(night, "ts"))
-    whole_night = F.sum("rotations").over(Window.partitionBy(*night))
-    minutes = (
-        instants.withColumn("is_half_done", 2 * run_so_far >= whole_night)
-        .groupBy(*night, period_number("ts", MINUTE))
+    until_now = so_far(night, ["minute", "ts"])
+    whole_night = until_now.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_minute = Window.partitionBy(*night).orderBy("minute")
+    rotations, active_minutes = F.sum("rotations"), F.max("minute_no").cast("bigint")
+    return (
+        readings.withColumn("minute", period_number("ts", MINUTE))
+        .withColumn("is_half_done", 2 * rotations.over(until_now) >= rotations.over(whole_night))
+        .withColumn("in_minute", rotations.over(by_minute.rangeBetween(0, 0)))
+        .withColumn("minute_no", F.dense_rank().over(by_minute))
+        .groupBy(*night)
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.min(F.when(F.col("is_half_done"), F.col("ts"))).alias("halfway_ts"),
-            F.sum("rotations").alias("rotations"),
+            rotations.alias("rotations"),
+            active_minutes.alias("active_minutes"),
+            (60 * miles(rotations) / active_minutes).alias("mean_mph"),
+            (60 * miles(F.max("in_minute"))).alias("top_mph"),
         )
     )
-    return minutes.groupBy(*night).agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.min("halfway_ts").alias("halfway_ts"),
-        F.sum("rotations").alias("rotations"),
-        F.count("*").alias("active_minutes"),
-        (60 * miles(F.sum("rotations")) / F.count("*")).alias("mean_mph"),
-        (60 * miles(F.max("rotations"))).alias("top_mph"),
-    )
 
 
 def _until_goal(keys: list[str], goal: int) -> WindowSpec:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightmiles.functions.clock import period_number
 
 
-def so_far(keys: Sequence[str], order: Column | str) -> WindowSpec:
+def so_far(keys: Sequence[str], order: Column | str | list[str]) -> WindowSpec:
     """The rows of a group up to and including the current one."""
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 

@@ -3,17 +3,21 @@
 The readings, including the broken ones, are made up for these tests.
 """
 
+from datetime import date
+
 import pytest
 
+from nightmiles.functions.distance import MILES_PER_ROTATION
+from nightmiles.operators.exercise import night_summaries
 from nightmiles.operators.hubs import find_hubs
 from nightmiles.operators.lines import render_files
-from nightmiles.plans.inputs import FACT_TABLE, read_readings
+from nightmiles.plans.inputs import FACT_TABLE, read_nights, read_readings
 from nightmiles.plans.registry import all_jobs
 from nightmiles.session import scoped_settings
 from nightmiles.sources.fact_table import FactTable
-from tests.support import add_rows, assert_matches_sql, at, frame, rows_of
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, at, frame, rows_of
 
-JOBS = ["export_hour_files"]
+JOBS = ["export_hour_files", "night_summary"]
 CHOICES_OF_HUBS = [None, [], [1], [1, 2, 99]]
 
 
@@ -70,3 +74,30 @@ def test_files_with_nulls_and_repeats_are_the_same_whoever_is_a_hub(odd_readings
         (2, None, 1, ""),
         (2, march("10:00"), 2, text("59:59Z,3")),
     ]
+
+
+@pytest.mark.parametrize("hubs", CHOICES_OF_HUBS)
+def test_nights_with_nulls_and_repeats_are_the_same_whoever_is_a_hub(odd_readings, hubs):
+    night, mph = date(2024, 3, 1), 60 * MILES_PER_ROTATION
+    repeated, last = march("10:00:07.250"), march("10:59:59")
+    assert_same_rows(
+        rows_of(night_summaries(odd_readings, hubs)),
+        [
+            (None, night, *[march("10:00:01")] * 3, 4, 1, 4 * mph, 4 * mph),
+            (1, night, repeated, march("10:01"), repeated, 40, 2, 20 * mph, 29 * mph),
+            (2, None, None, None, None, 5, 1, 5 * mph, 5 * mph),
+            (2, night, march("10:00:07"), last, last, 3, 2, 1.5 * mph, 3 * mph),
+        ],
+    )
+
+
+@pytest.mark.parametrize("merge_partitions", ["true", "false"])
+def test_the_nights_of_both_paths_can_be_joined_on(spark, hub_dir, merge_partitions):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": merge_partitions,
+    }
+    with scoped_settings(spark, settings):
+        sums = read_nights(spark, hub_dir).withColumnRenamed("rotations", "total")
+        joined = all_jobs()["night_summary"](spark, hub_dir).join(sums, ["device_id", "night"])
+        assert [row.rotations == row.total for row in joined.collect()] == [True] * 6

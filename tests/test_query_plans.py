@@ -30,7 +30,7 @@ ONE_SCAN_JOBS = [
     "tick_counts",
 ]
 TWO_SCAN_JOBS = ["estimate_lost_rotations", "fastest_mile", "place_arrivals"]
-ONE_SHUFFLE_JOBS = ["export_hour_files"]
+ONE_SHUFFLE_JOBS = ["export_hour_files", "night_summary"]
 SEARCH_JOBS = ["furthest_place", "places_within_radius"]
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FULL_DETAILS = {"spark.sql.maxMetadataStringLength": "1000"}
